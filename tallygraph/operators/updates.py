@@ -4,7 +4,7 @@ Requests are rows with a ``seq`` that orders them; rows with the same ``seq`` ar
 Each function reduces the requests to one row per node, writes that, and lays it over the stored table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -37,12 +37,17 @@ def sets(field: Field) -> Column:
     return holds(F.array_contains("set_fields", field.column))
 
 
-def patch_fault(fields: Sequence[Field]) -> Column:
-    """Why a partial update cannot be applied, such as 'price: missing', or null."""
-    faults = (F.when(sets(f), F.concat(F.lit(f"{f.column}: "), stored_fault(F.col(f.column), f))) for f in fields)
+def first_fault(fields: Sequence[Field], given: Callable[[Field], Column] = lambda field: F.lit(True)) -> Column:
+    """The first rule that a request's ``given`` values break, such as 'price: missing', or null."""
+    faults = (F.when(given(f), F.concat(F.lit(f"{f.column}: "), stored_fault(F.col(f.column), f))) for f in fields)
     return F.coalesce(*faults, F.lit(None).cast("string"))
 
 
+def patch_fault(fields: Sequence[Field]) -> Column:
+    """``first_fault`` among the values that a partial update sets."""
+    return first_fault(fields, sets)
+
+
 def patch(graph: Graph, node_type: NodeType, requests: DataFrame, fields: Sequence[Field] | None = None) -> Change:
     """Apply partial updates in order. A request sets those of ``fields`` that its ``set_fields`` names.
 

@@ -10,8 +10,11 @@ from tallygraph.graph import Change
 from tallygraph.models import INVOICE, ITEM
 from tallygraph.operators import arithmetic, chains, comparison, deletes, history, links, updates
 from tallygraph.operators.keyed import lookup
+from tallygraph.operators.nested_mutations import apply_nested
+from tallygraph.operators.replay import replay
 from tallygraph.plans.common import invoice_store, output_folder
 from tallygraph.sources.dataset import Dataset
+from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.tables import read_invoice_graph, read_table
 from tallygraph.workspace import materialize
 
@@ -148,6 +151,25 @@ def replay_invoice_changes(spark: SparkSession, data_dir: str, out_dir: str | No
     return store.apply(Change(replace(store.graph, parents=invoices.drop("last_seq")), invoices))
 
 
+def replay_all_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply both logs in time order, refusing what breaks a required field, the unique id or one invoice per item."""
+    store = invoice_store(spark, data_dir, out_dir)
+    logs = (read_table(spark, data_dir, name) for name in ("invoice_changes", "item_changes"))
+    return store.apply(replay(store.graph, *logs))
+
+
+def run_nested_requests(store: GraphStore, requests: DataFrame, operations: DataFrame) -> DataFrame:
+    """Run invoice updates with item operations nested in them, each whole or not at all, and commit the graph."""
+    counts = {
+        "update": "items_updated",
+        "delete": "items_deleted",
+        "disconnect": "items_disconnected",
+        "connect": "items_connected",
+        "create": "items_created",
+    }
+    return store.apply(apply_nested(store.graph, requests, operations)).withColumnsRenamed(counts)
+
+
 def invoice_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep what upserts overwrite: every version of each invoice, with the span of changes in which it held."""
     invoices, log = (read_table(spark, data_dir, name) for name in (INVOICE.table, "invoice_changes"))
