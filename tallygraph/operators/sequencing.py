@@ -61,10 +61,12 @@ def decide(graph: Graph, requests: DataFrame, leg_length: int = LEG_LENGTH) -> t
         (op.isin("upsert", "connect_or_create") | ((op == "create") & F.col("on_create").isNotNull())).alias("may_create"),
     )
     ids = materialize(_requested_ids(graph, moves))
-    legs = measure(_into_legs(moves, ids, leg_length), last=F.max("leg"))
+    links = materialize(_stored_links(graph, moves, ids))
+    legs = measure(_into_legs(moves, ids, links, leg_length), last=F.max("leg"))
 
     ledger = ScratchTable(requests.sparkSession)
-    ledger.append(_opening_entries(graph, moves, ids))
+    opening = ids.select("slot", "token", "turn").dropna().union(links.select("slot", "token", F.lit(0)))
+    ledger.append(opening.withColumns({"verdict": F.lit(None).cast("string"), "delta": F.lit(1)}))
     for leg in range((legs.metrics["last"] or 0) + 1):
         current = legs.rows.where(F.col("leg") == leg).drop("leg")
         rows = current.unionByName(_holdings_for(current, ledger.read()), allowMissingColumns=True)
@@ -101,11 +103,24 @@ def _requested_ids(graph: Graph, moves: DataFrame) -> DataFrame:
     )
 
 
-def _into_legs(moves: DataFrame, ids: DataFrame, leg_length: int) -> DataFrame:
+def _stored_links(graph: Graph, moves: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored links of requested children and of contested ids, as ``slot`` and ``token``.
+
+    A link that is both is ``tied_to`` the id: when the child leaves decides whether the parent can be deleted.
+    """
+    edges = graph.between_nodes(graph.edges)
+    links = edges.select(F.concat(F.lit(_CHILD), "src").alias("slot"), stored_token(F.col("dst")).alias("token"))
+    links = flag(links, moves.select(F.col("other").alias("slot")).distinct(), "slot", "requested")
+    links = lookup(links, ids.where("contested").select("token", F.col("slot").alias("contested_id")), "token", "left")
+    needed = links.where(F.col("requested") | F.col("contested_id").isNotNull())
+    return needed.select("slot", "token", F.when(F.col("requested"), F.col("contested_id")).alias("tied_to")).distinct()
+
+
+def _into_legs(moves: DataFrame, ids: DataFrame, links: DataFrame, leg_length: int) -> DataFrame:
     """Give each request its ``group`` and its ``leg`` within it."""
     marked = lookup(moves, ids.select(F.col("slot").alias("parent"), "contested"), "parent", "left")
     tying = F.col("contested") & (F.col("op") != "create")
-    components = connected_components(marked.where(tying).select("parent", "other"))
+    components = connected_components(marked.where(tying).select("parent", "other").union(links.select("tied_to", "slot")))
     anchor = F.coalesce(F.when(F.col("contested"), F.col("parent")), "other", F.col("turn").cast("string"))
     grouped = lookup(marked.withColumn("node", anchor), components, "node", "left")
     grouped = materialize(grouped.select(*moves.columns, F.coalesce("component", "node").alias("group")))
@@ -113,16 +128,6 @@ def _into_legs(moves: DataFrame, ids: DataFrame, leg_length: int) -> DataFrame:
     return numbered.withColumn("leg", F.floor((F.col("place") - 1) / leg_length)).drop("place")
 
 
-def _opening_entries(graph: Graph, moves: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ledger before the first request: requested ids, and the links of requested children and contested ids."""
-    links = graph.between_nodes(graph.edges).select(F.concat(F.lit(_CHILD), "src"), stored_token(F.col("dst"))).toDF("slot", "token")
-    requested = flag(links, moves.select(F.col("other").alias("slot")).distinct(), "slot", "_requested")
-    relevant = flag(requested, ids.where(F.col("contested") & F.col("token").isNotNull()), "token", "_contested")
-    links = relevant.where(F.col("_requested") | F.col("_contested")).select("slot", "token", F.lit(0)).distinct()
-    entries = ids.where(F.col("token").isNotNull()).select("slot", "token", "turn").union(links)
-    return entries.select("turn", F.lit(None).cast("string").alias("verdict"), "slot", "token", F.lit(1).alias("delta"))
-
-
 def _holdings(ledger: DataFrame) -> DataFrame:
     balances = ledger.where(F.col("slot").isNotNull()).groupBy("slot", "token")
     return balances.agg(F.max("turn").alias("turn"), F.sum("delta").alias("held")).where(F.col("held") > 0).drop("held")

@@ -135,10 +135,11 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_invoice_graph(spark, data_dir)
     upserted = _invoice_requests(spark, data_dir, "upsert").select("id").dropna()
     connected, disconnected = (_link_requests(spark, data_dir, op).select(links.PAIR) for op in ("connect", "disconnect"))
+    pairs = before.between_nodes(before.edges.select(links.PAIR)).union(connected)
     grown = replace(
         before,
         parents=before.parents.select("id").union(upserted).distinct(),
-        edges=lookup(before.edges.select(links.PAIR).union(connected), disconnected.distinct(), links.PAIR, "left_anti"),
+        edges=lookup(pairs, disconnected.distinct(), links.PAIR, "left_anti"),
     )
     invoices, items = _invoice_requests(spark, data_dir, "delete"), _item_requests(spark, data_dir, "delete")
     return comparison.change_counts(before, deletes.without_nodes(grown, invoices.select("id"), items.select("uid")))

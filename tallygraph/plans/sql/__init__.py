@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def statement_names() -> list[str]:
+    """The jobs that have a statement."""
+    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+
+
 def statement(name: str) -> str:
     """The complete query in ``name``.sql."""
     shared: dict[str, str] = {}

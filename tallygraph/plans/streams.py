@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.functions import aggregates as A
-from tallygraph.models import INVOICE
+from tallygraph.models import BELONGS_TO, INVOICE
 from tallygraph.operators.loading import LOAD_LOG
-from tallygraph.operators.traversal import aggregate_related
 from tallygraph.plans.common import invoice_store, output_folder
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.tables import stream_table, table_path
@@ -19,7 +17,9 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     feeds.load_arriving_documents(stream_table(spark, data_dir, "invoice_documents"), store)
     store.declare(LOAD_LOG, "seq bigint, id string, status string")
     loaded = store.read(LOAD_LOG).where(F.col("status") == "loaded").select("id", "seq")
-    return loaded.join(aggregate_related(store.graph.to_children, {"item_count": A.count()}), "id")
+    invoices, edges = (store.read(element.table, adopted=False) for element in (INVOICE, BELONGS_TO))
+    counts = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("item_count"))
+    return loaded.join(invoices, "id").join(counts, "id", "left").fillna(0, ["item_count"])
 
 
 def stream_upsert_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -40,12 +40,12 @@ class Dataset:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of a table."""
+    def read(self, name: str, adopted: bool = True) -> DataFrame:
+        """The committed rows of a table; without ``adopted``, only those written into this data set."""
         if name not in self:
             raise FileNotFoundError(f"{self.path} holds no committed table {name!r}")
         table = self._tables[name]
-        folders = table["adopted"] + [f"{self.path}/{name}/{part}" for part in table["parts"]]
+        folders = (table["adopted"] if adopted else []) + [f"{self.path}/{name}/{part}" for part in table["parts"]]
         return read_folders(self.spark, folders, StructType.fromJson(table["schema"]), table["format"])
 
     def count(self, name: str) -> int:
