@@ -15,25 +15,31 @@ class Aggregate:
 
     @property
     def result(self) -> Column:
+        """The expression, complete with its value over no rows."""
         return self.or_default(self.column)
 
     def or_default(self, value: Column) -> Column:
+        """A computed ``value`` of this aggregate, or the value over no rows in place of null."""
         return value if self.over_nothing is None else F.coalesce(value, F.lit(self.over_nothing))
 
 
 def count() -> Aggregate:
+    """The number of rows."""
     return Aggregate(F.count("*"), 0)
 
 
 def minimum(value: Column | str) -> Aggregate:
+    """The lowest value, null over no values."""
     return Aggregate(F.min(value))
 
 
 def maximum(value: Column | str) -> Aggregate:
+    """The highest value, null over no values."""
     return Aggregate(F.max(value))
 
 
 def average(value: Column | str) -> Aggregate:
+    """The mean, null over no values."""
     return Aggregate(F.avg(value))
 
 

@@ -4,6 +4,8 @@
 schema check looks for. Each ``as_*`` function here gives null unless the value really is of that kind.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
+def has_other_members(members: Column, names: Sequence[str]) -> Column:
+    """Whether an object has members besides ``names``. Counting is much cheaper than listing them."""
+    return F.size(members) > sum(members[name].isNotNull().cast("int") for name in names)
+
+
 def kind_of(value: Column) -> Column:
     """'null', 'array', 'boolean', 'number', 'object' or 'string'."""
     kinds = F.expr("map('VOID', 'null', 'ARRA', 'array', 'BOOL', 'boolean', 'OBJE', 'object', 'STRI', 'string')")
@@ -41,10 +48,12 @@ def kind_of(value: Column) -> Column:
 
 
 def as_object(value: Column) -> Column:
+    """The members of an object, as a map from name to JSON value."""
     return value.try_cast("map<string, variant>")
 
 
 def as_array(value: Column) -> Column:
+    """The elements of an array."""
     return value.try_cast("array<variant>")
 
 
@@ -54,6 +63,7 @@ def as_list(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
+    """The text of a string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
@@ -72,6 +82,7 @@ def as_id(value: Column) -> Column:
 
 
 def as_day(value: Column) -> Column:
+    """The date in a string written exactly yyyy-MM-dd."""
     return parse_day(as_text(value))
 
 
@@ -83,7 +94,8 @@ def as_field(value: Column, field: Field) -> Column:
 def field_fault(value: Column, converted: Column, field: Field) -> Column:
     """The rule that a JSON value breaks, 'missing', 'kind' or 'date', given its result from ``as_field``."""
     wrong = F.when(as_text(value).isNotNull(), "date").otherwise("kind") if field.kind is Kind.DATE else "kind"
-    return F.when(converted.isNull(), F.when(is_absent(value), "missing" if field.required else None).otherwise(wrong))
+    rule = F.when(is_absent(value), "missing" if field.required else None).otherwise(wrong)
+    return F.when(converted.isNull(), rule)
 
 
 def value_hash(value: Column, kind: Column) -> Column:
@@ -94,4 +106,5 @@ def value_hash(value: Column, kind: Column) -> Column:
 
 
 def _type_tag(value: Column) -> Column:
+    """The first four letters of the value's Spark type, which leave out a decimal's size and an array's elements."""
     return F.substring(F.schema_of_variant(value), 1, 4)

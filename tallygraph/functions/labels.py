@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def has_all_labels(labels: Column, wanted: Sequence[str]) -> Column:
+    """Whether a node carries every wanted label, as it must for a typed read to see it."""
     return F.size(F.array_except(F.lit(list(wanted)), labels)) == 0
 
 
 def has_any_label(labels: Column, wanted: Sequence[str]) -> Column:
+    """Whether a node carries at least one wanted label."""
     return F.size(F.array_intersect(F.lit(list(wanted)), labels)) > 0
 
 

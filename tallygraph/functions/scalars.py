@@ -19,14 +19,20 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def computed_once(columns: Mapping[str, Column]) -> Column:
-    """Select costly columns so that a later filter reads them instead of computing them again.
+    """Select costly columns so that later steps read them instead of computing them again.
 
-    Spark pushes a filter below a projection by copying the expressions into it, but not below a generator.
+    Spark copies the expressions of a projection into the filters and aggregates above it, but not those of a generator.
     """
     return F.inline(F.array(F.struct(*named(columns))))
 
 
+def set_or_kept(update: str, column: str) -> Column:
+    """The ``value`` in the struct column ``update``, even a null one, or ``column`` where there is no such struct."""
+    return F.when(F.col(update).isNull(), F.col(column)).otherwise(F.col(update)["value"])
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by or; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
 
 
@@ -35,6 +41,16 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def list_where(choices: Iterable[tuple[Column, Column]]) -> Column:
+    """Of ``(condition, value)`` pairs, the values whose condition holds. The other values are never computed."""
+    return F.concat(*(F.when(condition, F.array(value)).otherwise(F.array()) for condition, value in choices))
+
+
+def length_of(values: Column) -> Column:
+    """The length of a list as a bigint; 0 for null."""
+    return F.coalesce(F.array_size(values), F.lit(0)).cast("bigint")
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(number) < float("inf")

@@ -5,9 +5,11 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from tallygraph.operators.keyed import lookup
 from tallygraph.schema import GraphSchema, NodeType
 
+# The two ends of an edge: the child's key and the parent's.
+PAIR = ["src", "dst"]
+
 
 @dataclass(frozen=True, eq=False)
 class Hop:
@@ -41,10 +43,12 @@ class Graph:
 
     @property
     def to_children(self) -> Hop:
+        """From each parent to its children."""
         return Hop(self.parents, self.schema.parent.key, self._keyed_edges, self.children, self.schema.child.key)
 
     @property
     def to_parent(self) -> Hop:
+        """From each child to its parent, or parents if it wrongly has several."""
         return Hop(self.children, self.schema.child.key, self._keyed_edges, self.parents, self.schema.parent.key)
 
     @property
@@ -71,11 +75,6 @@ class Graph:
         grown = (rows.unionByName(additions[name]) if name in additions else rows for name, rows in self.tables.items())
         return Graph(self.schema, *grown)
 
-    def between_nodes(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose ``src`` is a stored child and whose ``dst`` is a stored parent."""
-        with_parent = lookup(rows, self.parent_ends, "dst", "left_semi")
-        return lookup(with_parent, self.child_ends, "src", "left_semi").select(rows.columns)
-
     @property
     def _keyed_edges(self) -> DataFrame:
         return self.edges.withColumnsRenamed({"src": self.schema.child.key, "dst": self.schema.parent.key})

@@ -9,15 +9,18 @@ before left. A node with very many requests thus costs more passes, but never a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import holds, is_finite, named
+from tallygraph.functions.scalars import holds, is_finite, named, set_or_kept
 from tallygraph.graph import Change, Graph
-from tallygraph.operators.keyed import lookup, overlay
-from tallygraph.operators.ordering import along_keys
+from tallygraph.operators.keyed import lookup, overlay, with_keys_of
+from tallygraph.operators.windows import legs
 from tallygraph.schema import NodeType
-from tallygraph.workspace import ScratchTable, materialize, measure
+from tallygraph.workspace import ScratchTable, materialize
 
 OPERATIONS = ("add", "subtract", "multiply", "divide")
-LEG_LENGTH = 50_000
+LEG_LENGTH = 250_000
+
+# Spark copies a list to add to it. Gathering failures in runs of this many steps keeps those copies short.
+_RUN_LENGTH = 500
 
 
 def apply_arithmetic(graph: Graph, node_type: NodeType, requests: DataFrame, leg_length: int = LEG_LENGTH) -> Change:
@@ -26,24 +29,27 @@ def apply_arithmetic(graph: Graph, node_type: NodeType, requests: DataFrame, leg
     An impossible request is refused with a reason, and later ones still apply. The outcome has each addressed
     node with its final values and the numbers of requests ``applied`` and ``refused``.
     """
-    key, nodes = node_type.key, graph.nodes(node_type)
-    steps = lookup(requests.select("seq", key, "op", "field_name", "operand").distinct(), nodes, key, "left_semi")
+    key, nodes, possible = node_type.key, graph.nodes(node_type), F.col("reason").isNull()
+    steps = requests.select("seq", key, "op", "field_name", "operand").distinct()
     steps = materialize(steps.withColumn("reason", step_fault(node_type)))
-    changed, failed = run_steps(nodes, node_type, steps.where(F.col("reason").isNull()), leg_length)
+    addressed = materialize(with_keys_of(nodes, steps, key))
+    changed, failed = run_steps(addressed, node_type, steps.where(possible), leg_length)
 
-    refused = steps.where(F.col("reason").isNotNull()).select(failed.columns).union(failed)
+    refused = lookup(steps.where(~possible), addressed, key, "left_semi").select(failed.columns).union(failed)
+    # Every request counts as applied, and each refusal moves one over.
     tallies = steps.select(key, F.lit(1).alias("applied"), F.lit(0).alias("refused"))
     tallies = tallies.union(refused.select(key, F.lit(-1), F.lit(1)))
     counts = tallies.groupBy(key).agg(F.sum("applied").alias("applied"), F.sum("refused").alias("refused"))
-    after = overlay(nodes, changed, key)
-    return Change(graph.with_nodes(node_type, after), after.join(counts, key), {"refused_arithmetic": refused})
+    outcome = materialize(changed.join(counts, key))
+    return Change(graph.with_nodes(node_type, overlay(nodes, outcome, key)), outcome, {"refused_arithmetic": refused})
 
 
 def step_fault(node_type: NodeType) -> Column:
     """Why an arithmetic request is impossible whatever the field's value, or null."""
     operand = F.col("operand")
     return (
-        F.when(~holds(F.col("field_name").isin([f.column for f in node_type.numeric_fields])), "unknown_field")
+        F.when(~holds(F.col("op").isin(*OPERATIONS)), "unknown_op")
+        .when(~holds(F.col("field_name").isin([f.column for f in node_type.numeric_fields])), "unknown_field")
         .when(~holds(is_finite(operand)), "bad_operand")
         .when((F.col("op") == "divide") & (operand == 0), "zero_divisor")
     )
@@ -54,34 +60,39 @@ def run_steps(
 ) -> tuple[DataFrame, DataFrame]:
     """Run distinct steps that have no ``step_fault``. Besides the four operations, the op 'set' stores its operand.
 
-    Returns the nodes that had steps, with their final values, and the steps that failed, as ``seq``, key and
-    a ``reason`` of 'null_value' or 'overflow'.
+    Returns ``nodes`` with their final values, and the steps that failed, as ``seq``, key and a ``reason`` of
+    'null_value' or 'overflow'.
     """
     key, columns = node_type.key, [field.column for field in node_type.numeric_fields]
     cell = [key, "field_name"]
-    numbered = along_keys(steps.select(*cell, "seq", "op", "operand"), cell, ["seq"], running={"step_no": F.lit(1)})
-    legs = measure(
-        numbered.groupBy(*cell, F.floor((F.col("step_no") - 1) / leg_length).alias("leg"))
-        .agg(F.sort_array(F.collect_list(F.struct("seq", "op", "operand"))).alias("steps"))
-        .sortWithinPartitions("leg"),
-        last=F.max("leg"),
-    )
-
     values = nodes.unpivot(key, columns, "field_name", "value")
-    finished = ScratchTable(nodes.sparkSession)
-    for leg in range((legs.metrics["last"] or 0) + 1):
-        start = F.struct("value", F.array().cast("array<struct<seq: bigint, reason: string>>").alias("failed"))
-        runs = legs.rows.where(F.col("leg") == leg).join(values.select(*cell, "value"), cell)
-        ends = runs.select(*cell, "leg", F.aggregate("steps", start, _take_step).alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "op", "operand")))
+
+    finished = ScratchTable()
+    for number, leg in enumerate(legs(steps.select(*cell, "seq", "op", "operand"), cell, ["seq"], leg_length)):
+        lists = leg.groupBy(cell).agg(in_order.alias("steps")).join(values.select(*cell, "value"), cell)
+        ends = lists.select(*cell, F.lit(number).alias("leg"), _fold(F.col("steps"), F.col("value")).alias("end"))
         values = finished.append(ends.select(*cell, "leg", "end.*")).rows
 
-    def last_value(column: str) -> Column:
-        return F.max(F.when(F.col("field_name") == column, F.struct("leg", "value")))
+    last_values = {f"_{c}": F.max(F.when(F.col("field_name") == c, F.struct("leg", "value"))) for c in columns}
+    finals = finished.read().groupBy(key).agg(*named(last_values))
+    changed = nodes.join(finals, key, "left").withColumns({c: set_or_kept(f"_{c}", c) for c in columns})
+    return changed.select(nodes.columns), finished.read().select(key, F.inline("failed")).select("seq", key, "reason")
+
 
-    finals = finished.read().groupBy(key).agg(*named({f"_{column}": last_value(column) for column in columns}))
-    final = {c: F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise(F.col(f"_{c}.value")) for c in columns}
-    changed = materialize(nodes.join(finals, key).withColumns(final).select(nodes.columns))
-    return changed, finished.read().select(key, F.inline("failed")).select("seq", key, "reason")
+def _fold(steps: Column, start: Column) -> Column:
+    """The ``value`` after a list of steps, and those that ``failed``."""
+    nothing = F.array().cast("array<struct<seq: bigint, reason: string>>")
+
+    def take_run(state: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(steps, first, _RUN_LENGTH),
+            _state(state["value"], nothing),
+            _take_step,
+            lambda end: _state(end["value"], F.concat(state["failed"], end["failed"])),
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(_RUN_LENGTH)), _state(start, nothing), take_run)
 
 
 def _take_step(state: Column, step: Column) -> Column:
@@ -93,7 +104,11 @@ def _take_step(state: Column, step: Column) -> Column:
         .when(op == "divide", value / operand)
         .otherwise(operand)
     )
-    failure = F.struct(step["seq"].alias("seq"), F.when(value.isNull(), "null_value").otherwise("overflow").alias("reason"))
-    taken = F.struct(result.alias("value"), state["failed"].alias("failed"))
-    skipped = F.struct(value.alias("value"), F.array_append(state["failed"], failure).alias("failed"))
-    return F.when((op == "set") | is_finite(result), taken).otherwise(skipped)
+    reason = F.when(value.isNull(), "null_value").otherwise("overflow")
+    failure = F.struct(step["seq"].alias("seq"), reason.alias("reason"))
+    skipped = _state(value, F.array_append(state["failed"], failure))
+    return F.when((op == "set") | is_finite(result), _state(result, state["failed"])).otherwise(skipped)
+
+
+def _state(value: Column, failed: Column) -> Column:
+    return F.struct(value.alias("value"), failed.alias("failed"))

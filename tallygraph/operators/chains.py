@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.keyed import lookup
-from tallygraph.operators.ordering import along_keys
+from tallygraph.operators.windows import along_keys
 from tallygraph.workspace import ScratchTable, materialize
 
 
 def chain_ends(steps: DataFrame) -> DataFrame:
-    """For each ``step`` that leads on to ``next``, or ends with a null there: its ``last`` step and the ``hops`` taken.
+    """For each ``step``, which leads on to ``next`` unless that is null: its ``last`` step and the ``hops`` taken.
 
     Chains may merge but must not loop. In each pass an unfinished step jumps over everything that its successor
     has covered, which doubles its reach; finished steps are written once and not carried along.
     """
-    finished = ScratchTable(steps.sparkSession)
+    finished = ScratchTable()
     unfinished = F.col("next").isNotNull()
     reach = steps.select("step", "next", F.col("step").alias("last"), F.lit(1).cast("bigint").alias("hops"))
     while True:
@@ -23,7 +23,7 @@ def chain_ends(steps: DataFrame) -> DataFrame:
         if not written.metrics["unfinished"]:
             return ends.drop("next")
         walking = written.rows.where(unfinished)
-        onward = walking.union(ends).select(F.col("step").alias("next"), F.struct("next", "last", "hops").alias("onward"))
+        onward = walking.union(ends).select("step", F.struct("next", "last", "hops")).toDF("next", "onward")
         reach = lookup(walking, onward, "next").select(
             "step", "onward.next", "onward.last", (F.col("hops") + F.col("onward.hops")).alias("hops")
         )

@@ -1,13 +1,14 @@
 """Decide among requests that want the same unique keys, as if they were handled one after another."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.keyed import lookup
-from tallygraph.workspace import ScratchTable, measure
+from tallygraph.workspace import materialize, measure
 
 
 def outbid_requests(claims: DataFrame) -> DataFrame:
@@ -21,26 +22,30 @@ def outbid_requests(claims: DataFrame) -> DataFrame:
     lose in one join, however many they are. The first range always settles completely, so the passes are
     no more than the ranges, and no more than the longest chain. A task holds the keys of its own range only.
     """
-    losers = ScratchTable(claims.sparkSession)
+    losers = []
     while True:
-        rivals = claims.groupBy("key").agg(F.min("seq").alias("first_seq"), F.count("*").alias("claimants"))
-        contested = lookup(claims, rivals.where(F.col("claimants") > 1), "key")
-        settled = measure(
-            contested.groupBy("seq")
-            .agg(F.min("first_seq").alias("first_rival"), F.collect_list("key").alias("keys"))
-            .repartitionByRange("seq")
-            .sortWithinPartitions("seq")
-            .mapInArrow(_settle_range, "seq bigint, keys array<string>, won boolean"),
-            unsettled=F.count_if(F.col("won").isNull()),
-        )
-        lost = settled.rows.where(~F.col("won")).select("seq")
+        settled = measure(_settle_ranges(claims), unsettled=F.count_if(F.col("won").isNull()))
+        losers.append(settled.rows.where(~F.col("won")).select("seq"))
         if not settled.metrics["unsettled"]:
-            losers.append(lost)
-            return losers.read()
+            return reduce(DataFrame.union, losers)
         wanted = settled.rows.select("seq", "won", F.explode("keys").alias("key"))
         unsettled = wanted.where(F.col("won").isNull()).drop("won")
-        beaten = lookup(unsettled, wanted.where("won").select("key"), "key", "left_semi").select("seq").distinct()
-        claims = unsettled.join(losers.append(lost.union(beaten)).rows, "seq", "left_anti")
+        beaten = lookup(unsettled, wanted.where("won").select("key"), "key", "left_semi")
+        losers.append(materialize(beaten.select("seq").distinct()))
+        claims = unsettled.join(losers[-1], "seq", "left_anti")
+
+
+def _settle_ranges(claims: DataFrame) -> DataFrame:
+    """Each request with a contested key: its ``seq``, those ``keys``, and whether it ``won``, where that is known."""
+    rivals = claims.groupBy("key").agg(F.min("seq").alias("first_seq"), F.count("*").alias("claimants"))
+    return (
+        lookup(claims, rivals.where(F.col("claimants") > 1), "key")
+        .groupBy("seq")
+        .agg(F.min("first_seq").alias("first_rival"), F.collect_list("key").alias("keys"))
+        .repartitionByRange("seq")
+        .sortWithinPartitions("seq")
+        .mapInArrow(_settle_range, "seq bigint, keys array<string>, won boolean")
+    )
 
 
 def _settle_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

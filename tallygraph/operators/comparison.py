@@ -6,32 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.scalars import any_of, named, to_stored_value
-from tallygraph.graph import Graph
+from tallygraph.graph import PAIR, Graph
 from tallygraph.operators.nesting import map_source
 from tallygraph.operators.traversal import neighbours
-from tallygraph.schema import Kind, SourceMapping
+from tallygraph.schema import Kind, NodeType, SourceMapping
 
 
 def change_counts(before: Graph, after: Graph) -> DataFrame:
     """Per node and edge type: ``count_before``, ``created``, ``deleted`` and ``count_after``.
 
-    Nodes are told apart by key, and edges by their pair of stored ends.
+    Nodes are told apart by key, and edges by their pair of ends.
     """
 
     def identities(graph: Graph) -> list[DataFrame]:
-        return [graph.parent_ends, graph.child_ends, graph.between_nodes(graph.edges.select("src", "dst"))]
+        return [graph.parent_ends, graph.child_ends, graph.edges.select(PAIR)]
 
+    was, now, is_new = F.col("was"), F.col("now"), F.col("_new")
+    tallies = {"count_before": was, "created": now & ~was, "deleted": was & ~now, "count_after": now}
+    totals = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
     counts = []
-    was, now = F.col("was"), F.col("now")
     for element, old, new in zip(before.schema.elements, identities(before), identities(after), strict=True):
         sides = old.withColumn("_new", F.lit(False)).union(new.withColumn("_new", F.lit(True)))
-        presence = sides.groupBy(old.columns).agg(F.bool_or(~F.col("_new")).alias("was"), F.bool_or("_new").alias("now"))
-        tallies = {"count_before": was, "created": now & ~was, "deleted": was & ~now, "count_after": now}
-        totals = (F.count_if(condition).alias(name) for name, condition in tallies.items())
+        presence = sides.groupBy(old.columns).agg(F.bool_or(~is_new).alias("was"), F.bool_or(is_new).alias("now"))
         counts.append(presence.agg(F.lit(element.name).alias("element"), *totals))
     return reduce(DataFrame.union, counts)
 
 
+def differences(before: Graph, after: Graph) -> Graph:
+    """The rows that turn one graph into another, each with its ``change``: 'created', 'updated' or 'deleted'.
+
+    A deleted node has its old values and any other its new ones; an updated one names its ``changed_fields``.
+    Edges have no identity of their own, so they are only created or deleted, a number of ``copies`` at a time.
+    """
+    schema = before.schema
+    signed = before.edges.withColumn("_sign", F.lit(-1)).unionByName(after.edges.withColumn("_sign", F.lit(1)))
+    balance = F.col("_balance")
+    edges = signed.groupBy(schema.edge.columns).agg(F.sum("_sign").alias("_balance")).where(balance != 0)
+    edge_change = {"change": F.when(balance > 0, "created").otherwise("deleted"), "copies": F.abs(balance)}
+    return Graph(
+        schema,
+        parents=_node_differences(before.parents, after.parents, schema.parent),
+        children=_node_differences(before.children, after.children, schema.child),
+        edges=edges.select(*schema.edge.columns, *named(edge_change)),
+    )
+
+
 def reconcile(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> DataFrame:
     """One row per parent that is in the graph or has children in the source, telling how the two sides differ.
 
@@ -40,29 +59,13 @@ def reconcile(parents: DataFrame, children: DataFrame, mapping: SourceMapping, g
     ``status`` is 'source_only', 'graph_only', 'same' or 'differs'. Pairing is done by counting each side's
     copies of a value, so many equal children never multiply.
     """
-    key, head_fields, compared = mapping.schema.parent.key, mapping.head_fields, mapping.own_node_fields
+    key, head_fields = mapping.schema.parent.key, mapping.head_fields
     heads, nodes = map_source(parents, children, mapping)
-
-    values = {field.column: to_stored_value(F.col("node")[field.name], field) for field in compared}
-    in_source = nodes.select(F.col("seq").cast("string").alias(key), *named(values), F.lit(True).alias("_source"))
-    in_graph = neighbours(graph.to_children).select(key, *values, F.lit(False).alias("_source"))
-    copies = (
-        in_source.where(F.col(key).isNotNull())
-        .union(in_graph)
-        .groupBy(key, *values)
-        .agg(F.count_if("_source").alias("wanted"), F.count_if(~F.col("_source")).alias("held"))
-    )
-    unequal_to_all = any_of(
-        [*(F.col(f.column).isNull() for f in compared), *(F.isnan(f.column) for f in compared if f.kind is Kind.FLOAT)]
-    )
-    paired = F.when(unequal_to_all, 0).otherwise(F.least("wanted", "held"))
-    totals = copies.groupBy(key).agg(*named({"wanted": F.sum("wanted"), "held": F.sum("held"), "paired": F.sum(paired)}))
-
     source_head = F.struct(*(to_stored_value(F.col(f.name), f).alias(f.column) for f in head_fields))
     sides = (
         heads.select(key, source_head.alias("source_head"))
         .join(graph.parents.select(key, F.struct(*(f.column for f in head_fields)).alias("graph_head")), key, "full")
-        .join(totals, key, "left")
+        .join(_paired_children(nodes, mapping, graph), key, "left")
         .fillna(0, ["wanted", "held", "paired"])
     )
     sourced, stored = F.col("source_head").isNotNull() & (F.col("wanted") > 0), F.col("graph_head").isNotNull()
@@ -79,3 +82,35 @@ def reconcile(parents: DataFrame, children: DataFrame, mapping: SourceMapping, g
     )
     verdict = {"status": status, "header_differs": header_differs, "children_missing": missing, "children_extra": extra}
     return sides.where(sourced | stored).select(key, *named(verdict))
+
+
+def _paired_children(nodes: DataFrame, mapping: SourceMapping, graph: Graph) -> DataFrame:
+    """Per parent key, the numbers of children ``wanted`` by the source, ``held`` by the graph, and ``paired``."""
+    key, compared = mapping.schema.parent.key, mapping.own_node_fields
+    values = {field.column: to_stored_value(F.col("node")[field.name], field) for field in compared}
+    in_source = nodes.select(F.col("seq").cast("string").alias(key), *named(values), F.lit(True).alias("_source"))
+    in_graph = neighbours(graph.to_children).select(key, *values, F.lit(False).alias("_source"))
+    copies = (
+        in_source.where(F.col(key).isNotNull())
+        .union(in_graph)
+        .groupBy(key, *values)
+        .agg(F.count_if("_source").alias("wanted"), F.count_if(~F.col("_source")).alias("held"))
+    )
+    has_null = any_of(F.col(field.column).isNull() for field in compared)
+    has_nan = any_of(F.isnan(field.column) for field in compared if field.kind is Kind.FLOAT)
+    paired = F.when(has_null | has_nan, 0).otherwise(F.least("wanted", "held"))
+    return copies.groupBy(key).agg(*named({"wanted": F.sum("wanted"), "held": F.sum("held"), "paired": F.sum(paired)}))
+
+
+def _node_differences(before: DataFrame, after: DataFrame, node_type: NodeType) -> DataFrame:
+    key, old, new = node_type.key, F.col("_old"), F.col("_new")
+    whole = F.struct(*node_type.columns)
+    sides = before.select(key, whole.alias("_old")).join(after.select(key, whole.alias("_new")), key, "full")
+    change = F.when(old.isNull(), "created").when(new.isNull(), "deleted").otherwise("updated")
+    fields = (F.when(~old[column].eqNullSafe(new[column]), column) for column in node_type.value_columns)
+    columns = {
+        **{column: F.coalesce(new, old)[column] for column in node_type.columns},
+        "change": change,
+        "changed_fields": F.when(change == "updated", F.concat_ws(",", *fields)),
+    }
+    return sides.where(~old.eqNullSafe(new)).select(named(columns))

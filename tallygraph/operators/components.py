@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.graph import Graph
+from tallygraph.graph import PAIR, Graph
+from tallygraph.operators.constraints import between_nodes
 from tallygraph.operators.keyed import lookup
 from tallygraph.workspace import materialize, measure
 
 
 def connected_components(ties: DataFrame) -> DataFrame:
-    """For two columns of tied keys, each ``node`` that is tied to another and the key that names its ``component``."""
+    """For two columns of tied keys, each ``node`` that is tied to another and a key that names its ``component``."""
     remaining = measure(_distinct_ties(ties.toDF("a", "b")))
     merges = []
     while remaining.count or not merges:
@@ -46,11 +47,14 @@ def star_ties(members: DataFrame, group: str, member: str) -> DataFrame:
 
 
 def parent_groups(graph: Graph) -> DataFrame:
-    """Each parent's key with the lowest key, ``group_id``, and the ``group_size`` of those tied to it by shared children."""
+    """Each parent's key with its group, the parents tied to it by shared children.
+
+    ``group_id`` is the group's lowest key, and ``group_size`` its number of parents.
+    """
     key = graph.schema.parent.key
     spans = graph.edges.groupBy("src").agg((F.min("dst") != F.max("dst")).alias("shared"))
-    shared = graph.between_nodes(lookup(graph.edges.select("src", "dst"), spans.where("shared"), "src").drop("shared"))
-    labels = connected_components(star_ties(materialize(shared), "src", "dst"))
+    shared = lookup(graph.edges.select(PAIR), spans.where("shared"), "src", "left_semi").distinct()
+    labels = connected_components(star_ties(materialize(between_nodes(graph, shared)), "src", "dst"))
     groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     tied = lookup(labels, groups, "component").withColumnRenamed("node", key)
     return graph.parents.join(tied, key, "left").select(
@@ -59,7 +63,8 @@ def parent_groups(graph: Graph) -> DataFrame:
 
 
 def _distinct_ties(ties: DataFrame) -> DataFrame:
-    return ties.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    between_two = ties.where(F.col("a") != F.col("b"))
+    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

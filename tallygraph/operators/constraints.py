@@ -1,14 +1,16 @@
-"""Key constraints as queries, since Parquet tables enforce none."""
+"""Key and cardinality constraints as queries, since Parquet tables enforce none."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.graph import Graph
-from tallygraph.operators.keyed import Keys, flag, key_list, lookup
+from tallygraph.operators.keyed import Keys, flag, key_list, lookup, unknown_keys
 from tallygraph.operators.ordering import Order, number_rows
 from tallygraph.schema import CsvTable
+from tallygraph.workspace import materialize, materialize_all
 
 
 def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
@@ -37,37 +39,70 @@ def serial_keys(unkeyed: DataFrame, keyed: DataFrame, key: str, order: Order) ->
 
 
 def screen_records(
-    records: DataFrame,
-    table: CsvTable,
+    parents: DataFrame,
+    children: DataFrame,
+    tables: tuple[CsvTable, CsvTable],
     order: Sequence[str],
     scope: Sequence[str] = (),
-    parent_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Add to parsed CSV records the ``reason`` that keeps each out of its table, or null.
+) -> tuple[DataFrame, DataFrame]:
+    """Add to the parsed records of a parent and a child table the ``reason`` that keeps each out, or null.
 
     The reasons are 'malformed', 'null_key', 'repeated_key' for all but the first well-formed record of a key
-    in ``order``, and 'orphan' for a foreign key not among the unique ``parent_keys``. Keys count within
-    ``scope``; ``parent_keys`` has the scope columns and one named like the foreign key.
+    in ``order``, and 'orphan' for a child whose parent is not kept. Keys count within ``scope``.
+    Only the offending keys are joined back to the records, which are scanned several times.
     """
-    keys, place = [*scope, table.primary_key], F.struct(*order)
-    malformed, no_key = F.size("faults") > 0, F.col(table.primary_key).isNull()
-    holders = records.where(~malformed & ~no_key).groupBy(keys).agg(F.min(place).alias("_first"), F.count("*").alias("_n"))
-    marked = lookup(records, holders.where(F.col("_n") > 1), keys, "left")
-    reason = F.when(malformed, "malformed").when(no_key, "null_key").when(place > F.col("_first"), "repeated_key")
-    if parent_keys is not None:
-        marked = flag(marked, parent_keys, [*scope, table.foreign_key], "_has_parent")
-        reason = reason.when(F.col(table.foreign_key).isNotNull() & ~F.col("_has_parent"), "orphan")
-    return marked.select(*records.columns, reason.alias("reason"))
-
-
-def parent_counts(graph: Graph) -> DataFrame:
-    """For each ``src`` with an edge to a stored parent: ``edge_count`` and the distinct ``parent_count``."""
-    edges = lookup(graph.edges, graph.parent_ends, "dst", "left_semi")
-    return edges.groupBy("src").agg(F.count("*").alias("edge_count"), F.count_distinct("dst").alias("parent_count"))
+    parent_table, child_table = tables
+    malformed, place = F.size("faults") > 0, F.struct(*order)
+
+    def contested(records: DataFrame, key: str) -> DataFrame:
+        holders = records.where(~malformed).groupBy(*scope, key).agg(F.min(place).alias("_first"), F.count(key))
+        return holders.toDF(*scope, key, "_first", "_copies").where(F.col("_copies") > 1)
+
+    def with_reason(records: DataFrame, key: str, firsts: DataFrame) -> DataFrame:
+        reason = (
+            F.when(malformed, "malformed")
+            .when(F.col(key).isNull(), "null_key")
+            .when(place > F.col("_first"), "repeated_key")
+        )
+        return lookup(records, firsts, [*scope, key], "left").select(*records.columns, reason.alias("reason"))
+
+    link = [*scope, child_table.foreign_key]
+    known = parents.where(~malformed).select(*scope, parent_table.primary_key).distinct().toDF(*link)
+    parent_firsts, child_firsts, missing = materialize_all(
+        contested(parents, parent_table.primary_key),
+        contested(children, child_table.primary_key),
+        unknown_keys(children, known, link),
+    )
+    marked = flag(with_reason(children, child_table.primary_key, child_firsts), missing, link, "_orphan")
+    child_reason = F.coalesce("reason", F.when(F.col("_orphan"), "orphan"))
+    return (
+        with_reason(parents, parent_table.primary_key, parent_firsts),
+        marked.select(*children.columns, child_reason.alias("reason")),
+    )
+
+
+def between_nodes(graph: Graph, rows: DataFrame) -> DataFrame:
+    """Those of a batch of ``rows`` whose ``src`` is a stored child and whose ``dst`` is a stored parent."""
+    return lookup(lookup(rows, graph.parent_ends, "dst"), graph.child_ends, "src").select(rows.columns)
+
+
+def without_dangling_edges(graph: Graph) -> Graph:
+    """The graph without the edges that lack an end. The edges are not shuffled while such ends are few."""
+    no_parent, no_child = materialize_all(
+        unknown_keys(graph.edges, graph.parent_ends, "dst"), unknown_keys(graph.edges, graph.child_ends, "src")
+    )
+    edges = lookup(lookup(graph.edges, no_parent, "dst", "left_anti"), no_child, "src", "left_anti")
+    return replace(graph, edges=edges.select(graph.edges.columns))
 
 
 def cardinality_violations(graph: Graph) -> DataFrame:
     """The children that do not have exactly one edge to a stored parent, with ``edge_count`` and ``parent_count``."""
     key = graph.schema.child.key
-    counted = graph.children.join(parent_counts(graph).withColumnRenamed("src", key), key, "left")
-    return counted.fillna(0, ["edge_count", "parent_count"]).where(F.col("edge_count") != 1)
+    no_parent = materialize(unknown_keys(graph.edges, graph.parent_ends, "dst"))
+    counts = (
+        lookup(graph.edges, no_parent, "dst", "left_anti")
+        .groupBy(F.col("src").alias(key))
+        .agg(F.count("*").alias("edge_count"), F.count_distinct("dst").alias("parent_count"))
+    )
+    counted = graph.children.join(counts, key, "left").fillna(0, ["edge_count", "parent_count"])
+    return counted.where(F.col("edge_count") != 1)

@@ -1,62 +1,96 @@
-"""Delete nodes together with their edges."""
+"""Delete nodes together with their edges. Nodes are named by one-column tables of keys."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.functions.scalars import holds
 from tallygraph.graph import Change, Graph
-from tallygraph.operators.keyed import flag, lookup
+from tallygraph.operators.keyed import lookup
 from tallygraph.schema import NodeType
-from tallygraph.workspace import measure
-
-
-def children_under(graph: Graph, parent_where: Column, child_where: Column | None = None) -> DataFrame:
-    """The keys of the matching children that have an edge to a matching parent."""
-    parents = graph.parents.where(parent_where).select(graph.schema.parent.key).toDF("dst")
-    children = graph.children if child_where is None else graph.children.where(child_where)
-    linked = lookup(graph.edges, parents, "dst", "left_semi").select("src").distinct()
-    return children.select(graph.schema.child.key).toDF("src").join(linked, "src", "left_semi")
+from tallygraph.workspace import Written, measure, side_by_side
 
 
 def without_nodes(graph: Graph, parent_keys: DataFrame, child_keys: DataFrame) -> Graph:
-    """The graph without the nodes named in two one-column tables, and without any edge that lacks an end."""
+    """The graph without the named nodes and their edges."""
+    schema = graph.schema
 
-    def kept(node_type: NodeType, keys: DataFrame) -> DataFrame:
-        return graph.nodes(node_type).join(keys.toDF(node_type.key).distinct(), node_type.key, "left_anti")
+    def without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys.toDF(column).distinct(), column, "left_anti").select(rows.columns)
 
-    nodes = kept(graph.schema.parent, parent_keys), kept(graph.schema.child, child_keys)
-    return Graph(graph.schema, *nodes, Graph(graph.schema, *nodes, graph.edges).between_nodes(graph.edges))
+    return Graph(
+        schema,
+        parents=without(graph.parents, schema.parent.key, parent_keys),
+        children=without(graph.children, schema.child.key, child_keys),
+        edges=without(without(graph.edges, "dst", parent_keys), "src", child_keys),
+    )
 
 
 def delete(graph: Graph, parent_keys: DataFrame, child_keys: DataFrame) -> Change:
-    """``without_nodes`` with an account of what went. Null, unknown and repeated keys are harmless.
+    """Remove the named nodes and every edge that then lacks an end. Null, unknown and repeated keys are harmless.
 
     Neighbours stay, so children can be orphaned. The outcome has every node that was stored: ``node_type``,
     ``node_key``, whether it was ``deleted``, ``edges_before`` and ``edges_after``.
     """
     schema = graph.schema
+    lost_parents, lost_children = side_by_side(
+        graph.edges.sparkSession,
+        [
+            partial(_lost_keys, graph.parent_ends, parent_keys, graph.edges.select("dst")),
+            partial(_lost_keys, graph.child_ends, child_keys, graph.edges.select("src")),
+        ],
+    )
+
+    # Each mark is true for an end that is deleted now, false for one that was missing, and null for one that stays.
+    marked = lookup(graph.edges, lost_parents.rows.toDF("dst", "_parent"), "dst", "left")
+    marked = lookup(marked, lost_children.rows.toDF("src", "_child"), "src", "left")
+    was_dangling = holds(~F.col("_parent") | ~F.col("_child"))
+    stays = F.col("_parent").isNull() & F.col("_child").isNull()
+    edges = measure(
+        marked.where(~was_dangling).select(*schema.edge.columns, stays.alias("stays")),
+        edges_deleted=F.count_if(~F.col("stays")),
+    )
+
+    parents = _mark_deleted(graph, schema.parent, lost_parents)
+    children = _mark_deleted(graph, schema.child, lost_children)
+    after = Graph(
+        schema,
+        parents=parents.where(~F.col("deleted")).drop("deleted"),
+        children=children.where(~F.col("deleted")).drop("deleted"),
+        edges=edges.rows.where("stays").drop("stays"),
+    )
+    outcome = _account(schema.parent, parents, edges.rows, "dst").union(
+        _account(schema.child, children, edges.rows, "src")
+    )
+    nodes_deleted = lost_parents.metrics["deleted"] + lost_children.metrics["deleted"]
+    return Change(after, outcome, report={"nodes_deleted": nodes_deleted, **edges.metrics})
+
+
+def _lost_keys(stored: DataFrame, requested: DataFrame, edge_ends: DataFrame) -> Written:
+    """Each ``key`` that is named somewhere but has no node afterwards, and whether a node is ``deleted`` for it."""
+
+    def sightings(keys: DataFrame, is_stored: bool, is_requested: bool) -> DataFrame:
+        return keys.toDF("key").withColumns({"stored": F.lit(is_stored), "requested": F.lit(is_requested)})
+
+    seen = sightings(stored, True, False).union(sightings(requested, False, True))
+    keys = (
+        seen.union(sightings(edge_ends, False, False))
+        .groupBy("key")
+        .agg(F.bool_or("stored").alias("deleted"), F.bool_or("requested").alias("requested"))
+    )
+    lost = keys.where(F.col("requested") | ~F.col("deleted")).drop("requested")
+    return measure(lost, deleted=F.count_if("deleted"))
+
+
+def _mark_deleted(graph: Graph, node_type: NodeType, lost: Written) -> DataFrame:
+    marked = graph.nodes(node_type).join(lost.rows.toDF(node_type.key, "deleted"), node_type.key, "left")
+    return marked.fillna(False, ["deleted"])
+
 
-    def marked(node_type: NodeType, keys: DataFrame) -> DataFrame:
-        return flag(graph.nodes(node_type), keys.toDF(node_type.key), node_type.key, "deleted")
-
-    gone_parents = measure(graph.parent_ends.join(parent_keys.toDF("dst").distinct(), "dst", "left_semi"))
-    gone_children = measure(graph.child_ends.join(child_keys.toDF("src").distinct(), "src", "left_semi"))
-    parents, children = marked(schema.parent, gone_parents.rows), marked(schema.child, gone_children.rows)
-
-    ends = lookup(graph.edges, parents.select(schema.parent.key, "deleted").toDF("dst", "_no_parent"), "dst")
-    ends = lookup(ends, children.select(schema.child.key, "deleted").toDF("src", "_no_child"), "src")
-    stays = ~F.col("_no_parent") & ~F.col("_no_child")
-    edges = measure(ends.select(*schema.edge.columns, stays.alias("stays")), edges_deleted=F.count_if(~F.col("stays")))
-
-    def account(node_type: NodeType, nodes: DataFrame, end: str) -> DataFrame:
-        degrees = edges.rows.groupBy(F.col(end).alias("node_key")).agg(
-            F.count("*").alias("edges_before"), F.count_if("stays").alias("edges_after")
-        )
-        listed = nodes.select(F.lit(node_type.name).alias("node_type"), F.col(node_type.key).alias("node_key"), "deleted")
-        return listed.join(degrees, "node_key", "left").fillna(0)
-
-    remaining = (nodes.where(~F.col("deleted")).drop("deleted") for nodes in (parents, children))
-    return Change(
-        Graph(schema, *remaining, edges.rows.where("stays").drop("stays")),
-        account(schema.parent, parents, "dst").union(account(schema.child, children, "src")),
-        report={"nodes_deleted": gone_parents.count + gone_children.count, **edges.metrics},
+def _account(node_type: NodeType, nodes: DataFrame, edges: DataFrame, end: str) -> DataFrame:
+    degrees = edges.groupBy(F.col(end).alias("node_key")).agg(
+        F.count("*").alias("edges_before"), F.count_if("stays").alias("edges_after")
     )
+    listed = nodes.select(F.lit(node_type.name).alias("node_type"), F.col(node_type.key).alias("node_key"), "deleted")
+    return listed.join(degrees, "node_key", "left").fillna(0)

@@ -28,22 +28,30 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per group its ``count`` and, for each named quantile, a value whose rank is off by at most ``rank_error``."""
     found = F.percentile_approx(column, list(quantiles.values()), math.ceil(1 / rank_error))
-    return rows.groupBy(*group).agg(F.count(column).alias("count"), *(found[i].alias(q) for i, q in enumerate(quantiles)))
+    values = (found[place].alias(name) for place, name in enumerate(quantiles))
+    return rows.groupBy(*group).agg(F.count(column).alias("count"), *values)
+
+
+def on_grid(value: Column, step: float) -> Column:
+    """``value`` rounded to a multiple of ``step``."""
+    return F.rint(value / step) * step
 
 
 def grid_quantiles(
-    rows: DataFrame, group: Sequence[str], value: Column, quantiles: Mapping[str, float], step: float
+    counts: DataFrame, group: Sequence[str], value: Column, quantiles: Mapping[str, float], step: float
 ) -> DataFrame:
-    """Per group its ``count`` and the named quantiles of ``value`` rounded to multiples of ``step``.
+    """Per group its ``count`` and the named quantiles of ``value`` on a grid. Each row stands for ``count`` values.
 
     Unlike a sketch, this gives the same answer however the rows are partitioned. A group is reduced to one row
-    per multiple before it is sorted, so ``value`` should have a narrow range, as logarithms do.
+    per grid point before it is sorted, so ``value`` should have a narrow range, as logarithms do.
     """
-    cells = rows.groupBy(*group, F.round(value / step).alias("_cell")).count().where(F.col("_cell").isNotNull())
+    points = counts.groupBy(*group, on_grid(value, step).alias("_point")).agg(F.sum("count").alias("count"))
     whole = Window.partitionBy(*group)
-    ranked = cells.withColumns({"_up_to": F.sum("count").over(whole.orderBy("_cell")), "_all": F.sum("count").over(whole)})
+    ranked = points.where(F.col("_point").isNotNull()).withColumns(
+        {"_up_to": F.sum("count").over(whole.orderBy("_point")), "_all": F.sum("count").over(whole)}
+    )
     found = (
-        (F.min(F.when(F.col("_up_to") >= quantile * F.col("_all"), F.col("_cell"))) * step).alias(name)
+        F.min(F.when(F.col("_up_to") >= quantile * F.col("_all"), F.col("_point"))).alias(name)
         for name, quantile in quantiles.items()
     )
     return ranked.groupBy(*group).agg(F.sum("count").alias("count"), *found)

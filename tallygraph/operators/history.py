@@ -6,10 +6,11 @@ Requests are ordered by ``seq``; rows with the same ``seq`` are copies and count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import named
-from tallygraph.operators.ordering import along_keys
+from tallygraph.functions.scalars import named, set_or_kept
 from tallygraph.operators.updates import sets
+from tallygraph.operators.windows import along_keys
 from tallygraph.schema import NodeType
+from tallygraph.workspace import materialize
 
 
 def replay_log(nodes: DataFrame, node_type: NodeType, log: DataFrame) -> DataFrame:
@@ -28,12 +29,13 @@ def replay_log(nodes: DataFrame, node_type: NodeType, log: DataFrame) -> DataFra
         f"_{field.column}": last((op == "upsert") | ((op == "update") & sets(field)), F.col(field.column))
         for field in node_type.value_fields
     }
+    exists = last(op != "update", op == "upsert")["value"]
     summary = (
         log.where(F.col(key).isNotNull() & op.isin("upsert", "update", "delete"))
         .groupBy(key)
-        .agg(last(op != "update", op == "upsert")["value"].alias("_exists"), F.max(seq).alias("last_seq"), *named(given))
+        .agg(exists.alias("_exists"), F.max(seq).alias("last_seq"), *named(given))
     )
-    values = {c: F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise(F.col(f"_{c}.value")) for c in node_type.value_columns}
+    values = {column: set_or_kept(f"_{column}", column) for column in node_type.value_columns}
     merged = nodes.withColumn("_stored", F.lit(True)).join(summary, key, "full")
     return merged.where(F.coalesce("_exists", "_stored")).select(key, *named(values), "last_seq")
 
@@ -42,18 +44,25 @@ def versions(nodes: DataFrame, node_type: NodeType, log: DataFrame) -> DataFrame
     """Every version that 'upsert' and 'delete' requests give the nodes: ``version_no``, ``from_seq``, ``to_seq``.
 
     A stored node is a first version with a null ``from_seq``, and a current version has a null ``to_seq``.
-    Requests that leave a node as it is start no version.
+    Requests that leave a node as it is start no version. Only the nodes that have requests are sorted.
     """
-    key, op = node_type.key, F.col("op")
+    key, op, no_seq = node_type.key, F.col("op"), F.lit(None).cast("bigint")
     values = F.struct(*node_type.value_columns)
     requests = log.where(F.col(key).isNotNull() & op.isin("upsert", "delete"))
-    # The outer struct is never null, so that 'deleted' differs from 'no earlier state'.
-    requested = requests.select(key, "seq", F.struct(F.when(op == "upsert", values).alias("values")).alias("state"))
-    stored = nodes.select(key, F.lit(None).cast("bigint").alias("seq"), F.struct(values.alias("values")).alias("state"))
+    touched = requests.select(key).distinct()
 
+    def state(held: Column) -> Column:
+        # The outer struct is never null, so that 'deleted' differs from 'no earlier state'.
+        return F.struct(held.alias("values")).alias("state")
+
+    stored = nodes.join(touched, key, "left_semi").select(key, no_seq.alias("seq"), state(values))
+    requested = requests.select(key, "seq", state(F.when(op == "upsert", values)))
     # A copy of a request finds the state that the request left, and is dropped like any other repeat.
     states = along_keys(stored.union(requested), key, ["seq"], before={"previous": F.col("state")})
-    turns = states.where(~F.col("state.values").eqNullSafe(F.col("previous.values"))).drop("previous")
+    turns = materialize(states.where(~F.col("state.values").eqNullSafe(F.col("previous.values"))).drop("previous"))
     starts = F.col("state.values").isNotNull()
     spans = along_keys(turns, key, ["seq"], after={"to_seq": F.col("seq")}, running={"version_no": starts.cast("int")})
-    return spans.where(starts).select(key, "version_no", "state.values.*", F.col("seq").alias("from_seq"), "to_seq")
+
+    changed = spans.where(starts).select(key, "version_no", "state.values.*", F.col("seq").alias("from_seq"), "to_seq")
+    untouched = nodes.join(touched, key, "left_anti").withColumn("version_no", F.lit(1))
+    return changed.unionByName(untouched, allowMissingColumns=True)

@@ -9,6 +9,7 @@ Keys = str | Sequence[str]
 
 
 def key_list(keys: Keys) -> list[str]:
+    """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
@@ -40,6 +41,20 @@ def flag(rows: DataFrame, known: DataFrame, on: Keys, name: str) -> DataFrame:
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def unknown_keys(rows: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
+    """The distinct non-null keys of ``rows`` that are not among the unique keys of ``known``.
+
+    There are usually few. Looking rows up in them then needs no shuffle, where looking them up in ``known`` would.
+    """
+    keys = key_list(on)
+    return rows.select(keys).dropna().distinct().join(known, keys, "left_anti")
+
+
+def with_keys_of(table: DataFrame, rows: DataFrame, on: Keys) -> DataFrame:
+    """The part of ``table`` whose keys occur in ``rows``, so that later steps grow with a batch and not the table."""
+    return lookup(table, rows.select(key_list(on)).distinct(), on, "left_semi").select(table.columns)
+
+
 def latest(rows: DataFrame, keys: Keys, order: Column | str = "seq") -> DataFrame:
     """The row with the highest ``order`` per key. Each task reduces its own rows before the shuffle."""
     return _pick(rows, keys, order, F.max_by)

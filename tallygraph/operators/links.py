@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import any_of, stored_fault
-from tallygraph.graph import Change, Graph
-from tallygraph.operators.constraints import parent_counts
-from tallygraph.operators.keyed import earliest, flag, latest, lookup, overlay
-from tallygraph.operators.loading import unused_key_prefix
+from tallygraph.graph import PAIR, Change, Graph
+from tallygraph.operators.constraints import between_nodes
+from tallygraph.operators.keyed import earliest, flag, latest, lookup, overlay, with_keys_of
 from tallygraph.schema import GraphSchema
 from tallygraph.workspace import materialize, measure
 
-PAIR = ["src", "dst"]
 MANY_PARENTS = "children_with_many_parents"
 NO_EDGE = "children_without_edge"
 
@@ -28,7 +26,7 @@ def connect(graph: Graph, requests: DataFrame) -> Change:
     The outcome has those edges, whether each was ``created``, and the child's ``parent_count`` afterwards.
     A child's edges to other parents stay; children left with several parents are reported.
     """
-    edges = graph.between_nodes(_last_per(PAIR, requests, graph.schema))
+    edges = between_nodes(graph, _last_per(PAIR, requests, graph.schema))
     return _link(graph, materialize(edges))
 
 
@@ -38,7 +36,7 @@ def connect_or_create(graph: Graph, requests: DataFrame) -> Change:
     Stored parents never change. The outcome also has ``parent_created`` and the parent's values.
     """
     schema = graph.schema
-    used = materialize(lookup(requests.where(F.col("dst").isNotNull()), graph.child_ends, "src", "left_semi"))
+    used = materialize(lookup(requests.where(F.col("dst").isNotNull()), graph.child_ends, "src"))
     targets = measure(_resolve_parents(graph, used, creators=used), parents_created=F.count("_created_by"))
     added = {schema.parent.table: _created_parents(schema, targets.rows)}
     linked = _link(graph.plus(added), materialize(_last_per(PAIR, used, schema)))
@@ -53,7 +51,7 @@ def disconnect(graph: Graph, requests: DataFrame) -> Change:
     The outcome has each requested pair with ``edges_removed`` and the child's ``edges_left``.
     """
     pairs = materialize(requests.select(PAIR).dropna().distinct())
-    held = _edges_of(graph, pairs).groupBy(PAIR).agg(F.count("*").alias("edges"))
+    held = with_keys_of(graph.edges, pairs, "src").groupBy(PAIR).agg(F.count("*").alias("edges"))
     held = materialize(flag(held, pairs, PAIR, "_requested"))
     left = held.where(~F.col("_requested")).groupBy("src").agg(F.sum("edges").alias("edges_left"))
     removed = pairs.join(held.select(*PAIR, F.col("edges").alias("edges_removed")), PAIR, "left")
@@ -70,19 +68,21 @@ def move(graph: Graph, requests: DataFrame) -> Change:
     """
     schema = graph.schema
     children = graph.children.withColumnRenamed(schema.child.key, "src")
-    moves = materialize(_last_per(["src"], lookup(requests, graph.parent_ends, "dst", "left_semi"), schema).join(children, "src"))
-    removed = _edges_of(graph, moves).groupBy("src").agg(F.count("*").alias("edges_removed"))
-    outcome = measure(moves.join(removed, "src", "left").fillna(0, ["edges_removed"]), edges_deleted=_sum("edges_removed"))
+    to_stored_parent = lookup(requests, graph.parent_ends, "dst")
+    moves = materialize(_last_per(["src"], to_stored_parent, schema).join(children, "src"))
+    removed = with_keys_of(graph.edges, moves, "src").groupBy("src").agg(F.count("*").alias("edges_removed"))
+    counted = moves.join(removed, "src", "left").fillna(0, ["edges_removed"])
+    outcome = measure(counted, edges_deleted=_sum("edges_removed"))
     report = {"edges_created": outcome.count, **outcome.metrics}
     return Change(replace(graph, edges=overlay(graph.edges, moves, "src")), outcome.rows, {}, report)
 
 
-def create_children(graph: Graph, requests: DataFrame) -> Change:
+def create_children(graph: Graph, requests: DataFrame, key_prefix: str) -> Change:
     """Create a child and its one edge for each request, which has the child's values instead of ``src``.
 
     The outcome has each request with its ``status``: 'invalid' if it breaks the schema; 'linked' if the parent is
     stored or was created by an earlier request; 'with_parent' if the request's ``on_create`` creates it; else
-    'no_parent'. Accepted requests also have the new key and the parent's values.
+    'no_parent'. Accepted requests also have the parent's values and the new key, which is ``key_prefix`` and ``seq``.
     """
     schema, seq, created_by = graph.schema, F.col("seq"), F.col("_created_by")
     columns = ["seq", "dst", *schema.child.value_columns, *schema.edge.value_columns, "on_create"]
@@ -100,10 +100,10 @@ def create_children(graph: Graph, requests: DataFrame) -> Change:
     )
     accepted = F.col("status").isin("linked", "with_parent")
     given = {column: F.when(accepted, F.col(column)) for column in schema.parent.value_columns}
-    given[schema.child.key] = F.when(accepted, F.concat_ws(":", F.lit(unused_key_prefix(graph)), seq))
-    judged = lookup(requests.drop("on_create").dropDuplicates(["seq"]), targets, "dst", "left").withColumn("status", status)
+    given[schema.child.key] = F.when(accepted, F.concat_ws(":", F.lit(key_prefix), seq))
+    judged = lookup(requests.drop("on_create").dropDuplicates(["seq"]), targets, "dst", "left")
     outcome = measure(
-        judged.withColumns(given).drop("_invalid", "_exists", "_created_by"),
+        judged.withColumn("status", status).withColumns(given).drop("_invalid", "_exists", "_created_by"),
         **tally("status", "linked", "with_parent", "no_parent", "invalid"),
     )
 
@@ -122,14 +122,11 @@ def _last_per(keys: list[str], requests: DataFrame, schema: GraphSchema) -> Data
     return latest(requests.select("seq", *schema.edge.columns), keys).drop("seq")
 
 
-def _edges_of(graph: Graph, rows: DataFrame) -> DataFrame:
-    """The stored edges of the children that ``rows`` names, so that later steps grow with the batch."""
-    return lookup(graph.edges, rows.select("src").distinct(), "src", "left_semi")
-
-
 def _link(graph: Graph, edges: DataFrame) -> Change:
-    before = materialize(_edges_of(graph, edges).select(PAIR).distinct())
-    counts = parent_counts(replace(graph, edges=before.union(edges.select(PAIR)))).drop("edge_count")
+    """Lay ``edges``, which join stored nodes and have unique pairs, over the graph's."""
+    before = materialize(with_keys_of(graph.edges, edges, "src").select(PAIR).distinct())
+    afterwards = lookup(before.union(edges.select(PAIR)).distinct(), graph.parent_ends, "dst")
+    counts = afterwards.groupBy("src").agg(F.count("*").alias("parent_count"))
     marked = flag(edges, before, PAIR, "_linked").withColumn("created", ~F.col("_linked")).drop("_linked")
     outcome = measure(lookup(marked, counts, "src"), edges_created=F.count_if("created"))
     crowded = outcome.rows.where(F.col("parent_count") > 1).select("src", "parent_count").distinct()
@@ -140,11 +137,10 @@ def _link(graph: Graph, edges: DataFrame) -> Change:
 def _resolve_parents(graph: Graph, requests: DataFrame, creators: DataFrame) -> DataFrame:
     """The requested parents that are stored or get created: ``dst``, values and the creating request's ``seq``."""
     values = graph.schema.parent.value_columns
-    stored = graph.parents.withColumnRenamed(graph.schema.parent.key, "dst")
-    created = earliest(creators.select("seq", "dst", "on_create"), "dst").join(stored, "dst", "left_anti")
-    created = created.select("dst", *(f"on_create.{column}" for column in values), F.col("seq").alias("_created_by"))
-    found = stored.join(requests.select("dst").distinct(), "dst", "left_semi")
-    return created.unionByName(found, allowMissingColumns=True)
+    stored = with_keys_of(graph.parents.withColumnRenamed(graph.schema.parent.key, "dst"), requests, "dst")
+    offered = creators.select("dst", *(f"on_create.{column}" for column in values), F.col("seq").alias("_created_by"))
+    # A stored parent has no creating request, and in a struct null comes first.
+    return earliest(offered.unionByName(stored, allowMissingColumns=True), "dst", F.struct("_created_by"))
 
 
 def _created_parents(schema: GraphSchema, targets: DataFrame) -> DataFrame:

@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygraph.graph import Graph
-from tallygraph.operators.keyed import lookup
-from tallygraph.operators.nesting import split_documents
-from tallygraph.operators.validation import check_documents, document_faults, judge
+from tallygraph.operators.keyed import flag, lookup
+from tallygraph.operators.nesting import extract_documents, source_of, split_documents
+from tallygraph.operators.validation import check_documents, document_faults, refusals
+from tallygraph.schema import SourceMapping
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.workspace import materialize, measure
+from tallygraph.sources.staging import read_staged_documents, stage_documents
+from tallygraph.workspace import Written, materialize, measure
 
 logger = logging.getLogger(__name__)
 
@@ -36,14 +38,44 @@ class Load:
     report: dict[str, Any]
 
 
-def unused_key_prefix(graph: Graph) -> str:
-    """A prefix for new child keys that no stored key has: 'g1', then 'g2' and so on.
+@dataclass(frozen=True, eq=False)
+class _Admission:
+    """Which documents a load takes and which it turns away. ``status`` is an expression over ``seq`` and ``rule``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    status: Column
+    failed: int
+    stopped_at: dict[str, Any] | None = None
+
+
+def extract_and_load(
+    parents: DataFrame,
+    children: DataFrame,
+    mapping: SourceMapping,
+    store: GraphStore,
+    staging_path: str,
+    on_error: OnError = "stop",
+    resume: bool = False,
+) -> Load:
+    """Stage the documents of two source tables at ``staging_path`` and load them into ``store``.
 
-    Keys made from it are unique across loads, and the same whenever the same load runs on the same graph.
+    With ``resume``, documents whose key is stored are counted as 'skipped' and are neither nested nor
+    validated, so a rerun costs little more than a scan.
     """
-    generation = F.regexp_extract("src", r"\Ag([0-9]+):", 1).try_cast("decimal(38,0)")
-    last = graph.child_ends.where(F.col("src").startswith("g")).agg(F.max(generation)).first()[0]
-    return f"g{int(last or 0) + 1}"
+    notes = {}
+    if resume:
+        keys = _document_keys(parents, children, mapping, store.graph)
+        pending = materialize(keys.rows.where(~F.col("stored")).select("seq"))
+        parents, children = source_of(pending, parents, children, mapping)
+        notes = keys.metrics
+    stage_documents(extract_documents(parents, children, mapping), staging_path, "parquet")
+    return load_documents(read_staged_documents(store.spark, staging_path), store, on_error, notes)
+
+
+def load_staged(store: GraphStore, staging_path: str, on_error: OnError = "stop") -> Load:
+    """The load step alone, from the documents that an extract left at ``staging_path``."""
+    return load_documents(read_staged_documents(store.spark, staging_path, columnar=True), store, on_error)
 
 
 def load_documents(
@@ -53,7 +85,7 @@ def load_documents(
     notes: Mapping[str, Any] | None = None,
     batches: Mapping[str, int] | None = None,
 ) -> Load:
-    """Add documents to ``store`` in one commit, with the result of loading them one by one in ``seq`` order.
+    """Add documents to ``store`` in one commit, with the result of loading them one by one by their unique ``seq``.
 
     A document is refused if it is invalid or its key is taken. With 'stop', the first refused document has
     the status 'failed' and all later ones 'unattempted'. With 'quarantine', each refused one is 'quarantined'.
@@ -65,35 +97,60 @@ def load_documents(
     if on_error not in ("stop", "quarantine"):
         raise ValueError(f"on_error must be 'stop' or 'quarantine', not {on_error!r}")
     schema, key = store.schema, store.schema.parent.key
-    seq, refused = F.col("seq"), F.col("rule").isNotNull()
-    judged = measure(
-        judge(materialize(check_documents(documents, schema)), store.graph.parents, key),
-        first_refused=F.min(F.when(refused, F.struct("seq", key, "rule"))),
-    )
-    first_refused = judged.metrics["first_refused"]
-
-    if on_error == "stop" and first_refused:
-        status = F.when(seq < first_refused.seq, "loaded").when(seq == first_refused.seq, "failed")
-        outcome = judged.rows.withColumn("status", status.otherwise("unattempted"))
-        accepted = documents.where(seq < first_refused.seq)
-        rejected = documents.where(seq == first_refused.seq).withColumn("rule", F.lit(first_refused.rule))
-        failures = {"failed": 1, "stopped_at": first_refused.asDict()}
-        logger.warning("the load into %s stopped at %s", store.path, failures["stopped_at"])
+    checked = measure(check_documents(documents, schema))
+    refused = measure(refusals(checked.rows, store.graph.parents, key), first=F.min(F.struct("seq", key, "rule")))
+    if on_error == "stop" and refused.count:
+        admission = _up_to(refused.metrics["first"], documents)
+        logger.warning("the load into %s stopped at %s", store.path, admission.stopped_at)
     else:
-        outcome = judged.rows.withColumn("status", F.when(refused, "quarantined").otherwise("loaded"))
-        refusals = measure(judged.rows.where(refused).select("seq", "rule"))
-        accepted = lookup(documents, refusals.rows, "seq", "left_anti")
-        rejected = lookup(documents, refusals.rows, "seq")
-        failures = {"failed": refusals.count, "stopped_at": None}
-
-    added, processed = split_documents(accepted, schema, unused_key_prefix(store.graph)), 0
-    if judged.count:
-        quarantine = rejected.withColumn("faults", document_faults(documents, schema))
-        written = store.write(append={**added.tables, QUARANTINE: quarantine, LOAD_LOG: outcome})
-        added = Graph(schema, *(written[name].rows for name in added.tables))
-        outcome, processed = written[LOAD_LOG].rows, written[schema.parent.table].count
-    unattempted = judged.count - processed - failures["failed"]
-    report = {**(notes or {}), "extracted": judged.count, "processed": processed, "unattempted": unattempted, **failures}
-    if judged.count:
-        store.commit(report, batches)
-    return Load(outcome, added, report)
+        admission = _all_but(refused, documents)
+
+    outcome = checked.rows.join(refused.rows.drop(key), "seq", "left").withColumn("status", admission.status)
+    added = split_documents(admission.accepted, schema, store.new_key_prefix())
+
+    def report(processed: int) -> dict[str, Any]:
+        return {
+            **(notes or {}),
+            "extracted": checked.count,
+            "processed": processed,
+            "failed": admission.failed,
+            "unattempted": checked.count - processed - admission.failed,
+            "stopped_at": admission.stopped_at,
+        }
+
+    if not checked.count:
+        logger.info("no documents to load into %s: %s", store.path, report(0))
+        return Load(outcome, added, report(0))
+    quarantine = admission.rejected.withColumn("faults", document_faults(documents, schema))
+    written = store.write(append={**added.tables, QUARANTINE: quarantine, LOAD_LOG: outcome})
+    store.commit(report(written[schema.parent.table].count), batches)
+    return Load(written[LOAD_LOG].rows, Graph(schema, *(written[name].rows for name in added.tables)), store.report)
+
+
+def _up_to(first_refused: Row, documents: DataFrame) -> _Admission:
+    seq, stop = F.col("seq"), first_refused.seq
+    return _Admission(
+        accepted=documents.where(seq < stop),
+        rejected=documents.where(seq == stop).withColumn("rule", F.lit(first_refused.rule)),
+        status=F.when(seq < stop, "loaded").when(seq == stop, "failed").otherwise("unattempted"),
+        failed=1,
+        stopped_at=first_refused.asDict(),
+    )
+
+
+def _all_but(refused: Written, documents: DataFrame) -> _Admission:
+    rules = refused.rows.select("seq", "rule")
+    return _Admission(
+        accepted=lookup(documents, rules, "seq", "left_anti"),
+        rejected=lookup(documents, rules, "seq"),
+        status=F.when(F.col("rule").isNull(), "loaded").otherwise("quarantined"),
+        failed=refused.count,
+    )
+
+
+def _document_keys(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> Written:
+    """The ``seq`` of every document that the source would give, and whether it is ``stored``. Reads only keys."""
+    parent_keys = parents.select(F.col(mapping.parent_key).cast("bigint").alias("seq"))
+    foreign_keys = children.select(F.col(mapping.foreign_key).cast("bigint").alias("seq")).distinct()
+    keys = parent_keys.join(foreign_keys, "seq").withColumn("dst", F.col("seq").cast("string"))
+    return measure(flag(keys, graph.parent_ends, "dst", "stored").drop("dst"), skipped=F.count_if("stored"))

@@ -46,7 +46,8 @@ def read_typed(nodes: DataFrame, schema: GraphSchema) -> tuple[DataFrame, DataFr
     A node with the labels of both types is a parent.
     """
     is_parent = _is_a(schema.parent)
-    return _typed(nodes.where(is_parent), schema.parent), _typed(nodes.where(~is_parent & _is_a(schema.child)), schema.child)
+    is_child = ~is_parent & _is_a(schema.child)
+    return _typed(nodes.where(is_parent), schema.parent), _typed(nodes.where(is_child), schema.child)
 
 
 def migrate(nodes: DataFrame, edges: DataFrame, schema: GraphSchema) -> Change:
@@ -58,18 +59,20 @@ def migrate(nodes: DataFrame, edges: DataFrame, schema: GraphSchema) -> Change:
     """
     key, status = schema.parent.key, F.col("status")
     invalid = F.exists("faults", lambda fault: fault["rule"] != "unknown")
+    migrated = tally("status", "migrated")
     raw_parents, raw_children = read_typed(nodes, schema)
 
     raw_parents = materialize(raw_parents)
     holders = raw_parents.where(~invalid).groupBy(key).agg(F.min("node_id").alias("_holder"))
     verdict = F.when(invalid, "invalid").when(F.col("node_id") > F.col("_holder"), "duplicate").otherwise("migrated")
-    parents = measure(lookup(raw_parents, holders, key, "left").withColumn("status", verdict), **tally("status", "migrated"))
+    parents = measure(lookup(raw_parents, holders, key, "left").withColumn("status", verdict), **migrated)
     kept_parents = parents.rows.where(status == "migrated")
 
     links = _sole_links(edges, kept_parents.select(F.col("node_id").alias("dst"), key), schema)
     verdict = F.when(invalid, "invalid").when(F.col(key).isNull(), "unlinked").otherwise("migrated")
-    children = measure(raw_children.join(links, "node_id", "left").withColumn("status", verdict), **tally("status", "migrated"))
-    kept_children = children.rows.where(status == "migrated").withColumn(schema.child.key, F.col("node_id").cast("string"))
+    children = measure(raw_children.join(links, "node_id", "left").withColumn("status", verdict), **migrated)
+    child_key = F.col("node_id").cast("string")
+    kept_children = children.rows.where(status == "migrated").withColumn(schema.child.key, child_key)
 
     graph = Graph(
         schema,
@@ -91,14 +94,15 @@ def _is_a(node_type: NodeType) -> Column:
 def _typed(nodes: DataFrame, node_type: NodeType) -> DataFrame:
     members = F.col("members")
     values = {field.column: J.as_field(members[field.name], field) for field in node_type.fields}
-    declared = fault_list((F.lit(f.name), J.field_fault(members[f.name], F.col(f.column), f)) for f in node_type.fields)
+    checks = [(F.lit(f.name), J.field_fault(members[f.name], F.col(f.column), f)) for f in node_type.fields]
     names = [field.name for field in node_type.fields]
     extra = F.map_keys(F.map_filter(members, lambda name, value: ~name.isin(names) & ~J.is_absent(value)))
     unknown = F.transform(extra, lambda name: F.struct(name.alias("path"), F.lit("unknown").alias("rule")))
+    faults = F.concat(fault_list(checks), F.when(J.has_other_members(members, names), unknown).otherwise(F.array()))
     return (
         J.with_json_object(nodes, "props", "members")
         .select("node_id", "members", *named(values))
-        .select("node_id", *values, computed_once({"faults": F.concat(declared, F.coalesce(unknown, F.array()))}))
+        .select("node_id", *values, computed_once({"faults": faults}))
     )
 
 

@@ -1,22 +1,27 @@
 """Requests that update a parent and, nested under it, change its children, each request whole or not at all."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import holds, named
-from tallygraph.graph import Change, Graph
+from tallygraph.graph import PAIR, Change, Graph
 from tallygraph.operators.keyed import flag, latest, lookup, overlay
-from tallygraph.operators.links import PAIR
-from tallygraph.operators.loading import unused_key_prefix
 from tallygraph.operators.updates import first_fault, patch, patch_fault
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import materialize, measure, side_by_side
 
 # Within a request the operations take effect in this order, and those of one kind by their position.
 OPERATIONS = ("update", "delete", "disconnect", "connect", "create")
 
+REFUSED_REQUESTS = "refused_nested_requests"
+
+_STATUSES = ("applied", "refused", "unmatched")
 
-def apply_nested(graph: Graph, requests: DataFrame, operations: DataFrame) -> Change:
+
+def apply_nested(graph: Graph, requests: DataFrame, operations: DataFrame, key_prefix: str) -> Change:
     """Apply requests with the result of taking them one by one in ``seq`` order.
 
     ``requests`` has a unique ``seq``, the parent's key, its values and ``set_fields``. ``operations`` has a row for
@@ -25,14 +30,14 @@ def apply_nested(graph: Graph, requests: DataFrame, operations: DataFrame) -> Ch
 
     The outcome has each request's ``status``: 'unmatched' if its parent is not stored; 'refused', with a ``reason``,
     if any value breaks the schema or a child that it links or unlinks would not have exactly one parent; else
-    'applied'. A column for each ``op`` counts the steps that took effect.
+    'applied'. A column for each ``op`` counts the steps that took effect. New keys start with ``key_prefix``.
     """
     schema, key, op = graph.schema, graph.schema.parent.key, F.col("op")
     heads = materialize(_screen(graph, requests, operations))
     open_requests = heads.where(F.col("_stored") & F.col("reason").isNull()).select("seq", F.col(key).alias("dst"))
-    steps = _with_stored_links(graph, lookup(operations.withColumnRenamed(schema.child.key, "src"), open_requests, "seq"))
+    steps = lookup(operations.withColumnRenamed(schema.child.key, "src"), open_requests, "seq")
 
-    judged = _settle(steps)
+    judged = _settle(_with_stored_links(graph, steps))
     refused = materialize(judged.where("breaks").select("seq").distinct())
     takes_effect = F.when(op == "create", True).when(op == "connect", F.col("stays")).otherwise(F.col("linked"))
     done = materialize(lookup(judged.where(takes_effect), refused, "seq", "left_anti"))
@@ -41,11 +46,15 @@ def apply_nested(graph: Graph, requests: DataFrame, operations: DataFrame) -> Ch
     status = F.when(~F.col("_stored"), "unmatched").when(reason.isNull(), "applied").otherwise("refused")
     counts = done.groupBy("seq").agg(*named(tally("op", *OPERATIONS)))
     verdicts = flag(heads, refused, "seq", "_breaks").select("seq", key, status.alias("status"), reason.alias("reason"))
-    outcome = measure(verdicts.join(counts, "seq", "left").fillna(0), **tally("status", "applied", "refused", "unmatched"))
+    outcome = measure(verdicts.join(counts, "seq", "left").fillna(0), **tally("status", *_STATUSES))
 
     accepted = requests.join(outcome.rows.where(F.col("status") == "applied"), "seq", "left_semi")
-    findings = {"refused_nested_requests": outcome.rows.where(F.col("status") == "refused").select("seq", key, "reason")}
-    return Change(_apply(patch(graph, schema.parent, accepted).graph, done), outcome.rows, findings, outcome.metrics)
+    patched, after = side_by_side(
+        requests.sparkSession,
+        [partial(patch, graph, schema.parent, accepted), partial(_change_children, graph, done, key_prefix)],
+    )
+    findings = {REFUSED_REQUESTS: outcome.rows.where(F.col("status") == "refused").select("seq", key, "reason")}
+    return Change(replace(after, parents=patched.graph.parents), outcome.rows, findings, outcome.metrics)
 
 
 def _screen(graph: Graph, requests: DataFrame, operations: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ def _screen(graph: Graph, requests: DataFrame, operations: DataFrame) -> DataFra
 
 
 def _with_stored_links(graph: Graph, steps: DataFrame) -> DataFrame:
-    """Add ``_was_linked``, the child's stored ``_parents`` (null if unknown), and all that the request ``_asks`` of it."""
+    """Add ``_was_linked``, the child's stored ``_parents`` (null if unknown), and what its request ``_asks``."""
     steps = materialize(steps)
     children = graph.child_ends.join(steps.where(F.col("op") != "create").select("src").distinct(), "src")
     edges = lookup(lookup(graph.edges, children, "src"), graph.parent_ends, "dst")
@@ -85,11 +94,12 @@ def _settle(steps: DataFrame) -> DataFrame:
     events = F.struct(F.min(relinked).alias("relinked"), F.min(deleted).alias("deleted"))
     no_events = F.lit(None).cast("struct<relinked: struct<seq: bigint, dst: string>, deleted: bigint>")
     history = steps.select("src", no_events.alias("_history")).limit(0)
+    changed = F.count_if(~F.col("_found").eqNullSafe(F.col("_history")))
     while True:
         judged = lookup(steps, history, "src", "left").withColumns(_effects())
         accepted = lookup(judged, judged.where("breaks").select("seq").distinct(), "seq", "left_anti")
         found = accepted.where(F.col("relinks") | F.col("deletes")).groupBy("src").agg(events.alias("_found"))
-        compared = measure(found.join(history, "src", "full"), changed=F.count_if(~F.col("_found").eqNullSafe(F.col("_history"))))
+        compared = measure(found.join(history, "src", "full"), changed=changed)
         if not compared.metrics["changed"]:
             return judged
         history = compared.rows.select("src", F.col("_found").alias("_history"))
@@ -106,12 +116,14 @@ def _effects() -> dict[str, Column]:
     linked_after = asks["connect"] | (linked & ~asks["disconnect"])
     relinks = exists & ~deletes & (linked_after != linked)
     parents_after = F.when(relinked, 1).otherwise(F.col("_parents")) + F.when(linked_after, 1).otherwise(-1)
-    return {"linked": linked, "stays": exists & ~deletes, "deletes": deletes, "relinks": relinks, "breaks": relinks & (parents_after != 1)}
+    breaks = relinks & (parents_after != 1)
+    return {"linked": linked, "stays": exists & ~deletes, "deletes": deletes, "relinks": relinks, "breaks": breaks}
 
 
-def _apply(graph: Graph, done: DataFrame) -> Graph:
+def _change_children(graph: Graph, done: DataFrame, key_prefix: str) -> Graph:
+    """The graph with the children and edges that the steps in ``done`` leave."""
     child, edge = graph.schema.child, graph.schema.edge
-    new_key = F.concat_ws(":", F.lit(unused_key_prefix(graph)), "seq", "position")
+    new_key = F.concat_ws(":", F.lit(key_prefix), "seq", "position")
     created = done.where(F.col("op") == "create").withColumns({"src": new_key, child.key: new_key})
     ordered = done.withColumns({"seq": F.struct("seq", "position"), child.key: F.col("src")})
 

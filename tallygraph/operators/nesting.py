@@ -11,14 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import named, to_document_value, to_json, to_stored_value
+from tallygraph.functions.scalars import computed_once, named, to_document_value, to_json, to_stored_value
 from tallygraph.graph import Graph
 from tallygraph.operators.keyed import highest, lookup
 from tallygraph.schema import Field, GraphSchema, NodeType, SourceMapping
+from tallygraph.session import PIECE_SIZE
 from tallygraph.workspace import materialize
 
-PIECE_SIZE = 10_000
-
 # Piece numbers are generated in runs of this length, so that not even their list grows with the parent.
 _PIECES_PER_RUN = 10_000
 
@@ -29,24 +28,26 @@ def nest(
     key: str,
     child_key: str,
     entry: Column,
-    piece_size: int = PIECE_SIZE,
+    piece_size: int | None = None,
 ) -> DataFrame:
     """Give each parent ``entries``, the list of its children's ``entry`` values, with ``piece`` and ``entry_count``.
 
-    A first pass over the key column finds the long lists. Their children are dealt to pieces of about
-    ``piece_size`` by a hash of ``child_key``, so a hot parent is spread over many tasks. The children are
+    A first pass over the key column finds the long lists. Their children are salted, by a hash of ``child_key``,
+    into pieces of about ``piece_size``, so a hot parent is spread over many tasks. The children are
     then shuffled once, and each piece is ordered by ``child_key``. A childless parent has an empty list.
     """
+    piece_size = piece_size or PIECE_SIZE.read(children.sparkSession)
     children = children.where(F.col(key).isNotNull())
     sizes = children.groupBy(key).agg(F.count("*").alias("entry_count"))
     long_lists = materialize(sizes.where(F.col("entry_count") > piece_size))
     pieces = F.coalesce(F.ceil(F.col("entry_count") / piece_size), F.lit(1))
 
-    lists = (
-        lookup(children, long_lists, key, "left")
-        .groupBy(key, F.pmod(F.xxhash64(child_key), pieces).alias("piece"))
-        .agg(F.sort_array(F.collect_list(F.struct(child_key, entry.alias("entry"))))["entry"].alias("entries"))
+    salted = lookup(children, long_lists, key, "left").select(
+        key,
+        F.pmod(F.xxhash64(child_key), pieces).alias("piece"),
+        computed_once({"_sortable": F.struct(child_key, entry.alias("entry"))}),
     )
+    lists = salted.groupBy(key, "piece").agg(F.sort_array(F.collect_list("_sortable"))["entry"].alias("entries"))
     run_end = F.least(F.col("_run") + _PIECES_PER_RUN, pieces) - 1
     heads = (
         parents.join(long_lists, key, "left")
@@ -80,7 +81,7 @@ def map_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping)
 
 
 def extract_documents(
-    parents: DataFrame, children: DataFrame, mapping: SourceMapping, piece_size: int = PIECE_SIZE
+    parents: DataFrame, children: DataFrame, mapping: SourceMapping, piece_size: int | None = None
 ) -> DataFrame:
     """One unvalidated document, perhaps in pieces, for each source parent that has children."""
     heads, nodes = map_source(parents, children, mapping)
@@ -88,6 +89,18 @@ def extract_documents(
     return _as_documents(nested.where(F.col("entry_count") > 0), mapping.schema)
 
 
+def source_of(
+    documents: DataFrame, parents: DataFrame, children: DataFrame, mapping: SourceMapping
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of both source tables that make up some ``documents``, named by a unique ``seq``."""
+    wanted = documents.select(F.col("seq").alias("_seq"))
+
+    def part(rows: DataFrame, column: str) -> DataFrame:
+        return lookup(rows.withColumn("_seq", F.col(column).cast("bigint")), wanted, "_seq", "left_semi").drop("_seq")
+
+    return part(parents, mapping.parent_key), part(children, mapping.foreign_key)
+
+
 def unextracted_rows(parents: DataFrame, children: DataFrame, mapping: SourceMapping) -> tuple[DataFrame, DataFrame]:
     """The source rows that reach no document: childless parents, and children without a parent."""
     parents = parents.withColumn("_parent", F.col(mapping.parent_key).cast("bigint"))
@@ -96,7 +109,7 @@ def unextracted_rows(parents: DataFrame, children: DataFrame, mapping: SourceMap
     return childless.drop("_parent"), lookup(children, parents, "_parent", "left_anti").drop("_parent")
 
 
-def export_documents(graph: Graph, piece_size: int = PIECE_SIZE) -> DataFrame:
+def export_documents(graph: Graph, piece_size: int | None = None) -> DataFrame:
     """The graph as documents that would recreate it, one per parent and perhaps in pieces.
 
     A child linked to a parent several times gives one entry, with the highest value of each edge field.
@@ -115,13 +128,6 @@ def entries_of(schema: GraphSchema) -> Column:
     return F.col(schema.edge.member)["create"]
 
 
-def entry_count_of(documents: DataFrame, schema: GraphSchema) -> Column:
-    """The length of a document's whole list, whether or not it is in pieces."""
-    if "piece" in documents.columns:
-        return F.col("entry_count")
-    return F.coalesce(F.array_size(entries_of(schema)), F.lit(0)).cast("bigint")
-
-
 def first_pieces(documents: DataFrame) -> DataFrame:
     """One row per document."""
     return documents.where(F.col("piece") == 0) if "piece" in documents.columns else documents
@@ -143,13 +149,16 @@ class DocumentLayout:
         self._entry_members = {part.name: part.dataType.names for part in entry}
 
     def head(self) -> dict[Field, Column]:
+        """The parent's values."""
         fields = self._schema.parent.fields
         return {f: F.col(f.name) if f.name in self._head_members else _null(f) for f in fields}
 
     def node(self, entry: Column) -> dict[Field, Column]:
+        """The values of an entry's child."""
         return self._part(entry, "node", self._schema.child.fields)
 
     def edge(self, entry: Column) -> dict[Field, Column]:
+        """The values of an entry's edge."""
         return self._part(entry, "edge", self._schema.edge.fields)
 
     def _part(self, entry: Column, part: str, fields: tuple[Field, ...]) -> dict[Field, Column]:
@@ -175,10 +184,15 @@ def split_documents(documents: DataFrame, schema: GraphSchema, key_prefix: str)
     )
 
 
-def request_body(documents: DataFrame, schema: GraphSchema) -> Column:
-    """A document as the JSON text of a create request, ``{"input": document}``, null members included."""
+def document_json(documents: DataFrame, schema: GraphSchema) -> Column:
+    """A document's declared members as JSON text, null ones included."""
     members = [field.name for field in schema.parent.fields if field.name in documents.columns]
-    return to_json(F.struct(F.struct(*members, schema.edge.member).alias("input")))
+    return to_json(F.struct(*members, schema.edge.member))
+
+
+def request_body(documents: DataFrame, schema: GraphSchema) -> Column:
+    """A document as the JSON text of a create request, ``{"input": document}``."""
+    return F.concat(F.lit('{"input":'), document_json(documents, schema), F.lit("}"))
 
 
 def _as_documents(nested: DataFrame, schema: GraphSchema) -> DataFrame:
@@ -186,7 +200,8 @@ def _as_documents(nested: DataFrame, schema: GraphSchema) -> DataFrame:
 
 
 def _mapped(node_type: NodeType, sources: Mapping[str, str]) -> list[Column]:
-    return named({f.name: to_document_value(F.col(sources[f.name]), f) for f in node_type.fields if f.name in sources})
+    fields = [field for field in node_type.fields if field.name in sources]
+    return named({field.name: to_document_value(F.col(sources[field.name]), field) for field in fields})
 
 
 def _exported(fields: tuple[Field, ...]) -> list[Column]:

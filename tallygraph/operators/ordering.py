@@ -1,19 +1,17 @@
-"""Sorting, numbering and paging without sending a whole table, or a whole key, through one task.
+"""Sorting, numbering and paging without sending a whole table through one task.
 
 Rows are cut into blocks by range partitioning, which balances the blocks whatever the keys look like.
-Each block is worked on alone, and only one summary per block is carried across block borders.
+Each block is numbered alone and then moved up by the sizes of the blocks before it.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import named
-from tallygraph.operators.keyed import Keys, key_list, lookup
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -35,8 +33,8 @@ def descending(column: str) -> Column:
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
-    """Add each row's place in a total ``order``, from 1 and without gaps."""
-    placed = materialize(_in_blocks(rows, order))
+    """Add each row's place in a total ``order``, from 1 and without gaps. Only the size of each block is collected."""
+    placed = materialize(in_blocks(rows, order))
     sizes = dict(placed.groupBy("_block").count().collect())
     firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
     first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_block")]
@@ -65,69 +63,8 @@ def page_flags(limit: int, offset: int) -> dict[str, Column]:
     return {"has_previous": F.lit(offset > 0), "has_next": F.col("total_count") > offset + limit}
 
 
-def along_keys(
-    rows: DataFrame,
-    keys: Keys,
-    order: Order,
-    before: Mapping[str, Column] | None = None,
-    after: Mapping[str, Column] | None = None,
-    running: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Window functions per key, in an ``order`` without ties, for keys of any size.
-
-    Each mapping names new columns. ``before`` gives the nearest non-null value on an earlier row of the key,
-    ``after`` the nearest on a later row, and ``running`` the sum of non-null integers up to the row itself.
-    """
-    keys, before, after, running = key_list(keys), before or {}, after or {}, running or {}
-    inputs = {f"_in_{name}": column for name, column in {**before, **after, **running}.items()}
-    in_block = Window.partitionBy("_block", *keys).orderBy("_index")
-    local = measure(
-        _in_blocks(rows.withColumns(inputs), [*keys, *order]).withColumns(_scans(in_block, before, after, running, 0)),
-        last_block=F.max("_block"),
-    )
-    result = local.rows
-    if local.metrics["last_block"]:
-        result = lookup(result, _carried(result, keys, before, after, running), ["_block", *keys], "left", True)
-        result = result.withColumns(
-            {name: F.coalesce(name, f"_carried.{name}") for name in [*before, *after]}
-            | {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in running}
-        )
-    return result.select(*rows.columns, *before, *after, *running)
-
-
-def _in_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Sorted rows with ``_block`` and ``_index``. Block borders are sampled, so write them before reuse."""
+def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Sorted rows with their ``_block`` and ``_index`` in it. Borders are sampled, so write the rows before reuse."""
     index = F.monotonically_increasing_id().bitwiseAND((1 << _INDEX_BITS) - 1)
     blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return blocks.withColumns({"_block": F.spark_partition_id(), "_index": index})
-
-
-def _scans(window, before: Mapping, after: Mapping, running: Mapping, sum_until: int) -> dict[str, Column]:
-    """The three kinds of window function over the ``_in_`` columns; sums end ``sum_until`` rows from here."""
-    so_far = window.rowsBetween(Window.unboundedPreceding, sum_until)
-    return (
-        {name: F.expr(f"lag(`_in_{name}`) IGNORE NULLS").over(window) for name in before}
-        | {name: F.expr(f"lead(`_in_{name}`) IGNORE NULLS").over(window) for name in after}
-        | {name: F.sum(f"_in_{name}").over(so_far) for name in running}
-    )
-
-
-def _carried(local: DataFrame, keys: list[str], before: Mapping, after: Mapping, running: Mapping) -> DataFrame:
-    """What other blocks contribute to the keys at the two ends of each block: at most two rows per block."""
-    hands_back = {f"_in_{name}": F.coalesce(f"_in_{name}", name) for name in after}
-    hands_on = {f"_in_{name}": F.coalesce(f"_in_{name}", name) for name in before}
-    hands_on |= {f"_in_{name}": F.col(name) for name in running}
-    ends = materialize(
-        local.groupBy("_block").agg(
-            F.min_by(F.struct(*keys, *named(hands_back)), "_index").alias("first"),
-            F.max_by(F.struct(*keys, *named(hands_on)), "_index").alias("last"),
-        )
-    )
-    borders = (
-        ends.select("_block", "first.*")
-        .unionByName(ends.select("_block", "last.*"), allowMissingColumns=True)
-        .groupBy("_block", *keys)
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in [*hands_back, *hands_on]))
-    )
-    across = _scans(Window.partitionBy(keys).orderBy("_block"), before, after, running, -1)
-    return borders.select("_block", *keys, F.struct(*named(across)).alias("_carried"))

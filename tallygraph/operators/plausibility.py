@@ -4,19 +4,23 @@ Every model is a handful of grouped statistics, so fitting is aggregation and ap
 None depends on how the rows are partitioned, so reruns agree.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.scalars import holds, is_finite, named
-from tallygraph.operators.estimates import grid_quantiles
+from tallygraph.operators.estimates import grid_quantiles, on_grid
 from tallygraph.operators.keyed import lookup
 from tallygraph.workspace import materialize
 
 # Statistics on the logarithmic scale are resolved to one percent.
 _LOG_STEP = 0.01
 
+# The largest logarithm that is turned back into a price, a little below where doubles overflow.
+_LARGEST_LOG = 700.0
+
 # A group of this many rows is trusted half way; smaller ones lean more on the overall statistic.
 _PRIOR_ROWS = 2
 _PRIOR_ROWS_FOR_SPREAD = 20
@@ -26,6 +30,8 @@ _NORMAL_IQR = 1.349
 _LEAST_SPREAD = 0.25
 
 _CENT = 0.01
+_MEDIAN = {"median": 0.5}
+_QUARTILES = {"low": 0.25, "centre": 0.5, "high": 0.75}
 
 
 def log_scale(number: Column) -> Column:
@@ -33,30 +39,40 @@ def log_scale(number: Column) -> Column:
     return F.signum(number) * (F.log(F.abs(number) + _CENT) - F.log(F.lit(_CENT)))
 
 
+def quantity_band(quantity: Column) -> Column:
+    """Groups quantities of about the same size: two bands per doubling."""
+    return F.rint(2 * F.log2(F.abs(quantity))).cast("int")
+
+
 @dataclass(frozen=True, eq=False)
 class PriceModel:
     """A typical log price plus one table of ``effect`` values per factor column."""
 
     level: float
-    effects: dict[str, DataFrame]
+    effects: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, items: DataFrame, factors: list[str]) -> "PriceModel":
+    def fit(cls, items: DataFrame, factors: Sequence[str]) -> "PriceModel":
         """Fit to the finite ``price`` column by one sweep of median polish, strongest factor first.
 
-        Medians minimise the absolute error and are not moved by vouchers or mistyped prices.
+        Medians minimise the absolute error and are not moved by vouchers or mistyped prices. The items are read
+        once, into counts per combination of factors and rounded price, and the sweep works on those.
         """
-        overall = grid_quantiles(items, [], log_scale(F.col("price")), {"median": 0.5}, _LOG_STEP).first()
+        log_price = on_grid(log_scale(F.col("price")), _LOG_STEP).alias("log_price")
+        cells = materialize(items.groupBy(*factors, log_price).count())
+        overall = grid_quantiles(cells, [], F.col("log_price"), _MEDIAN, _LOG_STEP).first()
         model = cls(overall.median or 0.0, {})
+
+        residual = F.col("log_price") - F.col("expected")
+        effect = F.col("median") * F.col("count") / (F.col("count") + _PRIOR_ROWS)
         for factor in factors:
-            residual = log_scale(F.col("price")) - F.col("expected")
-            medians = grid_quantiles(model.expect(items), [factor], residual, {"median": 0.5}, _LOG_STEP)
-            effect = F.col("median") * F.col("count") / (F.col("count") + _PRIOR_ROWS)
-            model = cls(model.level, {**model.effects, factor: materialize(medians.select(factor, effect.alias("effect")))})
+            medians = grid_quantiles(model.expect(cells), [factor], residual, _MEDIAN, _LOG_STEP)
+            effects = materialize(medians.select(factor, effect.alias("effect")))
+            model = cls(model.level, {**model.effects, factor: effects})
         return model
 
     def expect(self, items: DataFrame) -> DataFrame:
-        """Add the ``expected`` log price. A null is a factor value like any other, and unseen values have no effect."""
+        """Add the ``expected`` log price. Null is a factor value like any other, and unseen values have no effect."""
         items = items.withColumn("expected", F.lit(self.level))
         for factor, effects in self.effects.items():
             items = lookup(items, effects, factor, "left", nulls_match=True)
@@ -66,59 +82,64 @@ class PriceModel:
     def suggest(self, items: DataFrame) -> DataFrame:
         """Add a finite ``suggested_price``, rounded to cents."""
         expected = F.col("expected")
-        price = F.signum(expected) * F.expm1(F.least(F.abs(expected), F.lit(700.0))) * _CENT
-        return self.expect(items).withColumn("suggested_price", F.round(price, 2)).drop("expected")
-
-
-def quantity_band(quantity: Column) -> Column:
-    """Groups quantities of about the same size: two bands per doubling."""
-    return F.round(2 * F.log2(F.abs(quantity))).cast("int")
+        cents = F.signum(expected) * F.expm1(F.least(F.abs(expected), F.lit(_LARGEST_LOG)))
+        return self.expect(items).withColumn("suggested_price", F.rint(cents) / 100).drop("expected")
 
 
 def swap_scores(examples: DataFrame, pairs: DataFrame, group: str) -> DataFrame:
-    """Per group of ``(price, quantity)`` pairs, its ``pair_count`` and the belief ``swap_score`` that they are reversed.
+    """Per group of ``(price, quantity)`` pairs, its ``pair_count`` and ``swap_score``, the belief that it is reversed.
 
     A naive Bayes model of a number's cents and magnitude is learnt from ``examples``, which are in the right
     order. A group's evidence is divided by the root of its size, since its lines are not independent.
     """
+    in_price, odds = F.col("in_price"), F.col("odds")
     known = examples.where(holds(is_finite(F.col("price"))) & F.col("quantity").isNotNull())
-    seen = _traits(known).groupBy("trait").agg(*named({"prices": F.count_if("in_price"), "both": F.count("*")}))
-    # At most a few hundred traits exist. Decimals make the sums exact, and so independent of their order.
-    odds = F.log((F.col("prices") + 1) / (F.col("both") - F.col("prices") + 1)).cast("decimal(8,6)")
-    weighed = _traits(pairs, group).join(F.broadcast(seen.select("trait", odds.alias("odds"))), "trait", "left")
+    # Decimals make the sums of odds exact, and so independent of their order.
+    log_odds = F.log((F.count_if(in_price) + 1) / (F.count_if(~in_price) + 1)).cast("decimal(8,6)")
+    model = _traits(known).groupBy("trait").agg(log_odds.alias("odds"))
+    # The model has one row per trait: at most 101 for cents and 60 for magnitudes.
+    weighed = _traits(pairs, group).join(F.broadcast(model), "trait", "left")
 
-    evidence = F.coalesce(F.sum(F.when(F.col("in_price"), -F.col("odds")).otherwise(F.col("odds"))), F.lit(0))
+    evidence = F.coalesce(F.sum(F.when(in_price, -odds).otherwise(odds)), F.lit(0))
     pair_count = F.count_if(F.col("place") == 0)
     score = 1 / (1 + F.exp(-evidence / F.sqrt(pair_count)))
     return weighed.groupBy(group).agg(pair_count.alias("pair_count"), score.alias("swap_score"))
 
 
-def outlier_scores(rows: DataFrame, group: str, measures: dict[str, Column]) -> DataFrame:
+def outlier_scores(rows: DataFrame, group: str, measures: Mapping[str, Column]) -> DataFrame:
     """Add how far each row lies from the usual rows of its group: ``score`` and the measure behind it, ``reason``.
 
-    The score is the largest distance of any of the log-scale ``measures`` from the group's median, in robust
-    standard deviations. Small groups borrow their median and spread from all rows.
+    The score is the largest excess of any of the log-scale ``measures`` over the group's median, in robust standard
+    deviations; negate a measure whose low values are the suspicious ones. Small groups borrow their median and
+    spread from all rows.
     """
-    quartiles = {"low": 0.25, "centre": 0.5, "high": 0.75}
+
+    def excess(name: str, value: Column) -> Column:
+        usual = F.col("_norms")[name]
+        return F.struct(((value - usual["centre"]) / usual["spread"]).alias("score"), F.lit(name).alias("reason"))
+
+    worst = F.array_max(F.array(*(excess(name, value) for name, value in measures.items())))
+    scored = lookup(rows, _norms(rows, group, measures), group, nulls_match=True).withColumn("_worst", worst)
+    score = F.greatest(F.round("_worst.score", 3), F.lit(0.0))
+    return scored.select(*rows.columns, score.alias("score"), "_worst.reason")
+
+
+def _norms(rows: DataFrame, group: str, measures: Mapping[str, Column]) -> DataFrame:
+    """Per group, ``_norms``: a map from each measure to its usual ``centre`` and ``spread``."""
     values = rows.select(group, *named(measures)).unpivot(group, list(measures), "measure", "value")
-    own = grid_quantiles(values, [group, "measure"], F.col("value"), quartiles, _LOG_STEP)
-    overall = grid_quantiles(values, ["measure"], F.col("value"), quartiles, _LOG_STEP)
-    both = own.join(F.broadcast(overall.select("measure", F.struct(*quartiles).alias("overall"))), "measure")
+    cells = materialize(values.groupBy(group, "measure", on_grid(F.col("value"), _LOG_STEP).alias("value")).count())
+    own = grid_quantiles(cells, [group, "measure"], F.col("value"), _QUARTILES, _LOG_STEP)
+    overall = grid_quantiles(cells, ["measure"], F.col("value"), _QUARTILES, _LOG_STEP)
+    # The overall statistics are one row per measure.
+    both = own.join(F.broadcast(overall.select("measure", F.struct(*_QUARTILES).alias("overall"))), "measure")
 
     def blend(name: str, prior_rows: int) -> Column:
         return (F.col(name) * F.col("count") + F.col(f"overall.{name}") * prior_rows) / (F.col("count") + prior_rows)
 
     spread = (blend("high", _PRIOR_ROWS_FOR_SPREAD) - blend("low", _PRIOR_ROWS_FOR_SPREAD)) / _NORMAL_IQR
-    norm = F.struct(blend("centre", _PRIOR_ROWS).alias("centre"), F.greatest(spread, F.lit(_LEAST_SPREAD)).alias("spread"))
-    norms = both.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("measure", norm))).alias("_norms"))
-
-    def distance(name: str, value: Column) -> Column:
-        usual = F.col("_norms")[name]
-        return F.struct(F.round(F.abs(value - usual["centre"]) / usual["spread"], 3).alias("score"), F.lit(name).alias("reason"))
-
-    worst = F.array_max(F.array(*(distance(name, value) for name, value in measures.items())))
-    scored = lookup(rows, materialize(norms), group, nulls_match=True).withColumn("_worst", worst)
-    return scored.select(*rows.columns, "_worst.*")
+    norm = {"centre": blend("centre", _PRIOR_ROWS), "spread": F.greatest(spread, F.lit(_LEAST_SPREAD))}
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", F.struct(*named(norm)))))
+    return materialize(both.groupBy(group).agg(by_measure.alias("_norms")))
 
 
 def _traits(pairs: DataFrame, *kept: str) -> DataFrame:
@@ -126,6 +147,8 @@ def _traits(pairs: DataFrame, *kept: str) -> DataFrame:
     traits = []
     for column in ("price", "quantity"):
         size = F.least(F.abs(F.col(column).cast("double")), F.lit(1e9))
-        cents, magnitude = F.round(size % 1 * 100), -1 - F.floor(2 * F.log2(1 + size))
-        traits += [F.struct(t.cast("int").alias("trait"), F.lit(column == "price").alias("in_price")) for t in (cents, magnitude)]
-    return pairs.select(*kept, F.posexplode(F.array(*traits)).alias("place", "_trait")).select(*kept, "place", "_trait.*")
+        cents, magnitude = F.rint((size - F.floor(size)) * 100), -1 - F.floor(2 * F.log2(1 + size))
+        in_price = F.lit(column == "price").alias("in_price")
+        traits += [F.struct(trait.cast("int").alias("trait"), in_price) for trait in (cents, magnitude)]
+    exploded = pairs.select(*kept, F.posexplode(F.array(*traits)).alias("place", "_trait"))
+    return exploded.select(*kept, "place", "_trait.*")

@@ -6,21 +6,23 @@ A node's type is the name of its label set. A null member counts as absent.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions import json_values as J
 from tallygraph.functions.labels import label_set_name
-from tallygraph.functions.scalars import computed_once
+from tallygraph.functions.scalars import computed_once, named
 from tallygraph.operators.keyed import lookup
 from tallygraph.workspace import materialize
 
 # 2^14 registers per sketch give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_RELATIONSHIP = ["node_type", "direction", "edge_type", "other_type"]
+
 
 def profile_nodes(nodes: DataFrame) -> DataFrame:
-    """Per ``node_type`` and ``property``: its ``kinds``, ``present_count``, ``node_count`` and whether it is ``mandatory``."""
+    """Per ``node_type`` and ``property``: ``kinds``, ``present_count``, ``node_count`` and ``mandatory``."""
     profile = _profile(_typed(nodes), ["node_type"], "node_count").where(F.col("property").isNotNull())
     return profile.withColumn("mandatory", F.col("present_count") == F.col("node_count"))
 
@@ -47,9 +49,35 @@ def type_definitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(F.col("kinds").contains(","), "mixed").otherwise(F.col("kinds")).alias("field_type"),
         F.col("mandatory").alias("required"),
     )
-    ends = _with_end_types(labelled, edges).select("edge_type", "src_type", "dst_type").distinct()
-    return properties.union(
-        ends.selectExpr("stack(2, src_type, 'out', edge_type, dst_type, false, dst_type, 'in', edge_type, src_type, false)")
+    relationships = _from_both_ends(_with_end_types(labelled, edges)).select(_RELATIONSHIP).distinct()
+    return properties.union(relationships.withColumn("required", F.lit(False)))
+
+
+def edge_cardinalities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """How many neighbours the nodes of a ``node_type`` have per ``direction``, ``edge_type`` and ``other_type``.
+
+    Of the type's ``node_count`` nodes, ``with_one`` have one such neighbour and ``with_several`` more, up to
+    ``most``. ``cardinality`` is the strictest rule that the data keeps: 'exactly_one', 'at_most_one',
+    'at_least_one' or 'any'. Parallel edges count once.
+    """
+    links = _with_end_types(nodes, edges.select("edge_type", "src", "dst").distinct())
+    neighbours = F.col("count")
+    summary = (
+        _from_both_ends(links)
+        .groupBy(*_RELATIONSHIP, "node_id")
+        .count()
+        .groupBy(_RELATIONSHIP)
+        .agg(
+            F.count_if(neighbours == 1).alias("with_one"),
+            F.count_if(neighbours > 1).alias("with_several"),
+            F.max(neighbours).alias("most"),
+        )
+    )
+    sizes = _typed(nodes).groupBy("node_type").agg(F.count("*").alias("node_count"))
+    always, single = F.col("with_one") + F.col("with_several") == F.col("node_count"), F.col("most") == 1
+    rule = F.when(always & single, "exactly_one").when(single, "at_most_one").when(always, "at_least_one")
+    return lookup(summary, sizes, "node_type").select(
+        *_RELATIONSHIP, "node_count", "with_one", "with_several", "most", rule.otherwise("any").alias("cardinality")
     )
 
 
@@ -80,6 +108,16 @@ def _with_end_types(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(lookup(edges, types.toDF("src", "src_type"), "src"), types.toDF("dst", "dst_type"), "dst")
 
 
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    """Each typed edge twice: as the ``node_id`` at either end sees it."""
+
+    def seen_from(end: str, other: str, direction: str) -> Column:
+        view = {"node_id": F.col(end), "node_type": F.col(f"{end}_type"), "other_type": F.col(f"{other}_type")}
+        return F.struct(F.lit(direction).alias("direction"), *named(view))
+
+    return edges.select("edge_type", F.inline(F.array(seen_from("src", "dst", "out"), seen_from("dst", "src", "in"))))
+
+
 def _profile(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
     """Count properties and rows in one pass: each row adds a null property, whose count is the group's size."""
     members = F.array_append(F.coalesce(F.map_entries("members"), F.array()), None)
@@ -90,10 +128,11 @@ def _profile(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
         .count()
     )
     sizes = counts.where(F.col("property").isNull()).select(*group, F.col("count").alias(size))
+    kinds = F.array_join(F.sort_array(F.collect_set("kind")), ",")
     properties = (
         counts.where(F.col("kind") != "null")
         .groupBy(*group, "property")
-        .agg(F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"), F.sum("count").alias("present_count"))
+        .agg(kinds.alias("kinds"), F.sum("count").alias("present_count"))
     )
-    bare = sizes.join(properties.select(*group).distinct(), list(group), "left_anti").withColumn("present_count", F.lit(0))
-    return lookup(properties, sizes, group).unionByName(bare, allowMissingColumns=True)
+    bare = sizes.join(properties.select(*group).distinct(), list(group), "left_anti")
+    return lookup(properties, sizes, group).unionByName(bare, allowMissingColumns=True).fillna(0, ["present_count"])

@@ -1,16 +1,17 @@
 """Mend a stored graph: restore each child's one edge, and merge children that were stored twice."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
-from tallygraph.graph import Change, Graph
-from tallygraph.operators.constraints import cardinality_violations
+from tallygraph.graph import PAIR, Change, Graph
+from tallygraph.operators.constraints import cardinality_violations, without_dangling_edges
 from tallygraph.operators.keyed import flag, highest, lookup, overlay
 from tallygraph.schema import EdgeType
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import Written, materialize, measure, side_by_side
 
 
 def repair_links(graph: Graph, hint: str) -> Change:
@@ -24,10 +25,10 @@ def repair_links(graph: Graph, hint: str) -> Change:
     broken = cardinality_violations(graph).select(graph.schema.child.key, hint, "edge_count")
     broken = materialize(flag(broken.toDF("src", "dst", "edges_before"), graph.parent_ends, "dst", "_resolved"))
     resolved = F.col("_resolved")
-    earlier = _one_per_pair(lookup(graph.edges, broken.where(resolved), ["src", "dst"], "left_semi"), edge_type)
+    earlier = _one_per_pair(lookup(graph.edges, broken.where(resolved), PAIR, "left_semi"), edge_type)
     verdict = {"action": F.when(resolved, "repaired").otherwise("unresolved"), "dst": F.when(resolved, F.col("dst"))}
     outcome = measure(
-        broken.join(earlier, ["src", "dst"], "left").withColumns(verdict).drop("_resolved"),
+        broken.join(earlier, PAIR, "left").withColumns(verdict).drop("_resolved"),
         **tally("action", "repaired", "unresolved"),
     )
     edges = overlay(graph.edges, outcome.rows.where(F.col("action") == "repaired"), "src")
@@ -35,27 +36,34 @@ def repair_links(graph: Graph, hint: str) -> Change:
 
 
 def merge_duplicates(graph: Graph) -> Change:
-    """Of children that agree in every field keep the one with the lowest key, with one edge to each of their parents.
+    """Of children that agree in every field keep the one with the lowest key, linked once to each of their parents.
 
     The outcome has each removed child as ``src`` with the ``kept`` key, the ``group_size`` and the kept child's
     ``parent_count``. Edges that lack an end are dropped.
     """
-    schema, key, values = graph.schema, graph.schema.child.key, graph.schema.child.value_columns
-    groups = graph.children.groupBy(values).agg(F.min(key).alias("kept"), F.count("*").alias("group_size"))
-    copies = lookup(graph.children, groups.where(F.col("group_size") > 1), values, nulls_match=True)
-    is_removed = F.col("src") != F.col("kept")
-    members = measure(copies.select(F.col(key).alias("src"), "kept", "group_size"), nodes_deleted=F.count_if(is_removed))
-    removed = members.rows.where(is_removed)
-
-    theirs = lookup(lookup(graph.edges, members.rows, "src"), graph.parent_ends, "dst")
-    merged = materialize(_one_per_pair(theirs.withColumn("src", F.col("kept")), schema.edge))
-    others = graph.between_nodes(lookup(graph.edges, members.rows, "src", "left_anti"))
+    key = graph.schema.child.key
+    steps = [partial(_copies, graph), partial(without_dangling_edges, graph)]
+    copies, graph = side_by_side(graph.edges.sparkSession, steps)
+    removed = copies.rows.where(F.col("src") != F.col("kept"))
+
+    theirs = lookup(graph.edges, copies.rows, "src").withColumn("src", F.col("kept"))
+    merged = materialize(_one_per_pair(theirs, graph.schema.edge))
+    edges = lookup(graph.edges, copies.rows, "src", "left_anti").unionByName(merged)
     children = graph.children.join(removed.withColumnRenamed("src", key), key, "left_anti")
 
     parent_counts = merged.groupBy(F.col("src").alias("kept")).agg(F.count("*").alias("parent_count"))
     outcome = lookup(removed, parent_counts, "kept", "left").fillna(0)
-    return Change(replace(graph, children=children, edges=others.unionByName(merged)), outcome, {}, members.metrics)
+    return Change(replace(graph, children=children, edges=edges), outcome, {}, copies.metrics)
+
+
+def _copies(graph: Graph) -> Written:
+    """Each child that has an equal, as ``src``, with its group's ``kept`` key and ``group_size``."""
+    key, values = graph.schema.child.key, graph.schema.child.value_columns
+    groups = graph.children.groupBy(values).agg(F.min(key).alias("kept"), F.count("*").alias("group_size"))
+    members = lookup(graph.children, groups.where(F.col("group_size") > 1), values, nulls_match=True)
+    listed = members.select(F.col(key).alias("src"), "kept", "group_size")
+    return measure(listed, nodes_deleted=F.count_if(F.col("src") != F.col("kept")))
 
 
 def _one_per_pair(edges: DataFrame, edge_type: EdgeType) -> DataFrame:
-    return highest(edges.select(edge_type.columns), ["src", "dst"])
+    return highest(edges.select(edge_type.columns), PAIR)

@@ -10,126 +10,150 @@ whether children are left, a link on whether the parent exists by then. The work
 A parent is followed through renames by a *token*, which stands for the node whatever its id.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import holds
 from tallygraph.graph import Change, Graph
-from tallygraph.operators import arithmetic, sequencing
+from tallygraph.operators import arithmetic
+from tallygraph.operators.constraints import without_dangling_edges
 from tallygraph.operators.history import replay_log
-from tallygraph.operators.keyed import latest, lookup, overlay
-from tallygraph.operators.loading import unused_key_prefix
+from tallygraph.operators.keyed import latest, lookup, overlay, with_keys_of
 from tallygraph.operators.ordering import number_rows
-from tallygraph.operators.sequencing import LINKING, created_token, stored_token
+from tallygraph.operators.sequencing import LEG_LENGTH, LINKING, created_token, decide, stored_token
 from tallygraph.operators.updates import first_fault, patch_fault
-from tallygraph.workspace import materialize, measure
+from tallygraph.schema import GraphSchema
+from tallygraph.workspace import Written, materialize, measure, side_by_side
+
+REFUSED_CHANGES = "refused_changes"
 
 
-def replay(graph: Graph, parent_log: DataFrame, child_log: DataFrame, leg_length: int = sequencing.LEG_LENGTH) -> Change:
+def replay(
+    graph: Graph, parent_log: DataFrame, child_log: DataFrame, key_prefix: str, leg_length: int = LEG_LENGTH
+) -> Change:
     """Apply both logs in order of ``sent_at``; at the same instant parents go first, and then ``seq`` decides.
 
     The outcome has each request once: its ``node_type``, ``seq``, ``op``, its ``turn`` in that order and a
     ``status``. It is 'unmatched' if the node or edge that it addresses does not exist at its turn. It is 'refused',
     with a ``reason``, if it would break a field's rules or the unique id, leave a child that it links or unlinks
     with other than one parent, or delete a parent that still has children. All others are 'applied'.
-    Edges that lack an end are dropped.
+    A created child's key is ``key_prefix`` and its request's ``seq``. Edges that lack an end are dropped.
     """
-    requests = materialize(_screen(graph, parent_log, child_log))
-    undecided = F.col("verdict").isNull()
-    decided, holders = sequencing.decide(graph, requests.where(undecided & ~_changes_child_values()), leg_length)
-    applied = materialize(requests.drop("verdict").join(decided.where(F.col("verdict") == "applied"), "turn"))
-
-    deleted = applied.where(F.col("of_child") & (F.col("op") == "delete")).select(graph.schema.child.key)
-    children, failed = _children(graph, requests.where(undecided & _changes_child_values()), applied, deleted)
-    after = Graph(graph.schema, _parents(graph, applied, holders), children, _edges(graph, applied, holders, deleted))
-
-    verdicts = decided.select("turn", "verdict").union(failed.select("seq", "reason")).toDF("turn", "_later")
-    verdict = F.coalesce("verdict", "_later", F.lit("applied"))
-    is_status = verdict.isin("applied", "unmatched")
-    outcome = measure(
-        requests.join(verdicts, "turn", "left").select(
-            F.when(F.col("of_child"), graph.schema.child.name).otherwise(graph.schema.parent.name).alias("node_type"),
-            "seq",
-            "op",
-            "turn",
-            F.when(is_status, verdict).otherwise("refused").alias("status"),
-            F.when(~is_status, verdict).alias("reason"),
-        ),
-        **tally("status", "applied", "unmatched", "refused"),
+    spark, schema, op = graph.edges.sparkSession, graph.schema, F.col("op")
+    requests, graph = side_by_side(
+        spark, [partial(_screen, graph, parent_log, child_log, key_prefix), partial(without_dangling_edges, graph)]
     )
-    return Change(after, outcome.rows, {"refused_changes": outcome.rows.where(F.col("status") == "refused")}, outcome.metrics)
 
+    undecided = requests.where(F.col("verdict").isNull())
+    on_values = F.col("of_child") & op.isin("update", *arithmetic.OPERATIONS)
+    (decided, holders), (changed, failed) = side_by_side(
+        spark,
+        [
+            partial(decide, graph, undecided.where(~on_values), leg_length),
+            partial(_change_values, graph, undecided.where(on_values)),
+        ],
+    )
 
-def _changes_child_values() -> Column:
-    return F.col("of_child") & F.col("op").isin("update", *arithmetic.OPERATIONS)
+    verdicts = decided.unionByName(failed.select("seq", "reason").toDF("turn", "verdict"), allowMissingColumns=True)
+    judged = _with_status(requests, verdicts)
+    applied = judged.rows.where(F.col("status") == "applied")
+    deleted = applied.where(F.col("of_child") & (op == "delete")).select(schema.child.key)
+    kept = overlay(graph.children, changed, schema.child.key).join(deleted, schema.child.key, "left_anti")
+    after = Graph(
+        schema,
+        parents=_parents(graph, applied, holders),
+        children=kept.unionByName(applied.where(op == "create").select(schema.child.columns)),
+        edges=_edges(graph, applied, holders, deleted),
+    )
+    node_type = F.when(F.col("of_child"), schema.child.name).otherwise(schema.parent.name)
+    outcome = judged.rows.select(node_type.alias("node_type"), "seq", "op", "turn", "status", "reason")
+    return Change(after, outcome, {REFUSED_CHANGES: outcome.where(F.col("status") == "refused")}, judged.metrics)
 
 
-def _screen(graph: Graph, parent_log: DataFrame, child_log: DataFrame) -> DataFrame:
+def _screen(graph: Graph, parent_log: DataFrame, child_log: DataFrame, key_prefix: str) -> DataFrame:
     """Both logs as one, numbered by ``turn``, with a ``verdict`` where it does not depend on ids and links."""
-    parent, child, op, of_child = graph.schema.parent, graph.schema.child, F.col("op"), F.col("of_child")
-    logs = parent_log.withColumn("of_child", F.lit(False)).unionByName(
-        child_log.withColumnRenamed("target_id", parent.key).withColumn("of_child", F.lit(True)), allowMissingColumns=True
-    )
-    requests = number_rows(logs.dropDuplicates(["of_child", "seq"]), ["sent_at", "of_child", "seq"], "turn")
+    schema, key, op = graph.schema, graph.schema.child.key, F.col("op")
+    parent_log = parent_log.withColumn("of_child", F.lit(False))
+    child_log = child_log.withColumnRenamed("target_id", schema.parent.key).withColumn("of_child", F.lit(True))
+    logs = parent_log.unionByName(child_log, allowMissingColumns=True).distinct()
+    requests = number_rows(logs, ["sent_at", "of_child", "seq"], "turn")
 
     # Deleting a child is never refused, so a stored child lives until the first request to delete it.
-    ends = requests.groupBy(child.key).agg(F.min(F.when(op == "delete", F.col("turn"))).alias("_last_turn"))
-    lives = ends.join(graph.children.select(child.key, F.lit(True).alias("_stored")), child.key)
+    ends = requests.groupBy(key).agg(F.min(F.when(op == "delete", F.col("turn"))).alias("_last_turn"))
+    lives = ends.join(graph.children.select(key, F.lit(True).alias("_stored")), key)
     gone = F.col("_stored").isNull() | holds(F.col("turn") > F.col("_last_turn"))
+    added = {
+        "verdict": F.when(F.col("of_child"), _child_verdict(schema, gone)).otherwise(_parent_verdict(schema)),
+        key: F.when(op == "create", F.concat_ws(":", F.lit(key_prefix), "seq")).otherwise(F.col(key)),
+    }
+    return materialize(lookup(requests, lives, key, "left").withColumns(added).drop("_stored", "_last_turn"))
+
 
-    no_id = f"{parent.key}: missing"
-    parent_verdict = (
+def _parent_verdict(schema: GraphSchema) -> Column:
+    parent, op = schema.parent, F.col("op")
+    return (
         F.when(op == "upsert", first_fault(parent.fields))
         .when(~op.isin("update", "rename", "delete"), "unknown_op")
         .when(F.col(parent.key).isNull(), "unmatched")
         .when(op == "update", patch_fault(parent.value_fields))
-        .when((op == "rename") & F.col("new_id").isNull(), no_id)
+        .when((op == "rename") & F.col("new_id").isNull(), f"{parent.key}: missing")
     )
-    child_verdict = (
+
+
+def _child_verdict(schema: GraphSchema, gone: Column) -> Column:
+    child, op = schema.child, F.col("op")
+    return (
         F.when(~op.isin("update", "delete", "disconnect", *LINKING, *arithmetic.OPERATIONS), "unknown_op")
         .when(gone & (op != "create"), "unmatched")
         .when(op == "update", patch_fault(child.numeric_fields))
         .when(op.isin(*arithmetic.OPERATIONS), arithmetic.step_fault(child))
-        .when((op != "delete") & F.col(parent.key).isNull(), no_id)
+        .when((op != "delete") & F.col(schema.parent.key).isNull(), f"{schema.parent.key}: missing")
         .when(op == "create", first_fault(child.fields))
     )
-    key = F.when(op == "create", F.concat_ws(":", F.lit(unused_key_prefix(graph)), "seq")).otherwise(F.col(child.key))
-    verdict = F.when(of_child, child_verdict).otherwise(parent_verdict)
-    return lookup(requests, lives, child.key, "left").withColumns({"verdict": verdict, child.key: key}).drop("_stored", "_last_turn")
-
-
-def _parents(graph: Graph, applied: DataFrame, holders: DataFrame) -> DataFrame:
-    """Replay the values per token, as if no id had ever changed, and then put in the final ids."""
-    parent = graph.schema.parent
-    ordered = applied.withColumns({"seq": F.col("turn"), parent.key: F.col("token")})
-    with_child = ordered.where(F.col("of_child") & (F.col("token") == created_token(F.col("turn"))))
-    as_upserts = with_child.withColumns({"op": F.lit("upsert")} | {c: F.col("on_create")[c] for c in parent.value_columns})
-    stored = graph.parents.withColumn(parent.key, stored_token(F.col(parent.key)))
-    replayed = replay_log(stored, parent, ordered.where(~F.col("of_child")).union(as_upserts))
-    return replayed.withColumnRenamed(parent.key, "token").join(holders, "token").select(parent.columns)
 
 
-def _children(graph: Graph, requests: DataFrame, applied: DataFrame, deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The final children, and the arithmetic requests that failed on the way."""
+def _change_values(graph: Graph, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run updates and arithmetic on children: those addressed, with their final values, and the steps that failed."""
     child, op = graph.schema.child, F.col("op")
     columns = ["turn", child.key, "op", "field_name", "operand"]
     given = requests.where(op == "update").unpivot(
         ["turn", child.key, "set_fields"], [field.column for field in child.numeric_fields], "field_name", "operand"
     )
     sets = given.where(F.array_contains("set_fields", F.col("field_name"))).withColumn("op", F.lit("set"))
-    steps = requests.where(op != "update").select(columns).union(sets.select(columns)).withColumnRenamed("turn", "seq")
-    changed, failed = arithmetic.run_steps(graph.children, child, steps)
-    kept = overlay(graph.children, changed, child.key).join(deleted, child.key, "left_anti")
-    return kept.unionByName(applied.where(op == "create").select(child.columns)), failed
+    steps = requests.where(op != "update").select(columns).union(sets.select(columns))
+    addressed = materialize(with_keys_of(graph.children, requests, child.key))
+    return arithmetic.run_steps(addressed, child, steps.withColumnRenamed("turn", "seq"))
+
+
+def _with_status(requests: DataFrame, verdicts: DataFrame) -> Written:
+    """Add ``status``, ``reason`` and the ``token`` addressed. A request that nothing objected to is applied."""
+    verdict = F.coalesce("verdict", "_later", F.lit("applied"))
+    is_status = verdict.isin("applied", "unmatched")
+    joined = requests.join(verdicts.withColumnRenamed("verdict", "_later"), "turn", "left")
+    added = {"status": F.when(is_status, verdict).otherwise("refused"), "reason": F.when(~is_status, verdict)}
+    return measure(joined.withColumns(added), **tally("status", "applied", "unmatched", "refused"))
+
+
+def _parents(graph: Graph, applied: DataFrame, holders: DataFrame) -> DataFrame:
+    """Replay the values per token, as if no id had ever changed, and then put in the final ids."""
+    parent = graph.schema.parent
+    ordered = applied.withColumns({"seq": F.col("turn"), parent.key: F.col("token")})
+    with_child = ordered.where(F.col("of_child") & (F.col("token") == created_token(F.col("turn"))))
+    given = {column: F.col("on_create")[column] for column in parent.value_columns}
+    log = ordered.where(~F.col("of_child")).union(with_child.withColumns({"op": F.lit("upsert"), **given}))
+    replayed = replay_log(graph.parents.withColumn(parent.key, stored_token(F.col(parent.key))), parent, log)
+    return replayed.withColumnRenamed(parent.key, "token").join(holders, "token").select(parent.columns)
 
 
 def _edges(graph: Graph, applied: DataFrame, holders: DataFrame, deleted: DataFrame) -> DataFrame:
     """A child that was linked keeps just its last link; any other keeps its stored edges that were not removed."""
     edge, op = graph.schema.edge, F.col("op")
     requests = applied.withColumnRenamed(graph.schema.child.key, "src")
-    stored = graph.between_nodes(graph.edges).select("src", stored_token(F.col("dst")).alias("token"), *edge.value_columns)
+    stored = graph.edges.select("src", stored_token(F.col("dst")).alias("token"), *edge.value_columns)
     kept = lookup(stored, requests.where(op == "disconnect"), ["src", "token"], "left_anti")
-    edges = overlay(kept, latest(requests.where(op.isin(*LINKING)).select("turn", *stored.columns), "src", "turn"), "src")
-    edges = lookup(edges, deleted.toDF("src"), "src", "left_anti")
+    last_links = latest(requests.where(op.isin(*LINKING)).select("turn", *stored.columns), "src", "turn")
+    edges = lookup(overlay(kept, last_links, "src"), deleted.toDF("src"), "src", "left_anti")
     return lookup(edges, holders.withColumnRenamed(graph.schema.parent.key, "dst"), "token").select(edge.columns)

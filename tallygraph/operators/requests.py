@@ -4,8 +4,6 @@ Each body is parsed once and opened level by level, from request to document to
 are plain column expressions over one row per entry.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,15 @@ from tallygraph.functions import json_values as J
 from tallygraph.functions.scalars import computed_once, named
 from tallygraph.graph import Graph
 from tallygraph.operators.claims import outbid_requests
-from tallygraph.operators.keyed import flag, lookup
-from tallygraph.operators.loading import Load, unused_key_prefix
+from tallygraph.operators.keyed import flag, with_keys_of
+from tallygraph.operators.loading import Load
 from tallygraph.operators.validation import fault_list
 from tallygraph.schema import Field, GraphSchema
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.workspace import materialize, measure
 
 REQUEST_QUARANTINE = "quarantined_requests"
+REQUEST_FAULTS = "request_faults"
 
 
 def open_requests(requests: DataFrame) -> DataFrame:
@@ -50,31 +49,9 @@ def parse_requests(requests: DataFrame, schema: GraphSchema) -> DataFrame:
     Each fault is listed once, as a path and a rule: 'malformed', 'unknown', 'missing', 'kind' or 'date'.
     Nothing below a fault is examined.
     """
-    member = schema.edge.member
-    document, lists, entry, node, edge = map(F.col, ["document", "_lists", "_entry", "_node", "_edge"])
-    document_path = F.concat(F.lit("input["), F.col("doc_index").cast("string"), F.lit("]"))
-    list_path = _below(document_path, member)
+    entry, node, edge = F.col("_entry"), F.col("_node"), F.col("_edge")
+    list_path = _below(_document_path(), schema.edge.member)
     entry_path = F.concat(list_path, F.lit(".create["), F.col("entry_index").cast("string"), F.lit("]"))
-
-    document_checks = [
-        (F.lit("$"), F.when(F.col("form") == "malformed", "malformed")),
-        (document_path, F.when(F.col("doc_index").isNotNull() & document.isNull(), "kind")),
-        *_field_checks(document, document_path, schema.parent.fields),
-        (list_path, _container_rule(document[member], lists)),
-        (_below(list_path, "create"), _container_rule(lists["create"], F.col("_entries"))),
-    ]
-    document_faults = F.concat(
-        fault_list(document_checks),
-        _unknown_members(document, document_path, [*_names(schema.parent.fields), member]),
-        _unknown_members(lists, list_path, ["create"]),
-    )
-    documents = (
-        _by_input(open_requests(requests.select("seq", "body")))
-        .withColumns({"_lists": J.as_object(document[member]), **_converted(document, schema.parent.fields)})
-        .withColumn("_entries", J.as_list(lists["create"]))
-        .select("seq", "doc_index", *schema.parent.columns, "_entries", document_faults.alias("_document_faults"))
-    )
-
     no_node = entry.isNotNull() & J.is_absent(entry["node"])
     node_path, edge_path = _below(entry_path, "node"), _below(entry_path, "edge")
     entry_checks = [
@@ -93,7 +70,8 @@ def parse_requests(requests: DataFrame, schema: GraphSchema) -> DataFrame:
     )
     values = _converted(node, schema.child.fields) | _converted(edge, schema.edge.fields)
     return (
-        documents.select("*", F.posexplode_outer("_entries").alias("entry_index", "_element"))
+        _parse_documents(requests, schema)
+        .select("*", F.posexplode_outer("_entries").alias("entry_index", "_element"))
         .withColumn("_entry", J.as_object(F.col("_element")))
         .withColumns({"_node": J.as_object(entry["node"]), "_edge": J.as_object(entry["edge"])})
         .withColumns(values)
@@ -103,8 +81,7 @@ def parse_requests(requests: DataFrame, schema: GraphSchema) -> DataFrame:
 
 def request_faults(requests: DataFrame, schema: GraphSchema) -> DataFrame:
     """One row per fault that ``parse_requests`` finds: ``seq``, ``path`` and ``rule``."""
-    faults = parse_requests(requests, schema).select("seq", F.inline_outer("faults"))
-    return faults.where(F.col("rule").isNotNull())
+    return _faults(parse_requests(requests, schema))
 
 
 def load_requests(requests: DataFrame, store: GraphStore) -> Load:
@@ -112,7 +89,7 @@ def load_requests(requests: DataFrame, store: GraphStore) -> Load:
 
     A request's ``status`` is 'invalid' if it has any fault; else 'duplicate' if one of its keys is repeated
     within it, is in the graph or was created by an earlier request; else 'created'. Refused requests are
-    quarantined with their ``reason`` and faults.
+    quarantined with their ``reason``, and their faults are kept in a table beside them.
     """
     schema, key = store.schema, store.schema.parent.key
     entries = materialize(parse_requests(requests, schema))
@@ -128,9 +105,9 @@ def load_requests(requests: DataFrame, store: GraphStore) -> Load:
         failed=F.count("reason"),
     )
 
-    refused = outcome.rows.where(F.col("reason").isNotNull()).select("seq", "reason", "faults")
+    refused = outcome.rows.where(F.col("reason").isNotNull()).select("seq", "reason")
     new_entries = entries.where(F.col("entry_index").isNotNull()).join(refused, "seq", "left_anti")
-    child_key = F.concat_ws(":", F.lit(unused_key_prefix(store.graph)), "seq", "doc_index", "entry_index")
+    child_key = F.concat_ws(":", F.lit(store.new_key_prefix()), "seq", "doc_index", "entry_index")
     added = Graph(
         schema,
         parents=documents.join(refused, "seq", "left_anti").select(schema.parent.columns),
@@ -139,7 +116,8 @@ def load_requests(requests: DataFrame, store: GraphStore) -> Load:
     )
     report = {"processed": outcome.count - outcome.metrics["failed"], **outcome.metrics}
     if outcome.count:
-        written = store.write(append={**added.tables, REQUEST_QUARANTINE: requests.join(refused, "seq")})
+        findings = {REQUEST_QUARANTINE: requests.join(refused, "seq"), REQUEST_FAULTS: _faults(entries)}
+        written = store.write(append=added.tables | findings)
         store.commit(report)
         added = Graph(schema, *(written[name].rows for name in added.tables))
     return Load(outcome.rows, added, report)
@@ -166,23 +144,56 @@ def member_usage(requests: DataFrame, schema: GraphSchema) -> DataFrame:
 
 
 def _screen(entries: DataFrame, stored_parents: DataFrame, key: str) -> DataFrame:
-    """Per request its sizes, its faults, and any ``reason`` to refuse it that holds whatever other requests do."""
-    faults = F.flatten(F.collect_list(F.when(F.size("faults") > 0, F.col("faults")))).alias("faults")
+    """Per request its sizes, and any ``reason`` to refuse it that holds whatever other requests do."""
     per_key = entries.groupBy("seq", key).agg(
         F.count_if(F.col("doc_index").isNotNull() & _opens_document()).alias("documents"),
         F.count("entry_index").alias("entries"),
-        faults,
+        F.bool_or(F.size("faults") > 0).alias("faulty"),
     )
     reason = (
-        F.when(F.bool_or(F.size("faults") > 0), "invalid")
+        F.when(F.bool_or("faulty"), "invalid")
         .when(F.max("documents") > 1, "repeated")
-        .when(F.bool_or("_stored"), "stored")
+        .when(F.bool_or("stored"), "stored")
     )
     return (
-        lookup(per_key, stored_parents.select(key, F.lit(True).alias("_stored")), key, "left")
+        flag(per_key, with_keys_of(stored_parents, entries, key), key, "stored")
         .groupBy("seq")
-        .agg(F.sum("documents").alias("documents"), F.sum("entries").alias("entries"), reason.alias("reason"), faults)
+        .agg(F.sum("documents").alias("documents"), F.sum("entries").alias("entries"), reason.alias("reason"))
+    )
+
+
+def _faults(entries: DataFrame) -> DataFrame:
+    # A plain inline would make Spark compute the list once more, to filter out the empty ones first.
+    return entries.select("seq", F.inline_outer("faults")).where(F.col("rule").isNotNull())
+
+
+def _parse_documents(requests: DataFrame, schema: GraphSchema) -> DataFrame:
+    """One row per input of a request: the parent's columns, its raw ``_entries`` and its own ``_document_faults``."""
+    member, document, lists = schema.edge.member, F.col("document"), F.col("_lists")
+    path = _document_path()
+    list_path = _below(path, member)
+    checks = [
+        (F.lit("$"), F.when(F.col("form") == "malformed", "malformed")),
+        (path, F.when(F.col("doc_index").isNotNull() & document.isNull(), "kind")),
+        *_field_checks(document, path, schema.parent.fields),
+        (list_path, _container_rule(document[member], lists)),
+        (_below(list_path, "create"), _container_rule(lists["create"], F.col("_entries"))),
+    ]
+    faults = F.concat(
+        fault_list(checks),
+        _unknown_members(document, path, [*_names(schema.parent.fields), member]),
+        _unknown_members(lists, list_path, ["create"]),
     )
+    return (
+        _by_input(open_requests(requests.select("seq", "body")))
+        .withColumns({"_lists": J.as_object(document[member]), **_converted(document, schema.parent.fields)})
+        .withColumn("_entries", J.as_list(lists["create"]))
+        .select("seq", "doc_index", *schema.parent.columns, "_entries", faults.alias("_document_faults"))
+    )
+
+
+def _document_path() -> Column:
+    return F.concat(F.lit("input["), F.col("doc_index").cast("string"), F.lit("]"))
 
 
 def _by_input(opened: DataFrame) -> DataFrame:
@@ -202,7 +213,7 @@ def _below(path: Column, member: Column | str) -> Column:
     return F.concat(path, F.lit("."), F.lit(member))
 
 
-def _converted(members: Column, fields: tuple[Field, ...]) -> Mapping[str, Column]:
+def _converted(members: Column, fields: tuple[Field, ...]) -> dict[str, Column]:
     return {field.column: J.as_field(members[field.name], field) for field in fields}
 
 
@@ -216,5 +227,8 @@ def _container_rule(value: Column, opened: Column) -> Column:
 
 
 def _unknown_members(members: Column, path: Column, declared: list[str]) -> Column:
-    names = F.coalesce(F.array_except(F.map_keys(members), F.lit(declared)), F.array())
-    return F.transform(names, lambda name: F.struct(_below(path, name).alias("path"), F.lit("unknown").alias("rule")))
+    def fault(name: Column) -> Column:
+        return F.struct(_below(path, name).alias("path"), F.lit("unknown").alias("rule"))
+
+    faults = F.transform(F.array_except(F.map_keys(members), F.lit(declared)), fault)
+    return F.when(J.has_other_members(members, declared), faults).otherwise(F.array())

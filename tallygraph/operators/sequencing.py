@@ -16,21 +16,23 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallygraph.graph import Graph
 from tallygraph.operators.components import connected_components
 from tallygraph.operators.keyed import flag, lookup
-from tallygraph.operators.ordering import along_keys
-from tallygraph.workspace import ScratchTable, materialize, measure
+from tallygraph.operators.windows import legs
+from tallygraph.workspace import ScratchTable, materialize
 
 LINKING = ("create", "connect", "connect_or_create", "move")
 LEG_LENGTH = 500_000
 
-_ID, _CHILD, _STORED, _CREATED = "id ", "child ", "stored ", "created "
+# Prefixes that keep the two kinds of slot apart, and the two kinds of token.
+_ID, _CHILD = "id ", "child "
+_STORED, _CREATED = "stored ", "created "
 
 # A ledger row is either a request's verdict or, with a slot, one token put into it (+1) or taken out (-1).
-_LEDGER = pa.schema({"turn": pa.int64(), "verdict": pa.string(), "slot": pa.string(), "token": pa.string(), "delta": pa.int32()})
+_LEDGER = "turn bigint, verdict string, slot string, token string, delta int"
+_ARROW_LEDGER = pa.schema({"turn": "int64", "verdict": "string", "slot": "string", "token": "string", "delta": "int32"})
 
 
 def stored_token(key: Column) -> Column:
@@ -48,35 +50,42 @@ def decide(graph: Graph, requests: DataFrame, leg_length: int = LEG_LENGTH) -> t
 
     Returns each ``turn`` with its ``verdict`` ('applied', 'unmatched', 'unique_id' or 'one_parent') and the
     ``token`` that it addressed; and every parent that exists at the end, as its key and ``token``.
+    The graph must have no dangling edges.
     """
-    key, op = graph.schema.parent.key, F.col("op")
-    deletes_child = F.col("of_child") & (op == "delete")
-    moves = requests.select(
-        "turn",
-        F.when(deletes_child, "delete_child").otherwise(op).alias("op"),
-        F.when(~deletes_child, F.concat(F.lit(_ID), key)).alias("parent"),
-        F.when(F.col("of_child"), F.concat(F.lit(_CHILD), graph.schema.child.key))
-        .when(op == "rename", F.concat(F.lit(_ID), "new_id"))
-        .alias("other"),
-        (op.isin("upsert", "connect_or_create") | ((op == "create") & F.col("on_create").isNotNull())).alias("may_create"),
-    )
+    key, moves = graph.schema.parent.key, _as_moves(graph, requests)
     ids = materialize(_requested_ids(graph, moves))
     links = materialize(_stored_links(graph, moves, ids))
-    legs = measure(_into_legs(moves, ids, links, leg_length), last=F.max("leg"))
-
-    ledger = ScratchTable(requests.sparkSession)
-    opening = ids.select("slot", "token", "turn").dropna().union(links.select("slot", "token", F.lit(0)))
-    ledger.append(opening.withColumns({"verdict": F.lit(None).cast("string"), "delta": F.lit(1)}))
-    for leg in range((legs.metrics["last"] or 0) + 1):
-        current = legs.rows.where(F.col("leg") == leg).drop("leg")
-        rows = current.unionByName(_holdings_for(current, ledger.read()), allowMissingColumns=True)
+    grouped = materialize(_into_groups(moves, ids, links))
+
+    known = ids.select("slot", "token", "turn").dropna().union(links.select("slot", "token", F.lit(0)))
+    ledger = opening = known.withColumn("delta", F.lit(1))
+    entries = ScratchTable()
+    for leg in legs(grouped, "group", ["turn"], leg_length):
+        rows = leg.unionByName(_holdings_for(leg, ledger), allowMissingColumns=True)
         in_order = rows.repartition("group").sortWithinPartitions("group", "turn", "slot")
-        ledger.append(in_order.mapInArrow(_decide_groups, from_arrow_schema(_LEDGER)))
+        entries.append(in_order.mapInArrow(_decide_groups, _LEDGER))
+        ledger = opening.unionByName(entries.read().drop("verdict"))
 
-    held = _holdings(ledger.read()).where(F.col("slot").startswith(_ID))
+    held = _holdings(ledger).where(F.col("slot").startswith(_ID))
     touched = held.select(F.substr("slot", F.lit(len(_ID) + 1)).alias(key), "token")
     untouched = _stored_ids(graph).join(ids, "slot", "left_anti").select(key, "token")
-    return ledger.read().where(F.col("slot").isNull()).select("turn", "verdict", "token"), materialize(touched.union(untouched))
+    verdicts = entries.read().where(F.col("slot").isNull()).select("turn", "verdict", "token")
+    return verdicts, materialize(touched.union(untouched))
+
+
+def _as_moves(graph: Graph, requests: DataFrame) -> DataFrame:
+    """Each request by the slots that it touches: the ``parent`` id, and as the ``other`` its child or its new id."""
+    op = F.col("op")
+    deletes_child = F.col("of_child") & (op == "delete")
+    child_slot, new_id_slot = F.concat(F.lit(_CHILD), graph.schema.child.key), F.concat(F.lit(_ID), "new_id")
+    may_create = op.isin("upsert", "connect_or_create") | ((op == "create") & F.col("on_create").isNotNull())
+    return requests.select(
+        "turn",
+        F.when(deletes_child, "delete_child").otherwise(op).alias("op"),
+        F.when(~deletes_child, F.concat(F.lit(_ID), graph.schema.parent.key)).alias("parent"),
+        F.when(F.col("of_child"), child_slot).when(op == "rename", new_id_slot).alias("other"),
+        may_create.alias("may_create"),
+    )
 
 
 def _stored_ids(graph: Graph) -> DataFrame:
@@ -108,24 +117,21 @@ def _stored_links(graph: Graph, moves: DataFrame, ids: DataFrame) -> DataFrame:
 
     A link that is both is ``tied_to`` the id: when the child leaves decides whether the parent can be deleted.
     """
-    edges = graph.between_nodes(graph.edges)
-    links = edges.select(F.concat(F.lit(_CHILD), "src").alias("slot"), stored_token(F.col("dst")).alias("token"))
+    links = graph.edges.select(F.concat(F.lit(_CHILD), "src").alias("slot"), stored_token(F.col("dst")).alias("token"))
     links = flag(links, moves.select(F.col("other").alias("slot")).distinct(), "slot", "requested")
     links = lookup(links, ids.where("contested").select("token", F.col("slot").alias("contested_id")), "token", "left")
     needed = links.where(F.col("requested") | F.col("contested_id").isNotNull())
     return needed.select("slot", "token", F.when(F.col("requested"), F.col("contested_id")).alias("tied_to")).distinct()
 
 
-def _into_legs(moves: DataFrame, ids: DataFrame, links: DataFrame, leg_length: int) -> DataFrame:
-    """Give each request its ``group`` and its ``leg`` within it."""
+def _into_groups(moves: DataFrame, ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each request its ``group``."""
     marked = lookup(moves, ids.select(F.col("slot").alias("parent"), "contested"), "parent", "left")
     tying = F.col("contested") & (F.col("op") != "create")
-    components = connected_components(marked.where(tying).select("parent", "other").union(links.select("tied_to", "slot")))
+    ties = marked.where(tying).select("parent", "other").union(links.select("tied_to", "slot"))
     anchor = F.coalesce(F.when(F.col("contested"), F.col("parent")), "other", F.col("turn").cast("string"))
-    grouped = lookup(marked.withColumn("node", anchor), components, "node", "left")
-    grouped = materialize(grouped.select(*moves.columns, F.coalesce("component", "node").alias("group")))
-    numbered = along_keys(grouped, "group", ["turn"], running={"place": F.lit(1)})
-    return numbered.withColumn("leg", F.floor((F.col("place") - 1) / leg_length)).drop("place")
+    grouped = lookup(marked.withColumn("node", anchor), connected_components(ties), "node", "left")
+    return grouped.select(*moves.columns, F.coalesce("component", "node").alias("group"))
 
 
 def _holdings(ledger: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def _holdings(ledger: DataFrame) -> DataFrame:
 
 
 def _holdings_for(leg: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each group, what the slots that it touches hold, from which ``turn``, and each token's number of ``children``."""
+    """Per group, what the slots that it touches hold, since which ``turn``, and each token's count of ``children``."""
     held = _holdings(ledger)
     children = held.where(F.col("slot").startswith(_CHILD)).groupBy("token").agg(F.count("*").alias("children"))
     touched = leg.select("group", F.explode(F.array("parent", "other")).alias("slot")).distinct()
@@ -161,26 +167,30 @@ def _decide_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     children[changed] += delta if slot.startswith(_CHILD) else 0
                     entries.append({"turn": row["turn"], "slot": slot, "token": changed, "delta": delta})
                 slots[slot] = tokens
-        yield pa.RecordBatch.from_pylist(entries, _LEDGER)
+        yield pa.RecordBatch.from_pylist(entries, _ARROW_LEDGER)
 
 
 def _rule(request: dict, slots: Mapping[str, set], children: Counter) -> tuple[str, str | None, dict[str, set]]:
-    """The verdict on one request, the token that it addresses, and what the slots that it changes hold afterwards."""
+    """The verdict on one request, the token that it addresses, and what the slots that it changes then hold."""
     op, parent, other = request["op"], request["parent"], request["other"]
     token = next(iter(slots[parent]), f"{_CREATED}{request['turn']}" if request["may_create"] else None)
     if op == "delete_child":
         return "applied", None, {other: set()}
     if token is None:
-        return "one_parent" if op in ("create", "move") else "unmatched", None, {}
+        return ("one_parent" if op in ("create", "move") else "unmatched"), None, {}
+
     if op == "delete":
-        return ("one_parent", token, {}) if children[token] else ("applied", token, {parent: set()})
-    if op == "rename":
-        return ("unique_id", token, {}) if slots[other] - {token} else ("applied", token, {parent: set(), other: {token}})
-    if op == "disconnect":
-        if token not in slots[other]:
-            return "unmatched", token, {}
-        return ("applied", token, {other: slots[other] - {token}}) if len(slots[other]) == 2 else ("one_parent", token, {})
-    if op in LINKING:
-        keeps_another = op != "move" and not slots[other] <= {token}
-        return ("one_parent", token, {}) if keeps_another else ("applied", token, {parent: {token}, other: {token}})
-    return "applied", token, {parent: {token}}
+        objection = "one_parent" if children[token] else None
+        writes = {parent: set()}
+    elif op == "rename":
+        objection = "unique_id" if slots[other] - {token} else None
+        writes = {parent: set(), other: {token}}
+    elif op == "disconnect":
+        objection = "unmatched" if token not in slots[other] else "one_parent" if len(slots[other]) != 2 else None
+        writes = {} if objection else {other: slots[other] - {token}}
+    elif op in LINKING:
+        objection = "one_parent" if op != "move" and not slots[other] <= {token} else None
+        writes = {parent: {token}, other: {token}}
+    else:
+        objection, writes = None, {parent: {token}}
+    return (objection, token, {}) if objection else ("applied", token, writes)

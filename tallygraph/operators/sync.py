@@ -1,21 +1,26 @@
 """Merge source tables into a graph that already holds part of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import named, to_stored_value
-from tallygraph.graph import Change, Graph
+from tallygraph.graph import PAIR, Change, Graph
 from tallygraph.operators.keyed import lookup, overlay
-from tallygraph.operators.loading import QUARANTINE, unused_key_prefix
-from tallygraph.operators.nesting import extract_documents, map_source
+from tallygraph.operators.loading import QUARANTINE
+from tallygraph.operators.nesting import extract_documents, map_source, source_of
 from tallygraph.operators.traversal import neighbours
 from tallygraph.operators.validation import check_source, document_faults
 from tallygraph.schema import SourceMapping
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import materialize, measure, side_by_side
+
+ACTIONS = ("inserted", "updated", "unchanged")
+STEPS = ("inserted", "updated", "unlinked")
 
 
-def sync(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> Change:
+def sync(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph, key_prefix: str) -> Change:
     """Make the graph agree with every valid source document. Running it again changes nothing.
 
     A parent's ``action`` is 'inserted', 'updated' or 'unchanged'. Its source children are matched by their
@@ -23,30 +28,36 @@ def sync(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph:
     are overwritten, and unmatched nodes lose their edges to it. The outcome counts each per parent.
     Invalid documents are quarantined whole, and parents that the source lacks are left alone.
     """
-    schema, key = mapping.schema, mapping.schema.parent.key
-    heads = measure(_compare_parents(parents, children, mapping, graph), **tally("action", "inserted", "updated", "unchanged"))
-    valid = heads.rows.where("valid")
-    steps = materialize(_compare_children(parents, children, mapping, graph, valid.select("seq", key)))
+    schema, key, action = mapping.schema, mapping.schema.parent.key, F.col("action")
+    heads = measure(_compare_parents(parents, children, mapping, graph), **tally("action", *ACTIONS))
+    valid, invalid = heads.rows.where("valid"), heads.rows.where(~F.col("valid"))
+    _, nodes = map_source(parents, children, mapping)
+    steps, rejected = side_by_side(
+        parents.sparkSession,
+        [
+            partial(_compare_children, nodes, mapping, graph, valid, key_prefix),
+            partial(_rejected_documents, parents, children, mapping, invalid),
+        ],
+    )
 
     def planned(step: str) -> DataFrame:
         return steps.where(F.col("step") == step).withColumns({"src": F.col(schema.child.key), "dst": F.col(key)})
 
     # An edge left over from a deleted parent must not attach its child to a new parent with the same key.
-    new_parents = valid.where(F.col("action") == "inserted").select(F.col(key).alias("dst"))
-    edges = lookup(graph.edges, new_parents, "dst", "left_anti")
-    edges = lookup(edges, planned("unlinked"), ["src", "dst"], "left_anti")
+    new_parents = valid.where(action == "inserted").select(F.col(key).alias("dst"))
+    kept_edges = lookup(lookup(graph.edges, new_parents, "dst", "left_anti"), planned("unlinked"), PAIR, "left_anti")
+    kept_children = overlay(graph.children, planned("updated"), schema.child.key)
     after = Graph(
         schema,
-        parents=overlay(graph.parents, valid.where(F.col("action") != "unchanged"), key),
-        children=overlay(graph.children, steps.where(F.col("step") != "unlinked"), schema.child.key),
-        edges=edges.unionByName(planned("inserted").select("src", "dst"), allowMissingColumns=True),
+        parents=overlay(graph.parents, valid.where(action != "unchanged"), key),
+        children=kept_children.unionByName(planned("inserted").select(schema.child.columns)),
+        edges=kept_edges.unionByName(planned("inserted").select(PAIR), allowMissingColumns=True),
     )
 
-    counts = {f"children_{step}": count for step, count in tally("step", "inserted", "updated", "unlinked").items()}
+    counts = {f"children_{step}": count for step, count in tally("step", *STEPS).items()}
     outcome = valid.select(key, "action").join(steps.groupBy(key).agg(*named(counts)), key, "left").fillna(0)
     report = {**heads.metrics, "failed": heads.count - sum(heads.metrics.values())}
-    invalid = materialize(heads.rows.where(~F.col("valid")).select("seq"))
-    return Change(after, outcome, {QUARANTINE: _rejected_documents(parents, children, mapping, invalid)}, report)
+    return Change(after, outcome, {QUARANTINE: rejected}, report)
 
 
 def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> DataFrame:
@@ -65,32 +76,34 @@ def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMap
 
 
 def _compare_children(
-    parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph, valid: DataFrame
+    nodes: DataFrame, mapping: SourceMapping, graph: Graph, valid: DataFrame, key_prefix: str
 ) -> DataFrame:
     """The children of valid documents that need a ``step``, as they should be stored, with their parent's key."""
-    node_type, key = mapping.schema.child, mapping.schema.parent.key
-    identity = next((f.column for f in mapping.node_fields if mapping.child_fields[f.name] == mapping.child_key), None)
-    if identity is None:
-        raise ValueError(f"children can only be matched if a field is mapped from {mapping.child_key!r}")
+    node_type, key, identity = mapping.schema.child, mapping.schema.parent.key, mapping.identity_field.column
     given = {field.column: to_stored_value(F.col("node")[field.name], field) for field in mapping.node_fields}
-    _, nodes = map_source(parents, children, mapping)
-    wanted = nodes.select(F.col("seq").cast("string").alias(key), given[identity].alias(identity), "node")
-    held = materialize(lookup(neighbours(graph.to_children), graph.parents, key, "left_semi"))
-
-    new_key = F.concat_ws(":", F.lit(unused_key_prefix(graph)), identity)
-    inserted = wanted.join(held.select(key, identity).distinct(), [key, identity], "left_anti").select(
-        key, new_key.alias(node_type.key), *named(given), F.lit("inserted").alias("step")
-    )
     own = {field.column: given[field.column] for field in mapping.own_node_fields}
-    step = F.when(F.col("node").isNull(), "unlinked").when(F.struct(*named(own)) != F.struct(*own), "updated")
-    matched = lookup(held, wanted, [key, identity], "left").withColumn("step", step).withColumns(own).drop("node")
-    steps = matched.where(F.col("step").isNotNull()).unionByName(inserted, allowMissingColumns=True)
-    return lookup(steps, valid.select(key), key)
+    old_values, new_values = F.struct(*own), F.struct(*named(own))
 
+    stored_parents = valid.where(F.col("action") != "inserted")
+    held = materialize(lookup(neighbours(graph.to_children), stored_parents, key, "left_semi"))
+    # Any number of nodes may share an identity. They all agree with the source if their extremes do.
+    extremes = held.groupBy(key, identity).agg(F.min(old_values).alias("_low"), F.max(old_values).alias("_high"))
+    wanted = nodes.select(F.col("seq").cast("string").alias(key), given[identity].alias(identity), "node")
+    agrees = F.col("_low").eqNullSafe(new_values) & F.col("_high").eqNullSafe(new_values)
+    differing = wanted.join(extremes, [key, identity], "full").where(~agrees)
+    differing = differing.select(key, identity, "node", F.col("_low").isNull().alias("_new"))
+    differing = materialize(lookup(differing, valid.select(key), key))
 
-def _rejected_documents(parents: DataFrame, children: DataFrame, mapping: SourceMapping, invalid: DataFrame) -> DataFrame:
-    def of_invalid(rows: DataFrame, column: str) -> DataFrame:
-        return lookup(rows.withColumn("_seq", F.col(column).cast("bigint")), invalid.toDF("_seq"), "_seq", "left_semi")
+    new_key = F.concat_ws(":", F.lit(key_prefix), identity).alias(node_type.key)
+    inserted = differing.where("_new").select(key, new_key, *named(given), F.lit("inserted").alias("step"))
+    step = F.when(F.col("node").isNull(), "unlinked").when(new_values != old_values, "updated")
+    matched = lookup(held, differing.where(~F.col("_new")), [key, identity]).withColumn("step", step)
+    changed = materialize(matched.where(F.col("step").isNotNull()).withColumns(own).select(*held.columns, "step"))
+    return changed.unionByName(inserted, allowMissingColumns=True)
 
-    documents = extract_documents(of_invalid(parents, mapping.parent_key), of_invalid(children, mapping.foreign_key), mapping)
+
+def _rejected_documents(
+    parents: DataFrame, children: DataFrame, mapping: SourceMapping, invalid: DataFrame
+) -> DataFrame:
+    documents = extract_documents(*source_of(materialize(invalid.select("seq")), parents, children, mapping), mapping)
     return documents.withColumns({"rule": F.lit("invalid"), "faults": document_faults(documents, mapping.schema)})

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallygraph.functions import aggregates as A
 from tallygraph.functions.scalars import holds
 from tallygraph.graph import Hop
-from tallygraph.operators.keyed import lookup
-from tallygraph.operators.nesting import PIECE_SIZE, nest
-from tallygraph.operators.ordering import Order, along_keys, page_flags
+from tallygraph.operators.keyed import lookup, with_keys_of
+from tallygraph.operators.nesting import nest
+from tallygraph.operators.ordering import Order, page_flags
+from tallygraph.operators.windows import along_keys
 from tallygraph.workspace import materialize
 
 QUANTIFIERS = ("some", "none", "single", "all")
@@ -37,6 +38,12 @@ def triplets(hop: Hop, where: Column | None = None) -> DataFrame:
     return _matching(lookup(connections(hop), hop.start, hop.start_key), where)
 
 
+def related_keys(hop: Hop, start_where: Column, where: Column | None = None) -> DataFrame:
+    """The keys of the matching neighbours of matching start nodes, each once."""
+    linked = lookup(hop.edges, hop.start.where(start_where), hop.start_key, "left_semi")
+    return with_keys_of(_matching(hop.end, where).select(hop.end_key), linked, hop.end_key)
+
+
 def aggregate(nodes: DataFrame, aggregates: Mapping[str, A.Aggregate], where: Column | None = None) -> DataFrame:
     """One row of ``aggregates`` over the matching nodes."""
     return _matching(nodes, where).agg(*(a.result.alias(name) for name, a in aggregates.items()))
@@ -50,16 +57,34 @@ def aggregate_related(hop: Hop, aggregates: Mapping[str, A.Aggregate], where: Co
     return hop.start.join(values, hop.start_key, "left").withColumns(defaults)
 
 
-def expand(hop: Hop, columns: Sequence[str], where: Column | None = None, piece_size: int = PIECE_SIZE) -> DataFrame:
+def expand(hop: Hop, columns: Sequence[str], where: Column | None = None, piece_size: int | None = None) -> DataFrame:
     """Every start node with ``entries``, the list of its matching neighbours: empty if none match, never null.
 
     Long lists come in pieces, as ``nesting.nest`` describes.
     """
-    kept = dict.fromkeys([hop.start_key, hop.end_key, *columns])
-    found = materialize(neighbours(hop, where).select(*kept))
+    found = _written_neighbours(hop, columns, where)
     return nest(hop.start, found, hop.start_key, hop.end_key, F.struct(*columns), piece_size)
 
 
+def expand_top(
+    hop: Hop, columns: Sequence[str], order: Order, limit: int, offset: int = 0, where: Column | None = None
+) -> DataFrame:
+    """Every start node with its ``total_count`` of matching neighbours and ``entries``, those of ``top_related``.
+
+    The result has one row per node, so it can be the ``end`` of another hop, which nests reads to any depth.
+    """
+    return _with_top(hop, neighbours(hop, where), columns, order, limit, offset)
+
+
+def expand_siblings(hop: Hop, columns: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """There and back: each neighbour's ``columns`` with its start node as ``expand_top`` gives it.
+
+    The way back is reduced to one short row per start node first, so a node's neighbours never meet one another.
+    """
+    found = _written_neighbours(hop, columns)
+    return lookup(found, _with_top(hop, found, columns, order, limit, 0), hop.start_key)
+
+
 def expand_one(hop: Hop) -> DataFrame:
     """Every start node with its one ``neighbour``, a struct, and ``neighbour_count``.
 
@@ -101,9 +126,8 @@ def top_related(hop: Hop, order: Order, limit: int, offset: int = 0, where: Colu
 
 def page_related(hop: Hop, order: Order, limit: int, offset: int = 0, where: Column | None = None) -> DataFrame:
     """``top_related`` with each start node's ``total_count``, ``has_previous`` and ``has_next``."""
-    found = materialize(neighbours(hop, where))
-    totals = found.groupBy(hop.start_key).agg(F.count("*").alias("total_count")).where(F.col("total_count") > offset)
-    pages = _slice(found, hop, order, limit, offset).join(totals, hop.start_key)
+    found = neighbours(hop, where)
+    pages = _slice(found, hop, order, limit, offset).join(_totals(found, hop), hop.start_key)
     return pages.join(hop.start.select(hop.start_key), hop.start_key).withColumns(page_flags(limit, offset))
 
 
@@ -111,6 +135,22 @@ def _matching(rows: DataFrame, where: Column | None) -> DataFrame:
     return rows if where is None else rows.where(where)
 
 
+def _written_neighbours(hop: Hop, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+    kept = dict.fromkeys([hop.start_key, hop.end_key, *columns])
+    return materialize(neighbours(hop, where).select(*kept))
+
+
+def _totals(found: DataFrame, hop: Hop) -> DataFrame:
+    return found.groupBy(hop.start_key).agg(F.count("*").alias("total_count"))
+
+
+def _with_top(hop: Hop, found: DataFrame, columns: Sequence[str], order: Order, limit: int, offset: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", *columns)))
+    lists = _slice(found, hop, order, limit, offset).groupBy(hop.start_key).agg(in_order.alias("entries"))
+    nodes = hop.start.join(_totals(found, hop), hop.start_key, "left").join(lists, hop.start_key, "left")
+    return nodes.fillna(0, ["total_count"]).withColumn("entries", F.coalesce("entries", F.array()))
+
+
 def _quantified(hop: Hop, edges: DataFrame, condition: Column, per_edge: bool) -> DataFrame:
     # One neighbour matches exactly if the lowest and highest matching keys agree; no distinct is needed.
     matching_key = F.when(condition, F.col(hop.end_key))
@@ -128,6 +168,6 @@ def _slice(found: DataFrame, hop: Hop, order: Order, limit: int, offset: int) ->
     if end <= int(found.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = found.withColumn("row_no", F.row_number().over(Window.partitionBy(hop.start_key).orderBy(order)))
     else:
-        ranked = along_keys(found, hop.start_key, order, running={"row_no": F.lit(1)})
+        ranked = along_keys(materialize(found), hop.start_key, order, running={"row_no": F.lit(1)})
     row_no = F.col("row_no")
     return ranked.where((row_no <= end) & (row_no > offset)).withColumn("row_no", row_no.cast("bigint"))

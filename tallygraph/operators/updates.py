@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
-from tallygraph.functions.scalars import holds, named, stored_fault
-from tallygraph.graph import Change, Graph
-from tallygraph.operators.keyed import flag, latest, lookup, overlay
+from tallygraph.functions.scalars import holds, named, set_or_kept, stored_fault
+from tallygraph.graph import PAIR, Change, Graph
+from tallygraph.operators.keyed import flag, latest, lookup, overlay, with_keys_of
+from tallygraph.operators.traversal import triplets
 from tallygraph.schema import Field, NodeType
 from tallygraph.workspace import materialize, measure
 
@@ -25,11 +26,13 @@ def upsert(graph: Graph, requests: DataFrame) -> Change:
     """
     node_type = graph.schema.parent
     key, requests = node_type.key, requests.select("seq", *node_type.columns)
-    winners = flag(latest(requests.where(F.col(key).isNotNull()), key), graph.parents, key, "_stored")
-    action = F.when(F.col("_stored"), "updated").otherwise("inserted")
-    outcome = measure(winners.select(*node_type.columns, action.alias("action")), **tally("action", "inserted", "updated"))
+    keyed = requests.where(F.col(key).isNotNull())
+    winners = flag(latest(keyed, key), with_keys_of(graph.parents, keyed, key), key, "_stored")
+    action = F.when(F.col("_stored"), "updated").otherwise("inserted").alias("action")
+    outcome = measure(winners.select(*node_type.columns, action), **tally("action", "inserted", "updated"))
+    after = replace(graph, parents=overlay(graph.parents, outcome.rows, key))
     findings = {"refused_upserts": requests.where(F.col(key).isNull()).distinct()}
-    return Change(replace(graph, parents=overlay(graph.parents, outcome.rows, key)), outcome.rows, findings, outcome.metrics)
+    return Change(after, outcome.rows, findings, outcome.metrics)
 
 
 def sets(field: Field) -> Column:
@@ -59,20 +62,19 @@ def patch(graph: Graph, node_type: NodeType, requests: DataFrame, fields: Sequen
     fields = node_type.value_fields if fields is None else fields
     # A set value is wrapped in a struct, so that setting null differs from not setting.
     given = {f"_set_{f.column}": F.when(sets(f), F.struct(F.col(f.column).alias("value"))) for f in fields}
-    checked = requests.where(F.col(key).isNotNull()).select("seq", key, patch_fault(fields).alias("reason"), *named(given))
+    keyed = requests.where(F.col(key).isNotNull())
+    checked = keyed.select("seq", key, patch_fault(fields).alias("reason"), *named(given))
 
     accepted = F.col("reason").isNull()
     last_set = {name: F.max_by(name, F.when(accepted & F.col(name).isNotNull(), F.col("seq"))) for name in given}
     counts = {"applied": F.count_if(accepted), "refused": F.count("reason")}
-    per_node = checked.dropDuplicates(["seq"]).groupBy(key).agg(*named(last_set | counts))
-    final = {
-        f.column: F.when(F.col(name).isNull(), F.col(f.column)).otherwise(F.col(name)["value"])
-        for f, name in zip(fields, given, strict=True)
-    }
+    per_node = checked.distinct().groupBy(key).agg(*named(last_set | counts))
+    final = {field.column: set_or_kept(f"_set_{field.column}", field.column) for field in fields}
     outcome = measure(nodes.join(per_node, key).withColumns(final).select(*node_type.columns, *counts))
     refused = lookup(checked.where(~accepted).select("seq", key, "reason").distinct(), outcome.rows, key, "left_semi")
     after = graph.with_nodes(node_type, overlay(nodes, outcome.rows, key))
-    return Change(after, outcome.rows, {f"refused_{node_type.table}_updates": refused}, {"nodes_addressed": outcome.count})
+    findings = {f"refused_{node_type.table}_updates": refused}
+    return Change(after, outcome.rows, findings, {"nodes_addressed": outcome.count})
 
 
 def update_where(graph: Graph, node_type: NodeType, where: Column, values: Mapping[str, Column]) -> Change:
@@ -80,38 +82,41 @@ def update_where(graph: Graph, node_type: NodeType, where: Column, values: Mappi
 
     A new value that breaks the schema fails the job, so the change is made to all matches or to none.
     """
-    updated = _assign(graph.nodes(node_type).withColumn("_matched", holds(where)), "_matched", values, node_type.value_fields)
+    marked = graph.nodes(node_type).withColumn("_matched", holds(where))
+    updated = _assign(marked, "_matched", _checked(values, node_type.value_fields))
     return Change(graph.with_nodes(node_type, updated.drop("_matched")), updated.where("_matched").drop("_matched"))
 
 
-def update_related(
-    graph: Graph,
-    parent_where: Column,
-    child_where: Column,
-    child_values: Mapping[str, Column],
-    edge_values: Mapping[str, Column],
-) -> Change:
-    """Update the edges that join matching parents and matching children, and those children, each once.
+def update_related(graph: Graph, where: Column, values: Mapping[str, Column]) -> Change:
+    """Update the edges for which ``where`` holds and the nodes at their ends, each node once.
 
-    ``edge_values`` may use the parent's columns. The outcome has every edge between stored nodes as it is
-    afterwards, with its child's values and whether it was ``reached``.
+    ``where`` may test an edge and both of its nodes. ``values`` maps columns of any of the three to expressions:
+    for a node over its own old values, and for an edge over those of all three. As in ``update_where``, a value
+    that breaks the schema fails the job. The outcome is the distinct pairs that were reached.
     """
-    schema = graph.schema
-    parents = graph.parents.withColumn("_parent_matches", holds(parent_where)).withColumn("dst", F.col(schema.parent.key))
-    children = graph.children.where(child_where).select(F.col(schema.child.key).alias("src"))
-    marked = flag(lookup(graph.edges, parents, "dst", "left"), children, "src", "_child_matches")
-    marked = marked.withColumn("reached", holds(F.col("_parent_matches") & F.col("_child_matches")))
-    edges = measure(
-        _assign(marked, "reached", edge_values, schema.edge.fields).select(*schema.edge.columns, "_parent_matches", "reached"),
-        edges_updated=F.count_if("reached"),
-    )
-
-    reached_keys = edges.rows.where("reached").select(F.col("src").alias(schema.child.key)).distinct()
-    reached = flag(graph.children, reached_keys, schema.child.key, "_reached")
-    updated = _assign(reached, "_reached", child_values, schema.child.fields).select(schema.child.columns)
-    to_parents = edges.rows.where(F.col("_parent_matches").isNotNull()).drop("_parent_matches")
-    outcome = lookup(to_parents, updated.withColumnRenamed(schema.child.key, "src"), "src")
-    return Change(replace(graph, children=updated, edges=edges.rows.select(schema.edge.columns)), outcome, {}, edges.metrics)
+    schema, edge = graph.schema, graph.schema.edge
+    values = _checked(values, [*schema.parent.value_fields, *schema.child.fields, *edge.fields])
+
+    def values_for(columns: Sequence[str]) -> dict[str, Column]:
+        return {column: value for column, value in values.items() if column in columns}
+
+    ends = [F.col(schema.child.key).alias("src"), F.col(schema.parent.key).alias("dst")]
+    new_edge = {f"_new_{column}": value for column, value in values_for(edge.value_columns).items()}
+    found = triplets(graph.to_children, where).select(*ends, *edge.value_columns, *named(new_edge))
+    reached = measure(found.groupBy(found.columns).count(), edges_reached=F.coalesce(F.sum("count"), F.lit(0)))
+
+    after = graph
+    for node_type, end in ((schema.parent, "dst"), (schema.child, "src")):
+        if assignments := values_for(node_type.value_columns):
+            keys = reached.rows.select(F.col(end).alias(node_type.key)).distinct()
+            marked = flag(graph.nodes(node_type), keys, node_type.key, "_reached")
+            after = after.with_nodes(node_type, _assign(marked, "_reached", assignments).select(node_type.columns))
+    if new_edge:
+        marked = lookup(graph.edges, reached.rows, edge.columns, "left", nulls_match=True)
+        marked = marked.withColumn("_reached", F.col("count").isNotNull())
+        assignments = {column: F.col(f"_new_{column}") for column in values_for(edge.value_columns)}
+        after = replace(after, edges=_assign(marked, "_reached", assignments).select(edge.columns))
+    return Change(after, reached.rows.select(PAIR).distinct(), {}, reached.metrics)
 
 
 def rename(graph: Graph, requests: DataFrame) -> Change:
@@ -124,14 +129,14 @@ def rename(graph: Graph, requests: DataFrame) -> Change:
     key, new_id = graph.schema.parent.key, F.col("new_id")
     used = materialize(latest(requests.select("seq", key, "new_id"), key).join(graph.parents, key))
     wanted = used.groupBy("new_id").agg(F.min("seq").alias("_first_seq"))
-    wanted = flag(wanted, graph.parents.select(F.col(key).alias("new_id")), "new_id", "_stored")
+    wanted = flag(wanted, with_keys_of(graph.parent_ends.toDF("new_id"), used, "new_id"), "new_id", "_stored")
     status = (
         F.when(new_id.isNull(), "no_id")
         .when(new_id == F.col(key), "same")
         .when(F.col("_stored") | (F.col("seq") > F.col("_first_seq")), "taken")
         .otherwise("renamed")
     )
-    degrees = graph.edges.groupBy(F.col("dst").alias(key)).count()
+    degrees = with_keys_of(graph.edges.select(F.col("dst").alias(key)), used, key).groupBy(key).count()
     judged = lookup(used, wanted, "new_id", "left").join(degrees, key, "left")
     outcome = measure(
         judged.select(
@@ -152,15 +157,20 @@ def rename(graph: Graph, requests: DataFrame) -> Change:
     return Change(after, outcome.rows, {}, outcome.metrics)
 
 
-def _assign(rows: DataFrame, chosen: str, values: Mapping[str, Column], fields: Sequence[Field]) -> DataFrame:
-    """Set ``values`` where the column ``chosen`` is true, failing the job on one that breaks its field's rules."""
+def _checked(values: Mapping[str, Column], fields: Sequence[Field]) -> dict[str, Column]:
+    """``values`` in their stored types, each failing the job if it breaks its field's rules."""
     declared = {field.column: field for field in fields}
     if unknown := sorted(set(values) - set(declared)):
         raise ValueError(f"cannot set {unknown}; the columns that can be set are {list(declared)}")
-    assignments = {}
+    checked = {}
     for column, value in values.items():
         typed = value.cast(declared[column].kind.stored_type)
         fault = stored_fault(typed, declared[column])
         error = F.raise_error(F.concat(F.lit(f"the update breaks the schema, {column}: "), fault))
-        assignments[column] = F.when(~F.col(chosen), F.col(column)).when(fault.isNull(), typed).otherwise(error)
-    return rows.withColumns(assignments)
+        checked[column] = F.when(fault.isNull(), typed).otherwise(error)
+    return checked
+
+
+def _assign(rows: DataFrame, chosen: str, values: Mapping[str, Column]) -> DataFrame:
+    """Set ``values`` where the column ``chosen`` is true."""
+    return rows.withColumns({c: F.when(F.col(chosen), value).otherwise(F.col(c)) for c, value in values.items()})

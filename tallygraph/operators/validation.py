@@ -5,16 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import any_of, computed_once, document_fault
-from tallygraph.operators.keyed import flag, lookup
-from tallygraph.operators.nesting import DocumentLayout, entries_of, entry_count_of, map_source
+from tallygraph.functions.scalars import any_of, computed_once, document_fault, length_of, list_where, named
+from tallygraph.operators.keyed import lookup, with_keys_of
+from tallygraph.operators.nesting import DocumentLayout, entries_of, map_source
 from tallygraph.schema import GraphSchema, SourceMapping
 
 
 def fault_list(checks: Iterable[tuple[Column, Column]]) -> Column:
     """The ``(path, rule)`` pairs whose rule is not null, as an array of structs."""
-    faults = (F.when(rule.isNotNull(), F.array(F.struct(path.alias("path"), rule.alias("rule")))) for path, rule in checks)
-    return F.concat(*(fault.otherwise(F.array()) for fault in faults))
+    return list_where((rule.isNotNull(), F.struct(path.alias("path"), rule.alias("rule"))) for path, rule in checks)
 
 
 def document_faults(documents: DataFrame, schema: GraphSchema) -> Column:
@@ -35,25 +34,40 @@ def document_faults(documents: DataFrame, schema: GraphSchema) -> Column:
 
 
 def check_documents(documents: DataFrame, schema: GraphSchema) -> DataFrame:
-    """One row per document: ``seq``, its key, ``entry_count``, ``bad_entries`` and whether it is ``valid``."""
-    layout, key = DocumentLayout(documents, schema), schema.parent.key
-    bad_entries = F.filter(entries_of(schema), lambda entry: _any_broken(_entry_rules(layout, entry).values()))
-    checks = {
-        "entry_count": entry_count_of(documents, schema),
-        "bad_entries": F.coalesce(F.array_size(bad_entries), F.lit(0)).cast("bigint"),
-        "_bad_head": _any_broken(_head_rules(layout).values()),
-    }
-    checked = documents.select("seq", key, computed_once(checks))
-    if "piece" in documents.columns:
-        whole = checked.groupBy("seq", key, "entry_count", "_bad_head")
-        checked = whole.agg(F.sum("bad_entries").alias("bad_entries"))
-    return checked.withColumn("valid", ~F.col("_bad_head") & (F.col("bad_entries") == 0)).drop("_bad_head")
+    """One row per document: ``seq``, the parent's members, ``entry_count``, ``bad_entries`` and ``valid``.
 
+    If the pieces of a document do not add up to exactly one whole, as when a source repeats a primary key,
+    the job fails.
+    """
+    layout, entries = DocumentLayout(documents, schema), entries_of(schema)
+    head = {field.name: value for field, value in layout.head().items()}
+    bad_entries = F.filter(entries, lambda entry: _any_broken(_entry_rules(layout, entry).values()))
+    counts = computed_once({"_entries": length_of(entries), "bad_entries": length_of(bad_entries)})
 
-def check_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping) -> DataFrame:
+    if "piece" in documents.columns:
+        whole = (F.count_if(F.col("piece") == 0) == 1) & (F.sum("_entries") == F.max("entry_count"))
+        error = F.raise_error(F.concat(F.lit("repeated or missing pieces in document "), F.col("seq").cast("string")))
+        checked = (
+            documents.select("seq", "piece", "entry_count", F.struct(*named(head)).alias("_head"), counts)
+            .groupBy("seq")
+            .agg(
+                F.first("_head").alias("_head"),
+                F.when(whole, F.sum("_entries")).otherwise(error).alias("_entries"),
+                F.sum("bad_entries").alias("bad_entries"),
+            )
+            .select("*", "_head.*")
+        )
+    else:
+        checked = documents.select("seq", *named(head), counts)
+    valid = ~_any_broken(_head_rules(layout).values()) & (F.col("bad_entries") == 0)
+    return checked.select("seq", *head, F.col("_entries").alias("entry_count"), "bad_entries", valid.alias("valid"))
+
+
+def check_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping, **summaries: Column) -> DataFrame:
     """``check_documents`` for the documents that an extract would make, without nesting anything.
 
-    Rows also have the parent's members and ``bad_values``, a struct counting the faults per child member.
+    Rows also have ``bad_values``, a struct counting the faults per child member, and any ``summaries``,
+    which are aggregates over the children's struct ``node``.
     """
     heads, nodes = map_source(parents, children, mapping)
     node_rules = {field.name: document_fault(F.col("node")[field.name], field) for field in mapping.node_fields}
@@ -62,26 +76,30 @@ def check_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping
         F.count("*").alias("entry_count"),
         F.count_if(_any_broken(node_rules.values())).alias("bad_entries"),
         F.struct(*(F.count(rule).alias(member) for member, rule in node_rules.items())).alias("bad_values"),
+        *named(summaries),
     )
     return heads.join(counts, "seq").withColumn("valid", ~_any_broken(head_rules) & (F.col("bad_entries") == 0))
 
 
-def judge(checked: DataFrame, stored_parents: DataFrame, key: str) -> DataFrame:
-    """Add to checked documents the ``rule`` that refuses them, or null.
+def refusals(checked: DataFrame, stored_parents: DataFrame, key: str) -> DataFrame:
+    """The checked documents that a graph refuses: ``seq``, key, ``rule`` and ``first_seq``.
 
     The rule is 'invalid'; else 'stored' if the key is in the graph; else 'repeated' if a valid document
     with a lower ``seq``, given as ``first_seq``, has the same key. Invalid documents claim no key.
+    While the batch is small, the graph's keys are scanned but not shuffled.
     """
-    claims = checked.where("valid").groupBy(key).agg(F.min("seq").alias("first_seq"), F.count("*").alias("_claims"))
-    contested = flag(claims, stored_parents, key, "_stored").where(F.col("_stored") | (F.col("_claims") > 1))
-    rule = (
-        F.when(~F.col("valid"), "invalid")
-        .when(F.col("_stored"), "stored")
-        .when(F.col("seq") > F.col("first_seq"), "repeated")
-    )
-    return lookup(checked, contested, key, "left").select(
-        *checked.columns, rule.alias("rule"), F.when(rule == "repeated", F.col("first_seq")).alias("first_seq")
-    )
+    claims = checked.where("valid").select("seq", key)
+    stored = with_keys_of(stored_parents.select(key), claims, key)
+    holders = claims.unionByName(stored, allowMissingColumns=True).groupBy(key)
+    contested = holders.agg(
+        F.min("seq").alias("_first"), F.bool_or(F.col("seq").isNull()).alias("_stored"), F.count("*").alias("_holders")
+    ).where(F.col("_holders") > 1)
+
+    rule = F.when(F.col("_stored"), "stored").when(F.col("seq") > F.col("_first"), "repeated")
+    first_seq = F.when(~F.col("_stored"), F.col("_first"))
+    rivals = lookup(claims, contested, key).select("seq", key, rule.alias("rule"), first_seq.alias("first_seq"))
+    invalid = checked.where(~F.col("valid")).select("seq", key, F.lit("invalid").alias("rule"))
+    return rivals.where(F.col("rule").isNotNull()).unionByName(invalid, allowMissingColumns=True)
 
 
 def _head_rules(layout: DocumentLayout) -> dict[str, Column]:

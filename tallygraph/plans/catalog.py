@@ -1,20 +1,40 @@
-"""All jobs that run on a folder of tables, by name."""
+"""All jobs that run on a folder of tables, by area and by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallygraph.plans import changes, csv_exports, documents, insights, loads, reads, streams, traversals, untyped, upkeep
+from tallygraph.plans import (
+    changes,
+    csv_exports,
+    documents,
+    extracts,
+    insights,
+    loads,
+    reads,
+    streams,
+    traversals,
+    untyped,
+    upkeep,
+)
 
-AREAS = (loads, csv_exports, documents, reads, traversals, changes, upkeep, untyped, streams, insights)
+Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for area in AREAS
-    for name, function in vars(area).items()
-    if inspect.isfunction(function)
-    and function.__module__ == area.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+AREAS = (csv_exports, extracts, loads, documents, reads, traversals, changes, upkeep, untyped, streams, insights)
+
+
+def jobs_in(area: ModuleType) -> dict[str, Job]:
+    """The public functions of a module whose first parameters are ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for name, function in vars(area).items()
+        if inspect.isfunction(function)
+        and function.__module__ == area.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS: dict[str, Job] = {name: job for area in AREAS for name, job in jobs_in(area).items()}

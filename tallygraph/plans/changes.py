@@ -1,17 +1,18 @@
 """Apply the pending requests in ``invoice_changes`` and ``item_changes``, or a rule, to the stored graph."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.graph import Change
+from tallygraph.graph import PAIR, Change
 from tallygraph.models import INVOICE, ITEM
 from tallygraph.operators import arithmetic, chains, comparison, deletes, history, links, updates
-from tallygraph.operators.keyed import lookup
+from tallygraph.operators.constraints import between_nodes, without_dangling_edges
+from tallygraph.operators.keyed import flag, lookup
 from tallygraph.operators.nested_mutations import apply_nested
 from tallygraph.operators.replay import replay
+from tallygraph.operators.traversal import related_keys, triplets
 from tallygraph.plans.common import invoice_store, output_folder
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_store import GraphStore
@@ -36,8 +37,8 @@ def update_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def update_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply partial updates to the items' numbers, refusing any request that would break the schema."""
     store = invoice_store(spark, data_dir, out_dir)
-    patched = store.apply(updates.patch(store.graph, ITEM, _item_requests(spark, data_dir, "update"), ITEM.numeric_fields))
-    return patched.drop("item_id", "invoice_id")
+    requests = _item_requests(spark, data_dir, "update")
+    return store.apply(updates.patch(store.graph, ITEM, requests, ITEM.numeric_fields)).drop("item_id", "invoice_id")
 
 
 def update_arithmetic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,17 +54,22 @@ def update_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.apply(updates.update_where(store.graph, ITEM, F.col("total").isNotNull(), {"total": F.lit(None)}))
 
 
-def update_related(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take a tenth off the main web shop's items of quantity above 2, and date their edges like their invoice."""
+def update_related(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    where: str = "pos = 'WEB-0001' AND quantity > 2",
+    price_factor: float = 0.9,
+) -> DataFrame:
+    """Discount the items that match together with their invoice, and date their edges like the invoice.
+
+    Returns every edge of the written graph, with its item's price and whether the update reached it.
+    """
     store = invoice_store(spark, data_dir, out_dir)
-    change = updates.update_related(
-        store.graph,
-        parent_where=F.col("pos") == "WEB-0001",
-        child_where=F.col("quantity") > 2,
-        child_values={"price": F.col("price") * 0.9},
-        edge_values={"edge_date": F.col("issued")},
-    )
-    return store.apply(change).select("src", "dst", "edge_date", "price", "reached")
+    values = {"price": F.col("price") * price_factor, "edge_date": F.col("issued")}
+    reached = store.apply(updates.update_related(store.graph, F.expr(where), values))
+    edges = triplets(store.graph.to_children).withColumnsRenamed({"uid": "src", "id": "dst"})
+    return flag(edges, reached, PAIR, "reached").select("src", "dst", "edge_date", "price", "reached")
 
 
 def rename_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,7 +81,8 @@ def rename_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def create_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create items, each under a stored invoice or under one that is created along with it."""
     store = invoice_store(spark, data_dir, out_dir)
-    outcome = store.apply(links.create_children(store.graph, _link_requests(spark, data_dir, "create")))
+    requests = _link_requests(spark, data_dir, "create")
+    outcome = store.apply(links.create_children(store.graph, requests, store.new_key_prefix()))
     stored = (F.when(F.col("uid").isNotNull(), F.col(column)).alias(column) for column in ("price", "edge_date"))
     named = outcome.replace({"with_parent": "with_invoice", "no_parent": "no_invoice"}, subset="status")
     return named.select("seq", "status", F.col("dst").alias("target_id"), "uid", *stored, "issued", "pos")
@@ -85,8 +92,8 @@ def connect_items(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Link stored items to stored invoices; linking a pair again overwrites its edge."""
     store = invoice_store(spark, data_dir, out_dir)
     outcome = store.apply(links.connect(store.graph, _link_requests(spark, data_dir, "connect")))
-    action = F.when(F.col("created"), "created").otherwise("overwritten")
-    return outcome.select("src", "dst", "edge_date", action.alias("action"), F.col("parent_count").alias("invoice_count"))
+    action = F.when(F.col("created"), "created").otherwise("overwritten").alias("action")
+    return outcome.select("src", "dst", "edge_date", action, F.col("parent_count").alias("invoice_count"))
 
 
 def connect_or_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,45 +117,52 @@ def move_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return outcome.select(F.col("src").alias("uid"), "dst", "edge_date", "edges_removed", "invoice_id")
 
 
-def delete_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete the requested nodes and the items with a total above 500, with their edges. Returns the nodes that stay."""
+def delete_nodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, items_where: str = "total > 500"
+) -> DataFrame:
+    """Delete the requested nodes and the matching items, with their edges. Returns the nodes that stay."""
     store = invoice_store(spark, data_dir, out_dir)
-    invoices = _invoice_requests(spark, data_dir, "delete").select("id")
-    too_dear = store.graph.children.where(F.col("total") > 500)
-    items = _item_requests(spark, data_dir, "delete").select("uid").union(too_dear.select("uid"))
-    outcome = store.apply(deletes.delete(store.graph, invoices, items))
+    invoices, items = _requested_deletes(spark, data_dir)
+    matching = store.graph.children.where(items_where).select("uid")
+    outcome = store.apply(deletes.delete(store.graph, invoices, items.union(matching)))
     return outcome.where(~F.col("deleted")).select("node_type", "node_key", "edges_before", "edges_after")
 
 
-def delete_related(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Purge invoices from before March 2025 with their items, and the kiosks' items of quantity below 1."""
+def delete_related(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    purge_invoices: str = "issued < '2025-03-01'",
+    trim_invoices: str = "startswith(pos, 'KSK-')",
+    trim_items: str = "quantity < 1",
+) -> DataFrame:
+    """Purge some invoices with all their items, and take selected items off others. Returns the deleted nodes."""
     store = invoice_store(spark, data_dir, out_dir)
-    graph, old = store.graph, F.col("issued") < date(2025, 3, 1)
-    fractions = deletes.children_under(graph, F.col("pos").startswith("KSK-"), F.col("quantity") < 1)
-    items = deletes.children_under(graph, old).union(fractions)
-    outcome = store.apply(deletes.delete(graph, graph.parents.where(old).select("id"), items))
-    return outcome.where("deleted").select("node_type", "node_key", F.col("edges_before").alias("edges_removed"))
+    graph = store.graph
+    purged = related_keys(graph.to_children, F.expr(purge_invoices))
+    trimmed = related_keys(graph.to_children, F.expr(trim_invoices), F.expr(trim_items))
+    change = deletes.delete(graph, graph.parents.where(purge_invoices).select("id"), purged.union(trimmed))
+    deleted = store.apply(change).where("deleted")
+    return deleted.select("node_type", "node_key", F.col("edges_before").alias("edges_removed"))
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many nodes and edges the pending upserts, connects, disconnects and deletes, in that order, add and remove."""
-    before = read_invoice_graph(spark, data_dir)
+    """How many nodes and edges the pending upserts, then connects, disconnects and deletes, would add and remove."""
+    before = without_dangling_edges(read_invoice_graph(spark, data_dir))
     upserted = _invoice_requests(spark, data_dir, "upsert").select("id").dropna()
-    connected, disconnected = (_link_requests(spark, data_dir, op).select(links.PAIR) for op in ("connect", "disconnect"))
-    pairs = before.between_nodes(before.edges.select(links.PAIR)).union(connected)
-    grown = replace(
-        before,
-        parents=before.parents.select("id").union(upserted).distinct(),
-        edges=lookup(pairs, disconnected.distinct(), links.PAIR, "left_anti"),
-    )
-    invoices, items = _invoice_requests(spark, data_dir, "delete"), _item_requests(spark, data_dir, "delete")
-    return comparison.change_counts(before, deletes.without_nodes(grown, invoices.select("id"), items.select("uid")))
+    grown = replace(before, parents=before.parents.select("id").union(upserted).distinct())
+    connected = between_nodes(grown, _link_requests(spark, data_dir, "connect").select(PAIR))
+    disconnected = _link_requests(spark, data_dir, "disconnect").select(PAIR).distinct()
+    edges = lookup(before.edges.select(PAIR).union(connected), disconnected, PAIR, "left_anti")
+    after = deletes.without_nodes(replace(grown, edges=edges), *_requested_deletes(spark, data_dir))
+    return comparison.change_counts(before, after)
 
 
 def replay_invoice_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the invoice table up to date from its log of mixed upserts, partial updates and deletes."""
     store = invoice_store(spark, data_dir, out_dir)
-    invoices = materialize(history.replay_log(store.graph.parents, INVOICE, read_table(spark, data_dir, "invoice_changes")))
+    log = read_table(spark, data_dir, "invoice_changes")
+    invoices = materialize(history.replay_log(store.graph.parents, INVOICE, log))
     return store.apply(Change(replace(store.graph, parents=invoices.drop("last_seq")), invoices))
 
 
@@ -156,7 +170,7 @@ def replay_all_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply both logs in time order, refusing what breaks a required field, the unique id or one invoice per item."""
     store = invoice_store(spark, data_dir, out_dir)
     logs = (read_table(spark, data_dir, name) for name in ("invoice_changes", "item_changes"))
-    return store.apply(replay(store.graph, *logs))
+    return store.apply(replay(store.graph, *logs, store.new_key_prefix()))
 
 
 def run_nested_requests(store: GraphStore, requests: DataFrame, operations: DataFrame) -> DataFrame:
@@ -168,7 +182,8 @@ def run_nested_requests(store: GraphStore, requests: DataFrame, operations: Data
         "connect": "items_connected",
         "create": "items_created",
     }
-    return store.apply(apply_nested(store.graph, requests, operations)).withColumnsRenamed(counts)
+    outcome = store.apply(apply_nested(store.graph, requests, operations, store.new_key_prefix()))
+    return outcome.withColumnsRenamed(counts)
 
 
 def invoice_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -181,7 +196,8 @@ def invoice_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def resolve_renamed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of rename requests to the id that each stored invoice would end up with."""
-    return chains.follow_renames(read_table(spark, data_dir, INVOICE.table), _invoice_requests(spark, data_dir, "rename"), "id")
+    invoices = read_table(spark, data_dir, INVOICE.table)
+    return chains.follow_renames(invoices, _invoice_requests(spark, data_dir, "rename"), "id")
 
 
 def _invoice_requests(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
@@ -194,3 +210,8 @@ def _item_requests(spark: SparkSession, data_dir: str, *ops: str) -> DataFrame:
 
 def _link_requests(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
     return _item_requests(spark, data_dir, op).withColumnsRenamed({"uid": "src", "target_id": "dst"})
+
+
+def _requested_deletes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    invoices, items = _invoice_requests(spark, data_dir, "delete"), _item_requests(spark, data_dir, "delete")
+    return invoices.select("id"), items.select("uid")

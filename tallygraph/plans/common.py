@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.functions.scalars import list_where
 from tallygraph.graph import Graph
 from tallygraph.models import INVOICE_GRAPH
-from tallygraph.operators.keyed import lookup
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.sources.tables import table_path
+from tallygraph.sources.tables import table_paths
 from tallygraph.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -27,17 +27,24 @@ def invoice_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Gr
     """The graph in ``out_dir``, which starts out as the stored graph of ``data_dir``."""
     store = GraphStore(spark, f"{output_folder(spark, out_dir)}/graph", INVOICE_GRAPH)
     for element in INVOICE_GRAPH.elements:
-        store.declare(element.table, element.ddl, adopt=table_path(data_dir, element.table))
+        store.declare(element.table, element.ddl, adopt=table_paths(spark, data_dir, element.table))
     return store
 
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """One row for the name of each condition that is true, so that many filters share one scan."""
-    return F.explode(F.concat(*(F.when(c, F.array(F.lit(name))).otherwise(F.array()) for name, c in conditions.items())))
+    return F.explode(list_where((condition, F.lit(name)) for name, condition in conditions.items()))
 
 
-def with_stored_children(outcome: DataFrame, added: Graph, name: str) -> DataFrame:
-    """Add to a load's outcome the number of edges that it wrote to each loaded document's parent."""
-    key = added.schema.parent.key
-    counts = added.edges.groupBy(F.col("dst").alias(key)).agg(F.count("*").alias(name))
-    return lookup(outcome, counts.withColumn("status", F.lit("loaded")), [key, "status"], "left").fillna(0, [name])
+def as_one_table(graph: Graph) -> DataFrame:
+    """The rows of all three tables, each with its ``element`` and with its key, or its ``src``, as ``node_key``."""
+    schema = graph.schema
+
+    def listed(element: str, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumnRenamed(key, "node_key").select(F.lit(element).alias("element"), "*")
+
+    return (
+        listed(schema.parent.name, graph.parents, schema.parent.key)
+        .unionByName(listed(schema.child.name, graph.children, schema.child.key), allowMissingColumns=True)
+        .unionByName(listed(schema.edge.name, graph.edges, "src"), allowMissingColumns=True)
+    )

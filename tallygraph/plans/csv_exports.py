@@ -5,117 +5,105 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygraph.models import INVOICE_SOURCE, INVOICES_CSV, ITEMS_CSV
+from tallygraph.models import INVOICES_CSV, ITEMS_CSV
 from tallygraph.operators import constraints
 from tallygraph.operators.keyed import lookup
-from tallygraph.operators.loading import load_documents
-from tallygraph.operators.nesting import extract_documents
 from tallygraph.operators.traversal import triplets
 from tallygraph.plans.common import output_folder
+from tallygraph.plans.loads import load_source
 from tallygraph.schema import CsvTable
-from tallygraph.sources.csv_files import parse_records
+from tallygraph.sources.csv_files import BadLineError, parse_records, read_lines
 from tallygraph.sources.dataset import Dataset
-from tallygraph.sources.graph_store import GraphStore
-from tallygraph.sources.tables import read_table
-from tallygraph.workspace import materialize
+from tallygraph.sources.tables import read_for_parsing, read_table
+from tallygraph.workspace import materialize, materialize_all
 
-_FILES = (INVOICES_CSV, ITEMS_CSV)
-_PLACE = ["export_id", "line_no"]
+QUARANTINED_LINES = "quarantined_lines"
+
+_TABLES = (INVOICES_CSV, ITEMS_CSV)
+_FILE = ["export_id", "file_name"]
 _LINE = ["export_id", "file_name", "line_no"]
+_PLACE = ["export_id", "line_no"]
+
+
+def read_export(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The invoices and items in the CSV files under ``folder``, or a ``BadLineError`` if a line breaks a constraint."""
+    place = ["file_path", "line_no"]
+    invoices, items = _screen(read_lines(spark, folder, "*.csv"), place, scope=[])
+    for records in (invoices, items):
+        if bad := records.where(F.col("reason").isNotNull()).orderBy(place).first():
+            raise BadLineError(bad, bad.reason)
+    return invoices.select(*INVOICES_CSV.columns), items.select(*ITEMS_CSV.columns)
 
 
 def csv_load_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the invoice files into a typed table, keeping empty text apart from null, and quarantine malformed lines."""
+    """Read the invoice files into a typed table, keeping empty text apart from null, and quarantine bad lines."""
     return _load_file(spark, data_dir, out_dir, INVOICES_CSV)
 
 
 def csv_load_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the item files into a typed table by position, whatever their header says, and quarantine malformed lines."""
+    """Read the item files into a typed table by position, whatever their header says, and quarantine bad lines."""
     return _load_file(spark, data_dir, out_dir, ITEMS_CSV)
 
 
 def seed_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill each export's own two tables as a database would: one bad line fails its file and stops the export."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    screened = _screen(lines, scope=["export_id"])
-
-    # Header lines make a file appear even if it has no records.
-    headers = lines.where(F.col("file_name").isin([table.file_name for table in _FILES]) & (F.col("line_no") <= 1))
-    every_line = reduce(DataFrame.union, (rows.select(*_LINE, "reason") for rows in screened.values()))
-    files = (
-        every_line.unionByName(headers.select(_LINE), allowMissingColumns=True)
-        .groupBy("export_id", "file_name")
-        .agg(
-            F.count_if(F.col("line_no") > 1).alias("records"),
-            F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad"),
-        )
-    )
-    is_parent, is_bad = F.col("file_name") == INVOICES_CSV.file_name, F.col("first_bad").isNotNull()
-    stopped = F.bool_or(is_parent & is_bad).over(Window.partitionBy("export_id"))
-    status = F.when(stopped & ~is_parent, "skipped").when(is_bad, "failed").otherwise("loaded")
-    outcome = materialize(
-        files.withColumn("status", status).select(
-            "export_id",
-            "file_name",
-            "status",
-            F.when(F.col("status") == "loaded", F.col("records")).otherwise(0).alias("rows_loaded"),
-            F.when(F.col("status") == "failed", F.col("first_bad")).alias("failed_line"),
-        )
-    )
-
-    loaded = outcome.where(F.col("status") == "loaded")
+    screened = _screen(read_for_parsing(spark, data_dir, "csv_lines"), _PLACE, scope=["export_id"])
+    files = materialize(_file_outcomes(read_table(spark, data_dir, "csv_lines"), *screened))
+    loaded = files.where(F.col("status") == "loaded")
     tables = {
-        t.name: lookup(screened[t.name], loaded, ["export_id", "file_name"], "left_semi").select("export_id", *t.columns)
-        for t in _FILES
+        table.name: lookup(records, loaded, _FILE, "left_semi").select("export_id", *table.columns)
+        for table, records in zip(_TABLES, screened, strict=True)
     }
     Dataset(spark, f"{output_folder(spark, out_dir)}/source").save(tables)
-    return outcome
+    return files
 
 
 def csv_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take all exports through the source constraints and the graph schema into one graph, setting bad data aside."""
-    folder = output_folder(spark, out_dir)
-    screened, kept = _screen(read_table(spark, data_dir, "csv_lines"), scope=[]), F.col("reason").isNull()
-    set_aside = (rows.where(~kept).select(*_LINE, "line_text", "reason", "faults") for rows in screened.values())
+    folder, kept = output_folder(spark, out_dir), F.col("reason").isNull()
+    invoices, items = _screen(read_for_parsing(spark, data_dir, "csv_lines"), _PLACE, scope=[])
+    evidence = [*_LINE, "line_text", "reason", "faults"]
     source = Dataset(spark, f"{folder}/source")
     source.save(
-        {table.name: screened[table.name].where(kept).select(*table.columns) for table in _FILES}
-        | {"quarantined_lines": reduce(DataFrame.union, set_aside)}
+        {
+            INVOICES_CSV.name: invoices.where(kept).select(*INVOICES_CSV.columns),
+            ITEMS_CSV.name: items.where(kept).select(*ITEMS_CSV.columns),
+            QUARANTINED_LINES: invoices.where(~kept).select(evidence).union(items.where(~kept).select(evidence)),
+        }
     )
-
-    documents = extract_documents(source.read(INVOICES_CSV.name), source.read(ITEMS_CSV.name), INVOICE_SOURCE)
-    load = load_documents(materialize(documents), GraphStore(spark, f"{folder}/graph", INVOICE_SOURCE.schema), "quarantine")
+    load = load_source(source.read(INVOICES_CSV.name), source.read(ITEMS_CSV.name), folder, "quarantine")
     return triplets(load.added.to_children).select("item_id", "invoice_id", "issued", "pos", "price", "quantity")
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported value that cannot be converted to its column's type, and every line that is no record."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    return reduce(DataFrame.union, (parse_records(lines, table).select(*_LINE, F.inline("faults")) for table in _FILES))
+    lines = read_for_parsing(spark, data_dir, "csv_lines")
+    faults = (parse_records(lines, table).select(*_LINE, F.inline("faults")) for table in _TABLES)
+    return reduce(DataFrame.union, faults)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose primary key would be null or repeated if all exports went into one pair of tables."""
-    keys = (_readable(spark, data_dir, table, table.primary_key) for table in _FILES)
+    keys = (_readable(spark, data_dir, table, table.primary_key) for table in _TABLES)
     violations = constraints.primary_key_violations(materialize(reduce(DataFrame.union, keys)), "id", ["file_name"])
     return violations.select(*_LINE, "id", "rule", "copies")
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item lines that name an invoice that no export holds."""
-    items, invoices = _readable(spark, data_dir, ITEMS_CSV, "invoice_id"), _readable(spark, data_dir, INVOICES_CSV, "id")
+    items = _readable(spark, data_dir, ITEMS_CSV, "invoice_id")
+    invoices = _readable(spark, data_dir, INVOICES_CSV, "id")
     return constraints.foreign_key_violations(items, "invoice_id", invoices, "id").select(*_PLACE, "invoice_id")
 
 
 def assign_serial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive new ids, after the largest in use, for the exported items that have none."""
-    items = _readable(spark, data_dir, ITEMS_CSV, "id")
-    unkeyed = materialize(items.where(F.col("id").isNull()).select(_PLACE))
-    return constraints.serial_keys(unkeyed, items, "id", _PLACE)
+    items = materialize(_readable(spark, data_dir, ITEMS_CSV, "id").select(*_PLACE, "id"))
+    return constraints.serial_keys(items.where(F.col("id").isNull()).select(_PLACE), items, "id", _PLACE)
 
 
 def _load_file(spark: SparkSession, data_dir: str, out_dir: str | None, table: CsvTable) -> DataFrame:
-    records, good = parse_records(read_table(spark, data_dir, "csv_lines"), table), F.size("faults") == 0
+    records, good = parse_records(read_for_parsing(spark, data_dir, "csv_lines"), table), F.size("faults") == 0
     target = Dataset(spark, f"{output_folder(spark, out_dir)}/records")
     target.save(
         {
@@ -132,10 +120,32 @@ def _readable(spark: SparkSession, data_dir: str, table: CsvTable, column: str)
     return records.where(F.size("faults") == 0).select(*_LINE, column)
 
 
-def _screen(lines: DataFrame, scope: list[str]) -> dict[str, DataFrame]:
-    """The records of both tables, each with the ``reason`` that keeps it out, if any."""
-    invoices, items = (materialize(parse_records(lines, table)) for table in _FILES)
-    invoices = materialize(constraints.screen_records(invoices, INVOICES_CSV, _PLACE, scope))
-    known = invoices.where(F.col("reason").isNull()).select(*scope, F.col("id").alias(ITEMS_CSV.foreign_key))
-    items = materialize(constraints.screen_records(items, ITEMS_CSV, _PLACE, scope, known))
-    return {INVOICES_CSV.name: invoices, ITEMS_CSV.name: items}
+def _screen(lines: DataFrame, order: list[str], scope: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The invoice and item records, each parsed once and given the ``reason`` that keeps it out, if any."""
+    invoices, items = materialize_all(*(parse_records(lines, table) for table in _TABLES))
+    return constraints.screen_records(invoices, items, _TABLES, order, scope)
+
+
+def _file_outcomes(lines: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Each file of each export with its ``status``, ``rows_loaded`` and ``failed_line``."""
+    # Header lines make a file appear even if it has no records.
+    headers = lines.where(F.col("file_name").isin([table.file_name for table in _TABLES]) & (F.col("line_no") <= 1))
+    files = (
+        invoices.select(*_LINE, "reason")
+        .union(items.select(*_LINE, "reason"))
+        .unionByName(headers.select(_LINE), allowMissingColumns=True)
+        .groupBy(_FILE)
+        .agg(
+            F.count_if(F.col("line_no") > 1).alias("records"),
+            F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad"),
+        )
+    )
+    is_parent, is_bad = F.col("file_name") == INVOICES_CSV.file_name, F.col("first_bad").isNotNull()
+    stopped = F.bool_or(is_parent & is_bad).over(Window.partitionBy("export_id"))
+    status = F.when(stopped & ~is_parent, "skipped").when(is_bad, "failed").otherwise("loaded")
+    return files.withColumn("status", status).select(
+        *_FILE,
+        "status",
+        F.when(F.col("status") == "loaded", F.col("records")).otherwise(0).alias("rows_loaded"),
+        F.when(F.col("status") == "failed", F.col("first_bad")).alias("failed_line"),
+    )

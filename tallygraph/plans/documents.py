@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions import json_values as J
-from tallygraph.models import INVOICE_GRAPH
-from tallygraph.operators import requests, validation
-from tallygraph.operators.nesting import entries_of, entry_count_of, request_body
+from tallygraph.functions.scalars import length_of
+from tallygraph.models import INVOICE_GRAPH, ITEM
+from tallygraph.operators import requests, sending, validation
+from tallygraph.operators.nesting import entries_of, request_body
 from tallygraph.operators.projection import select_paths
 from tallygraph.plans.common import invoice_store, output_folder
 from tallygraph.sources.delivery import FolderConsumer, deliver
-from tallygraph.sources.tables import read_table
+from tallygraph.sources.tables import read_for_parsing, read_table
 from tallygraph.workspace import materialize
 
-SELECTED_PATHS: Sequence[str] = ("seq", "id", "pos", "items.create.node.itemId", "items.create.node.price")
+SELECTED_PATHS = ("id", "pos", "items.create.node.itemId", "items.create.node.price")
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +28,23 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid documents whose invoice id is already stored or belongs to an earlier valid document."""
-    checked = validation.check_documents(read_table(spark, data_dir, "invoice_documents"), INVOICE_GRAPH)
-    judged = validation.judge(materialize(checked.where("valid")), read_table(spark, data_dir, "invoice_nodes"), "id")
-    return judged.where(F.col("rule").isNotNull()).select("seq", "id", "rule", "first_seq")
+    return _refused_documents(spark, data_dir).where(F.col("rule") != "invalid")
+
 
+def classify_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose invoice was sent before, as exact copies, corrections, changes or invalid ones."""
+    return sending.resends(read_table(spark, data_dir, "invoice_documents"), INVOICE_GRAPH)
 
-def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents cut down to a few nested fields, one row per entry; ``entry_no`` is 0 if there is none."""
-    cut = select_paths(read_table(spark, data_dir, "invoice_documents"), SELECTED_PATHS)
+
+def select_fields(spark: SparkSession, data_dir: str, paths: Sequence[str] = SELECTED_PATHS) -> DataFrame:
+    """The documents cut down to the fields in ``paths``, one row per entry; ``entry_no`` is 0 if there is none."""
+    cut = select_paths(read_table(spark, data_dir, "invoice_documents"), ["seq", *paths])
+    if "items" not in cut.columns:
+        return cut
     entries = cut.select("*", F.posexplode_outer(entries_of(INVOICE_GRAPH)).alias("index", "entry"))
     entry_no = F.coalesce(F.col("index") + 1, F.lit(0)).alias("entry_no")
-    return entries.select("seq", entry_no, "id", "pos", F.col("entry.node.itemId").alias("item_id"), "entry.node.price")
+    flat = entries.select("seq", entry_no, *cut.drop("seq", "items").columns, "entry.node.*")
+    return flat.withColumnsRenamed({field.name: field.column for field in ITEM.fields})
 
 
 def build_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,42 +53,66 @@ def build_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("seq", request_body(documents, INVOICE_GRAPH).alias("payload"))
 
 
+def pack_requests(spark: SparkSession, data_dir: str, request_bytes: int = 65_536) -> DataFrame:
+    """Pack the acceptable documents into list requests of bounded size, so that an API needs far fewer calls.
+
+    A list is refused whole, so documents that the stored graph would refuse are left out.
+    """
+    documents = read_table(spark, data_dir, "invoice_documents")
+    acceptable = documents.join(_refused_documents(spark, data_dir), "seq", "left_anti")
+    return sending.pack_requests(acceptable, INVOICE_GRAPH, request_bytes)
+
+
 def deliver_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver every document as a create request to a folder, and return what the folder received."""
     consumer = FolderConsumer(spark, f"{output_folder(spark, out_dir)}/delivered")
     deliver(build_json(spark, data_dir), consumer)
     envelope = "input struct<id: string, issued: string, pos: string, items: struct<create: array<struct<>>>>"
-    received = consumer.received(spark).withColumn("body", F.from_json("payload", envelope)).select("seq", "payload", "body.input.*")
-    return received.withColumn("entry_count", entry_count_of(received, INVOICE_GRAPH)).drop("items")
+    parsed = consumer.received(spark).withColumn("body", F.from_json("payload", envelope))
+    received = parsed.select("seq", "payload", "body.input.*")
+    return received.withColumn("entry_count", length_of(entries_of(INVOICE_GRAPH))).drop("items")
 
 
 def unwrap_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document of the raw requests, whether their input is one object or a list."""
     document = F.col("document")
-    return requests.unwrap(requests.open_requests(read_table(spark, data_dir, "invoice_requests"))).select(
+    return requests.unwrap(requests.open_requests(_raw_requests(spark, data_dir))).select(
         "seq",
         (F.col("doc_index") + 1).alias("doc_no"),
         (F.col("form") == "list").alias("from_list"),
         J.as_id(document["id"]).alias("id"),
         J.as_text(document["pos"]).alias("pos"),
-        F.coalesce(F.array_size(requests.raw_entries(INVOICE_GRAPH)), F.lit(0)).cast("bigint").alias("entry_count"),
+        length_of(requests.raw_entries(INVOICE_GRAPH)).alias("entry_count"),
     )
 
 
 def check_document_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown and missing members, wrong kinds and bad dates in raw requests, each with its path."""
-    return requests.request_faults(read_table(spark, data_dir, "invoice_requests"), INVOICE_GRAPH)
+    return requests.request_faults(_raw_requests(spark, data_dir), INVOICE_GRAPH)
 
 
 def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members and kinds senders really use, since when, and which of them the schema does not declare."""
-    return requests.member_usage(read_table(spark, data_dir, "invoice_requests"), INVOICE_GRAPH)
+    return requests.member_usage(_raw_requests(spark, data_dir), INVOICE_GRAPH)
 
 
 def create_invoices_from_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check raw requests against the schema and the unique id, and store the accepted ones, each whole or not at all."""
-    load = requests.load_requests(read_table(spark, data_dir, "invoice_requests"), invoice_store(spark, data_dir, out_dir))
-    created = (F.col("status") == "created").cast("bigint")
+    """Check raw requests against the schema and the unique id, and store each one whole or not at all."""
+    load = requests.load_requests(_raw_requests(spark, data_dir), invoice_store(spark, data_dir, out_dir))
+    created = F.col("status") == "created"
     return load.outcome.select(
-        "seq", "status", (created * F.col("documents")).alias("invoices_created"), (created * F.col("entries")).alias("items_created")
+        "seq",
+        "status",
+        F.when(created, F.col("documents")).otherwise(0).alias("invoices_created"),
+        F.when(created, F.col("entries")).otherwise(0).alias("items_created"),
     )
+
+
+def _raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "invoice_requests")
+
+
+def _refused_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = validation.check_documents(read_table(spark, data_dir, "invoice_documents"), INVOICE_GRAPH)
+    verdicts = materialize(checked.select("seq", "id", "valid"))
+    return validation.refusals(verdicts, read_table(spark, data_dir, "invoice_nodes"), "id")

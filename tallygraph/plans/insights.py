@@ -1,6 +1,7 @@
 """Estimates and small models that warn of trouble before the load: huge invoices, swapped columns, odd prices."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from tallygraph.plans.common import output_folder
 from tallygraph.sources.csv_files import parse_records
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.tables import read_source, read_table
-from tallygraph.workspace import materialize
+from tallygraph.workspace import materialize, side_by_side
 
 # One priced item in this many is kept out of training, to measure the error of suggested prices.
 HOLD_OUT_EVERY = 5
 
+# What a price is predicted from, strongest first.
+PRICE_FACTORS = ("pos", "band", "month")
+
 
 def approx_large_invoices(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The invoices that hold more than ``share`` of all items, and so will be staged in many pieces."""
@@ -38,7 +42,8 @@ def detect_swapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports whose price and quantity a load by position would store the wrong way round."""
     as_numbers = replace(ITEMS_CSV, columns={**ITEMS_CSV.columns, "quantity": "double"})
     records = parse_records(read_table(spark, data_dir, "csv_lines"), as_numbers, ["price", "quantity"])
-    scores = swap_scores(read_table(spark, data_dir, "invoice_items"), records.dropna(subset=["price", "quantity"]), "export_id")
+    pairs = records.dropna(subset=["price", "quantity"])
+    scores = swap_scores(read_table(spark, data_dir, "invoice_items"), pairs, "export_id")
     return scores.withColumn("swapped", F.col("swap_score") > 0.5)
 
 
@@ -50,24 +55,25 @@ def suggest_missing_prices(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     price, role = F.col("price"), F.col("item_role")
     priced = holds(is_finite(price))
-    items = materialize(
-        _items_with_invoice(spark, data_dir, "left").select(
-            "id",
-            F.when(~priced, "missing").when(F.col("id") % HOLD_OUT_EVERY == 0, "held_out").alias("item_role"),
-            F.when(priced, price).alias("price"),
-            "pos",
-            quantity_band(F.col("quantity")).alias("band"),
-            F.trunc("issue_date", "month").alias("month"),
-        )
+    items = _items_with_invoice(spark, data_dir, "left").select(
+        "id",
+        F.when(~priced, "missing").when(F.col("id") % HOLD_OUT_EVERY == 0, "held_out").alias("item_role"),
+        F.when(priced, price).alias("price"),
+        "pos",
+        quantity_band(F.col("quantity")).alias("band"),
+        F.trunc("issue_date", "month").alias("month"),
     )
     training = items.where(role.isNull())
-    model = PriceModel.fit(training, ["pos", "band", "month"])
-    median = training.agg(F.percentile_approx(price, 0.5)).first()[0] or 0.0
+    baseline = training.agg(F.coalesce(F.percentile_approx(price, 0.5), F.lit(0.0)))
+    model, (median,) = side_by_side(spark, [partial(PriceModel.fit, training, PRICE_FACTORS), baseline.first])
 
     suggestions = model.suggest(items.where(role.isNotNull())).select("id", "item_role", "price", "suggested_price")
-    errors = {"held_out_error": F.avg(F.abs(price - F.col("suggested_price"))), "baseline_error": F.avg(F.abs(price - median))}
     target = Dataset(spark, f"{output_folder(spark, out_dir)}/price_suggestions")
-    written = target.write({"suggestions": suggestions}, **errors)["suggestions"]
+    written = target.write(
+        {"suggestions": suggestions},
+        held_out_error=F.avg(F.abs(price - F.col("suggested_price"))),
+        baseline_error=F.avg(F.abs(price - median)),
+    )["suggestions"]
     target.commit(written.metrics)
     return written.rows
 
@@ -78,21 +84,20 @@ def unusual_invoice_scores(spark: SparkSession, data_dir: str, threshold: float
     ``score`` is in robust standard deviations, ``reason`` names the measure that stands out most, and ``unusual``
     is true above ``threshold``. A price typed without its decimal point shows in 'highest_price'.
     """
-    invoices, items = read_source(spark, data_dir)
-    price, quantity = F.col("price"), F.col("quantity").cast("double")
+    price, quantity = F.col("node.price"), F.col("node.quantity")
     charged = F.when(price > 0, price)
-    contents = items.groupBy(F.col("invoice_id").alias("seq")).agg(
-        F.round(F.sum(price * quantity), 2).alias("amount"),
-        F.max(charged).alias("highest_price"),
-        F.min(charged).alias("lowest_price"),
-        F.max(F.abs(quantity)).alias("highest_quantity"),
-    )
-    valid = check_source(invoices, items, INVOICE_SOURCE).where("valid").select("seq", "pos", "entry_count")
-    described = materialize(valid.join(contents, "seq").withColumnsRenamed({"seq": "id", "entry_count": "item_count"}))
+    contents = {
+        "amount": F.round(F.sum(price * quantity), 2),
+        "highest_price": F.max(charged),
+        "lowest_price": F.min(charged),
+        "highest_quantity": F.max(F.abs(quantity)),
+    }
+    valid = check_source(*read_source(spark, data_dir), INVOICE_SOURCE, **contents).where("valid")
+    described = valid.select(F.col("seq").alias("id"), "pos", F.col("entry_count").alias("item_count"), *contents)
     # Vouchers and credit notes are legal, so only sizes count, and only prices can be suspiciously small.
-    measures = {name: log_scale(F.col(name)) for name in ("highest_price", "lowest_price", "item_count")}
-    measures["highest_quantity"] = log_scale(F.greatest("highest_quantity", F.lit(1.0)))
-    return outlier_scores(described, "pos", measures).withColumn("unusual", F.col("score") > threshold)
+    measures = {name: log_scale(F.col(name)) for name in ("highest_price", "highest_quantity", "item_count")}
+    measures["lowest_price"] = -log_scale(F.col("lowest_price"))
+    return outlier_scores(materialize(described), "pos", measures).withColumn("unusual", F.col("score") > threshold)
 
 
 def _items_with_invoice(spark: SparkSession, data_dir: str, how: str) -> DataFrame:

@@ -1,157 +1,130 @@
-"""From source tables to a stored graph: the daily job, its two steps, and reports on what it would do."""
+"""Into the graph: the daily job, its load step alone, and the ways of going on after a bad invoice."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions import aggregates as A
 from tallygraph.functions.scalars import named
-from tallygraph.models import CUSTOMER_SOURCE, INVOICE_GRAPH, INVOICE_SOURCE
+from tallygraph.graph import Graph
+from tallygraph.models import CUSTOMER_SOURCE, INVOICE_SOURCE
 from tallygraph.operators.keyed import flag, lookup
-from tallygraph.operators.loading import Load, OnError, load_documents
-from tallygraph.operators.nesting import entries_of, extract_documents, unextracted_rows
-from tallygraph.operators.traversal import aggregate_related, triplets
+from tallygraph.operators.loading import Load, OnError, extract_and_load, load_documents
+from tallygraph.operators.traversal import aggregate_related, connections, triplets
 from tallygraph.operators.validation import check_source
-from tallygraph.plans.common import invoice_store, output_folder, with_stored_children
+from tallygraph.plans.common import invoice_store, output_folder
 from tallygraph.schema import SourceMapping
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.sources.staging import read_staged_documents, stage_documents
 from tallygraph.sources.tables import read_source, read_table
-from tallygraph.workspace import materialize
+from tallygraph.workspace import measure
 
 
-def extract_and_load(parents: DataFrame, children: DataFrame, mapping: SourceMapping, folder: str, on_error: OnError) -> Load:
-    """Stage the source's documents in ``folder/staged`` and load them into the graph in ``folder/graph``."""
-    stage_documents(extract_documents(parents, children, mapping), f"{folder}/staged")
-    return load_staged(GraphStore(parents.sparkSession, f"{folder}/graph", mapping.schema), f"{folder}/staged", on_error)
-
-
-def load_staged(store: GraphStore, staged: str, on_error: OnError = "stop") -> Load:
-    """The load step alone. The JSON is parsed once, and the load's several scans read only the columns they need."""
-    return load_documents(materialize(read_staged_documents(store.spark, staged)), store, on_error)
-
-
-def nest_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice that has items as one nested document in the graph's shape; very long ones come in pieces."""
-    return extract_documents(*read_source(spark, data_dir), INVOICE_SOURCE)
-
-
-def extract_invoice_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The extract step: stage the invoice documents as JSON and return their items as read back from there."""
-    staged = f"{output_folder(spark, out_dir)}/staged"
-    stage_documents(nest_items(spark, data_dir), staged)
-    nodes = read_staged_documents(spark, staged).select("*", F.inline(entries_of(INVOICE_GRAPH)))
-    values = {field.column: F.col("node")[field.name] for field in INVOICE_SOURCE.node_fields}
-    return nodes.select("seq", "id", "issued", "pos", F.col("entry_count").alias("item_count"), *named(values))
-
-
-def load_invoice_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The load step: add waiting documents to the stored graph in order, stopping at the first that is refused."""
-    load = load_documents(read_table(spark, data_dir, "invoice_documents"), invoice_store(spark, data_dir, out_dir))
-    return _stored_per_document(load).drop("rule")
-
-
-def admit_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add every acceptable waiting document to the stored graph, and quarantine the others with the rule they break."""
-    documents = read_table(spark, data_dir, "invoice_documents")
-    return _stored_per_document(load_documents(documents, invoice_store(spark, data_dir, out_dir), "quarantine"))
+def load_source(
+    parents: DataFrame,
+    children: DataFrame,
+    out_dir: str | None,
+    on_error: OnError = "stop",
+    resume: bool = False,
+    mapping: SourceMapping = INVOICE_SOURCE,
+) -> Load:
+    """The daily job on tables from anywhere: stage them in ``out_dir/staged`` and load them into ``out_dir/graph``."""
+    folder = output_folder(parents.sparkSession, out_dir)
+    store = GraphStore(parents.sparkSession, f"{folder}/graph", mapping.schema)
+    return extract_and_load(parents, children, mapping, store, f"{folder}/staged", on_error, resume)
 
 
 def daily_invoice_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The daily job: extract, stage and load up to the first invalid invoice. Returns each new item with its invoice."""
-    load = extract_and_load(*read_source(spark, data_dir), INVOICE_SOURCE, output_folder(spark, out_dir), "stop")
+    """The daily job: extract, stage and load up to the first invalid invoice.
+
+    Returns each new item with its invoice, as read back from the graph.
+    """
+    load = load_source(*read_source(spark, data_dir), out_dir)
     columns = ["item_id", "invoice_id", "issued", "pos", "price", "quantity", "total", "edge_date"]
     return triplets(load.added.to_children).select(columns)
 
 
 def daily_invoice_load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily job that sets invalid invoices aside whole and goes on. Returns what became of each document."""
-    invoices, items = read_source(spark, data_dir)
-    load = extract_and_load(invoices, items, INVOICE_SOURCE, output_folder(spark, out_dir), "quarantine")
-    heads = invoices.select("id", "issue_date", "pos").toDF("seq", "issued", "pos")
-    return (
-        with_stored_children(load.outcome, load.added, "items_stored")
-        .join(heads, "seq")
-        .withColumnsRenamed({"entry_count": "item_count", "bad_entries": "bad_items"})
-        .select("id", "issued", "pos", "status", "item_count", "bad_items", "items_stored")
+    load = load_source(*read_source(spark, data_dir), out_dir, "quarantine")
+    return _with_stored(load, _with_edge_counts(load.added).select("id", "item_count")).select(
+        "id",
+        F.col("issued").try_cast("date"),
+        "pos",
+        "status",
+        F.col("entry_count").alias("item_count"),
+        F.col("bad_entries").alias("bad_items"),
+        F.coalesce("stored.item_count", F.lit(0)).alias("items_stored"),
     )
 
 
 def resume_invoice_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restart the daily job, skipping the invoices already stored. Returns every invoice of the resulting graph."""
-    invoices, items = read_source(spark, data_dir)
-    store = invoice_store(spark, data_dir, out_dir)
-    before = store.graph
-    marked = flag(invoices.withColumn("dst", F.col("id").cast("string")), before.parent_ends, "dst", "stored")
-    skipped = marked.where("stored").join(items.select(F.col("invoice_id").alias("id")).distinct(), "id").count()
-    documents = materialize(extract_documents(marked.where(~F.col("stored")), items, INVOICE_SOURCE))
-    load = load_documents(documents, store, notes={"skipped": skipped})
-
-    stored, loaded = (
-        aggregate_related(graph.to_children, {"item_count": A.count()}).withColumn("origin", F.lit(origin))
-        for origin, graph in (("stored", before), ("loaded", load.added))
+    folder = output_folder(spark, out_dir)
+    store = invoice_store(spark, data_dir, folder)
+    stored = aggregate_related(store.graph.to_children, {"item_count": A.count()})
+    load = extract_and_load(*read_source(spark, data_dir), INVOICE_SOURCE, store, f"{folder}/staged", resume=True)
+    return (
+        stored.withColumn("origin", F.lit("stored"))
+        .unionByName(_with_edge_counts(load.added).withColumn("origin", F.lit("loaded")))
+        .select("id", "issued", "pos", "origin", "item_count")
     )
-    return stored.union(loaded).select("id", "issued", "pos", "origin", "item_count")
+
+
+def load_invoice_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The load step: add waiting documents to the stored graph in order, stopping at the first that is refused."""
+    return _load_waiting_documents(spark, data_dir, out_dir, "stop").drop("rule")
+
+
+def admit_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add every acceptable waiting document to the stored graph, and quarantine the others with the rule they break."""
+    return _load_waiting_documents(spark, data_dir, out_dir, "quarantine")
 
 
 def load_other_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The same extract and load under another declared schema: customers with their orders."""
-    customers, orders = (read_table(spark, data_dir, name) for name in ("customer", "orders"))
-    load = extract_and_load(customers, orders, CUSTOMER_SOURCE, output_folder(spark, out_dir), "quarantine")
-    stored = aggregate_related(load.added.to_children, {"orders_stored": A.count(), "last_placed": A.maximum("placed")})
-    return (
-        load.outcome.join(customers.select("c_custkey", "c_name").toDF("seq", "name"), "seq")
-        .join(stored.drop("name"), "id", "left")
-        .fillna(0, ["orders_stored"])
-        .select("id", "name", "status", "orders_stored", "last_placed")
-    )
+    customers, orders = read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders")
+    load = load_source(customers, orders, out_dir, "quarantine", mapping=CUSTOMER_SOURCE)
+    per_customer = connections(load.added.to_children).groupBy("id")
+    stored = per_customer.agg(F.count("*").alias("orders"), F.max("placed").alias("last_placed"))
+    orders_stored = F.coalesce("stored.orders", F.lit(0)).alias("orders_stored")
+    return _with_stored(load, stored).select("id", "name", "status", orders_stored, "stored.last_placed")
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a first run, a plain rerun and a quarantining rerun of the daily job would do, without writing."""
+    """What a first run, a plain rerun and a quarantining rerun of the daily job would do. No graph is written."""
     checked = check_source(*read_source(spark, data_dir), INVOICE_SOURCE)
-    documents = flag(checked, read_table(spark, data_dir, "invoice_nodes"), "id", "stored")
-    invalid = ~F.col("valid")
+    seq, invalid = F.col("seq"), ~F.col("valid")
     refused = invalid | F.col("stored")
-    stops = documents.agg(*(F.min(F.when(stop, F.col("seq"))) for stop in (invalid, refused))).first()
-
-    def run(kind: str, processed: Column, failed: Column) -> Column:
-        return F.struct(*named({"run_kind": F.lit(kind), "extracted": F.count("*"), "processed": processed, "failed": failed}))
+    documents = measure(
+        flag(checked, read_table(spark, data_dir, "invoice_nodes"), "id", "stored").select("seq", "valid", "stored"),
+        first_run=F.min(F.when(invalid, seq)),
+        rerun=F.min(F.when(refused, seq)),
+    )
 
-    def stopping(kind: str, stop: int | None) -> Column:
-        reached = F.lit(True) if stop is None else F.col("seq") < stop
-        return run(kind, F.count_if(reached), F.count_if(F.col("seq") == stop))
+    def run(kind: str, loaded: Column, failed: Column) -> Column:
+        counts = {"extracted": F.count("*"), "processed": F.count_if(loaded), "failed": F.count_if(failed)}
+        return F.struct(F.lit(kind).alias("run_kind"), *named(counts))
 
-    quarantining = run("quarantine", F.count_if(~refused), F.count_if(refused))
-    runs = documents.agg(F.array(stopping("first_run", stops[0]), stopping("rerun", stops[1]), quarantining).alias("runs"))
-    return runs.select(F.inline("runs")).withColumn("unattempted", F.expr("extracted - processed - failed"))
+    runs = [run(kind, F.lit(stop is None) | (seq < stop), seq == stop) for kind, stop in documents.metrics.items()]
+    runs.append(run("quarantine", ~refused, refused))
+    counts = documents.rows.agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
+    return counts.withColumn("unattempted", F.col("extracted") - F.col("processed") - F.col("failed"))
 
 
-def extract_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows that the extract silently leaves out of every document, each with the reason."""
-    invoices, items = unextracted_rows(*read_source(spark, data_dir), INVOICE_SOURCE)
-    reason = F.when(F.col("invoice_id").isNull(), "null_invoice").otherwise("unknown_invoice")
-    dropped = invoices.select(F.lit("invoices"), "id", F.lit("no_items")).union(items.select(F.lit("invoice_items"), "id", reason))
-    return dropped.toDF("table_name", "id", "reason")
+def _load_waiting_documents(spark: SparkSession, data_dir: str, out_dir: str | None, on_error: OnError) -> DataFrame:
+    documents = read_table(spark, data_dir, "invoice_documents")
+    load = load_documents(documents, invoice_store(spark, data_dir, out_dir), on_error)
+    items_stored = F.coalesce("stored.item_count", F.lit(0)).alias("items_stored")
+    outcome = _with_stored(load, _with_edge_counts(load.added))
+    return outcome.select("seq", "id", "status", "rule", "stored.issued", items_stored)
 
 
-def reject_report_by_pos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which points of sale and months produce the invoices that the schema rejects, and for which field."""
-    invalid = ~F.col("valid")
-    return (
-        check_source(*read_source(spark, data_dir), INVOICE_SOURCE)
-        .groupBy("pos", F.trunc(F.col("issued").cast("date"), "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.count_if(invalid).alias("rejected"),
-            F.count_if(F.col("bad_values.price") > 0).alias("bad_price"),
-            F.count_if(F.col("bad_values.quantity") > 0).alias("bad_quantity"),
-            F.sum(F.when(invalid, F.col("entry_count"))).alias("items_blocked"),
-        )
-        .where(F.col("rejected") > 0)
-    )
+def _with_edge_counts(added: Graph) -> DataFrame:
+    """The invoices that a load wrote, each with its ``item_count``. A load writes exactly one edge per item."""
+    counts = added.edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("item_count"))
+    return added.parents.join(counts, "id", "left").fillna(0, ["item_count"])
 
 
-def _stored_per_document(load: Load) -> DataFrame:
-    invoices = load.added.parents.withColumn("status", F.lit("loaded"))
-    outcome = lookup(with_stored_children(load.outcome, load.added, "items_stored"), invoices, ["id", "status"], "left")
-    return outcome.select("seq", "id", "status", "rule", "issued", "items_stored")
+def _with_stored(load: Load, stored: DataFrame) -> DataFrame:
+    """A load's outcome, in which each loaded document has its row of ``stored`` as a struct of that name."""
+    by_document = stored.select("id", F.lit("loaded").alias("status"), F.struct("*").alias("stored"))
+    return lookup(load.outcome, by_document, ["id", "status"], "left")

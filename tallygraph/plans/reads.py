@@ -7,14 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions import aggregates as A
+from tallygraph.functions.labels import label_set_name
 from tallygraph.functions.scalars import any_of, named
-from tallygraph.models import INVOICE, ITEM
+from tallygraph.models import INVOICE, INVOICE_GRAPH, ITEM
 from tallygraph.operators.ordering import ascending, descending, number_rows, page, page_with_info
 from tallygraph.operators.traversal import aggregate
 from tallygraph.plans.common import names_that_hold
 from tallygraph.sources.tables import read_table
 
 
+def node_scan(spark: SparkSession, data_dir: str, label: str = ITEM.name) -> DataFrame:
+    """All nodes that carry a label, each with its full list of labels."""
+    node_type = INVOICE_GRAPH.node_type(label)
+    labels = label_set_name(F.lit(list(node_type.labels)))
+    return read_table(spark, data_dir, node_type.table).withColumn("labels", labels)
+
+
 def filter_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select nodes by equality, inequality, absence or presence of a field."""
     pos = F.col("pos")
@@ -91,15 +99,21 @@ def page_with_total(spark: SparkSession, data_dir: str, limit: int = 50, offset:
     return page_with_info(invoices, [descending("issued"), "id"], limit, offset)
 
 
+def count_items(spark: SparkSession, data_dir: str, where: str = "price > 0") -> DataFrame:
+    """The number of items that meet a SQL condition; 0 if none does."""
+    return aggregate(read_table(spark, data_dir, ITEM.table), {"item_count": A.count()}, F.expr(where))
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, minimum, maximum, average and sum of each numeric item field under three filters, in one scan."""
     filters = {"all": F.lit(True), "bulk": F.col("quantity") >= 24, "no_total": F.col("total").isNull()}
     statistics = {"min_value": A.minimum, "max_value": A.maximum, "avg_value": A.average, "sum_value": A.total}
 
     def summary(filter_name: str, column: str) -> Column:
-        kept = F.when(filters[filter_name], F.col(column))
-        labels = {"filter_name": F.lit(filter_name), "field_name": F.lit(column), "item_count": F.count_if(filters[filter_name])}
-        return F.struct(*named(labels | {name: statistic(kept).result for name, statistic in statistics.items()}))
+        kept = filters[filter_name]
+        labels = {"filter_name": F.lit(filter_name), "field_name": F.lit(column), "item_count": F.count_if(kept)}
+        values = {name: statistic(F.when(kept, F.col(column))).result for name, statistic in statistics.items()}
+        return F.struct(*named(labels | values))
 
     summaries = F.array(*(summary(name, field.column) for name in filters for field in ITEM.numeric_fields))
     return read_table(spark, data_dir, ITEM.table).agg(summaries.alias("summaries")).select(F.inline("summaries"))
@@ -107,12 +121,13 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest and the longest item id and invoice id among the stored items."""
-    extremes = {
-        column: A.Aggregate(F.struct(A.shortest(column).result.alias("shortest"), A.longest(column).result.alias("longest")))
-        for column in ("item_id", "invoice_id")
-    }
-    by_field = aggregate(read_table(spark, data_dir, ITEM.table), extremes).unpivot([], None, "field_name", "extremes")
-    return by_field.select("field_name", "extremes.*")
+
+    def extremes(column: str) -> Column:
+        values = {"shortest": A.shortest(column).result, "longest": A.longest(column).result}
+        return F.struct(F.lit(column).alias("field_name"), *named(values))
+
+    both = F.array(extremes("item_id"), extremes("invoice_id"))
+    return read_table(spark, data_dir, ITEM.table).agg(both.alias("extremes")).select(F.inline("extremes"))
 
 
 def _filter_nodes(

@@ -6,5 +6,6 @@ WITH pairs AS (
 ), afterwards AS (
     SELECT uid, count(*) AS invoice_count FROM (SELECT uid, id FROM pairs UNION SELECT uid, id FROM links) GROUP BY uid
 )
-SELECT uid AS src, id AS dst, edge_date, CASE WHEN item_id IS NULL THEN 'created' ELSE 'overwritten' END AS action, invoice_count
+SELECT uid AS src, id AS dst, edge_date, CASE WHEN item_id IS NULL THEN 'created' ELSE 'overwritten' END AS action,
+       invoice_count
 FROM pairs LEFT JOIN links USING (uid, id) JOIN afterwards USING (uid)

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT DISTINCT uid AS src, target_id AS dst FROM item_changes WHERE op = 'disconnect' AND uid IS NOT NULL AND target_id IS NOT NULL
+    SELECT DISTINCT uid AS src, target_id AS dst FROM item_changes
+    WHERE op = 'disconnect' AND uid IS NOT NULL AND target_id IS NOT NULL
 ), remaining AS (
     SELECT * FROM belongs_to ANTI JOIN pairs USING (src, dst)
 )

@@ -8,7 +8,8 @@ WITH steps AS (
     QUALIFY op <> lag(op, 1, 'delete') OVER w
          OR (op = 'upsert' AND (issued IS DISTINCT FROM lag(issued) OVER w OR pos IS DISTINCT FROM lag(pos) OVER w))
 )
-SELECT id, count(*) FILTER (op = 'upsert') OVER w AS version_no, issued, pos, seq AS from_seq, lead(seq) OVER w AS to_seq
+SELECT id, count(*) FILTER (op = 'upsert') OVER w AS version_no, issued, pos, seq AS from_seq,
+       lead(seq) OVER w AS to_seq
 FROM turns
 WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST)
 QUALIFY op = 'upsert'

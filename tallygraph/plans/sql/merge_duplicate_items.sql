@@ -6,5 +6,6 @@ WITH members AS (
 )
 SELECT uid, kept_uid, group_size, invoice_count
 FROM members
-JOIN (SELECT kept_uid, count(DISTINCT id) AS invoice_count FROM members LEFT JOIN links USING (uid) GROUP BY kept_uid) USING (kept_uid)
+JOIN (SELECT kept_uid, count(DISTINCT id) AS invoice_count FROM members LEFT JOIN links USING (uid) GROUP BY kept_uid)
+USING (kept_uid)
 WHERE uid <> kept_uid

@@ -4,6 +4,7 @@ FROM (
     SELECT *, CASE field_name WHEN 'price' THEN price WHEN 'quantity' THEN quantity ELSE total END AS value
     FROM unnest(['all', 'bulk', 'no_total']) f (filter_name)
     CROSS JOIN unnest(['price', 'quantity', 'total']) c (field_name)
-    LEFT JOIN item_nodes ON CASE filter_name WHEN 'bulk' THEN quantity >= 24 WHEN 'no_total' THEN total IS NULL ELSE true END
+    LEFT JOIN item_nodes ON CASE filter_name WHEN 'bulk' THEN quantity >= 24 WHEN 'no_total' THEN total IS NULL
+        ELSE true END
 )
 GROUP BY ALL

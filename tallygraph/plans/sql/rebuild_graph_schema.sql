@@ -1,6 +1,7 @@
 -- uses: node_properties
 WITH labelled AS (
-    SELECT node_id, node_type, count(*) OVER (PARTITION BY node_type) AS node_count FROM typed_nodes WHERE list_count(labels) > 0
+    SELECT node_id, node_type, count(*) OVER (PARTITION BY node_type) AS node_count FROM typed_nodes
+    WHERE list_count(labels) > 0
 ), ends AS (
     SELECT edge_type, s.node_type AS src_type, d.node_type AS dst_type
     FROM raw_edges JOIN labelled s ON s.node_id = src JOIN labelled d ON d.node_id = dst

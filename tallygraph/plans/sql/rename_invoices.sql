@@ -6,7 +6,8 @@ WITH used AS (
 ), judged AS (
     SELECT *, CASE WHEN new_id IS NULL THEN 'no_id'
                    WHEN new_id = old_id THEN 'same'
-                   WHEN new_id IN (SELECT id FROM invoice_nodes) OR seq > min(seq) OVER (PARTITION BY new_id) THEN 'taken'
+                   WHEN new_id IN (SELECT id FROM invoice_nodes)
+                       OR seq > min(seq) OVER (PARTITION BY new_id) THEN 'taken'
                    ELSE 'renamed' END AS status
     FROM used
 )

@@ -1,8 +1,10 @@
 -- uses: csv_records
+-- Each field of a well laid out record, with the rule that it breaks, if any.
 SELECT export_id, file_name, line_no, column_name, raw_value, text,
        CASE WHEN raw_value IS NULL OR column_name = 'pos' THEN NULL
             WHEN column_name = 'issue_date' THEN
-                CASE WHEN NOT regexp_full_match(text, '\d{4}-\d\d-\d\d') OR text < '0001' OR try_cast(text AS DATE) IS NULL
+                CASE WHEN NOT regexp_full_match(text, '\d{4}-\d\d-\d\d') OR text < '0001'
+                    OR try_cast(text AS DATE) IS NULL
                      THEN 'bad_text' END
             WHEN column_name IN ('id', 'invoice_id') THEN
                 CASE WHEN NOT regexp_full_match(text, '[+-]?\d+') THEN 'bad_text'

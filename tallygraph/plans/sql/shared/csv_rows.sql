@@ -1,4 +1,5 @@
 -- uses: csv_fields
+-- The typed values of each record that has no fault.
 SELECT export_id, file_name, line_no,
        try_cast(any_value(text) FILTER (column_name = 'invoice_id') AS BIGINT) AS invoice_id,
        try_cast(any_value(text) FILTER (column_name = 'id') AS BIGINT) AS id,

@@ -1,3 +1,4 @@
+-- Each edge between stored nodes, with the columns of both.
 SELECT i.*, t.*, b.edge_date
 FROM belongs_to b
 JOIN item_nodes t ON t.uid = b.src

@@ -1,4 +1,5 @@
 -- uses: checked_documents
+-- Each waiting document with the rule that refuses it, if any.
 SELECT *,
        min(seq) FILTER (valid) OVER (PARTITION BY id) AS first_seq,
        CASE WHEN NOT valid THEN 'invalid'

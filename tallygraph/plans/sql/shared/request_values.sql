@@ -7,7 +7,8 @@ WITH RECURSIVE declared (owner, member, shape, required) AS (
            ('node', 'itemId', 'id', true), ('node', 'invoiceId', 'id', true), ('node', 'price', 'number', true),
            ('node', 'quantity', 'number', true), ('node', 'total', 'number', false)
 ), walk AS (
-    SELECT seq, sent_at, form, 'input' AS path, NULL::INTEGER AS doc_no, NULL::VARCHAR AS owner, NULL::VARCHAR AS member,
+    SELECT seq, sent_at, form, 'input' AS path, NULL::INTEGER AS doc_no, NULL::VARCHAR AS owner,
+           NULL::VARCHAR AS member,
            'documents' AS shape, false AS required, input AS value
     FROM request_inputs
     WHERE form <> 'malformed'

@@ -1,3 +1,4 @@
+-- Each source invoice that has items, with the numbers of its items and of their faults.
 SELECT i.id AS seq, i.id::VARCHAR AS id, i.issue_date AS issued, i.pos,
        count(*) AS item_count,
        count(*) FILTER (t.price IS NULL OR NOT isfinite(t.price)) AS bad_prices,

@@ -7,14 +7,21 @@ from tallygraph.models import BELONGS_TO, INVOICE
 from tallygraph.operators.loading import LOAD_LOG
 from tallygraph.plans.common import invoice_store, output_folder
 from tallygraph.sources.dataset import Dataset
-from tallygraph.sources.tables import stream_table, table_path
+from tallygraph.sources.tables import stream_table, table_paths
 from tallygraph.streaming import feeds
 
+# A long backlog is taken in batches of at most this much input, so that a crash loses only one batch's work.
+BATCH_BYTES = 256 * 2**30
 
-def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and append documents as they arrive, keeping ids unique. Returns the invoices added by all runs."""
+
+def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = 0) -> DataFrame:
+    """Validate and append documents as they arrive, keeping ids unique. Returns the invoices added by all runs.
+
+    Of two documents with one id the earlier batch wins. So by default all waiting files form one batch; set
+    ``batch_bytes`` only if the files' ages follow the order of their documents.
+    """
     store = invoice_store(spark, data_dir, out_dir)
-    feeds.load_arriving_documents(stream_table(spark, data_dir, "invoice_documents"), store)
+    feeds.load_arriving_documents(stream_table(spark, data_dir, "invoice_documents", batch_bytes), store)
     store.declare(LOAD_LOG, "seq bigint, id string, status string")
     loaded = store.read(LOAD_LOG).where(F.col("status") == "loaded").select("id", "seq")
     invoices, edges = (store.read(element.table, adopted=False) for element in (INVOICE, BELONGS_TO))
@@ -22,21 +29,27 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return loaded.join(invoices, "id").join(counts, "id", "left").fillna(0, ["item_count"])
 
 
-def stream_upsert_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_invoices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the invoice table current from upserts and deletes that arrive late, repeated and out of order."""
     target = Dataset(spark, f"{output_folder(spark, out_dir)}/current_invoices")
-    changes = stream_table(spark, data_dir, "invoice_changes")
-    return feeds.merge_arriving_changes(changes, target, INVOICE, start_from=table_path(data_dir, INVOICE.table))
+    changes = stream_table(spark, data_dir, "invoice_changes", batch_bytes)
+    return feeds.merge_arriving_changes(changes, target, INVOICE, table_paths(spark, data_dir, INVOICE.table))
 
 
-def stream_request_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pass on the documents of arriving requests, send unreadable ones to a dead-letter table, and count both per day."""
+def stream_request_triage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Pass on the documents of arriving requests, keep unreadable ones as dead letters, and count both per day."""
     target = Dataset(spark, f"{output_folder(spark, out_dir)}/triage")
-    counts = feeds.triage_arriving_requests(stream_table(spark, data_dir, "invoice_requests"), target)
+    counts = feeds.triage_arriving_requests(stream_table(spark, data_dir, "invoice_requests", batch_bytes), target)
     return counts.withColumnRenamed("form", "outcome")
 
 
-def stream_daily_pos_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_pos_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Watch the document feed: documents, distinct invoices and late arrivals per issue day and point of sale."""
     target = Dataset(spark, f"{output_folder(spark, out_dir)}/feed_counts")
-    return feeds.count_arriving_documents(stream_table(spark, data_dir, "invoice_documents"), target)
+    return feeds.count_arriving_documents(stream_table(spark, data_dir, "invoice_documents", batch_bytes), target)

@@ -1,14 +1,13 @@
-"""Reads that follow the edges between items and invoices."""
+"""Reads that follow the edges between items and invoices. A parameter ``where`` is a condition in Spark SQL."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions import aggregates as A
+from tallygraph.graph import Hop
 from tallygraph.operators import traversal
-from tallygraph.operators.keyed import lookup
 from tallygraph.operators.nesting import flatten
 from tallygraph.operators.ordering import descending
 from tallygraph.plans.common import names_that_hold
@@ -17,89 +16,94 @@ from tallygraph.sources.tables import read_invoice_graph
 _DECIMALS = 6
 
 
-def expand_items(spark: SparkSession, data_dir: str, nested: bool = False) -> DataFrame:
-    """Every invoice with its items of quantity above 2: as a list if ``nested``, else one row per item."""
-    hop = read_invoice_graph(spark, data_dir).to_children
-    lists = traversal.expand(hop, ["uid", "price", "quantity"], where=F.col("quantity") > 2)
+def expand_items(spark: SparkSession, data_dir: str, where: str = "quantity > 2", nested: bool = False) -> DataFrame:
+    """Every invoice with its matching items: as a list if ``nested``, else one row per item."""
+    lists = traversal.expand(_to_items(spark, data_dir), ["uid", "price", "quantity"], F.expr(where))
     if nested:
         return lists
-    return flatten(lists, F.col("entries")).select("id", "issued", "pos", F.col("entry_count").alias("item_count"), "entry.*")
+    item_count = F.col("entry_count").alias("item_count")
+    return flatten(lists, F.col("entries")).select("id", "issued", "pos", item_count, "entry.*")
 
 
 def expand_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the invoice that it belongs to, and how many invoices it is linked to."""
-    expanded = traversal.expand_one(read_invoice_graph(spark, data_dir).to_parent)
+    expanded = traversal.expand_one(_to_invoice(spark, data_dir))
     return expanded.select("uid", "item_id", F.col("neighbour_count").alias("invoice_count"), "neighbour.*")
 
 
-def expand_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two hops: from every item to its invoice, and on to that invoice's two highest-priced items.
-
-    The inner hop is reduced to one short row per invoice first, so an invoice's items never meet one another.
-    """
-    graph = read_invoice_graph(spark, data_dir)
-    leader = F.struct(F.col("row_no").cast("int").alias("leader_no"), F.col("uid").alias("leader_uid"), F.col("price").alias("leader_price"))
-    leaders = (
-        traversal.page_related(graph.to_children, [descending("price")], limit=2)
-        .groupBy("id", F.col("total_count").alias("item_count"))
-        .agg(F.collect_list(leader).alias("leaders"))
+def expand_nested(spark: SparkSession, data_dir: str, limit: int = 2) -> DataFrame:
+    """Two hops: from every item to its invoice, and on to that invoice's highest-priced items."""
+    reached = traversal.expand_siblings(_to_items(spark, data_dir), ["uid", "price"], [descending("price")], limit)
+    return reached.withColumn("leader", F.explode("entries")).select(
+        "uid",
+        "id",
+        "pos",
+        F.col("total_count").alias("item_count"),
+        F.col("leader.row_no").cast("int").alias("leader_no"),
+        F.col("leader.uid").alias("leader_uid"),
+        F.col("leader.price").alias("leader_price"),
     )
-    reached = lookup(traversal.neighbours(graph.to_children), graph.parents.join(leaders, "id"), "id")
-    return reached.select("uid", "id", "pos", "item_count", F.inline("leaders"))
 
 
-def expand_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_edges(
+    spark: SparkSession, data_dir: str, where: str = "edge_date >= '2025-06-01' AND price > 20 AND pos IS NOT NULL"
+) -> DataFrame:
     """Item, edge and invoice together, filtered on all three."""
-    wanted = (F.col("edge_date") >= date(2025, 6, 1)) & (F.col("price") > 20) & F.col("pos").isNotNull()
-    edges = traversal.triplets(read_invoice_graph(spark, data_dir).to_children, wanted)
+    edges = traversal.triplets(_to_items(spark, data_dir), F.expr(where))
     return edges.select("uid", "item_id", "price", "edge_date", "id", "issued", "pos")
 
 
-def top_items(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
-    """The highest-priced items of every invoice."""
-    top = traversal.top_related(read_invoice_graph(spark, data_dir).to_children, [descending("price")], limit)
-    return top.select("id", "row_no", "uid", "item_id", "price", "quantity")
+def top_items(spark: SparkSession, data_dir: str, limit: int = 3, nested: bool = False) -> DataFrame:
+    """The highest-priced items of every invoice: as a list if ``nested``, else one row per item."""
+    hop, columns, order = _to_items(spark, data_dir), ["uid", "item_id", "price", "quantity"], [descending("price")]
+    if nested:
+        return traversal.expand_top(hop, columns, order, limit)
+    return traversal.top_related(hop, order, limit).select("id", "row_no", *columns)
 
 
 def page_items(spark: SparkSession, data_dir: str, limit: int = 4, offset: int = 4) -> DataFrame:
     """One page of every invoice's items by descending total, with the invoice's item count and whether more follow."""
-    pages = traversal.page_related(read_invoice_graph(spark, data_dir).to_children, [descending("total")], limit, offset)
+    pages = traversal.page_related(_to_items(spark, data_dir), [descending("total")], limit, offset)
     return pages.select("id", "row_no", "uid", "total", "total_count", "has_next")
 
 
-def where_some(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices with at least one item whose total is above 50."""
-    return traversal.where_related(read_invoice_graph(spark, data_dir).to_children, "some", F.col("total") > 50)
+def where_some(spark: SparkSession, data_dir: str, where: str = "total > 50") -> DataFrame:
+    """The invoices with at least one matching item."""
+    return traversal.where_related(_to_items(spark, data_dir), "some", F.expr(where))
 
 
-def where_none(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices with no item whose total is above 50, childless ones included."""
-    return traversal.where_related(read_invoice_graph(spark, data_dir).to_children, "none", F.col("total") > 50)
+def where_none(spark: SparkSession, data_dir: str, where: str = "total > 50") -> DataFrame:
+    """The invoices with no matching item, childless ones included."""
+    return traversal.where_related(_to_items(spark, data_dir), "none", F.expr(where))
 
 
-def where_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices that have items with a total, all of them above 10."""
-    return traversal.where_related(read_invoice_graph(spark, data_dir).to_children, "all", F.col("total") > 10)
+def where_all(spark: SparkSession, data_dir: str, where: str = "total > 10") -> DataFrame:
+    """The invoices on which some item matches and none fails; an item whose result is null does neither."""
+    return traversal.where_related(_to_items(spark, data_dir), "all", F.expr(where))
 
 
-def where_single(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices with exactly one item of quantity above 2."""
-    return traversal.where_related(read_invoice_graph(spark, data_dir).to_children, "single", F.col("quantity") > 2)
+def where_single(spark: SparkSession, data_dir: str, where: str = "quantity > 2") -> DataFrame:
+    """The invoices with exactly one matching item."""
+    return traversal.where_related(_to_items(spark, data_dir), "single", F.expr(where))
 
 
-def where_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the items by whether they belong to an invoice that the main web shop issued before 2026."""
-    matches = (F.col("pos") == "WEB-0001") & (F.col("issued") < date(2026, 1, 1))
-    hop = read_invoice_graph(spark, data_dir).to_parent
-    items = traversal.quantify(replace(hop, end=hop.end.where(matches)), matches)
-    return items.select("uid", "item_id", "price", F.when(F.col("some"), "invoice").otherwise("invoice_not").alias("filter_name"))
+def where_parent(
+    spark: SparkSession, data_dir: str, where: str = "pos = 'WEB-0001' AND issued < '2026-01-01'"
+) -> DataFrame:
+    """Split the items by whether they belong to a matching invoice."""
+    hop = _to_invoice(spark, data_dir)
+    items = traversal.quantify(replace(hop, end=hop.end.where(where)), F.expr(where))
+    side = F.when(F.col("some"), "invoice").otherwise("invoice_not")
+    return items.select("uid", "item_id", "price", side.alias("filter_name"))
 
 
-def where_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+def where_edge(
+    spark: SparkSession, data_dir: str, where: str = "edge_date >= '2025-06-01' AND price > 20"
+) -> DataFrame:
     """For each invoice, the quantifiers that hold for a condition on its edges and their items together."""
-    matches = (F.col("edge_date") >= date(2025, 6, 1)) & (F.col("price") > 20)
-    invoices = traversal.quantify(read_invoice_graph(spark, data_dir).to_children, matches, per_edge=True)
-    return invoices.select("id", names_that_hold({name: F.col(name) for name in traversal.QUANTIFIERS}).alias("quantifier"))
+    invoices = traversal.quantify(_to_items(spark, data_dir), F.expr(where), per_edge=True)
+    quantifiers = {name: F.col(name) for name in traversal.QUANTIFIERS}
+    return invoices.select("id", names_that_hold(quantifiers).alias("quantifier"))
 
 
 def where_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +123,12 @@ def where_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
         "bulk": F.round("quantity_avg", _DECIMALS) >= 10,
         "short_ids": F.col("id_length") <= 2,
     }
-    invoices = traversal.aggregate_related(read_invoice_graph(spark, data_dir).to_children, aggregates)
+    invoices = traversal.aggregate_related(_to_items(spark, data_dir), aggregates)
     return invoices.select(names_that_hold(filters).alias("filter_name"), "id", "item_count")
 
 
-def aggregate_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, numeric statistics and the shortest and longest id of each invoice's items of positive quantity."""
+def aggregate_items(spark: SparkSession, data_dir: str, where: str = "quantity > 0") -> DataFrame:
+    """Count, numeric statistics and the shortest and longest id of each invoice's matching items."""
     aggregates = {
         "item_count": A.count(),
         "price_min": A.minimum("price"),
@@ -137,12 +141,11 @@ def aggregate_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "shortest_item_id": A.shortest("item_id"),
         "longest_item_id": A.longest("item_id"),
     }
-    hop = read_invoice_graph(spark, data_dir).to_children
-    return traversal.aggregate_related(hop, aggregates, where=F.col("quantity") > 0).select("id", *aggregates)
+    return traversal.aggregate_related(_to_items(spark, data_dir), aggregates, F.expr(where)).select("id", *aggregates)
 
 
-def aggregate_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item, the number of its invoices issued before July 2026 and their shortest and longest id and pos."""
+def aggregate_invoice(spark: SparkSession, data_dir: str, where: str = "issued < '2026-07-01'") -> DataFrame:
+    """For each item, the number of its matching invoices and their shortest and longest id and point of sale."""
     aggregates = {
         "invoice_count": A.count(),
         "shortest_id": A.shortest("id"),
@@ -150,15 +153,15 @@ def aggregate_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
         "shortest_pos": A.shortest("pos"),
         "longest_pos": A.longest("pos"),
     }
-    hop = read_invoice_graph(spark, data_dir).to_parent
-    return traversal.aggregate_related(hop, aggregates, where=F.col("issued") < date(2026, 7, 1)).select("uid", *aggregates)
+    items = traversal.aggregate_related(_to_invoice(spark, data_dir), aggregates, F.expr(where))
+    return items.select("uid", *aggregates)
 
 
 def pos_monthly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, items and invoiced amount per point of sale and month."""
     aggregates = {"items": A.count(), "amount": A.total(F.col("price") * F.col("quantity"))}
     return (
-        traversal.aggregate_related(read_invoice_graph(spark, data_dir).to_children, aggregates)
+        traversal.aggregate_related(_to_items(spark, data_dir), aggregates)
         .groupBy("pos", F.trunc("issued", "month").alias("month_start"))
         .agg(
             F.count("*").alias("invoice_count"),
@@ -166,3 +169,11 @@ def pos_monthly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
             A.total("amount", _DECIMALS).result.alias("amount"),
         )
     )
+
+
+def _to_items(spark: SparkSession, data_dir: str) -> Hop:
+    return read_invoice_graph(spark, data_dir).to_children
+
+
+def _to_invoice(spark: SparkSession, data_dir: str) -> Hop:
+    return read_invoice_graph(spark, data_dir).to_parent

@@ -9,12 +9,12 @@ from tallygraph.operators import migration, profiling
 from tallygraph.plans.common import output_folder
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.sources.tables import read_table
+from tallygraph.sources.tables import read_for_parsing, read_table
 
 
 def infer_node_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label set and property, the kinds seen and whether every node has it."""
-    return profiling.profile_nodes(_nodes(spark, data_dir))
+    return profiling.profile_nodes(_nodes_to_parse(spark, data_dir))
 
 
 def infer_edge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def infer_edge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("edge_type", "src_type", "dst_type", "property", "edge_count", "present_count", "kinds")
 
 
+def infer_edge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each relationship is to one node or many, and whether every node has it, with the number that differ."""
+    return profiling.edge_cardinalities(_nodes(spark, data_dir), _edges(spark, data_dir))
+
+
 def rebuild_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type definitions for the graph: each node type's properties and its relationships in both directions."""
     return profiling.type_definitions(_nodes(spark, data_dir), _edges(spark, data_dir))
@@ -30,7 +35,7 @@ def rebuild_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_property_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each property has; one that comes close to its count may be a key."""
-    return profiling.estimate_distinct_values(_nodes(spark, data_dir))
+    return profiling.estimate_distinct_values(_nodes_to_parse(spark, data_dir))
 
 
 def assert_unique_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def assert_unique_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_raw_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property of an invoice or item that breaks the declared schema."""
-    typed = migration.read_typed(_nodes(spark, data_dir), INVOICE_GRAPH)
+    typed = migration.read_typed(_nodes_to_parse(spark, data_dir), INVOICE_GRAPH)
     invoices, items = (nodes.select("node_id", F.inline("faults")) for nodes in typed)
     return invoices.union(items).withColumnRenamed("path", "property")
 
@@ -65,5 +70,9 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_nodes")
 
 
+def _nodes_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "raw_nodes")
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_edges")

@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions.scalars import any_of, named
-from tallygraph.models import BELONGS_TO, INVOICE, INVOICE_GRAPH, INVOICE_SOURCE, ITEM
+from tallygraph.models import INVOICE_GRAPH, INVOICE_SOURCE, ITEM
 from tallygraph.operators import repair
-from tallygraph.operators.comparison import reconcile
+from tallygraph.operators.audit import graph_violations
+from tallygraph.operators.comparison import differences, reconcile
 from tallygraph.operators.components import parent_groups
 from tallygraph.operators.constraints import cardinality_violations
 from tallygraph.operators.nesting import entries_of, export_documents, flatten
-from tallygraph.operators.sync import sync
+from tallygraph.operators.sync import STEPS, sync
 from tallygraph.operators.updates import sets
-from tallygraph.plans.common import invoice_store, output_folder
+from tallygraph.plans.common import as_one_table, invoice_store, output_folder
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.staging import read_staged_documents, stage_documents
 from tallygraph.sources.tables import read_invoice_graph, read_source, read_table
@@ -22,22 +23,13 @@ def graph_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Save the graph under a name, open it again and scan every node and edge. Nothing is cleaned on the way."""
     path = f"{output_folder(spark, out_dir)}/{name}"
     GraphStore(spark, path, INVOICE_GRAPH).save(read_invoice_graph(spark, data_dir).tables)
-    graph = GraphStore.open(spark, path, INVOICE_GRAPH).graph
-
-    def listed(element: str, rows: DataFrame, key: str) -> DataFrame:
-        return rows.withColumnRenamed(key, "node_key").select(F.lit(element).alias("element"), "*")
-
-    return (
-        listed(INVOICE.name, graph.parents, "id")
-        .unionByName(listed(ITEM.name, graph.children, "uid"), allowMissingColumns=True)
-        .unionByName(listed(BELONGS_TO.name, graph.edges, "src"), allowMissingColumns=True)
-    )
+    return as_one_table(GraphStore.open(spark, path, INVOICE_GRAPH).graph)
 
 
 def export_graph_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the graph as JSON create documents, childless invoices included, and return the entries read back."""
     path = f"{output_folder(spark, out_dir)}/export"
-    stage_documents(export_documents(read_invoice_graph(spark, data_dir)), path)
+    stage_documents(export_documents(read_invoice_graph(spark, data_dir)), path, "json")
     node = {field.column: F.col("entry.node")[field.name] for field in ITEM.fields}
     entries = flatten(read_staged_documents(spark, path), entries_of(INVOICE_GRAPH))
     return entries.select("id", "issued", "pos", *named(node), F.col("entry.edge.date").alias("edge_date"))
@@ -51,6 +43,11 @@ def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("uid", "item_id", "edge_count", invoices.alias("invoice_count"), rule.alias("rule"))
 
 
+def check_stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every breach of the schema in the stored graph, and every edge that its item's own invoice id contradicts."""
+    return graph_violations(read_invoice_graph(spark, data_dir), parent_copy="invoice_id")
+
+
 def deprecated_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored items and pending requests still fill a deprecated field. Clearing one is no use of it."""
     deprecated, op = [field for field in ITEM.fields if field.deprecated], F.col("op")
@@ -58,7 +55,8 @@ def deprecated_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     given = any_of(F.col(field.column).isNotNull() & ((op == "create") | sets(field)) for field in deprecated)
 
     def place(name: str, seen: Column, using: Column) -> Column:
-        return F.struct(*named({"place": F.lit(name), "rows_seen": F.count_if(seen), "rows_using": F.count_if(seen & using)}))
+        counts = {"rows_seen": F.count_if(seen), "rows_using": F.count_if(seen & using)}
+        return F.struct(F.lit(name).alias("place"), *named(counts))
 
     stored = read_table(spark, data_dir, ITEM.table).agg(F.array(place("stored", F.lit(True), filled)).alias("places"))
     kinds = ["create", "update"]
@@ -81,8 +79,16 @@ def reconcile_source_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_source_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the whole source into the graph, so that late items and edits arrive too and a rerun changes nothing."""
     store = invoice_store(spark, data_dir, out_dir)
-    outcome = store.apply(sync(*read_source(spark, data_dir), INVOICE_SOURCE, store.graph))
-    return outcome.withColumnsRenamed({f"children_{step}": f"items_{step}" for step in ("inserted", "updated", "unlinked")})
+    outcome = store.apply(sync(*read_source(spark, data_dir), INVOICE_SOURCE, store.graph, store.new_key_prefix()))
+    return outcome.withColumnsRenamed({f"children_{step}": f"items_{step}" for step in STEPS})
+
+
+def sync_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the source into the graph and list each node and edge that changed, for those who keep a copy of it."""
+    folder = output_folder(spark, out_dir)
+    before = invoice_store(spark, data_dir, folder).graph
+    sync_source_to_graph(spark, data_dir, folder)
+    return as_one_table(differences(before, invoice_store(spark, data_dir, folder).graph))
 
 
 def repair_item_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A property: ``name`` is its member in documents, ``column`` its column in the stored table."""
+    """A property: ``name`` is its member in documents, and ``stored_as`` its column if that is named otherwise."""
 
     name: str
     kind: Kind
@@ -36,6 +36,7 @@ class Field:
 
     @property
     def column(self) -> str:
+        """The field's column in the stored table."""
         return self.stored_as or self.name
 
 
@@ -54,6 +55,7 @@ class NodeType:
 
     @property
     def labels(self) -> tuple[str, ...]:
+        """All labels that a node of this type carries."""
         return (self.name, *self.extra_labels)
 
     @property
@@ -63,18 +65,22 @@ class NodeType:
 
     @property
     def value_columns(self) -> list[str]:
+        """The stored columns other than the key."""
         return [field.column for field in self.value_fields]
 
     @property
     def numeric_fields(self) -> tuple[Field, ...]:
+        """The fields on which arithmetic is possible."""
         return tuple(field for field in self.fields if field.kind is Kind.FLOAT)
 
     @property
     def columns(self) -> list[str]:
+        """The columns of the stored table."""
         return [self.key, *self.value_columns]
 
     @property
     def ddl(self) -> str:
+        """The Spark schema of the stored table."""
         return _ddl([self.key], self.value_fields)
 
 
@@ -92,14 +98,17 @@ class EdgeType:
 
     @property
     def value_columns(self) -> list[str]:
+        """The stored columns other than the two ends."""
         return [field.column for field in self.fields]
 
     @property
     def columns(self) -> list[str]:
+        """The columns of the stored table."""
         return ["src", "dst", *self.value_columns]
 
     @property
     def ddl(self) -> str:
+        """The Spark schema of the stored table."""
         return _ddl(["src", "dst"], self.fields)
 
 
@@ -123,8 +132,16 @@ class GraphSchema:
 
     @property
     def elements(self) -> tuple[NodeType, NodeType, EdgeType]:
+        """The two node types and the edge type."""
         return self.parent, self.child, self.edge
 
+    def node_type(self, label: str) -> NodeType:
+        """The node type that carries ``label``."""
+        for node_type in (self.parent, self.child):
+            if label in node_type.labels:
+                return node_type
+        raise ValueError(f"no node type has the label {label!r}")
+
 
 @dataclass(frozen=True)
 class SourceMapping:
@@ -165,6 +182,14 @@ class SourceMapping:
         """``node_fields`` without any copy of the foreign key, for which the edge speaks instead."""
         return [field for field in self.node_fields if self.child_fields[field.name] != self.foreign_key]
 
+    @property
+    def identity_field(self) -> Field:
+        """The child's field that holds its source key, by which a stored child is matched with its source row."""
+        for field in self.node_fields:
+            if self.child_fields[field.name] == self.child_key:
+                return field
+        raise ValueError(f"no field of {self.schema.child.name} is mapped from {self.child_key!r}")
+
 
 @dataclass(frozen=True)
 class CsvTable:

@@ -1,27 +1,64 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session tuned for these jobs. They give the same results in any other session."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on a hot key are split into many tasks at run time; see operators.keyed.lookup.
+    # Joins on a hot key are split into many tasks at run time; see operators.keyed.lookup. Spark weighs
+    # partitions in compressed bytes, and the rows of one key compress very well, hence the low limits.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams never drop late rows, so their state has no time bound and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a call site for every column expression doubles the time taken to build a plan.
+    # A job is many queries, so what each one costs to plan and compile adds up. These turn off call sites for
+    # every column, long plan texts and a class loader per session, and keep more of the compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# On one machine tables are small, and have to be cut finer to keep all cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A size that can be tuned like any Spark setting. It changes how work is divided, never the result."""
+
+    key: str
+    default: int
+
+    def read(self, spark: SparkSession) -> int:
+        """The session's value."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# About the most children that one row of a nested document holds.
+PIECE_SIZE = Limit("spark.tallygraph.pieceSize", 10_000)
+
+# A key with more rows than this is split over many tasks when its rows are scanned in order.
+HOT_KEY_ROWS = Limit("spark.tallygraph.hotKeyRows", 20_000)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tallygraph").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallygraph").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -2,24 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions import csv_fields
-from tallygraph.functions.scalars import computed_once, holds, named
+from tallygraph.functions.scalars import computed_once, holds, list_where
 from tallygraph.operators.keyed import lookup
 from tallygraph.schema import CsvTable
 from tallygraph.workspace import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under ``path``: ``file_path``, ``file_name``, ``line_no`` from 1 and ``line_text``.
+class BadLineError(ValueError):
+    """A record keeps its file from loading, by its first fault or, if it has none, for ``reason``."""
 
-    Large files are read in parallel splits. Lines are numbered within their split and then moved up by the
+    def __init__(self, record: Row, reason: str | None = None) -> None:
+        problem = f"column {record.faults[0].column_name}: {record.faults[0].rule}" if record.faults else reason
+        super().__init__(f"{record.file_path}, line {record.line_no}, {problem}")
+
+
+def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The lines of the matching files under ``path``: ``file_path``, ``file_name``, ``line_no`` and ``line_text``.
+
+    Large files are read in parallel splits. Lines are numbered from 1 within their split and then moved up by the
     sizes of the file's earlier splits.
     """
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern).select(
             "_metadata.file_path",
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("split"),
@@ -50,26 +58,30 @@ def parse_records(lines: DataFrame, table: CsvTable, columns: Sequence[str] | No
 
     texts = {name: F.when(laid_out, csv_fields.unquote(F.get("_fields", positions[name]))) for name in types}
     values = {name: csv_fields.convert(F.col(f"_text_{name}"), data_type) for name, data_type in types.items()}
-    faults = [(~laid_out, "*", F.col("line_text"), F.lit("layout"))]
+    checks = [(~laid_out, _fault("*", F.col("line_text"), F.lit("layout")))]
     for name, data_type in types.items():
         text = F.col(f"_text_{name}")
-        faults.append((F.col(name).isNull() & text.isNotNull(), name, text, csv_fields.failure_rule(text, data_type)))
-    listed = [
-        F.when(failed, F.array(F.struct(*named({"column_name": F.lit(name), "raw_value": text, "rule": rule}))))
-        for failed, name, text, rule in faults
-    ]
+        refused = text.isNotNull() & F.col(name).isNull()
+        checks.append((refused, _fault(name, text, csv_fields.failure_rule(text, data_type))))
     return (
         split.withColumns({f"_text_{name}": text for name, text in texts.items()})
         .select("*", computed_once(values))
-        .select(*lines.columns, *types, F.concat(*(fault.otherwise(F.array()) for fault in listed)).alias("faults"))
+        .select(*lines.columns, *types, list_where(checks).alias("faults"))
     )
 
 
-def read_csv(spark: SparkSession, path: str, table: CsvTable) -> DataFrame:
-    """Load a table's files under ``path`` as a database would: completely, or with an error naming a bad line."""
-    records = materialize(parse_records(read_lines(spark, path), table))
+def read_csv(spark: SparkSession, path: str, table: CsvTable, pattern: str | None = None) -> DataFrame:
+    """Load a table's files under ``path`` as a database would: completely, or with a ``BadLineError``.
+
+    The files are those with the table's file name, or those whose name matches ``pattern``.
+    """
+    lines = read_lines(spark, path, pattern or table.file_name).withColumn("file_name", F.lit(table.file_name))
+    records = materialize(parse_records(lines, table))
     bad = records.where(F.size("faults") > 0).orderBy("file_path", "line_no").first()
     if bad:
-        fault = bad.faults[0]
-        raise ValueError(f"{bad.file_path}, line {bad.line_no}, column {fault.column_name}: {fault.rule}")
+        raise BadLineError(bad)
     return records.select(*table.columns)
+
+
+def _fault(column_name: str, raw_value: Column, rule: Column) -> Column:
+    return F.struct(F.lit(column_name).alias("column_name"), raw_value.alias("raw_value"), rule.alias("rule"))

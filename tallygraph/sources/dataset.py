@@ -1,7 +1,7 @@
 """Several tables in one folder that become visible together.
 
-Spark commits one table at a time, but a graph is only right as a whole. So tables are written to new
-folders, and a small numbered file in ``_commits`` then lists the folders that make up each table.
+Spark commits one table at a time, but a graph is only right as a whole. So Spark writes each table to a new
+folder, and a small numbered file in ``_commits`` then lists the folders that make up each table.
 Readers follow the newest such file. A job that dies before committing leaves nothing that is read, and
 no write ever touches an existing file.
 """
@@ -9,60 +9,81 @@ no write ever touches an existing file.
 import json
 import logging
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallygraph.sources import filesystem
-from tallygraph.workspace import Written, read_folders, write_folder
+from tallygraph.workspace import Written, read_folders, side_by_side, write_folder
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Table:
+    """Where a table's files are: in ``parts``, folders of the data set, and in ``adopted`` paths outside it."""
+
+    schema: dict[str, Any]
+    file_format: str = "parquet"
+    adopted: Sequence[str] = ()
+    parts: Sequence[str] = ()
+    rows_in_parts: int = 0
+
+    def with_part(self, part: str, rows: int) -> "Table":
+        """This table with one more folder of ``rows`` rows."""
+        return Table(self.schema, self.file_format, self.adopted, [*self.parts, part], self.rows_in_parts + rows)
+
+
 class Dataset:
-    """The tables at ``path`` as of the last commit made before opening it, or made through this object."""
+    """The tables at ``path`` as of one commit: ``version``, by default the newest, or one made through this object.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``report`` is what the job behind that commit had to say, and ``batches`` the last batch taken from each stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        names = filesystem.list_names(spark, f"{self.path}/_commits")
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        self.version = self._newest_version() if version is None else version
         state = json.loads(filesystem.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self.report: dict[str, Any] = state.get("report", {})
         self.batches: dict[str, int] = state.get("batches", {})
-        self._tables: dict[str, dict] = state.get("tables", {})
-        self._pending: dict[str, dict] = {}
+        self.tables = {name: Table(**table) for name, table in state.get("tables", {}).items()}
+        self._pending: dict[str, Table] = {}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self.tables
 
-    def read(self, name: str, adopted: bool = True) -> DataFrame:
-        """The committed rows of a table; without ``adopted``, only those written into this data set."""
+    def folders(self, name: str, adopted: bool = True) -> list[str]:
+        """The paths that hold a table's committed rows; without ``adopted``, only those inside this data set."""
         if name not in self:
             raise FileNotFoundError(f"{self.path} holds no committed table {name!r}")
-        table = self._tables[name]
-        folders = (table["adopted"] if adopted else []) + [f"{self.path}/{name}/{part}" for part in table["parts"]]
-        return read_folders(self.spark, folders, StructType.fromJson(table["schema"]), table["format"])
+        table = self.tables[name]
+        own = [f"{self.path}/{name}/{part}" for part in table.parts]
+        return [*table.adopted, *own] if adopted else own
+
+    def read(self, name: str, adopted: bool = True) -> DataFrame:
+        """Scan a table's ``folders``."""
+        folders, table = self.folders(name, adopted), self.tables[name]
+        return read_folders(self.spark, folders, StructType.fromJson(table.schema), table.file_format)
 
     def count(self, name: str) -> int:
-        """The number of committed rows, 0 if there is no such table. Only adopted files are ever scanned for it."""
-        if name in self and self._tables[name]["rows"] is None:
-            self._tables[name]["rows"] = self.read(name).count()
-        return self._tables[name]["rows"] if name in self else 0
+        """The number of committed rows, 0 if there is no such table. Only adopted files make this a Spark job."""
+        if name not in self:
+            return 0
+        return self.read(name).count() if self.tables[name].adopted else self.tables[name].rows_in_parts
 
-    def declare(self, name: str, ddl: str, adopt: str | None = None) -> None:
+    def declare(self, name: str, ddl: str, adopt: Sequence[str] = ()) -> None:
         """Start a table unless the data set has it: empty, or with the Parquet files at ``adopt`` as its rows.
 
         Adopted files are not copied, and must stay where they are until the table is next replaced.
         """
         if name not in self:
-            self._tables[name] = _new_table(StructType.fromDDL(ddl), "parquet")
-            if adopt:
-                self._tables[name] |= {"adopted": [filesystem.qualify(self.spark, adopt)], "rows": None}
+            adopted = [filesystem.qualify(self.spark, path) for path in adopt]
+            self.tables[name] = Table(StructType.fromDDL(ddl).jsonValue(), adopted=adopted)
 
     def write(
         self,
@@ -75,42 +96,48 @@ class Dataset:
 
         Readers see none of it before ``commit``.
         """
-        replace, part = replace or {}, f"{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        tables = {**replace, **(append or {})}
-        with ThreadPoolExecutor() as pool:
-            jobs = {}
-            for name, rows in tables.items():
-                write = inheritable_thread_target(self.spark)(write_folder)
-                jobs[name] = pool.submit(write, rows, f"{self.path}/{name}/{part}", file_format, **metrics)
-        written = {name: job.result() for name, job in jobs.items()}
+        replace, append = replace or {}, append or {}
+        tables, part = {**replace, **append}, f"{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        steps = [
+            partial(write_folder, rows, f"{self.path}/{name}/{part}", file_format, **metrics)
+            for name, rows in tables.items()
+        ]
+        written = dict(zip(tables, side_by_side(self.spark, steps), strict=True))
+
+        earlier = self.tables | self._pending
         for name, rows in tables.items():
-            earlier = None if name in replace else self._pending.get(name, self._tables.get(name))
-            table = earlier or _new_table(rows.schema, file_format)
-            total = None if table["rows"] is None else table["rows"] + written[name].count
-            self._pending[name] = {**table, "parts": [*table["parts"], part], "rows": total}
+            grows = name in append and name in earlier
+            table = earlier[name] if grows else Table(rows.schema.jsonValue(), file_format)
+            self._pending[name] = table.with_part(part, written[name].count)
         return written
 
     def commit(self, report: Mapping[str, Any] | None = None, batches: Mapping[str, int] | None = None) -> None:
-        """Publish everything written since the last commit, with the job's ``report``.
+        """Publish everything written since the last commit, with the job's ``report`` and the ``batches`` it took.
 
-        ``batches`` records the last batch taken from each stream. Raises ``FileExistsError`` if another
-        job has committed in the meantime, since the writes may rest on rows that it has changed.
+        Raises ``FileExistsError`` if another job has committed in the meantime, since the writes may rest on
+        rows that it has changed.
         """
-        tables = {**self._tables, **self._pending}
-        state = {"report": dict(report or {}), "batches": {**self.batches, **(batches or {})}, "tables": tables}
+        report, batches, tables = dict(report or {}), {**self.batches, **(batches or {})}, self.tables | self._pending
+        state = {"report": report, "batches": batches, "tables": {name: asdict(t) for name, t in tables.items()}}
         filesystem.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self.version += 1
-        self.report, self.batches, self._tables, self._pending = state["report"], state["batches"], tables, {}
-        logger.info("committed version %d of %s: %s", self.version, self.path, self.report)
+        self.report, self.batches, self.tables, self._pending = report, batches, tables, {}
+        logger.info("committed version %d of %s: %s", self.version, self.path, report)
 
-    def save(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
+    def save(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace ``tables`` and commit, reporting the number of rows in each."""
-        written = self.write(replace=tables, file_format=file_format)
+        written = self.write(replace=tables)
         self.commit({name: table.count for name, table in written.items()})
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:06d}.json"
+    def compact(self) -> None:
+        """Rewrite each table that lies in several places as evenly sized files. The rows stay the same."""
+        scattered = [name for name, table in self.tables.items() if table.adopted or len(table.parts) > 1]
+        if scattered:
+            self.save({name: self.read(name).hint("rebalance") for name in scattered})
 
+    def _newest_version(self) -> int:
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-def _new_table(schema: StructType, file_format: str) -> dict:
-    return {"format": file_format, "schema": schema.jsonValue(), "adopted": [], "parts": [], "rows": 0}
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:06d}.json"

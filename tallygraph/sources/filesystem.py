@@ -18,6 +18,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
@@ -40,19 +41,21 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in ``parent``. It alone is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
 
 
 def _resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects, for which PySpark has no wrapper."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

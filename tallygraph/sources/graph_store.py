@@ -1,10 +1,11 @@
 """A graph kept as a named data set of node and edge tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygraph.graph import Change, Graph
-from tallygraph.schema import GraphSchema
+from tallygraph.schema import EdgeType, GraphSchema, NodeType
 from tallygraph.sources.dataset import Dataset
 from tallygraph.workspace import read_folders
 
@@ -12,15 +13,15 @@ from tallygraph.workspace import read_folders
 class GraphStore(Dataset):
     """The graph saved at ``path``, along with quarantines and other tables that its jobs leave there."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: GraphSchema) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: GraphSchema, version: int | None = None) -> None:
+        super().__init__(spark, path, version)
         self.schema = schema
         self._opened: dict[int, Graph] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: GraphSchema) -> "GraphStore":
+    def open(cls, spark: SparkSession, path: str, schema: GraphSchema, version: int | None = None) -> "GraphStore":
         """Open a graph that must exist. The constructor, by contrast, starts an empty one."""
-        store = cls(spark, path, schema)
+        store = cls(spark, path, schema, version)
         if not store.version:
             raise FileNotFoundError(f"no graph has been completely saved at {path}")
         return store
@@ -29,13 +30,20 @@ class GraphStore(Dataset):
     def graph(self) -> Graph:
         """The committed graph."""
         if self.version not in self._opened:
-            tables = [
-                self.read(e.table) if e.table in self else read_folders(self.spark, [], StructType.fromDDL(e.ddl))
-                for e in self.schema.elements
-            ]
-            self._opened = {self.version: Graph(self.schema, *tables)}
+            self._opened = {self.version: Graph(self.schema, *map(self._rows_of, self.schema.elements))}
         return self._opened[self.version]
 
+    def new_key_prefix(self) -> str:
+        """A prefix for the keys of the children in the next commit, such as 'g3', that no stored key has.
+
+        It comes from the commit's number, so keys are the same whenever the same job runs on the same graph.
+        Keys that came from elsewhere may use any prefix, hence the check, which Parquet's statistics mostly answer.
+        """
+        number = self.version + 1
+        while not self.graph.child_ends.where(F.col("src").startswith(f"g{number}:")).isEmpty():
+            number += 1
+        return f"g{number}"
+
     def apply(self, change: Change) -> DataFrame:
         """Commit a change made to ``self.graph`` and return its outcome. Untouched tables are not rewritten."""
         stored = self.graph.tables
@@ -47,3 +55,8 @@ class GraphStore(Dataset):
         written = self.write(replace=changed, append=change.appended | change.findings)
         self.commit({**change.report, **{name: written[name].count for name in change.findings}})
         return change.outcome
+
+    def _rows_of(self, element: NodeType | EdgeType) -> DataFrame:
+        if element.table in self:
+            return self.read(element.table)
+        return read_folders(self.spark, [], StructType.fromDDL(element.ddl))

@@ -1,21 +1,32 @@
-"""Documents kept as JSON lines between an extract and a load, so that the load can be repeated alone."""
+"""Documents kept between an extract and a load, so that the load can be repeated alone."""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.sources.dataset import Dataset
+from tallygraph.workspace import materialize
 
 _TABLE = "documents"
 
 
-def stage_documents(documents: DataFrame, path: str) -> int:
-    """Write documents in pieces, null members included, in place of those staged before. Returns their number."""
+def stage_documents(documents: DataFrame, path: str, file_format: Literal["json", "parquet"]) -> int:
+    """Write documents in pieces, in place of those staged before, and return their number.
+
+    JSON lines, which keep null members, suit other programs. Parquet is several times cheaper to write and load.
+    """
     staging = Dataset(documents.sparkSession, path)
-    staged = staging.write({_TABLE: documents}, file_format="json", documents=F.count_if(F.col("piece") == 0))[_TABLE]
-    staging.commit({**staged.metrics, "pieces": staged.count})
-    return staged.metrics["documents"]
+    written = staging.write({_TABLE: documents}, file_format=file_format, documents=F.count_if(F.col("piece") == 0))
+    staging.commit({**written[_TABLE].metrics, "pieces": written[_TABLE].count})
+    return staging.report["documents"]
+
 
+def read_staged_documents(spark: SparkSession, path: str, columnar: bool = False) -> DataFrame:
+    """The documents last staged at ``path``, read with their schema. A damaged line fails the read.
 
-def read_staged_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents last staged at ``path``, read with their schema. A damaged line fails the read."""
-    return Dataset(spark, path).read(_TABLE)
+    With ``columnar``, JSON is parsed once into a scratch table, for callers that scan the documents several times.
+    """
+    staging = Dataset(spark, path)
+    documents = staging.read(_TABLE)
+    return materialize(documents) if columnar and staging.tables[_TABLE].file_format == "json" else documents

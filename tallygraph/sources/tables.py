@@ -1,9 +1,14 @@
-"""The input tables of the invoice jobs, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of the invoice jobs.
+
+A data folder holds each table as a Parquet file or folder named ``<table>.parquet``, or is a data set that
+another job wrote, such as a loaded graph.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph.graph import Graph
 from tallygraph.models import INVOICE_GRAPH
+from tallygraph.sources.dataset import Dataset
 
 SCHEMAS = {
     "invoices": "id bigint, issue_date date, pos string",
@@ -27,22 +32,30 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files or folders that hold a table."""
+    dataset = Dataset(spark, data_dir)
+    return dataset.folders(name) if name in dataset else [f"{dataset.path}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, or with the files' own if it has none."""
-    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
+    return spark.read.load(table_paths(spark, data_dir, name), "parquet", SCHEMAS.get(name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for text that is costly to parse: a table with too few splits for the cores is dealt out."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as its files arrive, oldest first. A batch always holds at least one whole file."""
+    """Follow ``<name>.parquet`` as its files arrive, oldest first. A batch always holds at least one whole file."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.parquet(data_dir.rstrip("/") + "/{" + name + "}.parquet")
 
 
 def read_invoice_graph(spark: SparkSession, data_dir: str) -> Graph:

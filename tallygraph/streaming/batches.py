@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from tallygraph.sources.dataset import Dataset
 
-# Takes a batch and a receipt, which it must pass as ``batches`` to the one commit that it makes.
-BatchWriter = Callable[[DataFrame, Mapping[str, int]], None]
+# Names a stream and the number of one of its batches.
+Receipt = Mapping[str, int]
+
+# Takes a batch and its receipt, which it must pass as ``batches`` to the one commit that it makes.
+BatchWriter = Callable[[DataFrame, Receipt], None]
 
 
 def drain(stream: DataFrame, target: Dataset, name: str, write: BatchWriter, output_mode: str = "append") -> None:

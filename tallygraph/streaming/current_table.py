@@ -20,7 +20,9 @@ class CurrentTable:
     has grown in proportion. A null version loses to any other, and keys may hold nulls.
     """
 
-    def __init__(self, dataset: Dataset, name: str, keys: Sequence[str], version: str, fold_ratio: float = FOLD_RATIO):
+    def __init__(
+        self, dataset: Dataset, name: str, keys: Sequence[str], version: str, fold_ratio: float = FOLD_RATIO
+    ) -> None:
         self._dataset, self._name, self._recent = dataset, name, f"{name}_recent"
         self._keys, self._version, self._fold_ratio = list(keys), version, fold_ratio
 

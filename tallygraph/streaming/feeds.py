@@ -1,16 +1,18 @@
 """The streams themselves. None has a watermark: no row is ever dropped for being late."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions import json_values as J
-from tallygraph.functions.scalars import holds, parse_day
+from tallygraph.functions.scalars import holds, length_of, parse_day
 from tallygraph.operators.loading import load_documents
 from tallygraph.operators.requests import open_requests, unwrap
 from tallygraph.schema import NodeType
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.streaming.batches import drain
+from tallygraph.streaming.batches import Receipt, drain
 from tallygraph.streaming.current_table import CurrentTable
 
 LATE_AFTER_DAYS = 7
@@ -21,14 +23,20 @@ def load_arriving_documents(documents: DataFrame, store: GraphStore) -> None:
 
     Keys are checked against the graph itself, so they stay unique however far apart two documents arrive.
     """
-    drain(documents, store, "documents", lambda batch, receipt: load_documents(batch, store, "quarantine", batches=receipt))
+
+    def write(batch: DataFrame, receipt: Receipt) -> None:
+        load_documents(batch, store, "quarantine", batches=receipt)
+
+    drain(documents, store, "documents", write)
 
 
-def merge_arriving_changes(changes: DataFrame, target: Dataset, node_type: NodeType, start_from: str | None) -> DataFrame:
+def merge_arriving_changes(
+    changes: DataFrame, target: Dataset, node_type: NodeType, start_from: Sequence[str] = ()
+) -> DataFrame:
     """Keep a node table current from 'upsert' and 'delete' requests in any order, and return its nodes.
 
     Per key the highest ``seq`` decides, and is kept as ``last_seq``. A deleted node stays in the written table,
-    marked ``deleted``, so that an older upsert that comes late cannot revive it. ``start_from`` is the path
+    marked ``deleted``, so that an older upsert that comes late cannot revive it. ``start_from`` has the paths
     of the nodes stored before the first run.
     """
     key, op = node_type.key, F.col("op")
@@ -46,16 +54,17 @@ def triage_arriving_requests(requests: DataFrame, target: Dataset) -> DataFrame:
     Returns the numbers of ``requests`` and ``documents`` so far per ``sent_day`` and ``form``.
     """
     target.declare("daily_counts", "sent_day date, form string, requests bigint, documents bigint")
-    objects = F.size(F.filter(F.coalesce("inputs", F.array()), lambda value: J.as_object(value).isNotNull()))
+    objects = length_of(F.filter("inputs", lambda value: J.as_object(value).isNotNull()))
+    as_text = F.to_json("input").alias("document")
 
-    def write(batch: DataFrame, receipt) -> None:
+    def write(batch: DataFrame, receipt: Receipt) -> None:
         opened = open_requests(batch).persist()
         try:
             counts = opened.groupBy(F.col("sent_at").cast("date").alias("sent_day"), "form").agg(
                 F.count("*").alias("requests"), F.sum(objects).alias("documents")
             )
             tables = {
-                "documents": unwrap(opened).select("seq", "sent_at", "doc_index", F.to_json("input").alias("document")),
+                "documents": unwrap(opened).select("seq", "sent_at", "doc_index", as_text),
                 "dead_letters": opened.where(F.col("form") == "malformed").select(batch.columns),
             }
             written = target.write(append={**tables, "daily_counts": counts})
@@ -68,14 +77,16 @@ def triage_arriving_requests(requests: DataFrame, target: Dataset) -> DataFrame:
     return target.read("daily_counts").groupBy("sent_day", "form").agg(*totals)
 
 
-def count_arriving_documents(documents: DataFrame, target: Dataset, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+def count_arriving_documents(
+    documents: DataFrame, target: Dataset, late_after_days: int = LATE_AFTER_DAYS
+) -> DataFrame:
     """Keep exact counts of ``documents``, distinct invoices and ``late_documents`` per issue day and point of sale.
 
     Documents without an id or a readable day are left out. Spark's state store holds one entry per invoice,
     spread by its id, and one per group; each batch updates only the groups that it touches.
     """
     group, counts = ["issued", "pos"], ["documents", "invoice_count", "late_documents"]
-    dated = documents.select("id", parse_day(F.col("issued")).alias("issued"), "pos", "sent_at").dropna(subset=["id", "issued"])
+    dated = documents.withColumn("issued", parse_day(F.col("issued"))).dropna(subset=["id", "issued"])
     late = F.datediff(F.col("sent_at").cast("date"), "issued") > late_after_days
     sightings = dated.select(*group, F.lit(1), F.lit(0), late.cast("int")).toDF(*group, *counts)
     first_sightings = dated.select(*group, "id").dropDuplicates().select(*group, F.lit(0), F.lit(1), F.lit(0))

@@ -7,13 +7,18 @@ broadcasts the table only if it is under the session's broadcast threshold and s
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygraph.functions.scalars import named
 from tallygraph.sources import filesystem
 
 _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
@@ -57,36 +62,53 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType, file
 def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", **metrics: Column) -> Written:
     """Write ``rows`` to a new folder, computing the aggregates in ``metrics`` in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("_rows"), *(c.alias(n) for n, c in metrics.items()))
+    observed = rows.observe(observation, F.count("*").alias("_rows"), *named(metrics))
     observed.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
     values = dict(observation.get)
-    return Written(read_folders(rows.sparkSession, [path], rows.schema, file_format), path, values.pop("_rows"), values)
+    count = values.pop("_rows")
+    return Written(read_folders(rows.sparkSession, [path], rows.schema, file_format), path, count, values)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return its scan. The table lasts until the application ends."""
+    path = _scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return read_folders(rows.sparkSession, [path], rows.schema)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several tables at the same time."""
+    return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
+def measure(rows: DataFrame, **metrics: Column) -> Written:
+    """``materialize`` that also gives the number of rows and the aggregates in ``metrics``."""
+    return write_folder(rows, _scratch_path(rows.sparkSession), **metrics)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle. Returns their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 class ScratchTable:
-    """A temporary table that grows by parts. Its folder is new, and is removed when the application ends."""
+    """A scratch table to which a loop adds one part per pass."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+    def __init__(self) -> None:
         self._parts: list[Written] = []
-        filesystem.make_temporary_folder(spark, self._folder)
 
     def append(self, rows: DataFrame, **metrics: Column) -> Written:
         """Write one more part and return it."""
-        self._parts.append(write_folder(rows, f"{self._folder}/{len(self._parts)}", **metrics))
+        self._parts.append(measure(rows, **metrics))
         return self._parts[-1]
 
     def read(self) -> DataFrame:
         """All parts written so far; there must be at least one."""
-        return read_folders(self._spark, [part.path for part in self._parts], self._parts[0].rows.schema)
+        first = self._parts[0].rows
+        return read_folders(first.sparkSession, [part.path for part in self._parts], first.schema)
 
 
-def measure(rows: DataFrame, **metrics: Column) -> Written:
-    """Compute ``rows`` once into a scratch table, along with their count and ``metrics``."""
-    return ScratchTable(rows.sparkSession).append(rows, **metrics)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return its scan."""
-    return measure(rows).rows
+def _scratch_path(spark: SparkSession) -> str:
+    return filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/tallygraph") + "/rows"

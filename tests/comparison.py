@@ -45,4 +45,5 @@ def _close(left: object, right: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if value is not None and not isinstance(value, float)]
-    return [value is None for value in row], exact, [(math.isnan(v), v if v == v else 0) for v in row if isinstance(v, float)]
+    doubles = [(1, 0.0) if math.isnan(value) else (0, value) for value in row if isinstance(value, float)]
+    return [value is None for value in row], exact, doubles

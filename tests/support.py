@@ -10,27 +10,34 @@ from pyspark.sql.types import StructType
 
 from tallygraph import Graph, GraphStore
 from tallygraph.models import INVOICE_GRAPH
+from tallygraph.session import HOT_KEY_ROWS, PIECE_SIZE
 from tests.comparison import rows_of
 
-# Small inputs then take the paths of large ones: shuffled joins, many partitions, many batches per task.
+# Small inputs then take the paths of large ones: shuffled joins, many partitions, many batches per task,
+# documents in pieces and keys that count as hot.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    PIECE_SIZE.key: "8",
+    HOT_KEY_ROWS.key: "20",
 }
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:

@@ -15,12 +15,13 @@ _SENT = {"seq": LONG, "sent_at": TIME}
 _HEAD = {"issued": DAY, "pos": TEXT}
 _ITEM = {"item_id": TEXT, "invoice_id": TEXT, "price": DOUBLE, "quantity": DOUBLE, "total": DOUBLE}
 _ENTRY = pa.struct({"node": pa.struct({"itemId": TEXT, "invoiceId": TEXT, "price": DOUBLE, "quantity": DOUBLE})})
+_ENTRIES = pa.struct({"create": pa.list_(_ENTRY)})
 
 COLUMNS = {
     "invoices": {"id": LONG, "issue_date": DAY, "pos": TEXT},
     "invoice_items": {"id": LONG, "invoice_id": LONG, "price": DOUBLE, "quantity": pa.decimal128(10, 2)},
     "csv_lines": {"export_id": LONG, "file_name": TEXT, "line_no": LONG, "line_text": TEXT},
-    "invoice_documents": _SENT | {"id": TEXT, "issued": TEXT, "pos": TEXT, "items": pa.struct({"create": pa.list_(_ENTRY)})},
+    "invoice_documents": _SENT | {"id": TEXT, "issued": TEXT, "pos": TEXT, "items": _ENTRIES},
     "invoice_requests": _SENT | {"body": TEXT},
     "invoice_nodes": {"id": TEXT} | _HEAD,
     "item_nodes": {"uid": TEXT} | _ITEM,
@@ -40,20 +41,24 @@ NOON = datetime(2026, 11, 1, 12)
 
 POS = [None, "", "NULL", "WEB-0001", "WEB-0001", "web-0001", " WEB-0001", "KSK-0003", "SHP-0002", "50%_OFF"]
 POS += ['a,"b"\\\n', "Café", "Café", "\U0001f9fe", "Ｗ"]
-DAYS = [None, date(1970, 1, 1), date(2025, 1, 1), date(2025, 3, 1), date(2025, 6, 1), date(2026, 7, 1), date(1500, 2, 3)]
+DAYS = [None, date(1970, 1, 1), date(2025, 1, 1), date(2025, 3, 1), date(2025, 6, 1)]
+DAYS += [date(2026, 7, 1), date(1500, 2, 3)]
 DAY_TEXTS = ["2025-02-29", "2025-2-3", "2025", "", " 2025-01-01", "2025-01-01\n", "0000-01-01", "2025-01-01T10:00:00"]
 NUMBERS = [0.0, -2.5, 0.5, 1.0, 2.0, 3.0, 10.0, 20.0, 24.0, 50.0, 64.25, 101.0, 600.0]
 BAD_NUMBERS = [None, nan, inf, -inf]
 
-CSV_IDS = ["", '""', " 7 ", '" +007"', "-3", "7.0", "1e2", "9223372036854775807", "9223372036854775808", "x", "\t7", "٧"]
-CSV_NUMBERS = ["", '""', ".75", "6.", ".", "+1.005", "-2.345", "1e2", "1E-400", "1e999", "NaN", "Infinity", "1d", "0x10"]
-CSV_NUMBERS += ['"12,5"', "99999999.994", "99999999.995", " 3 ", "1 000"]
-CSV_TEXTS = ["", '""', "NULL", " a ", '"a,""b"""', "a\\", '"a\\"', 'a"b', '"a"b', '"open', '""""', '"two\nlines"', "\U0001f9fe"]
+CSV_IDS = ["", '""', " 7 ", '" +007"', "-3", "7.0", "1e2", "9223372036854775807", "9223372036854775808"]
+CSV_IDS += ["x", "\t7", "٧"]
+CSV_NUMBERS = ["", '""', ".75", "6.", ".", "+1.005", "-2.345", "1e2", "1E-400", "1e999", "NaN", "Infinity"]
+CSV_NUMBERS += ["1d", "0x10", '"12,5"', "99999999.994", "99999999.995", " 3 ", "1 000"]
+CSV_TEXTS = ["", '""', "NULL", " a ", '"a,""b"""', "a\\", '"a\\"', 'a"b', '"a"b']
+CSV_TEXTS += ['"open', '""""', '"two\nlines"', "\U0001f9fe"]
 
 JSON_VALUES = ["null", "true", "5", "-5", "5.0", "5e0", "2.5", '"5"', '""', '"\\u00e9\\n"', "[]", "[null]", "[1]", "{}"]
 JSON_VALUES += ['{"a": 1}', '"2025-02-30"', '"2025-02-28"', "12345678901234567890"]
 MALFORMED_BODIES = [None, "", "null", "[]", "{}", '{"input": 5}', '{"input": null}', '{"Input": {}}', "{'input': {}}"]
-MALFORMED_BODIES += ['{"input": []} x', '{"input": []},1] ', '{"input": [],}', '{"input": [NaN]}', '{"input": {"id": "1"']
+MALFORMED_BODIES += ['{"input": []} x', '{"input": []},1] ', '{"input": [],}', '{"input": [NaN]}']
+MALFORMED_BODIES += ['{"input": {"id": "1"']
 
 
 def write(folder: Path, **rows: list) -> str:
@@ -68,7 +73,8 @@ def add_file(folder: Path | str, name: str, rows: list) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     records = [row if isinstance(row, dict) else dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(COLUMNS[name])), table / f"{len(list(table.iterdir()))}.parquet")
+    file = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(COLUMNS[name])), file)
 
 
 def read(folder: str, name: str) -> list[dict]:
@@ -120,7 +126,11 @@ class _Maker(Random):
             dirt = [0, 0, 0.03, 0.4][export % 4]
             ids = [str(export * 10 + n) for n in range(14)]
             invoices = [
-                [self.mostly(key, CSV_IDS, dirt), self.mostly("2025-01-31", DAY_TEXTS, dirt), self.mostly("P1", CSV_TEXTS, dirt * 2)]
+                [
+                    self.mostly(key, CSV_IDS, dirt),
+                    self.mostly("2025-01-31", DAY_TEXTS, dirt),
+                    self.mostly("P1", CSV_TEXTS, dirt * 2),
+                ]
                 for key in ids
             ]
             dirt = [0, 0.05, 0.03, 0.3][export % 4]
@@ -130,7 +140,8 @@ class _Maker(Random):
                 for n in range(40)
             ]
             for name, records in (("invoices.csv", invoices), ("invoice-items.csv", items)):
-                lines = [self.mostly(",".join(record), ["", "1", "1,,,,"], 0.1 * (export % 4 == 3)) for record in records]
+                misshapen = 0.1 * (export % 4 == 3)
+                lines = [self.mostly(",".join(record), ["", "1", "1,,,,"], misshapen) for record in records]
                 rows += [(export, name, number, line) for number, line in enumerate(["header", *lines], 1)]
         return rows
 
@@ -139,7 +150,8 @@ class _Maker(Random):
         for seq in range(150):
             dirt = 0.06 * (seq > 5)
             ids = {"itemId": self.mostly("1", [None], dirt), "invoiceId": self.mostly("", [None], dirt)}
-            nodes = [ids | {"price": self.number(dirt), "quantity": self.number(dirt)} for _ in range(self.randrange(4))]
+            size = self.randrange(4)
+            nodes = [ids | {"price": self.number(dirt), "quantity": self.number(dirt)} for _ in range(size)]
             entries = [self.mostly({"node": node}, [None, {"node": None}], dirt) for node in nodes]
             key = self.invoice_id() if dirt else f"new-{seq}"
             issued = self.mostly(self.choice([None, "2026-10-25", "2026-11-02"]), DAY_TEXTS, dirt * 2)
@@ -148,7 +160,9 @@ class _Maker(Random):
         return rows
 
     def json_object(self, members: dict[str, str], dirt: float) -> str:
-        pairs = [(name, self.mostly(value, JSON_VALUES, dirt)) for name, value in members.items() if self.random() > dirt / 2]
+        pairs = [
+            (name, self.mostly(value, JSON_VALUES, dirt)) for name, value in members.items() if self.random() > dirt / 2
+        ]
         if self.random() < dirt * 2:
             pairs.append((self.choice([*members, "ID", "a.b", "", "nöte"]), self.choice(JSON_VALUES)))
         self.shuffle(pairs)
@@ -160,13 +174,15 @@ class _Maker(Random):
 
     def json_document(self, dirt: float) -> str:
         node = {"itemId": "1", "invoiceId": '"x"', "price": "1.5", "quantity": "2", "total": "1e1"}
+        edge = {"date": '"2025-06-01"'}
         entries = [
-            self.json_object({"node": self.json_object(node, dirt), "edge": self.json_object({"date": '"2025-06-01"'}, dirt)}, dirt)
+            self.json_object({"node": self.json_object(node, dirt), "edge": self.json_object(edge, dirt)}, dirt)
             for _ in range(self.randrange(3))
         ]
         items = self.json_object({"create": self.one_or_list(entries, dirt)}, dirt)
         key = self.choice(["{}", '"{}"']).format(self.mostly(self.randrange(30, 230), [100], 0.2))
-        return self.json_object({"id": key, "issued": '"2026-11-01"', "pos": json.dumps(self.choice(POS)), "items": items}, dirt)
+        document = {"id": key, "issued": '"2026-11-01"', "pos": json.dumps(self.choice(POS)), "items": items}
+        return self.json_object(document, dirt)
 
     def invoice_requests(self) -> list:
         bodies = list(MALFORMED_BODIES)
@@ -182,7 +198,8 @@ class _Maker(Random):
     def item_nodes(self) -> list:
         rows = []
         for key in range(120):
-            usual = (str(key), str(key % 50), self.mostly(2.0, NUMBERS, 0.7), self.choice(NUMBERS[:9]), self.mostly(None, NUMBERS, 0.6))
+            numbers = (self.mostly(2.0, NUMBERS, 0.7), self.choice(NUMBERS[:9]), self.mostly(None, NUMBERS, 0.6))
+            usual = (str(key), str(key % 50), *numbers)
             copies = [("9", "7", 2.0, 3.0, None), ("L-1", "gone", 0.0, 1.0, 1.0), ("L-1", "gone", -0.0, 1.0, 1.0)]
             rows.append((f"n{key}", *self.mostly(usual, copies, 0.15)))
         return [*rows, ("g1:0", "", "\U0001f9fe", 1.0, 1.0, None), ("g7:x", "Ｗ", "7", 1.0, 1.0, None)]
@@ -197,14 +214,16 @@ class _Maker(Random):
 
     def invoice_changes(self) -> list:
         ops = ["upsert", "upsert", "update", "update", "rename", "rename", "delete", "archive"]
+        fields = ["issued", "pos"]
         values = [
-            (self.choice(ops), self.invoice_id(), self.choice(DAYS[:2]), self.choice(POS[:3]), self.named(["issued", "pos"]))
+            (self.choice(ops), self.invoice_id(), self.choice(DAYS[:2]), self.choice(POS[:3]), self.named(fields))
             for _ in range(400)
         ]
         return self.with_copies([(*self.sent(seq), *row, self.invoice_id()) for seq, row in enumerate(values)])
 
     def item_changes(self) -> list:
-        ops = ["create", "update", "add", "subtract", "multiply", "divide", "disconnect", "connect", "move", "connect_or_create"]
+        ops = ["create", "update", "add", "subtract", "multiply", "divide"]
+        ops += ["disconnect", "connect", "move", "connect_or_create"]
         rows = []
         for seq in range(700):
             op, key = self.mostly(self.choice(ops), ["delete", "archive"], 0.08), self.key(130)
@@ -212,14 +231,16 @@ class _Maker(Random):
             uid = None if op == "create" else self.mostly(f"n{key}", [None], 0.03)
             link = (self.mostly(self.invoice_id(), [str(key % 50 - 2)], 0.4), self.choice(DAYS))
             values = (self.mostly("1", [None], 0.05), "x", self.number(), self.number(), self.number(0.3))
-            step = (self.choice(["price", "quantity", "total", "total", "Price", None]), self.mostly(self.number(), [1e307]))
+            field = self.choice(["price", "quantity", "total", "total", "Price", None])
+            step = (field, self.mostly(self.number(), [1e307]))
             on_create = self.mostly(None, [{"issued": self.choice(DAYS), "pos": self.choice(POS)}], 0.5)
-            rows.append((*self.sent(seq), op, uid, *link, *values, self.named(["price", "quantity", "total"]), *step, on_create))
+            sent, set_fields = self.sent(seq), self.named(["price", "quantity", "total"])
+            rows.append((*sent, op, uid, *link, *values, set_fields, *step, on_create))
         return self.with_copies(rows)
 
     def raw_nodes(self) -> list:
-        other_labels = [[], [None], ["invoice"], ["InvoiceItem"], ["PGInvoice", None, "PGInvoice"], ["Archived", "Invoice"]]
-        other_labels += [["PGInvoice", "InvoiceItem", "Invoice"]]
+        other_labels = [[], [None], ["invoice"], ["InvoiceItem"], ["PGInvoice", None, "PGInvoice"]]
+        other_labels += [["Archived", "Invoice"], ["PGInvoice", "InvoiceItem", "Invoice"]]
         rows = []
         for key in range(240):
             invoice = {"id": self.choice(["{}", '"{}"']).format(self.key(90)), "issued": '"2025-01-01"', "pos": '"a"'}

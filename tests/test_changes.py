@@ -1,5 +1,7 @@
 """The graph that each change job leaves behind, and what it reports. Their results are compared with SQL elsewhere."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,12 +9,15 @@ from pyspark.sql import functions as F
 from tallygraph.models import INVOICE, INVOICE_GRAPH, INVOICE_SOURCE, ITEM
 from tallygraph.operators import links
 from tallygraph.operators.comparison import reconcile
+from tallygraph.operators.constraints import between_nodes
+from tallygraph.operators.deletes import delete
 from tallygraph.operators.loading import QUARANTINE
-from tallygraph.operators.updates import update_where
+from tallygraph.operators.traversal import related_keys
+from tallygraph.operators.updates import update_related, update_where
 from tallygraph.plans.catalog import JOBS
 from tallygraph.plans.common import invoice_store
 from tallygraph.plans.sql import statement
-from tallygraph.sources.tables import read_source
+from tallygraph.sources.tables import read_invoice_graph, read_source
 from tests.comparison import rows_of, run_sql
 from tests.support import contents, written_store
 
@@ -23,11 +28,12 @@ NEW_NUMBERS = """FROM item_nodes ANTI JOIN result USING (uid) UNION ALL
     SELECT uid, t.item_id, t.invoice_id, r.price, r.quantity, r.total FROM item_nodes t JOIN result r USING (uid)"""
 NEW_PAIRS = "FROM belongs_to ANTI JOIN result USING (src, dst) UNION ALL SELECT src, dst, edge_date FROM result"
 
-# Each written table in terms of the input tables and the job's result. Graph tables that are not listed stay as they were.
+# Each written table in terms of the input tables and the job's result. Other graph tables stay as they were.
 WRITTEN = {
     "upsert_invoices": {
         "invoice_nodes": "FROM invoice_nodes ANTI JOIN result USING (id) UNION ALL SELECT id, issued, pos FROM result",
-        "refused_upserts": "SELECT DISTINCT seq, id, issued, pos FROM invoice_changes WHERE op = 'upsert' AND id IS NULL",
+        "refused_upserts": """SELECT DISTINCT seq, id, issued, pos FROM invoice_changes
+            WHERE op = 'upsert' AND id IS NULL""",
     },
     "update_invoices": {"invoice_nodes": "SELECT id, issued, pos FROM result"},
     "replay_invoice_changes": {"invoice_nodes": "SELECT id, issued, pos FROM result"},
@@ -40,11 +46,13 @@ WRITTEN = {
         "belongs_to": f"FROM belongs_to WHERE NOT ({BETWEEN_NODES}) UNION ALL SELECT src, dst, edge_date FROM result",
     },
     "rename_invoices": {
-        "invoice_nodes": "SELECT coalesce(r.id, i.id), issued, i.pos FROM invoice_nodes i LEFT JOIN result r ON old_id = i.id",
+        "invoice_nodes": """SELECT coalesce(r.id, i.id), issued, i.pos
+            FROM invoice_nodes i LEFT JOIN result r ON old_id = i.id""",
         "belongs_to": "SELECT src, coalesce(id, dst), edge_date FROM belongs_to LEFT JOIN result ON old_id = dst",
     },
     "create_items": {
-        "invoice_nodes": "FROM invoice_nodes UNION ALL SELECT target_id, issued, pos FROM result WHERE status = 'with_invoice'",
+        "invoice_nodes": """FROM invoice_nodes UNION ALL
+            SELECT target_id, issued, pos FROM result WHERE status = 'with_invoice'""",
         "item_nodes": """FROM item_nodes UNION ALL SELECT DISTINCT r.uid, item_id, invoice_id, r.price, quantity, total
             FROM result r JOIN item_changes USING (seq) WHERE r.uid IS NOT NULL""",
         "belongs_to": "FROM belongs_to UNION ALL SELECT uid, target_id, edge_date FROM result WHERE uid IS NOT NULL",
@@ -56,14 +64,17 @@ WRITTEN = {
     "connect_or_create": {
         "invoice_nodes": "FROM invoice_nodes UNION SELECT dst, issued, pos FROM result",
         "belongs_to": NEW_PAIRS,
-        links.MANY_PARENTS: f"""SELECT src, count(DISTINCT dst) AS n FROM ({NEW_PAIRS}) WHERE src IN (SELECT src FROM result)
+        links.MANY_PARENTS: f"""SELECT src, count(DISTINCT dst) AS n FROM ({NEW_PAIRS})
+            WHERE src IN (SELECT src FROM result)
             AND dst IN (SELECT id FROM invoice_nodes UNION SELECT dst FROM result) GROUP BY src HAVING n > 1""",
     },
     "disconnect_items": {
         "belongs_to": "FROM belongs_to ANTI JOIN result USING (src, dst)",
         links.NO_EDGE: "SELECT DISTINCT src FROM result WHERE edges_removed > 0 AND edges_left = 0",
     },
-    "move_items": {"belongs_to": "FROM belongs_to ANTI JOIN result ON src = uid UNION ALL SELECT uid, dst, edge_date FROM result"},
+    "move_items": {
+        "belongs_to": "FROM belongs_to ANTI JOIN result ON src = uid UNION ALL SELECT uid, dst, edge_date FROM result"
+    },
     "repair_item_links": {
         "belongs_to": """FROM belongs_to ANTI JOIN result ON src = uid AND action = 'repaired'
             UNION ALL SELECT uid, dst, edge_date FROM result WHERE action = 'repaired'"""
@@ -76,7 +87,8 @@ WRITTEN = {
     "delete_related": {
         "invoice_nodes": f"FROM invoice_nodes WHERE id NOT IN {INVOICES_LISTED}",
         "item_nodes": f"FROM item_nodes WHERE uid NOT IN {ITEMS_LISTED}",
-        "belongs_to": f"FROM belongs_to WHERE {BETWEEN_NODES} AND src NOT IN {ITEMS_LISTED} AND dst NOT IN {INVOICES_LISTED}",
+        "belongs_to": f"""FROM belongs_to
+            WHERE {BETWEEN_NODES} AND src NOT IN {ITEMS_LISTED} AND dst NOT IN {INVOICES_LISTED}""",
     },
     "merge_duplicate_items": {
         "item_nodes": "FROM item_nodes ANTI JOIN result USING (uid)",
@@ -97,7 +109,9 @@ def test_written_tables(spark, awkward_dir, out_dir, name):
         assert rows_of(store.read(table)) == rows_of(expected), table
 
 
-@pytest.mark.parametrize("name", ["upsert_invoices", "disconnect_items", "merge_duplicate_items", "sync_source_to_graph"])
+@pytest.mark.parametrize(
+    "name", ["upsert_invoices", "disconnect_items", "merge_duplicate_items", "sync_source_to_graph"]
+)
 def test_a_second_run_changes_nothing(spark, awkward_dir, out_dir, name):
     JOBS[name](spark, awkward_dir, out_dir)
     after_first = contents(written_store(spark, out_dir).graph)
@@ -116,13 +130,58 @@ def test_after_a_sync_every_valid_document_equals_its_source(spark, awkward_dir,
     others = f"FROM invoice_nodes ANTI JOIN ({statement('sync_source_to_graph')}) USING (id)"
     invalid = f"SELECT id, item_count FROM ({statement('daily_invoice_load_quarantine')}) WHERE status = 'quarantined'"
     assert rows_of(store.graph.parents.join(synced, "id", "left_anti")) == rows_of(run_sql(awkward_dir, others))
-    assert rows_of(store.read(QUARANTINE).select("id", F.size("items.create"))) == rows_of(run_sql(awkward_dir, invalid))
+    quarantined = store.read(QUARANTINE).select("id", F.size("items.create"))
+    assert rows_of(quarantined) == rows_of(run_sql(awkward_dir, invalid))
     assert store.graph.children.count() == store.graph.children.select("uid").distinct().count()
 
 
+def test_the_change_feed_turns_the_old_graph_into_the_new_one(spark, awkward_dir, out_dir):
+    feed = JOBS["sync_change_feed"](spark, awkward_dir, out_dir).collect()
+    before, after = contents(read_invoice_graph(spark, awkward_dir)), contents(written_store(spark, out_dir).graph)
+
+    for node_type in (INVOICE, ITEM):
+        nodes = {key: tuple(values) for key, *values in before[node_type.table]}
+        for row in (row for row in feed if row.element == node_type.name):
+            old, new = nodes.get(row.node_key), tuple(row[column] for column in node_type.value_columns)
+            assert row.change == ("updated" if old else "created")
+            if old:
+                differing = [c for c, was, now in zip(node_type.value_columns, old, new, strict=True) if was != now]
+                assert row.changed_fields.split(",") == differing
+            nodes[row.node_key] = new
+        assert nodes == {key: tuple(values) for key, *values in after[node_type.table]}
+
+    edges = Counter(before["belongs_to"])
+    for row in (row for row in feed if row.element == "BELONGS_TO"):
+        edges[row.node_key, row.dst, row.edge_date] += row.copies if row.change == "created" else -row.copies
+    assert edges == Counter(after["belongs_to"])
+    assert {row.change for row in feed} == {"created", "updated", "deleted"}
+    assert JOBS["sync_change_feed"](spark, awkward_dir, out_dir).isEmpty()
+
+
+def test_invoices_can_be_updated_and_deleted_through_their_items(spark, awkward_dir):
+    graph, dear = read_invoice_graph(spark, awkward_dir), F.col("price") > 100
+    reached = "id IN (SELECT dst FROM belongs_to JOIN item_nodes ON uid = src WHERE price > 100)"
+
+    updated = update_related(graph, dear, {"issued": F.date_add("issued", 1)}).graph
+    expected = f"SELECT id, issued + ({reached})::INTEGER, pos FROM invoice_nodes"
+    assert rows_of(updated.parents) == rows_of(run_sql(awkward_dir, expected))
+    assert updated.children is graph.children and updated.edges is graph.edges
+
+    remaining = delete(graph, related_keys(graph.to_parent, dear), graph.child_ends.limit(0)).graph
+    assert rows_of(remaining.parents) == rows_of(run_sql(awkward_dir, f"FROM invoice_nodes WHERE NOT {reached}"))
+    assert rows_of(remaining.children) == rows_of(graph.children)
+
+
+def test_refused_item_updates_are_set_aside_with_their_reason(spark, awkward_dir, out_dir):
+    refused = JOBS["update_items"](spark, awkward_dir, out_dir).where("refused > 0").select("uid", "refused")
+    set_aside = written_store(spark, out_dir).read("refused_item_nodes_updates")
+    assert rows_of(set_aside.groupBy("uid").count()) == rows_of(refused)
+    assert {"price: not_finite", "total: not_finite"} <= {row.reason for row in set_aside.collect()}
+
+
 def test_a_delete_reports_what_went(spark, awkward_dir, out_dir):
     store = invoice_store(spark, awkward_dir, out_dir)
-    edges_before = store.graph.between_nodes(store.graph.edges).count()
+    edges_before = between_nodes(store.graph, store.graph.edges).count()
     deleted = JOBS["delete_related"](spark, awkward_dir, out_dir)
     store = written_store(spark, out_dir)
     assert store.report == {"nodes_deleted": deleted.count(), "edges_deleted": edges_before - store.graph.edges.count()}

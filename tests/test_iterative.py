@@ -1,5 +1,6 @@
 """The operators that take several passes, against brute force on inputs built to need many."""
 
+import math
 from random import Random
 
 import pytest
@@ -13,7 +14,9 @@ from tallygraph.operators.claims import outbid_requests
 from tallygraph.operators.components import connected_components
 from tallygraph.plans.sql import statement
 from tallygraph.sources.tables import read_invoice_graph, read_table
+from tests import tables
 from tests.comparison import rows_of, run_sql
+from tests.one_by_one import ARITHMETIC
 from tests.support import frame
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -34,14 +37,15 @@ def test_requests_lose_exactly_as_they_would_one_by_one(spark, requests):
             losers.append((seq,))
         else:
             taken |= keys
-    claims = frame(spark, "seq bigint, key string", [(seq, str(key)) for seq, keys in enumerate(requests) for key in keys])
-    assert rows_of(outbid_requests(claims)) == losers
+    claims = [(seq, str(key)) for seq, keys in enumerate(requests) for key in keys]
+    assert rows_of(outbid_requests(frame(spark, "seq bigint, key string", claims))) == losers
 
 
 def test_components_of_a_long_path_a_star_and_scattered_ties(spark):
     random = Random(5)
     ties = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)]
-    ties += [(random.randrange(2000, 2300), random.randrange(2000, 2300)) for _ in range(150)] + [(5000, 5000), (5001, None)]
+    ties += [(random.randrange(2000, 2300), random.randrange(2000, 2300)) for _ in range(150)]
+    ties += [(5000, 5000), (5001, None)]
     groups = []
     for tie in ({a, b} for a, b in ties if b is not None and a != b):
         touching = [group for group in groups if group & tie]
@@ -54,7 +58,8 @@ def test_components_of_a_long_path_a_star_and_scattered_ties(spark):
 
 
 def test_a_long_chain_of_renames_through_a_loop_of_ids(spark):
-    renames = frame(spark, "seq bigint, id string, new_id string", [(n, str(n % 3), str((n + 1) % 3)) for n in range(100)])
+    loop = [(n, str(n % 3), str((n + 1) % 3)) for n in range(100)]
+    renames = frame(spark, "seq bigint, id string, new_id string", loop)
     nodes = frame(spark, "id string", [("0",), ("2",), ("untouched",)])
     assert rows_of(follow_renames(nodes, renames, "id")) == [("0", "1", 100, 99), ("2", "1", 98, 99)]
 
@@ -67,3 +72,21 @@ def test_arithmetic_in_short_legs_is_bit_for_bit_sequential(spark, awkward_dir):
     refused = change.findings["refused_arithmetic"].collect()
     assert len(refused) == sum(expected["refused"].to_pylist())
     assert {row.reason for row in refused} == {"unknown_field", "bad_operand", "zero_divisor", "null_value", "overflow"}
+
+
+def test_a_long_leg_of_mostly_failing_steps(spark, tmp_path):
+    random = Random(2)
+    steps = [(seq, "n1", random.choice(["multiply"] * 3 + ["divide"]), "price", 1e100) for seq in range(3000)]
+    price, overflows = 1.0, []
+    for seq, _, op, _, operand in steps:
+        result = ARITHMETIC[op](price, operand)
+        if math.isfinite(result):
+            price = result
+        else:
+            overflows.append((seq, "n1", "overflow"))
+
+    graph = read_invoice_graph(spark, tables.write(tmp_path, item_nodes=[("n1", "1", "1", 1.0, 1.0, None)]))
+    requests = frame(spark, "seq bigint, uid string, op string, field_name string, operand double", steps)
+    change = apply_arithmetic(graph, ITEM, requests)
+    assert rows_of(change.outcome.select("price", "refused")) == [(price, len(overflows))]
+    assert rows_of(change.findings["refused_arithmetic"]) == overflows

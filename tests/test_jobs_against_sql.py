@@ -12,7 +12,11 @@ from tests.comparison import assert_same_table, run_sql
 from tests.support import CLUSTER_LIKE, settings
 
 # The awkward tables are also run far from UTC, since no result may depend on the session's time zone.
-SETTINGS = {"sample_dir": {}, "empty_dir": {}, "awkward_dir": CLUSTER_LIKE | {"spark.sql.session.timeZone": "Pacific/Apia"}}
+SETTINGS = {
+    "sample_dir": {},
+    "empty_dir": {},
+    "awkward_dir": CLUSTER_LIKE | {"spark.sql.session.timeZone": "Pacific/Apia"},
+}
 
 
 @pytest.fixture(scope="module", params=SETTINGS)

@@ -6,16 +6,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallygraph import GraphStore
 from tallygraph.models import INVOICE_GRAPH, INVOICE_SOURCE
-from tallygraph.operators.loading import QUARANTINE, load_documents
+from tallygraph.operators.loading import QUARANTINE, load_documents, load_staged
 from tallygraph.operators.nesting import export_documents, extract_documents
 from tallygraph.operators.ordering import number_rows
-from tallygraph.operators.requests import REQUEST_QUARANTINE
+from tallygraph.operators.requests import REQUEST_FAULTS, REQUEST_QUARANTINE
 from tallygraph.operators.traversal import triplets
-from tallygraph.plans import documents, loads
+from tallygraph.plans import documents, extracts, loads
 from tallygraph.plans.sql import statement
 from tallygraph.sources import filesystem
 from tallygraph.sources.dataset import Dataset
@@ -27,7 +28,8 @@ from tests.support import contents, written_store
 
 DAY = date(2025, 5, 6)
 INVOICES = [(1, DAY, "P1"), (2, None, None), (9, DAY, "P1"), (10, DAY, ""), (11, DAY, "childless")]
-ITEMS = [(1, 1, 2.0, "1.50"), (2, 1, 0.5, "3"), (3, 2, 7.0, "1"), (4, 9, 4.0, "1"), (5, 9, None, "1"), (6, 10, 1.0, "1")]
+ITEMS = [(1, 1, 2.0, "1.50"), (2, 1, 0.5, "3"), (3, 2, 7.0, "1")]
+ITEMS += [(4, 9, 4.0, "1"), (5, 9, None, "1"), (6, 10, 1.0, "1")]
 
 
 @pytest.fixture(scope="module")
@@ -50,27 +52,69 @@ def test_daily_load_stops_at_the_first_invalid_invoice_in_numeric_order(spark, s
     }
     stopped_at = {"seq": 9, "id": "9", "rule": "invalid"}
     assert store.report == {"extracted": 4, "processed": 2, "failed": 1, "unattempted": 1, "stopped_at": stopped_at}
-    assert rows_of(store.read(QUARANTINE).select("id", F.inline("faults"))) == [("9", "items.create[1].node.price", "missing")]
+    faults = store.read(QUARANTINE).select("id", F.inline("faults"))
+    assert rows_of(faults) == [("9", "items.create[1].node.price", "missing")]
 
 
 def test_the_load_can_be_repeated_alone_from_the_staged_documents(spark, shop_dir, out_dir):
     loads.daily_invoice_load(spark, shop_dir, out_dir)
-    again = loads.load_staged(written_store(spark, out_dir), f"{out_dir}/staged")
+    again = load_staged(written_store(spark, out_dir), f"{out_dir}/staged")
     assert (again.report["processed"], again.report["stopped_at"]["rule"]) == (0, "stored")
 
-    loads.load_staged(written_store(spark, out_dir), f"{out_dir}/staged", "quarantine")
+    load_staged(written_store(spark, out_dir), f"{out_dir}/staged", "quarantine")
     stored = triplets(written_store(spark, out_dir).graph.to_children).select("id", "item_id")
     assert rows_of(stored) == [("1", "1"), ("1", "2"), ("10", "6"), ("2", "3")]
 
 
 def test_staged_json_keeps_null_members_and_a_rerun_replaces_it(spark, shop_dir, empty_dir, out_dir):
-    loads.extract_invoice_documents(spark, shop_dir, out_dir)
+    extracts.extract_invoice_documents(spark, shop_dir, out_dir)
     lines = [line for file in Path(out_dir).glob("staged/documents/*/*.json") for line in file.read_text().splitlines()]
     node = {"itemId": "3", "invoiceId": "2", "price": 7.0, "quantity": 1.0}
     document = {"id": "2", "issued": None, "pos": None, "items": {"create": [{"node": node}]}}
     assert {"seq": 2, "piece": 0, "entry_count": 1, **document} in map(json.loads, lines)
     assert Dataset(spark, f"{out_dir}/staged").report["documents"] == 4
-    assert loads.extract_invoice_documents(spark, empty_dir, out_dir).isEmpty()
+    assert extracts.extract_invoice_documents(spark, empty_dir, out_dir).isEmpty()
+
+
+def test_documents_staged_as_json_load_like_those_of_the_daily_job(spark, awkward_dir, tmp_path):
+    extracts.extract_invoice_documents(spark, awkward_dir, f"{tmp_path}/json")
+    store = GraphStore(spark, f"{tmp_path}/json/graph", INVOICE_GRAPH)
+    from_json = load_staged(store, f"{tmp_path}/json/staged", "quarantine")
+    direct = loads.load_source(*read_source(spark, awkward_dir), f"{tmp_path}/direct", "quarantine")
+    assert (from_json.report, contents(from_json.added)) == (direct.report, contents(direct.added))
+
+
+def test_nested_documents_equal_those_built_by_hand(spark, awkward_dir):
+    items = sorted(tables.read(awkward_dir, "invoice_items"), key=lambda item: item["id"])
+    expected = []
+    for invoice in tables.read(awkward_dir, "invoices"):
+        key, day = invoice["id"], invoice["issue_date"]
+        nodes = [
+            {"itemId": str(item["id"]), "invoiceId": str(key), "price": item["price"], "quantity": item["quantity"]}
+            for item in items
+            if item["invoice_id"] == key
+        ]
+        head = {"seq": key, "id": str(key), "issued": day and day.isoformat(), "pos": invoice["pos"]}
+        if nodes:
+            expected.append({**head, "items": {"create": [{"node": node} for node in nodes]}})
+
+    nested = extracts.nest_items(spark, awkward_dir).drop("piece", "entry_count").toArrow().sort_by("seq")
+    # As JSON text, NaN equals NaN.
+    assert json.dumps(nested.to_pylist()) == json.dumps(expected, default=float)
+
+
+def test_a_source_that_repeats_a_primary_key_loads_nothing(spark, tmp_path, out_dir):
+    invoices = [(1, DAY, "P1"), (1, DAY, "P2")]
+    data_dir = tables.write(tmp_path, invoices=invoices, invoice_items=[(1, 1, 2.0, Decimal(1))])
+    with pytest.raises(PySparkException, match="repeated or missing pieces in document 1"):
+        loads.daily_invoice_load(spark, data_dir, out_dir)
+    assert not Path(out_dir, "graph").exists()
+
+
+def test_a_document_that_lost_a_piece_is_not_stored_in_part(spark, awkward_dir, out_dir):
+    pieces = materialize(extract_documents(*read_source(spark, awkward_dir), INVOICE_SOURCE, piece_size=20))
+    with pytest.raises(PySparkException, match="repeated or missing pieces in document 7"):
+        load_documents(pieces.where("piece <> 1"), GraphStore(spark, out_dir, INVOICE_GRAPH))
 
 
 def test_empty_input_writes_no_graph(spark, empty_dir, out_dir):
@@ -123,7 +167,8 @@ def test_a_resume_that_dies_while_writing_can_be_run_again(spark, awkward_dir, o
 
 
 def test_raw_requests_store_totals_and_edge_dates_and_quarantine_the_rest(spark, tmp_path, out_dir):
-    entry = {"node": {"itemId": 1, "invoiceId": "x", "price": 2, "quantity": 1.5, "total": 9}, "edge": {"date": str(DAY)}}
+    node = {"itemId": 1, "invoiceId": "x", "price": 2, "quantity": 1.5, "total": 9}
+    entry = {"node": node, "edge": {"date": str(DAY)}}
     inputs = [
         {"id": 1, "items": {"create": entry}},
         [{"id": "1"}, {"id": "2"}],
@@ -143,9 +188,6 @@ def test_raw_requests_store_totals_and_edge_dates_and_quarantine_the_rest(spark,
         "item_nodes": [("g1:0:0:0", "1", "x", 2.0, 1.5, 9.0)],
         "belongs_to": [("g1:0:0:0", "1", DAY)],
     }
-    assert rows_of(store.read(REQUEST_QUARANTINE).select("seq", "reason", "faults.path")) == [
-        (1, "created_earlier", []),
-        (3, "repeated", []),
-        (4, "stored", []),
-        (5, "invalid", ["input[0].colour"]),
-    ]
+    reasons = {1: "created_earlier", 3: "repeated", 4: "stored", 5: "invalid"}
+    assert rows_of(store.read(REQUEST_QUARANTINE)) == [(*requests[seq], reason) for seq, reason in reasons.items()]
+    assert rows_of(store.read(REQUEST_FAULTS)) == [(5, "input[0].colour", "unknown")]

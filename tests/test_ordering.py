@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallygraph.operators.ordering import along_keys, ascending, descending, number_rows, page, page_with_info
+from tallygraph.operators.ordering import ascending, descending, number_rows, page, page_with_info
+from tallygraph.operators.windows import along_keys, legs
 from tests.comparison import rows_of
 from tests.support import frame, settings
 
@@ -35,6 +36,15 @@ def test_scans_carry_across_block_borders(spark, rows):
     assert rows_of(scanned) == rows_of(expected)
 
 
+def test_legs_give_each_key_in_order_and_in_bounded_parts(rows):
+    rows = rows.dropna(subset="key")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("seq"))
+    expected = rows.withColumn("leg", F.floor((place - 1) / 60))
+    found = [rows_of(leg) for leg in legs(rows, "key", ["seq"], 60)]
+    assert found == [rows_of(expected.where(F.col("leg") == number).drop("leg")) for number in range(len(found))]
+    assert sum(map(len, found)) == rows.count() > len(found[0])
+
+
 def test_numbers_follow_the_order_with_null_highest(rows):
     numbered = number_rows(rows, [ascending("key"), descending("value"), "seq"]).orderBy("row_no").collect()
     expected = sorted(numbered, key=lambda r: (r.key is None, r.key, r.value is not None, -(r.value or 0), r.seq))

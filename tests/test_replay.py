@@ -26,9 +26,10 @@ def assert_same_graph(graph, ledger):
 
 def replay_one_by_one(data_dir, key_prefix):
     ledger = Ledger(data_dir, key_prefix)
-    logs = {"Invoice": ("invoice_changes", ledger.change_invoice), "InvoiceItem": ("item_changes", ledger.change_item)}
-    requests = {(r["sent_at"], kind, r["seq"]): r for kind, (log, _) in logs.items() for r in tables.read(data_dir, log)}
-    statuses = [(kind, seq, status_of(logs[kind][1], request)) for (_, kind, seq), request in sorted(requests.items())]
+    logs = {"Invoice": "invoice_changes", "InvoiceItem": "item_changes"}
+    apply = {"Invoice": ledger.change_invoice, "InvoiceItem": ledger.change_item}
+    requests = {(r["sent_at"], kind, r["seq"]): r for kind, log in logs.items() for r in tables.read(data_dir, log)}
+    statuses = [(kind, seq, status_of(apply[kind], request)) for (_, kind, seq), request in sorted(requests.items())]
     return ledger, sorted(statuses)
 
 
@@ -43,7 +44,7 @@ def test_replay_of_the_sample_logs(spark, small_dir, out_dir):
 
 def test_replay_of_tangled_logs_in_several_legs(spark, awkward_dir, cluster_like):
     logs = (read_table(spark, awkward_dir, name) for name in ("invoice_changes", "item_changes"))
-    change = replay(read_invoice_graph(spark, awkward_dir), *logs, leg_length=200)
+    change = replay(read_invoice_graph(spark, awkward_dir), *logs, "g8", leg_length=200)
     ledger, statuses = replay_one_by_one(awkward_dir, "g8")
     assert rows_of(change.outcome.select("node_type", "seq", "status")) == statuses
     assert {"unique_id", "one_parent", "price: missing", "overflow"} <= {row.reason for row in change.outcome.collect()}
@@ -59,7 +60,11 @@ def test_an_invoice_can_be_deleted_once_its_items_have_left_by_requests_that_do_
         invoice_nodes=[("a", None, None), ("other", None, None)],
         item_nodes=[(uid, "1", "a", 1.0, 1.0, None) for uid in ("moves", "goes")],
         belongs_to=[("moves", "a", None), ("goes", "a", None)],
-        invoice_changes=[at(1, op="rename", id="a", new_id="b"), at(3, op="delete", id="b"), at(5, op="delete", id="b")],
+        invoice_changes=[
+            at(1, op="rename", id="a", new_id="b"),
+            at(3, op="delete", id="b"),
+            at(5, op="delete", id="b"),
+        ],
         item_changes=[at(2, op="move", uid="moves", target_id="other"), at(4, op="delete", uid="goes")],
     )
     outcome = replay_all_changes(spark, data_dir, out_dir)
@@ -77,9 +82,13 @@ def test_nested_requests_apply_whole_and_in_order(spark, tmp_path, seed):
         item_nodes=[(uid, "1", "a", 1.0, 1.0, None) for uid in uids],
         belongs_to=[(uid, random.choice(invoices), None) for uid in uids for _ in range(random.randrange(4))],
     )
-    requests = [(seq, random.choice([*invoices * 4, "gone", None]), None, f"p{seq}", random.choice([["pos"], None])) for seq in range(120)]
+    requests = [
+        (seq, random.choice([*invoices * 4, "gone", None]), None, f"p{seq}", random.choice([["pos"], None]))
+        for seq in range(120)
+    ]
     operations = [
-        (seq, position, random.choices([*OPERATIONS, "merge"], [8, 2, 8, 8, 3, 0.3])[0], random.choice([*uids, "gone", None]))
+        (seq, position, random.choices([*OPERATIONS, "merge"], [8, 2, 8, 8, 3, 0.3])[0])
+        + (random.choice([*uids, "gone", None]),)
         + ("9", "x", random.choice([2.0, 3.0] * 8 + tables.BAD_NUMBERS), 1.0, None, random.choice(tables.DAYS))
         + (random.choice([["price"], ["item_id", "total"], None]),)
         for seq in range(120)
@@ -87,13 +96,13 @@ def test_nested_requests_apply_whole_and_in_order(spark, tmp_path, seed):
     ]
     requests, operations = frame(spark, REQUEST, requests), frame(spark, OPERATION, operations)
 
-    change = apply_nested(read_invoice_graph(spark, data_dir), requests, operations)
+    change = apply_nested(read_invoice_graph(spark, data_dir), requests, operations, "g1")
 
     ledger, steps = Ledger(data_dir, "g1"), operations.toArrow().to_pylist()
-    statuses = [
-        (request["seq"], status_of(ledger.run_nested, request, [step for step in steps if step["seq"] == request["seq"]]))
-        for request in requests.toArrow().sort_by("seq").to_pylist()
-    ]
+    statuses = []
+    for request in requests.toArrow().sort_by("seq").to_pylist():
+        own_steps = [step for step in steps if step["seq"] == request["seq"]]
+        statuses.append((request["seq"], status_of(ledger.run_nested, request, own_steps)))
     assert rows_of(change.outcome.select("seq", "status")) == statuses
     assert_same_graph(change.graph, ledger)
     assert min(change.report.values()) > 0

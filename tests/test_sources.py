@@ -3,7 +3,6 @@
 import json
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallygraph import GraphStore
 from tallygraph.models import INVOICE_GRAPH, INVOICES_CSV, ITEMS_CSV
-from tallygraph.plans import database, documents
+from tallygraph.plans import database, documents, loads, traversals
+from tallygraph.plans.common import invoice_store
 from tallygraph.sources.csv_files import read_csv, read_lines
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.delivery import FolderConsumer, deliver
@@ -21,7 +21,7 @@ from tallygraph.sources.tables import read_invoice_graph
 from tallygraph.workspace import shared_folder
 from tests import tables
 from tests.comparison import rows_of
-from tests.support import frame, settings
+from tests.support import contents, frame, settings, written_store
 
 
 def test_csv_fields_bind_by_position_and_quoted_empty_text_is_not_null(spark, tmp_path):
@@ -44,7 +44,8 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
         (tmp_path / branch / "invoices.csv").write_text("".join(f"{number}\n" for number in range(1, 1001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         lines = read_lines(spark, str(tmp_path))
-    assert rows_of(lines.select("line_no", "line_text")) == sorted([(number, str(number)) for number in range(1, 1001)] * 2)
+    expected = [(number, str(number)) for number in range(1, 1001)] * 2
+    assert rows_of(lines.select("line_no", "line_text")) == sorted(expected)
 
 
 @pytest.fixture
@@ -67,13 +68,15 @@ def test_the_daily_load_reads_from_a_database(spark, derby, out_dir):
     invoices = [(1, day, ""), (2**40, None, text), (3, day, None)]
     items = [(1, 1, 0.1, Decimal("1.25")), (2**41, 2**40, 5.0, Decimal("-2.00")), (3, None, None, None)]
     frame(spark, "ID bigint, ISSUE_DATE date, POS string", invoices).write.jdbc(derby.url, "invoices")
-    frame(spark, "ID bigint, INVOICE_ID bigint, PRICE double, QUANTITY decimal(10,2)", items).write.jdbc(derby.url, "invoice_items")
+    item_columns = "ID bigint, INVOICE_ID bigint, PRICE double, QUANTITY decimal(10,2)"
+    frame(spark, item_columns, items).write.jdbc(derby.url, "invoice_items")
 
     assert rows_of(database.items_with_invoices(spark, derby, rows_per_task=1)) == [
         (1, 1, day, "", 0.1, Decimal("1.25")),
         (2**41, 2**40, None, text, 5.0, Decimal("-2.00")),
     ]
-    assert rows_of(database.load_from_database(spark, derby, out_dir).added.parents) == [("1", day, ""), (str(2**40), None, text)]
+    load = loads.load_source(*database.snapshot_source(spark, derby), out_dir)
+    assert rows_of(load.added.parents) == [("1", day, ""), (str(2**40), None, text)]
 
 
 def test_delivered_payloads_parse_back_to_the_documents(spark, awkward_dir, out_dir):
@@ -85,12 +88,14 @@ def test_delivered_payloads_parse_back_to_the_documents(spark, awkward_dir, out_
         del document["sent_at"]
         assert json.loads(row.payload) == json.loads(json.dumps({"input": document}), parse_constant=str)
         entries = (document["items"] or {}).get("create") or []
-        assert (row.id, row.issued, row.pos, row.entry_count) == (document["id"], document["issued"], document["pos"], len(entries))
+        assert (row.id, row.issued, row.pos) == (document["id"], document["issued"], document["pos"])
+        assert row.entry_count == len(entries)
 
 
 def test_a_failed_delivery_fails_the_run_and_a_retry_loses_nothing(spark, tmp_path, cluster_like):
     payloads = spark.range(100, numPartitions=2).select(F.col("id").alias("seq"), F.lit("{}").alias("payload"))
-    folder, outage, hiccup = FolderConsumer(spark, str(tmp_path / "inbox")), tmp_path / "outage over", tmp_path / "hiccup over"
+    folder = FolderConsumer(spark, str(tmp_path / "inbox"))
+    outage, hiccup = tmp_path / "outage over", tmp_path / "hiccup over"
 
     def unreliable(batch):
         if 40 in batch["seq"].to_pylist() and not hiccup.exists():
@@ -113,7 +118,8 @@ def test_an_unfinished_save_is_never_read_as_a_graph(spark, awkward_dir, out_dir
         GraphStore.open(spark, out_dir, INVOICE_GRAPH)
 
     GraphStore(spark, out_dir, INVOICE_GRAPH).save(graph.tables)
-    failing = {"invoice_nodes": graph.parents.limit(1), "belongs_to": graph.edges.where(F.assert_true(F.lit(False)).isNull())}
+    unwritable = graph.edges.where(F.assert_true(F.lit(False)).isNull())
+    failing = {"invoice_nodes": graph.parents.limit(1), "belongs_to": unwritable}
     with pytest.raises(PySparkException):
         GraphStore(spark, out_dir, INVOICE_GRAPH).save(failing)
     assert rows_of(GraphStore.open(spark, out_dir, INVOICE_GRAPH).graph.parents) == rows_of(graph.parents)
@@ -127,8 +133,41 @@ def test_of_two_concurrent_writers_only_the_first_commits(spark, out_dir):
     assert rows_of(Dataset(spark, out_dir).read("numbers")) == [(0,)]
 
 
+def test_compaction_keeps_the_rows_and_earlier_versions_stay_readable(spark, out_dir):
+    dataset = Dataset(spark, out_dir)
+    for start in (0, 10, 20):
+        dataset.write(append={"numbers": spark.range(start, start + 10, numPartitions=3)})
+        dataset.commit(batches={"feed": start})
+    dataset.compact()
+
+    compacted = Dataset(spark, out_dir)
+    assert rows_of(compacted.read("numbers")) == rows_of(spark.range(30))
+    assert (len(compacted.read("numbers").inputFiles()), compacted.count("numbers")) == (1, 30)
+    assert compacted.batches == {"feed": 20}
+    assert rows_of(Dataset(spark, out_dir, version=2).read("numbers")) == rows_of(spark.range(20))
+
+
+def test_new_keys_avoid_stored_ones_and_those_of_earlier_commits(spark, tmp_path, out_dir):
+    items = [(uid, "1", "1", 1.0, 1.0, None) for uid in ("g2:1", "g3:", "g40:1")]
+    graph = read_invoice_graph(spark, tables.write(tmp_path, item_nodes=items))
+    store = GraphStore(spark, out_dir, INVOICE_GRAPH)
+    assert store.new_key_prefix() == "g1"
+    store.save(graph.tables)
+    assert store.new_key_prefix() == "g4"
+
+
+def test_jobs_read_and_go_on_from_a_graph_that_another_job_wrote(spark, awkward_dir, tmp_path):
+    loaded = loads.daily_invoice_load(spark, awkward_dir, f"{tmp_path}/daily")
+    dear = traversals.where_some(spark, f"{tmp_path}/daily/graph", "price > 100")
+    assert rows_of(dear.select("id")) == rows_of(loaded.where("price > 100").select("invoice_id").distinct()) != []
+
+    copy = invoice_store(spark, f"{tmp_path}/daily/graph", f"{tmp_path}/copy")
+    assert contents(copy.graph) == contents(written_store(spark, f"{tmp_path}/daily").graph)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

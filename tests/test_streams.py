@@ -23,7 +23,9 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_runs_that_die_before_or_after_their_commit_lose_and_double_nothing(spark, tmp_path, out_dir, monkeypatch, name):
+def test_runs_that_die_before_or_after_their_commit_lose_and_double_nothing(
+    spark, tmp_path, out_dir, monkeypatch, name
+):
     rows = tables.awkward()
     arriving = rows.pop(FEEDS[name])
     if name != "incremental_load":
