@@ -1 +1,15 @@
-"""DataFrame operators that work for any declared graph schema."""
+"""DataFrame operators that work for any declared graph schema.
+
+Building blocks that stay spread over the cluster when one key is hot:
+    keyed, ordering, windows, chains, claims, components, estimates
+From rows to documents to a graph:
+    constraints, nesting, projection, validation, loading, requests, sending
+Reading a graph:
+    traversal
+Changing a graph; these return a ``Change``, which ``GraphStore.apply`` commits:
+    updates, arithmetic, links, deletes, nested_mutations, replay (with sequencing), repair, sync
+Looking after a graph and its source:
+    audit, comparison, history, plausibility
+Graphs that have no schema:
+    profiling, views, migration
+"""

@@ -17,13 +17,12 @@ from tallygraph.schema import NodeType
 from tallygraph.workspace import ScratchTable, materialize
 
 OPERATIONS = ("add", "subtract", "multiply", "divide")
-LEG_LENGTH = 250_000
 
 # Spark copies a list to add to it. Gathering failures in runs of this many steps keeps those copies short.
 _RUN_LENGTH = 500
 
 
-def apply_arithmetic(graph: Graph, node_type: NodeType, requests: DataFrame, leg_length: int = LEG_LENGTH) -> Change:
+def apply_arithmetic(graph: Graph, node_type: NodeType, requests: DataFrame, leg_length: int | None = None) -> Change:
     """Apply requests ``(seq, key, op, field_name, operand)``; those for unknown nodes do nothing.
 
     An impossible request is refused with a reason, and later ones still apply. The outcome has each addressed
@@ -56,7 +55,7 @@ def step_fault(node_type: NodeType) -> Column:
 
 
 def run_steps(
-    nodes: DataFrame, node_type: NodeType, steps: DataFrame, leg_length: int = LEG_LENGTH
+    nodes: DataFrame, node_type: NodeType, steps: DataFrame, leg_length: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Run distinct steps that have no ``step_fault``. Besides the four operations, the op 'set' stores its operand.
 

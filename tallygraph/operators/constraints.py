@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.graph import Graph
+from tallygraph.graph import PAIR, Graph
 from tallygraph.operators.keyed import Keys, flag, key_list, lookup, unknown_keys
 from tallygraph.operators.ordering import Order, number_rows
 from tallygraph.schema import CsvTable
-from tallygraph.workspace import materialize, materialize_all
+from tallygraph.workspace import materialize_all, measure, side_by_side
 
 
 def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
@@ -86,23 +87,25 @@ def between_nodes(graph: Graph, rows: DataFrame) -> DataFrame:
     return lookup(lookup(rows, graph.parent_ends, "dst"), graph.child_ends, "src").select(rows.columns)
 
 
-def without_dangling_edges(graph: Graph) -> Graph:
-    """The graph without the edges that lack an end. The edges are not shuffled while such ends are few."""
-    no_parent, no_child = materialize_all(
-        unknown_keys(graph.edges, graph.parent_ends, "dst"), unknown_keys(graph.edges, graph.child_ends, "src")
-    )
-    edges = lookup(lookup(graph.edges, no_parent, "dst", "left_anti"), no_child, "src", "left_anti")
-    return replace(graph, edges=edges.select(graph.edges.columns))
+def without_dangling_edges(graph: Graph, ends: Sequence[str] = PAIR) -> Graph:
+    """The graph without the edges whose node at one of ``ends`` is not stored.
+
+    Only the missing keys are joined to the edges, which are therefore not shuffled while those are few.
+    """
+    stored = {"src": graph.child_ends, "dst": graph.parent_ends}
+    searches = [partial(measure, unknown_keys(graph.edges, stored[end], end)) for end in ends]
+    edges = graph.edges
+    for end, missing in zip(ends, side_by_side(edges.sparkSession, searches), strict=True):
+        if missing.count:
+            edges = lookup(edges, missing.rows, end, "left_anti").select(edges.columns)
+    return replace(graph, edges=edges)
 
 
 def cardinality_violations(graph: Graph) -> DataFrame:
     """The children that do not have exactly one edge to a stored parent, with ``edge_count`` and ``parent_count``."""
-    key = graph.schema.child.key
-    no_parent = materialize(unknown_keys(graph.edges, graph.parent_ends, "dst"))
-    counts = (
-        lookup(graph.edges, no_parent, "dst", "left_anti")
-        .groupBy(F.col("src").alias(key))
-        .agg(F.count("*").alias("edge_count"), F.count_distinct("dst").alias("parent_count"))
+    key, edges = graph.schema.child.key, without_dangling_edges(graph, ["dst"]).edges
+    counts = edges.groupBy(F.col("src").alias(key)).agg(
+        F.count("*").alias("edge_count"), F.count_distinct("dst").alias("parent_count")
     )
     counted = graph.children.join(counts, key, "left").fillna(0, ["edge_count", "parent_count"])
     return counted.where(F.col("edge_count") != 1)

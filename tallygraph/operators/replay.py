@@ -23,7 +23,7 @@ from tallygraph.operators.constraints import without_dangling_edges
 from tallygraph.operators.history import replay_log
 from tallygraph.operators.keyed import latest, lookup, overlay, with_keys_of
 from tallygraph.operators.ordering import number_rows
-from tallygraph.operators.sequencing import LEG_LENGTH, LINKING, created_token, decide, stored_token
+from tallygraph.operators.sequencing import LINKING, created_token, decide, stored_token
 from tallygraph.operators.updates import first_fault, patch_fault
 from tallygraph.schema import GraphSchema
 from tallygraph.workspace import Written, materialize, measure, side_by_side
@@ -32,7 +32,7 @@ REFUSED_CHANGES = "refused_changes"
 
 
 def replay(
-    graph: Graph, parent_log: DataFrame, child_log: DataFrame, key_prefix: str, leg_length: int = LEG_LENGTH
+    graph: Graph, parent_log: DataFrame, child_log: DataFrame, key_prefix: str, leg_length: int | None = None
 ) -> Change:
     """Apply both logs in order of ``sent_at``; at the same instant parents go first, and then ``seq`` decides.
 

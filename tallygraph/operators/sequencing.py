@@ -24,7 +24,6 @@ from tallygraph.operators.windows import legs
 from tallygraph.workspace import ScratchTable, materialize
 
 LINKING = ("create", "connect", "connect_or_create", "move")
-LEG_LENGTH = 500_000
 
 # Prefixes that keep the two kinds of slot apart, and the two kinds of token.
 _ID, _CHILD = "id ", "child "
@@ -45,7 +44,7 @@ def created_token(turn: Column) -> Column:
     return F.concat(F.lit(_CREATED), turn.cast("string"))
 
 
-def decide(graph: Graph, requests: DataFrame, leg_length: int = LEG_LENGTH) -> tuple[DataFrame, DataFrame]:
+def decide(graph: Graph, requests: DataFrame, leg_length: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide requests that have a ``turn`` from 1, whose values are valid, and whose child, if any, exists.
 
     Returns each ``turn`` with its ``verdict`` ('applied', 'unmatched', 'unique_id' or 'one_parent') and the

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import any_of, computed_once, document_fault, length_of, list_where, named
+from tallygraph.functions.scalars import any_of, document_fault, length_of, list_where, named
 from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.operators.nesting import DocumentLayout, entries_of, map_source
 from tallygraph.schema import GraphSchema, SourceMapping
@@ -34,40 +34,33 @@ def document_faults(documents: DataFrame, schema: GraphSchema) -> Column:
 
 
 def check_documents(documents: DataFrame, schema: GraphSchema) -> DataFrame:
-    """One row per document: ``seq``, the parent's members, ``entry_count``, ``bad_entries`` and ``valid``.
+    """One row per document: ``seq``, its key, ``entry_count``, ``bad_entries`` and whether it is ``valid``.
 
-    If the pieces of a document do not add up to exactly one whole, as when a source repeats a primary key,
-    the job fails.
+    If the rows of a document do not add up to exactly one whole, as when a source repeats a primary key,
+    the job fails. Entries are checked as rows, which Spark compiles, and not by a lambda, which it interprets.
     """
-    layout, entries = DocumentLayout(documents, schema), entries_of(schema)
-    head = {field.name: value for field, value in layout.head().items()}
-    bad_entries = F.filter(entries, lambda entry: _any_broken(_entry_rules(layout, entry).values()))
-    counts = computed_once({"_entries": length_of(entries), "bad_entries": length_of(bad_entries)})
-
-    if "piece" in documents.columns:
-        whole = (F.count_if(F.col("piece") == 0) == 1) & (F.sum("_entries") == F.max("entry_count"))
-        error = F.raise_error(F.concat(F.lit("repeated or missing pieces in document "), F.col("seq").cast("string")))
-        checked = (
-            documents.select("seq", "piece", "entry_count", F.struct(*named(head)).alias("_head"), counts)
-            .groupBy("seq")
-            .agg(
-                F.first("_head").alias("_head"),
-                F.when(whole, F.sum("_entries")).otherwise(error).alias("_entries"),
-                F.sum("bad_entries").alias("bad_entries"),
-            )
-            .select("*", "_head.*")
-        )
-    else:
-        checked = documents.select("seq", *named(head), counts)
-    valid = ~_any_broken(_head_rules(layout).values()) & (F.col("bad_entries") == 0)
-    return checked.select("seq", *head, F.col("_entries").alias("entry_count"), "bad_entries", valid.alias("valid"))
+    layout, key = DocumentLayout(documents, schema), schema.parent.key
+    if "piece" not in documents.columns:
+        documents = documents.withColumns({"piece": F.lit(0), "entry_count": length_of(entries_of(schema))})
+    rows = documents.select("*", F.posexplode_outer(entries_of(schema)).alias("_position", "_entry"))
+
+    opens_document = (F.col("piece") == 0) & (F.coalesce("_position", F.lit(0)) == 0)
+    bad_entry = F.col("_position").isNotNull() & _any_broken(_entry_rules(layout, F.col("_entry")).values())
+    bad_head = opens_document & _any_broken(_head_rules(layout).values())
+    whole = (F.count_if(opens_document) == 1) & (F.count("_position") == F.max("entry_count"))
+    error = F.raise_error(F.concat(F.lit("repeated or missing pieces in document "), F.col("seq").cast("string")))
+    return rows.groupBy("seq", key).agg(
+        F.count("_position").alias("entry_count"),
+        F.count_if(bad_entry).alias("bad_entries"),
+        F.when(whole, F.count_if(bad_entry) + F.count_if(bad_head) == 0).otherwise(error).alias("valid"),
+    )
 
 
 def check_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping, **summaries: Column) -> DataFrame:
     """``check_documents`` for the documents that an extract would make, without nesting anything.
 
-    Rows also have ``bad_values``, a struct counting the faults per child member, and any ``summaries``,
-    which are aggregates over the children's struct ``node``.
+    Rows also have the parent's members; ``bad_values``, a struct counting the faults per child member; and any
+    ``summaries``, which are aggregates over the children's struct ``node``.
     """
     heads, nodes = map_source(parents, children, mapping)
     node_rules = {field.name: document_fault(F.col("node")[field.name], field) for field in mapping.node_fields}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions.scalars import named
 from tallygraph.operators.keyed import Keys, key_list, lookup
 from tallygraph.operators.ordering import Order, in_blocks
-from tallygraph.session import HOT_KEY_ROWS
+from tallygraph.session import HOT_KEY_ROWS, LEG_LENGTH
 from tallygraph.workspace import materialize, measure
 
 
@@ -67,13 +67,13 @@ def along_keys(
     return scanned if hot is None else scanned.unionByName(_scan_blocks(hot, keys, order, scans))
 
 
-def legs(rows: DataFrame, keys: Keys, order: Order, length: int) -> Iterator[DataFrame]:
+def legs(rows: DataFrame, keys: Keys, order: Order, length: int | None = None) -> Iterator[DataFrame]:
     """The first ``length`` rows of every key, then the next ``length``, and so on until all are given.
 
     Work that must go through a key step by step can take one leg at a time, and so never holds more of a key than
     that. Only the keys with more than one leg are sorted. ``rows`` is scanned more than once.
     """
-    keys = key_list(keys)
+    keys, length = key_list(keys), length or LEG_LENGTH.read(rows.sparkSession)
     short, long, longest = _split_by_size(rows, keys, length)
     if long is None:
         yield short
@@ -85,14 +85,12 @@ def legs(rows: DataFrame, keys: Keys, order: Order, length: int) -> Iterator[Dat
 
 
 def _split_by_size(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None, int]:
-    """The rows of keys with at most ``limit`` rows, those of the other keys if there are any, and the largest size."""
-    sizes = rows.groupBy(keys).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        return rows, None, largest
-    large = materialize(sizes.where(F.col("count") > limit).select(keys))
-    small_rows, large_rows = (lookup(rows, large, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
-    return small_rows, large_rows, largest
+    """The rows of keys with at most ``limit`` rows; and the rows and largest size of other keys, if there are any."""
+    large = measure(rows.groupBy(keys).count().where(F.col("count") > limit), largest=F.max("count"))
+    if not large.count:
+        return rows, None, 0
+    small_rows = lookup(rows, large.rows, keys, "left_anti", nulls_match=True)
+    return small_rows, lookup(rows, large.rows, keys, "left_semi", nulls_match=True), large.metrics["largest"]
 
 
 def _scan_blocks(rows: DataFrame, keys: list[str], order: Order, scans: _Scans) -> DataFrame:

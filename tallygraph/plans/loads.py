@@ -44,10 +44,12 @@ def daily_invoice_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def daily_invoice_load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily job that sets invalid invoices aside whole and goes on. Returns what became of each document."""
-    load = load_source(*read_source(spark, data_dir), out_dir, "quarantine")
-    return _with_stored(load, _with_edge_counts(load.added).select("id", "item_count")).select(
+    invoices, items = read_source(spark, data_dir)
+    load = load_source(invoices, items, out_dir, "quarantine")
+    documents = _with_stored(load, _edge_counts(load.added)).join(invoices.withColumnRenamed("id", "seq"), "seq")
+    return documents.select(
         "id",
-        F.col("issued").try_cast("date"),
+        F.col("issue_date").alias("issued"),
         "pos",
         "status",
         F.col("entry_count").alias("item_count"),
@@ -86,7 +88,8 @@ def load_other_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     per_customer = connections(load.added.to_children).groupBy("id")
     stored = per_customer.agg(F.count("*").alias("orders"), F.max("placed").alias("last_placed"))
     orders_stored = F.coalesce("stored.orders", F.lit(0)).alias("orders_stored")
-    return _with_stored(load, stored).select("id", "name", "status", orders_stored, "stored.last_placed")
+    documents = _with_stored(load, stored).join(customers.select("c_custkey", "c_name").toDF("seq", "name"), "seq")
+    return documents.select("id", "name", "status", orders_stored, "stored.last_placed")
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +121,13 @@ def _load_waiting_documents(spark: SparkSession, data_dir: str, out_dir: str | N
     return outcome.select("seq", "id", "status", "rule", "stored.issued", items_stored)
 
 
+def _edge_counts(added: Graph) -> DataFrame:
+    """The ``item_count`` of each invoice to which a load linked items. A load writes exactly one edge per item."""
+    return added.edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("item_count"))
+
+
 def _with_edge_counts(added: Graph) -> DataFrame:
-    """The invoices that a load wrote, each with its ``item_count``. A load writes exactly one edge per item."""
-    counts = added.edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("item_count"))
-    return added.parents.join(counts, "id", "left").fillna(0, ["item_count"])
+    return added.parents.join(_edge_counts(added), "id", "left").fillna(0, ["item_count"])
 
 
 def _with_stored(load: Load, stored: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.functions import aggregates as A
 from tallygraph.functions.labels import has_all_labels, label_set_name
-from tallygraph.models import INVOICE, INVOICE_GRAPH, ITEM
-from tallygraph.operators import migration, profiling
+from tallygraph.models import BELONGS_TO, INVOICE, INVOICE_GRAPH, ITEM
+from tallygraph.operators import migration, profiling, views
+from tallygraph.operators.traversal import aggregate_related
 from tallygraph.plans.common import output_folder
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_store import GraphStore
@@ -33,6 +35,20 @@ def rebuild_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.type_definitions(_nodes(spark, data_dir), _edges(spark, data_dir))
 
 
+def read_inferred_nodes(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = INVOICE.name,
+    edge_type: str = BELONGS_TO.name,
+    direction: str = "in",
+    other_label: str = ITEM.name,
+) -> DataFrame:
+    """The nodes with a label, with a typed column for each property found and their number of neighbours."""
+    nodes, edges = _nodes_to_parse(spark, data_dir), _edges(spark, data_dir)
+    hop = views.inferred_hop(nodes, edges, [label], edge_type, direction, [other_label])
+    return aggregate_related(hop, {"neighbour_count": A.count()}).withColumnRenamed(hop.start_key, "node_id")
+
+
 def approx_property_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each property has; one that comes close to its count may be a key."""
     return profiling.estimate_distinct_values(_nodes_to_parse(spark, data_dir))

@@ -55,6 +55,9 @@ PIECE_SIZE = Limit("spark.tallygraph.pieceSize", 10_000)
 # A key with more rows than this is split over many tasks when its rows are scanned in order.
 HOT_KEY_ROWS = Limit("spark.tallygraph.hotKeyRows", 20_000)
 
+# The most requests that one pass takes from a chain in which each depends on the one before.
+LEG_LENGTH = Limit("spark.tallygraph.legLength", 200_000)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""

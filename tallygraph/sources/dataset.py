@@ -33,9 +33,14 @@ class Table:
     parts: Sequence[str] = ()
     rows_in_parts: int = 0
 
-    def with_part(self, part: str, rows: int) -> "Table":
-        """This table with one more folder of ``rows`` rows."""
-        return Table(self.schema, self.file_format, self.adopted, [*self.parts, part], self.rows_in_parts + rows)
+    def with_part(self, part: str, written: Written) -> "Table":
+        """This table with one more folder. Columns that only some folders have are null in the others."""
+        schema = StructType.fromJson(self.schema).toNullable()
+        if schema != written.rows.schema:
+            no_rows = read_folders(written.rows.sparkSession, [], schema)
+            schema = no_rows.unionByName(written.rows, allowMissingColumns=True).schema
+        rows = self.rows_in_parts + written.count
+        return Table(schema.jsonValue(), self.file_format, self.adopted, [*self.parts, part], rows)
 
 
 class Dataset:
@@ -108,7 +113,7 @@ class Dataset:
         for name, rows in tables.items():
             grows = name in append and name in earlier
             table = earlier[name] if grows else Table(rows.schema.jsonValue(), file_format)
-            self._pending[name] = table.with_part(part, written[name].count)
+            self._pending[name] = table.with_part(part, written[name])
         return written
 
     def commit(self, report: Mapping[str, Any] | None = None, batches: Mapping[str, int] | None = None) -> None:

@@ -44,9 +44,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for text that is costly to parse: a table with too few splits for the cores is dealt out."""
+    """``read_table`` for text that costs far more to parse than to shuffle.
+
+    A table of at most one split per core is dealt out first, since all its rows may lie in a single row group.
+    """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:

@@ -147,6 +147,14 @@ def test_compaction_keeps_the_rows_and_earlier_versions_stay_readable(spark, out
     assert rows_of(Dataset(spark, out_dir, version=2).read("numbers")) == rows_of(spark.range(20))
 
 
+def test_an_append_may_bring_new_columns(spark, out_dir):
+    dataset = Dataset(spark, out_dir)
+    dataset.save({"log": frame(spark, "seq bigint, note string", [(1, "a")])})
+    dataset.write(append={"log": frame(spark, "piece bigint, seq bigint", [(0, 2)])})
+    dataset.commit()
+    assert rows_of(Dataset(spark, out_dir).read("log")) == [(1, "a", None), (2, None, 0)]
+
+
 def test_new_keys_avoid_stored_ones_and_those_of_earlier_commits(spark, tmp_path, out_dir):
     items = [(uid, "1", "1", 1.0, 1.0, None) for uid in ("g2:1", "g3:", "g40:1")]
     graph = read_invoice_graph(spark, tables.write(tmp_path, item_nodes=items))
