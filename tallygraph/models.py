@@ -2,6 +2,7 @@
 
 from tallygraph.schema import CsvTable, EdgeType, Field, GraphSchema, Kind, NodeType, SourceMapping
 
+# The labels, member names and required fields of the invoice graph, as senders and existing graphs spell them.
 INVOICE = NodeType(
     name="Invoice",
     table="invoice_nodes",
@@ -36,6 +37,7 @@ BELONGS_TO = EdgeType(
 
 INVOICE_GRAPH = GraphSchema(INVOICE, ITEM, BELONGS_TO)
 
+# Which source column fills which member of a document.
 INVOICE_SOURCE = SourceMapping(
     schema=INVOICE_GRAPH,
     parent_key="id",
@@ -45,6 +47,7 @@ INVOICE_SOURCE = SourceMapping(
     child_fields={"itemId": "id", "invoiceId": "invoice_id", "price": "price", "quantity": "quantity"},
 )
 
+# The names of the exported files, and their columns with the source database's types.
 INVOICES_CSV = CsvTable(
     name="invoices",
     file_name="invoices.csv",

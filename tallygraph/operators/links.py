@@ -4,6 +4,7 @@ Requests are rows with a ``seq``, the child as ``src``, the parent as ``dst`` an
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallygraph.graph import PAIR, Change, Graph
 from tallygraph.operators.constraints import between_nodes
 from tallygraph.operators.keyed import earliest, flag, latest, lookup, overlay, with_keys_of
 from tallygraph.schema import GraphSchema
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import materialize, measure, side_by_side
 
 MANY_PARENTS = "children_with_many_parents"
 NO_EDGE = "children_without_edge"
@@ -37,9 +38,15 @@ def connect_or_create(graph: Graph, requests: DataFrame) -> Change:
     """
     schema = graph.schema
     used = materialize(lookup(requests.where(F.col("dst").isNotNull()), graph.child_ends, "src"))
-    targets = measure(_resolve_parents(graph, used, creators=used), parents_created=F.count("_created_by"))
+    targets, edges = side_by_side(
+        requests.sparkSession,
+        [
+            partial(measure, _resolve_parents(graph, used, creators=used), parents_created=F.count("_created_by")),
+            partial(materialize, _last_per(PAIR, used, schema)),
+        ],
+    )
     added = {schema.parent.table: _created_parents(schema, targets.rows)}
-    linked = _link(graph.plus(added), materialize(_last_per(PAIR, used, schema)))
+    linked = _link(graph.plus(added), edges)
     parents = targets.rows.withColumn("parent_created", F.col("_created_by").isNotNull()).drop("_created_by")
     outcome = lookup(linked.outcome, parents, "dst")
     return Change(linked.graph, outcome, linked.findings, linked.report | targets.metrics, added)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,7 +16,7 @@ from tallygraph.operators.validation import check_documents, document_faults, re
 from tallygraph.schema import SourceMapping
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.staging import read_staged_documents, stage_documents
-from tallygraph.workspace import Written, materialize, measure
+from tallygraph.workspace import Written, materialize, measure, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +49,15 @@ class _Admission:
     failed: int
     stopped_at: dict[str, Any] | None = None
 
+    def report(self, extracted: int, processed: int) -> dict[str, Any]:
+        return {
+            "extracted": extracted,
+            "processed": processed,
+            "failed": self.failed,
+            "unattempted": extracted - processed - self.failed,
+            "stopped_at": self.stopped_at,
+        }
+
 
 def extract_and_load(
     parents: DataFrame,
@@ -84,6 +94,7 @@ def load_documents(
     on_error: OnError = "stop",
     notes: Mapping[str, Any] | None = None,
     batches: Mapping[str, int] | None = None,
+    keep_log: bool = False,
 ) -> Load:
     """Add documents to ``store`` in one commit, with the result of loading them one by one by their unique ``seq``.
 
@@ -92,12 +103,14 @@ def load_documents(
     Either way the rest are 'loaded', and the refused are kept with their faults in a quarantine table.
 
     ``documents`` is scanned several times and should come straight from files. ``notes`` are added to the
-    report and ``batches`` passed on to the commit. Without any documents nothing is written.
+    report and ``batches`` passed on to the commit. With ``keep_log`` the outcome is stored too.
+    Without any documents nothing is written.
     """
     if on_error not in ("stop", "quarantine"):
         raise ValueError(f"on_error must be 'stop' or 'quarantine', not {on_error!r}")
     schema, key = store.schema, store.schema.parent.key
-    checked = measure(check_documents(documents, schema))
+    check = partial(measure, check_documents(documents, schema))
+    checked, key_prefix = side_by_side(documents.sparkSession, [check, store.new_key_prefix])
     refused = measure(refusals(checked.rows, store.graph.parents, key), first=F.min(F.struct("seq", key, "rule")))
     if on_error == "stop" and refused.count:
         admission = _up_to(refused.metrics["first"], documents)
@@ -106,25 +119,18 @@ def load_documents(
         admission = _all_but(refused, documents)
 
     outcome = checked.rows.join(refused.rows.drop(key), "seq", "left").withColumn("status", admission.status)
-    added = split_documents(admission.accepted, schema, store.new_key_prefix())
-
-    def report(processed: int) -> dict[str, Any]:
-        return {
-            **(notes or {}),
-            "extracted": checked.count,
-            "processed": processed,
-            "failed": admission.failed,
-            "unattempted": checked.count - processed - admission.failed,
-            "stopped_at": admission.stopped_at,
-        }
-
+    added = split_documents(admission.accepted, schema, key_prefix)
     if not checked.count:
-        logger.info("no documents to load into %s: %s", store.path, report(0))
-        return Load(outcome, added, report(0))
-    quarantine = admission.rejected.withColumn("faults", document_faults(documents, schema))
-    written = store.write(append={**added.tables, QUARANTINE: quarantine, LOAD_LOG: outcome})
-    store.commit(report(written[schema.parent.table].count), batches)
-    return Load(written[LOAD_LOG].rows, Graph(schema, *(written[name].rows for name in added.tables)), store.report)
+        report = {**(notes or {}), **admission.report(0, 0)}
+        logger.info("no documents to load into %s: %s", store.path, report)
+        return Load(outcome, added, report)
+
+    findings = {QUARANTINE: admission.rejected.withColumn("faults", document_faults(documents, schema))}
+    if keep_log:
+        findings[LOAD_LOG] = outcome
+    written = store.write(append=added.tables | findings)
+    store.commit({**(notes or {}), **admission.report(checked.count, written[schema.parent.table].count)}, batches)
+    return Load(outcome, Graph(schema, *(written[name].rows for name in added.tables)), store.report)
 
 
 def _up_to(first_refused: Row, documents: DataFrame) -> _Admission:

@@ -106,12 +106,17 @@ def _settle(steps: DataFrame) -> DataFrame:
 
 
 def _effects() -> dict[str, Column]:
-    """What a step's request as a whole does to the step's child."""
+    """What a step's request as a whole does to the step's child.
+
+    The child is ``linked`` to the request's parent beforehand, and ``stays`` stored afterwards. The request
+    ``deletes`` it, ``relinks`` it by adding or removing that link, and ``breaks`` the rule of one parent by doing so.
+    """
     seq, history = F.col("seq"), F.col("_history")
     asks = {op: holds(F.array_contains("_asks", op)) for op in ("delete", "disconnect", "connect")}
     exists = F.col("_parents").isNotNull() & ~holds(history["deleted"] < seq)
     relinked = holds(history["relinked"]["seq"] < seq)
-    linked = exists & (F.col("_was_linked") != (relinked & (history["relinked"]["dst"] == F.col("dst"))))
+    toggled_here = relinked & (history["relinked"]["dst"] == F.col("dst"))
+    linked = exists & (F.col("_was_linked") != toggled_here)
     deletes = linked & asks["delete"]
     linked_after = asks["connect"] | (linked & ~asks["disconnect"])
     relinks = exists & ~deletes & (linked_after != linked)

@@ -6,7 +6,7 @@ fields and each carry a share of the list, numbered by ``piece`` from 0. ``entry
 of the whole list.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,11 +128,6 @@ def entries_of(schema: GraphSchema) -> Column:
     return F.col(schema.edge.member)["create"]
 
 
-def first_pieces(documents: DataFrame) -> DataFrame:
-    """One row per document."""
-    return documents.where(F.col("piece") == 0) if "piece" in documents.columns else documents
-
-
 def flatten(nested: DataFrame, entries: Column) -> DataFrame:
     """One row per ``entry`` of lists made by ``nest``, and one with a null entry for each empty list."""
     rows = nested.withColumn("entry", F.explode_outer(entries))
@@ -140,7 +135,7 @@ def flatten(nested: DataFrame, entries: Column) -> DataFrame:
 
 
 class DocumentLayout:
-    """Reads declared fields from documents, which may leave out any optional member."""
+    """Reads declared fields from documents. A member that their type lacks is left out, or is null if required."""
 
     def __init__(self, documents: DataFrame, schema: GraphSchema) -> None:
         self._schema = schema
@@ -150,20 +145,15 @@ class DocumentLayout:
 
     def head(self) -> dict[Field, Column]:
         """The parent's values."""
-        fields = self._schema.parent.fields
-        return {f: F.col(f.name) if f.name in self._head_members else _null(f) for f in fields}
+        return _values(self._schema.parent.fields, self._head_members, F.col)
 
     def node(self, entry: Column) -> dict[Field, Column]:
         """The values of an entry's child."""
-        return self._part(entry, "node", self._schema.child.fields)
+        return _values(self._schema.child.fields, self._entry_members.get("node", []), entry["node"].getField)
 
     def edge(self, entry: Column) -> dict[Field, Column]:
         """The values of an entry's edge."""
-        return self._part(entry, "edge", self._schema.edge.fields)
-
-    def _part(self, entry: Column, part: str, fields: tuple[Field, ...]) -> dict[Field, Column]:
-        present = self._entry_members.get(part, [])
-        return {f: entry[part][f.name] if f.name in present else _null(f) for f in fields}
+        return _values(self._schema.edge.fields, self._entry_members.get("edge", []), entry["edge"].getField)
 
 
 def split_documents(documents: DataFrame, schema: GraphSchema, key_prefix: str) -> Graph:
@@ -176,11 +166,13 @@ def split_documents(documents: DataFrame, schema: GraphSchema, key_prefix: str)
     place = [column for column in ("seq", "piece") if column in documents.columns]
     child_key = F.concat_ws(":", F.lit(key_prefix), *place, "_position")
     rows = documents.select(*place, schema.parent.key, F.posexplode(entries_of(schema)).alias("_position", "_entry"))
+    head, node = _stored(schema.parent.fields, layout.head()), _stored(schema.child.fields, layout.node(entry))
+    edge = _stored(schema.edge.fields, layout.edge(entry))
     return Graph(
         schema,
-        parents=first_pieces(documents).select(_stored(layout.head())).select(schema.parent.columns),
-        children=rows.select(child_key.alias(schema.child.key), *_stored(layout.node(entry))),
-        edges=rows.select(child_key.alias("src"), F.col(schema.parent.key).alias("dst"), *_stored(layout.edge(entry))),
+        parents=_first_pieces(documents).select(head).select(schema.parent.columns),
+        children=rows.select(child_key.alias(schema.child.key), *node),
+        edges=rows.select(child_key.alias("src"), F.col(schema.parent.key).alias("dst"), *edge),
     )
 
 
@@ -208,9 +200,15 @@ def _exported(fields: tuple[Field, ...]) -> list[Column]:
     return named({field.name: to_document_value(F.col(field.column), field) for field in fields})
 
 
-def _stored(values: Mapping[Field, Column]) -> list[Column]:
-    return named({field.column: to_stored_value(value, field) for field, value in values.items()})
+def _first_pieces(documents: DataFrame) -> DataFrame:
+    return documents.where(F.col("piece") == 0) if "piece" in documents.columns else documents
+
+
+def _values(fields: tuple[Field, ...], present: list[str], member: Callable[[str], Column]) -> dict[Field, Column]:
+    given = {field: member(field.name) for field in fields if field.name in present}
+    lacking = [field for field in fields if field.required and field not in given]
+    return given | {field: F.lit(None).cast(field.kind.document_type) for field in lacking}
 
 
-def _null(field: Field) -> Column:
-    return F.lit(None).cast(field.kind.document_type)
+def _stored(fields: tuple[Field, ...], values: Mapping[Field, Column]) -> list[Column]:
+    return named({field.column: to_stored_value(values.get(field, F.lit(None)), field) for field in fields})

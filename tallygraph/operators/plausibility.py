@@ -4,7 +4,7 @@ Every model is a handful of grouped statistics, so fitting is aggregation and ap
 None depends on how the rows are partitioned, so reruns agree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +24,16 @@ _LARGEST_LOG = 700.0
 # A group of this many rows is trusted half way; smaller ones lean more on the overall statistic.
 _PRIOR_ROWS = 2
 _PRIOR_ROWS_FOR_SPREAD = 20
+_PRIOR_ROWS_FOR_TAIL = 1000
 
-# The interquartile range of a standard normal distribution, and the least spread that a measure is given.
+# The interquartile range and 99th percentile of a standard normal distribution, and the least spread of a measure.
 _NORMAL_IQR = 1.349
+_NORMAL_TAIL = 2.326
 _LEAST_SPREAD = 0.25
 
 _CENT = 0.01
 _MEDIAN = {"median": 0.5}
-_QUARTILES = {"low": 0.25, "centre": 0.5, "high": 0.75}
+_LANDMARKS = {"low": 0.25, "centre": 0.5, "high": 0.75, "tail": 0.99}
 
 
 def log_scale(number: Column) -> Column:
@@ -106,12 +108,14 @@ def swap_scores(examples: DataFrame, pairs: DataFrame, group: str) -> DataFrame:
     return weighed.groupBy(group).agg(pair_count.alias("pair_count"), score.alias("swap_score"))
 
 
-def outlier_scores(rows: DataFrame, group: str, measures: Mapping[str, Column]) -> DataFrame:
+def outlier_scores(
+    rows: DataFrame, group: str, measures: Mapping[str, Column], long_tailed: Collection[str] = ()
+) -> DataFrame:
     """Add how far each row lies from the usual rows of its group: ``score`` and the measure behind it, ``reason``.
 
     The score is the largest excess of any of the log-scale ``measures`` over the group's median, in robust standard
     deviations; negate a measure whose low values are the suspicious ones. Small groups borrow their median and
-    spread from all rows.
+    spread from all rows. For ``long_tailed`` measures, values up to the 99th percentile count as ordinary.
     """
 
     def excess(name: str, value: Column) -> Column:
@@ -119,25 +123,28 @@ def outlier_scores(rows: DataFrame, group: str, measures: Mapping[str, Column])
         return F.struct(((value - usual["centre"]) / usual["spread"]).alias("score"), F.lit(name).alias("reason"))
 
     worst = F.array_max(F.array(*(excess(name, value) for name, value in measures.items())))
-    scored = lookup(rows, _norms(rows, group, measures), group, nulls_match=True).withColumn("_worst", worst)
+    norms = _norms(rows, group, measures, long_tailed)
+    scored = lookup(rows, norms, group, nulls_match=True).withColumn("_worst", worst)
     score = F.greatest(F.round("_worst.score", 3), F.lit(0.0))
     return scored.select(*rows.columns, score.alias("score"), "_worst.reason")
 
 
-def _norms(rows: DataFrame, group: str, measures: Mapping[str, Column]) -> DataFrame:
+def _norms(rows: DataFrame, group: str, measures: Mapping[str, Column], long_tailed: Collection[str]) -> DataFrame:
     """Per group, ``_norms``: a map from each measure to its usual ``centre`` and ``spread``."""
     values = rows.select(group, *named(measures)).unpivot(group, list(measures), "measure", "value")
     cells = materialize(values.groupBy(group, "measure", on_grid(F.col("value"), _LOG_STEP).alias("value")).count())
-    own = grid_quantiles(cells, [group, "measure"], F.col("value"), _QUARTILES, _LOG_STEP)
-    overall = grid_quantiles(cells, ["measure"], F.col("value"), _QUARTILES, _LOG_STEP)
+    own = grid_quantiles(cells, [group, "measure"], F.col("value"), _LANDMARKS, _LOG_STEP)
+    overall = grid_quantiles(cells, ["measure"], F.col("value"), _LANDMARKS, _LOG_STEP)
     # The overall statistics are one row per measure.
-    both = own.join(F.broadcast(overall.select("measure", F.struct(*_QUARTILES).alias("overall"))), "measure")
+    both = own.join(F.broadcast(overall.select("measure", F.struct(*_LANDMARKS).alias("overall"))), "measure")
 
     def blend(name: str, prior_rows: int) -> Column:
         return (F.col(name) * F.col("count") + F.col(f"overall.{name}") * prior_rows) / (F.col("count") + prior_rows)
 
     spread = (blend("high", _PRIOR_ROWS_FOR_SPREAD) - blend("low", _PRIOR_ROWS_FOR_SPREAD)) / _NORMAL_IQR
-    norm = {"centre": blend("centre", _PRIOR_ROWS), "spread": F.greatest(spread, F.lit(_LEAST_SPREAD))}
+    reach = (blend("tail", _PRIOR_ROWS_FOR_TAIL) - blend("centre", _PRIOR_ROWS_FOR_TAIL)) / _NORMAL_TAIL
+    widest = F.greatest(spread, F.when(F.col("measure").isin(list(long_tailed)), reach), F.lit(_LEAST_SPREAD))
+    norm = {"centre": blend("centre", _PRIOR_ROWS), "spread": widest}
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", F.struct(*named(norm)))))
     return materialize(both.groupBy(group).agg(by_measure.alias("_norms")))
 

@@ -11,7 +11,7 @@ is taken in *legs* of bounded length, with the state kept in a table between the
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,7 +73,7 @@ def decide(graph: Graph, requests: DataFrame, leg_length: int | None = None) ->
 
 
 def _as_moves(graph: Graph, requests: DataFrame) -> DataFrame:
-    """Each request by the slots that it touches: the ``parent`` id, and as the ``other`` its child or its new id."""
+    """Each request as a *move* on two slots: the ``parent`` id, and as the ``other`` its child or its new id."""
     op = F.col("op")
     deletes_child = F.col("of_child") & (op == "delete")
     child_slot, new_id_slot = F.concat(F.lit(_CHILD), graph.schema.child.key), F.concat(F.lit(_ID), "new_id")
@@ -126,8 +126,10 @@ def _stored_links(graph: Graph, moves: DataFrame, ids: DataFrame) -> DataFrame:
 def _into_groups(moves: DataFrame, ids: DataFrame, links: DataFrame) -> DataFrame:
     """Give each request its ``group``."""
     marked = lookup(moves, ids.select(F.col("slot").alias("parent"), "contested"), "parent", "left")
+    # No later request can name a created child, so it ties nothing.
     tying = F.col("contested") & (F.col("op") != "create")
     ties = marked.where(tying).select("parent", "other").union(links.select("tied_to", "slot"))
+    # A move goes with its id if that is contested, else with its child, and else is a group of its own.
     anchor = F.coalesce(F.when(F.col("contested"), F.col("parent")), "other", F.col("turn").cast("string"))
     grouped = lookup(marked.withColumn("node", anchor), connected_components(ties), "node", "left")
     return grouped.select(*moves.columns, F.coalesce("component", "node").alias("group"))
@@ -152,44 +154,65 @@ def _decide_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         entries = []
         for row in batch.to_pylist():
-            if row["group"] != group:
-                group, slots, children = row["group"], defaultdict(set), Counter()
+            if group is None or group.name != row["group"]:
+                group = _Group(row["group"])
             if row["slot"]:
-                slots[row["slot"]].add(row["token"])
-                children[row["token"]] = row["children"]
-                continue
-            verdict, token, writes = _rule(row, slots, children)
-            entries.append({"turn": row["turn"], "verdict": verdict, "token": token})
-            for slot, tokens in writes.items():
-                for changed in tokens ^ slots[slot]:
-                    delta = 1 if changed in tokens else -1
-                    children[changed] += delta if slot.startswith(_CHILD) else 0
-                    entries.append({"turn": row["turn"], "slot": slot, "token": changed, "delta": delta})
-                slots[slot] = tokens
+                group.slots[row["slot"]].add(row["token"])
+                group.children[row["token"]] = row["children"]
+            else:
+                entries += group.decide(row)
         yield pa.RecordBatch.from_pylist(entries, _ARROW_LEDGER)
 
 
-def _rule(request: dict, slots: Mapping[str, set], children: Counter) -> tuple[str, str | None, dict[str, set]]:
-    """The verdict on one request, the token that it addresses, and what the slots that it changes then hold."""
-    op, parent, other = request["op"], request["parent"], request["other"]
-    token = next(iter(slots[parent]), f"{_CREATED}{request['turn']}" if request["may_create"] else None)
-    if op == "delete_child":
-        return "applied", None, {other: set()}
-    if token is None:
-        return ("one_parent" if op in ("create", "move") else "unmatched"), None, {}
-
-    if op == "delete":
-        objection = "one_parent" if children[token] else None
-        writes = {parent: set()}
-    elif op == "rename":
-        objection = "unique_id" if slots[other] - {token} else None
-        writes = {parent: set(), other: {token}}
-    elif op == "disconnect":
-        objection = "unmatched" if token not in slots[other] else "one_parent" if len(slots[other]) != 2 else None
-        writes = {} if objection else {other: slots[other] - {token}}
-    elif op in LINKING:
-        objection = "one_parent" if op != "move" and not slots[other] <= {token} else None
-        writes = {parent: {token}, other: {token}}
-    else:
-        objection, writes = None, {parent: {token}}
-    return (objection, token, {}) if objection else ("applied", token, writes)
+class _Group:
+    """One group during one leg: the tokens in each of its ``slots``, and each token's number of ``children``."""
+
+    def __init__(self, name: str) -> None:
+        self.name = name
+        self.slots: dict[str, set[str]] = defaultdict(set)
+        self.children: Counter[str] = Counter()
+
+    def decide(self, move: dict) -> list[dict]:
+        """Judge a move and apply it if it is allowed. Returns the ledger rows for its verdict and its effects."""
+        turn = move["turn"]
+        token = next(iter(self.slots[move["parent"]]), f"{_CREATED}{turn}" if move["may_create"] else None)
+        objection = self._objection(move["op"], token, self.slots[move["other"]])
+        entries = [{"turn": turn, "verdict": objection or "applied", "token": token}]
+        if objection:
+            return entries
+        for slot, tokens in self._contents_after(move, token).items():
+            for changed in tokens ^ self.slots[slot]:
+                delta = 1 if changed in tokens else -1
+                entries.append({"turn": turn, "slot": slot, "token": changed, "delta": delta})
+                if slot.startswith(_CHILD):
+                    self.children[changed] += delta
+            self.slots[slot] = tokens
+        return entries
+
+    def _objection(self, op: str, token: str | None, other: set[str]) -> str | None:
+        """Why a move on the parent ``token`` is not applied, given the tokens in its other slot."""
+        if op == "delete_child":
+            return None
+        if token is None:
+            return "one_parent" if op in ("create", "move") else "unmatched"
+        if op == "rename" and other - {token}:
+            return "unique_id"
+        if op == "disconnect" and token not in other:
+            return "unmatched"
+        orphans_children = op == "delete" and self.children[token] > 0
+        leaves_none_or_several = op == "disconnect" and len(other) != 2
+        adds_a_second = op in ("connect", "connect_or_create") and not other <= {token}
+        return "one_parent" if orphans_children or leaves_none_or_several or adds_a_second else None
+
+    def _contents_after(self, move: dict, token: str | None) -> dict[str, set[str]]:
+        """What the slots that an applied move touches hold afterwards."""
+        op, parent, other = move["op"], move["parent"], move["other"]
+        if op == "delete_child":
+            return {other: set()}
+        if op == "delete":
+            return {parent: set()}
+        if op == "rename":
+            return {parent: set(), other: {token}}
+        if op == "disconnect":
+            return {other: self.slots[other] - {token}}
+        return {parent: {token}, other: {token}} if op in LINKING else {parent: {token}}

@@ -1,6 +1,6 @@
 """Check typed documents against a graph schema. A document is accepted or refused as a whole."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions.scalars import any_of, document_fault, length_of, list_where, named
 from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.operators.nesting import DocumentLayout, entries_of, map_source
-from tallygraph.schema import GraphSchema, SourceMapping
+from tallygraph.schema import Field, GraphSchema, SourceMapping
 
 
 def fault_list(checks: Iterable[tuple[Column, Column]]) -> Column:
@@ -29,7 +29,7 @@ def document_faults(documents: DataFrame, schema: GraphSchema) -> Column:
 
         return fault_list((at(member), rule) for member, rule in _entry_rules(layout, entry).items())
 
-    in_head = fault_list((F.lit(member), rule) for member, rule in _head_rules(layout).items())
+    in_head = fault_list((F.lit(member), rule) for member, rule in _rules(layout.head()).items())
     return F.concat(in_head, F.coalesce(F.flatten(F.transform(entries_of(schema), of_entry)), F.array()))
 
 
@@ -46,7 +46,7 @@ def check_documents(documents: DataFrame, schema: GraphSchema) -> DataFrame:
 
     opens_document = (F.col("piece") == 0) & (F.coalesce("_position", F.lit(0)) == 0)
     bad_entry = F.col("_position").isNotNull() & _any_broken(_entry_rules(layout, F.col("_entry")).values())
-    bad_head = opens_document & _any_broken(_head_rules(layout).values())
+    bad_head = opens_document & _any_broken(_rules(layout.head()).values())
     whole = (F.count_if(opens_document) == 1) & (F.count("_position") == F.max("entry_count"))
     error = F.raise_error(F.concat(F.lit("repeated or missing pieces in document "), F.col("seq").cast("string")))
     return rows.groupBy("seq", key).agg(
@@ -95,16 +95,16 @@ def refusals(checked: DataFrame, stored_parents: DataFrame, key: str) -> DataFra
     return rivals.where(F.col("rule").isNotNull()).unionByName(invalid, allowMissingColumns=True)
 
 
-def _head_rules(layout: DocumentLayout) -> dict[str, Column]:
-    return {field.name: document_fault(value, field) for field, value in layout.head().items()}
+def _rules(values: Mapping[Field, Column]) -> dict[str, Column]:
+    return {field.name: document_fault(value, field) for field, value in values.items()}
 
 
 def _entry_rules(layout: DocumentLayout, entry: Column) -> dict[str, Column]:
     has_node = entry["node"].isNotNull()
     return (
         {"node": F.when(~has_node, "missing")}
-        | {f"node.{f.name}": F.when(has_node, document_fault(value, f)) for f, value in layout.node(entry).items()}
-        | {f"edge.{f.name}": document_fault(value, f) for f, value in layout.edge(entry).items()}
+        | {f"node.{member}": F.when(has_node, rule) for member, rule in _rules(layout.node(entry)).items()}
+        | {f"edge.{member}": rule for member, rule in _rules(layout.edge(entry)).items()}
     )
 
 

@@ -97,7 +97,9 @@ def unusual_invoice_scores(spark: SparkSession, data_dir: str, threshold: float
     # Vouchers and credit notes are legal, so only sizes count, and only prices can be suspiciously small.
     measures = {name: log_scale(F.col(name)) for name in ("highest_price", "highest_quantity", "item_count")}
     measures["lowest_price"] = -log_scale(F.col("lowest_price"))
-    return outlier_scores(materialize(described), "pos", measures).withColumn("unusual", F.col("score") > threshold)
+    # Bulk purchases and long invoices are rare but regular.
+    scored = outlier_scores(materialize(described), "pos", measures, long_tailed=["highest_quantity", "item_count"])
+    return scored.withColumn("unusual", F.col("score") > threshold)
 
 
 def _items_with_invoice(spark: SparkSession, data_dir: str, how: str) -> DataFrame:

@@ -25,7 +25,7 @@ def load_arriving_documents(documents: DataFrame, store: GraphStore) -> None:
     """
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        load_documents(batch, store, "quarantine", batches=receipt)
+        load_documents(batch, store, "quarantine", batches=receipt, keep_log=True)
 
     drain(documents, store, "documents", write)
 

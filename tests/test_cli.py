@@ -1,4 +1,4 @@
-"""The commands, from CSV files to a graph that can be queried."""
+"""The commands, from CSV files to a graph that can be queried. All lines are made up, the broken ones too."""
 
 import json
 

@@ -94,6 +94,7 @@ def test_swapped_exports_are_told_from_straight_ones(spark, tmp_path):
     for export in range(20):
         swapped[export] = export % 4 == 0
         pairs = [(q, price) if swapped[export] else (price, q) for *_, price, q in unseen[export * 30 :][:30]]
+        # The last four lines are made-up bad ones, which give no pair.
         texts = ["header", *(f'1,1," {a}",{b}e0' for a, b in pairs), "1,1,NaN,2", "1,1,,2", '1,1,"2,3', "1,2,3"]
         lines += [(export, "invoice-items.csv", number, text) for number, text in enumerate(texts, 1)]
     data_dir = tables.write(tmp_path, invoice_items=shops()[1], csv_lines=lines)
@@ -150,3 +151,11 @@ def test_mistyped_prices_stand_out_within_their_point_of_sale(spark, tmp_path):
     expected = {key: "highest_price" if factor > 1 else "lowest_price" for key, factor in mistyped.items()}
     assert expected.items() <= flagged.items()
     assert len(flagged) - len(expected) <= 0.01 * len(rows)
+
+
+def test_bulk_purchases_are_ordinary_but_a_barcode_as_quantity_is_not(spark, tmp_path):
+    invoices, items = shops()
+    quantities = {key: Decimal(300 + key % 500) for key in range(100, 1500, 60)} | {777: Decimal(40_123_456)}
+    items = [(key, invoice, price, quantities.get(key, quantity)) for key, invoice, price, quantity in items]
+    scores = insights.unusual_invoice_scores(spark, tables.write(tmp_path, invoices=invoices, invoice_items=items))
+    assert rows_of(scores.where("unusual and reason = 'highest_quantity'").select("id")) == [(items[777][1],)]

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -20,11 +21,11 @@ from tallygraph.plans import documents, extracts, loads
 from tallygraph.plans.sql import statement
 from tallygraph.sources import filesystem
 from tallygraph.sources.dataset import Dataset
-from tallygraph.sources.tables import read_invoice_graph, read_source
+from tallygraph.sources.tables import read_invoice_graph, read_source, read_table
 from tallygraph.workspace import materialize
 from tests import tables
 from tests.comparison import rows_of, run_sql
-from tests.support import contents, written_store
+from tests.support import contents, frame, written_store
 
 DAY = date(2025, 5, 6)
 INVOICES = [(1, DAY, "P1"), (2, None, None), (9, DAY, "P1"), (10, DAY, ""), (11, DAY, "childless")]
@@ -166,6 +167,30 @@ def test_a_resume_that_dies_while_writing_can_be_run_again(spark, awkward_dir, o
     assert contents(written_store(spark, out_dir).graph) == graph
 
 
+def test_tasks_that_are_lost_halfway_change_neither_the_graph_nor_the_counts(spark, awkward_dir, tmp_path):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    waiting = read_table(spark, awkward_dir, "invoice_documents")
+    calm, troubled = (
+        load_documents(rows, GraphStore(spark, f"{tmp_path}/{number}", INVOICE_GRAPH), "quarantine")
+        for number, rows in enumerate([waiting, waiting.mapInArrow(lose_first_attempts, waiting.schema)])
+    )
+    assert troubled.report == calm.report
+    assert contents(troubled.added) == contents(calm.added)
+
+
+def test_documents_whose_type_lacks_a_required_member_are_invalid(spark, out_dir):
+    shape = "seq bigint, id string, items struct<create: array<struct<node: struct<itemId: string, price: double>>>>"
+    waiting = frame(spark, shape, [(1, "a", None), (2, "b", {"create": [{"node": {"itemId": "1", "price": 1.0}}]})])
+    store = GraphStore(spark, out_dir, INVOICE_GRAPH)
+    assert rows_of(load_documents(waiting, store).added.parents) == [("a", None, None)]
+    paths = store.read(QUARANTINE).select(F.explode("faults.path"))
+    assert rows_of(paths) == [("items.create[0].node.invoiceId",), ("items.create[0].node.quantity",)]
+
+
 def test_raw_requests_store_totals_and_edge_dates_and_quarantine_the_rest(spark, tmp_path, out_dir):
     node = {"itemId": 1, "invoiceId": "x", "price": 2, "quantity": 1.5, "total": 9}
     entry = {"node": node, "edge": {"date": str(DAY)}}

@@ -33,6 +33,7 @@ def test_csv_fields_bind_by_position_and_quoted_empty_text_is_not_null(spark, tm
 
 
 def test_one_bad_line_fails_a_csv_load(spark, tmp_path):
+    # These lines are made up, and the last two are broken on purpose.
     (tmp_path / "invoice-items.csv").write_text("no,id,quantity,price\n1,1,2,1e-999999999\n1,2,2,100000000\n1,3,x,1\n")
     with pytest.raises(ValueError, match="line 3, column quantity: overflow"):
         read_csv(spark, str(tmp_path), ITEMS_CSV)
