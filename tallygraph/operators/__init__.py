@@ -9,7 +9,7 @@ Reading a graph:
 Changing a graph; these return a ``Change``, which ``GraphStore.apply`` commits:
     updates, arithmetic, links, deletes, nested_mutations, replay (with sequencing), repair, sync
 Looking after a graph and its source:
-    audit, comparison, history, plausibility
+    audit, comparison, history, lookalikes, plausibility
 Graphs that have no schema:
     profiling, views, migration
 """

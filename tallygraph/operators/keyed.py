@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.session import warn_if_skew_is_hidden
+
 Keys = str | Sequence[str]
 
 
@@ -20,10 +22,11 @@ def lookup(many: DataFrame, one: DataFrame, on: Keys, how: str = "inner", nulls_
     come straight from a shuffle and the next step does not rely on the join's partitioning. A plain join
     loses that whenever it is next to a ``groupBy`` on the same key, and the hot key lands in one task.
     Joining on a hash of the key as well gives the join a partitioning of its own, so it can always be split.
-    A side that Spark finds to be small is broadcast as usual.
+    Unlike salting, this needs no pass to find the hot keys. A side that Spark finds small is broadcast as usual.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti', the joins whose left side can be split.
     """
+    warn_if_skew_is_hidden(many.sparkSession.sparkContext)
     keys = key_list(on)
     route = F.xxhash64(*keys)
     left, right = many.withColumn("_route", route), one.withColumn("_route", route)

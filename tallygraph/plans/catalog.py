@@ -10,6 +10,7 @@ from tallygraph.plans import (
     changes,
     csv_exports,
     documents,
+    duplicates,
     extracts,
     insights,
     loads,
@@ -22,7 +23,20 @@ from tallygraph.plans import (
 
 Job = Callable[..., DataFrame]
 
-AREAS = (csv_exports, extracts, loads, documents, reads, traversals, changes, upkeep, untyped, streams, insights)
+AREAS = (
+    csv_exports,
+    extracts,
+    loads,
+    documents,
+    reads,
+    traversals,
+    changes,
+    upkeep,
+    duplicates,
+    untyped,
+    streams,
+    insights,
+)
 
 
 def jobs_in(area: ModuleType) -> dict[str, Job]:

@@ -31,11 +31,6 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refused_documents(spark, data_dir).where(F.col("rule") != "invalid")
 
 
-def classify_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents whose invoice was sent before, as exact copies, corrections, changes or invalid ones."""
-    return sending.resends(read_table(spark, data_dir, "invoice_documents"), INVOICE_GRAPH)
-
-
 def select_fields(spark: SparkSession, data_dir: str, paths: Sequence[str] = SELECTED_PATHS) -> DataFrame:
     """The documents cut down to the fields in ``paths``, one row per entry; ``entry_no`` is 0 if there is none."""
     cut = select_paths(read_table(spark, data_dir, "invoice_documents"), ["seq", *paths])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import named
+from tallygraph.functions.scalars import named, to_json
 from tallygraph.models import INVOICE_GRAPH, INVOICE_SOURCE
 from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.operators.nesting import entries_of, extract_documents, map_source, unextracted_rows
@@ -26,9 +26,13 @@ def join_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(nodes, heads, "seq").select(*heads.columns, *_item_columns())
 
 
-def nest_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice that has items as one nested document in the graph's shape; very long ones come in pieces."""
-    return extract_documents(*read_source(spark, data_dir), INVOICE_SOURCE)
+def nest_items(spark: SparkSession, data_dir: str, nested: bool = False) -> DataFrame:
+    """Each invoice that has items as one document in the graph's shape; very long ones come in pieces.
+
+    ``items`` is a struct if ``nested``, else JSON text.
+    """
+    documents = extract_documents(*read_source(spark, data_dir), INVOICE_SOURCE)
+    return documents if nested else documents.withColumn("items", to_json(F.col("items")))
 
 
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_invoice_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The extract step: stage the invoice documents as JSON and return their items as read back from there."""
     staging_path = f"{output_folder(spark, out_dir)}/staged"
-    stage_documents(nest_items(spark, data_dir), staging_path, "json")
+    stage_documents(nest_items(spark, data_dir, nested=True), staging_path, "json")
     nodes = read_staged_documents(spark, staging_path).select("*", F.inline(entries_of(INVOICE_GRAPH)))
     return nodes.select("seq", "id", "issued", "pos", F.col("entry_count").alias("item_count"), *_item_columns())
 

@@ -1,10 +1,15 @@
 """A Spark session tuned for these jobs. They give the same results in any other session."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark reports only the average size of a task's blocks, which hides a hot key
+    # completely. This keeps the true size of the outsized ones. It can only be set before the session starts.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams never drop late rows, so their state has no time bound and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,3 +73,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@lru_cache(maxsize=1)
+def warn_if_skew_is_hidden(context: SparkContext) -> None:
+    """Say once if a cluster's session was started elsewhere, without the setting that lets Spark see hot keys."""
+    key = "spark.shuffle.accurateBlockSkewedFactor"
+    if not context.master.startswith("local") and float(context.getConf().get(key, "-1")) <= 0:
+        logger.warning("start Spark with %s=%s, or large joins on a hot key will not be split", key, SETTINGS[key])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygraph.graph import Graph
 from tallygraph.models import INVOICE_GRAPH
 from tallygraph.sources.dataset import Dataset
+from tallygraph.workspace import spread
 
 SCHEMAS = {
     "invoices": "id bigint, issue_date date, pos string",
@@ -44,12 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for text that costs far more to parse than to shuffle.
-
-    A table of at most one split per core is dealt out first, since all its rows may lie in a single row group.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    """``read_table`` for text that costs far more to parse than to shuffle."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.streaming.batches import Receipt, drain
 from tallygraph.streaming.current_table import CurrentTable
+from tallygraph.workspace import spread
 
 LATE_AFTER_DAYS = 7
 
@@ -58,7 +59,7 @@ def triage_arriving_requests(requests: DataFrame, target: Dataset) -> DataFrame:
     as_text = F.to_json("input").alias("document")
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        opened = open_requests(batch).persist()
+        opened = open_requests(spread(batch)).persist()
         try:
             counts = opened.groupBy(F.col("sent_at").cast("date").alias("sent_day"), "form").agg(
                 F.count("*").alias("requests"), F.sum(objects).alias("documents")

@@ -93,6 +93,12 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> lis
     return [step.result() for step in running]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of at most one split per core out to all cores, since its rows may lie in a single row group."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 class ScratchTable:
     """A scratch table to which a loop adds one part per pass."""
 

@@ -6,6 +6,7 @@ import pytest
 
 from tallygraph.cli import STOPPED_BY_DATA, main
 from tallygraph.plans.catalog import JOBS
+from tests import tables
 from tests.comparison import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -26,7 +27,7 @@ def export(tmp_path):
     return write
 
 
-def test_a_load_stops_is_resumed_after_a_fix_and_can_be_queried(spark, export, out_dir, capsys):
+def test_a_load_stops_is_resumed_after_a_fix_and_can_be_queried(spark, export, tmp_path, out_dir, capsys):
     def run(*arguments):
         return main(arguments), json.loads(capsys.readouterr().out)
 
@@ -42,8 +43,10 @@ def test_a_load_stops_is_resumed_after_a_fix_and_can_be_queried(spark, export, o
     assert state["version"] == 4
     assert state["rows"].items() >= {"invoice_nodes": 3, "item_nodes": 4, "belongs_to": 4}.items()
 
+    tables.add_file(tmp_path / "incoming", "invoice_changes", [{"seq": 1, "op": "upsert", "id": "2", "pos": "east"}])
+    main(["run", "upsert_invoices", f"{tmp_path}/incoming", "--out-dir", out_dir])
     main(["run", "where_some", f"{out_dir}/graph", "--set", "where=price >= 120", "--result", f"{out_dir}/dear"])
-    assert rows_of(spark.read.parquet(f"{out_dir}/dear").select("id", "pos")) == [("1", "north"), ("2", "south")]
+    assert rows_of(spark.read.parquet(f"{out_dir}/dear").select("id", "pos")) == [("1", "north"), ("2", "east")]
 
 
 @pytest.mark.parametrize(

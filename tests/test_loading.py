@@ -99,9 +99,15 @@ def test_nested_documents_equal_those_built_by_hand(spark, awkward_dir):
         if nodes:
             expected.append({**head, "items": {"create": [{"node": node} for node in nodes]}})
 
-    nested = extracts.nest_items(spark, awkward_dir).drop("piece", "entry_count").toArrow().sort_by("seq")
+    nested, as_text = (
+        extracts.nest_items(spark, awkward_dir, nested).drop("piece", "entry_count").toArrow().sort_by("seq")
+        for nested in (True, False)
+    )
     # As JSON text, NaN equals NaN.
-    assert json.dumps(nested.to_pylist()) == json.dumps(expected, default=float)
+    expected_text = json.dumps(expected, default=float)
+    assert json.dumps(nested.to_pylist()) == expected_text
+    parsed = [{**row, "items": json.loads(row["items"])} for row in as_text.to_pylist()]
+    assert parsed == json.loads(expected_text, parse_constant=str)
 
 
 def test_a_source_that_repeats_a_primary_key_loads_nothing(spark, tmp_path, out_dir):

@@ -1,6 +1,7 @@
 """The plans have the shape that large tables need, and a hot key does not end up in one task."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tallygraph.operators.nesting import nest
 from tallygraph.operators.windows import along_keys
 from tallygraph.plans import reads, traversals
 from tallygraph.plans.catalog import JOBS, jobs_in
+from tallygraph.session import warn_if_skew_is_hidden
 from tests.support import executed_plan, settings
 
 ROWS = 90_000
@@ -46,6 +48,20 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(hot_rows):
     assert largest_share(lookup) < 0.1
 
 
+def test_a_hot_key_is_still_split_among_thousands_of_shuffle_partitions(spark, hot_rows):
+    rows = hot_rows.withColumn("key", F.when(F.col("key") == 0, 0).otherwise(F.col("id")))
+    many = {"spark.sql.shuffle.partitions": "2100", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, many | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}):
+        assert largest_task_share(lookup(rows, rows.groupBy("key").count(), "key").where("noise <> count")) < 0.1
+
+
+def test_a_cluster_that_cannot_see_hot_keys_is_warned_once(caplog):
+    context = Mock(master="yarn", getConf=dict)
+    warn_if_skew_is_hidden(context)
+    warn_if_skew_is_hidden(context)
+    assert caplog.text.count("accurateBlockSkewedFactor=5") == 1
+
+
 def test_a_hot_parent_is_nested_in_bounded_pieces(spark, hot_rows):
     pieces = nest(spark.range(1000).toDF("key"), hot_rows, "key", "id", F.col("noise"), piece_size=500)
     longest, entries = pieces.agg(F.max(F.size("entries")), F.sum(F.size("entries"))).first()
