@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from tallygraph.schema import GraphSchema, NodeType
+from tallygraph.schema import EdgeType, GraphSchema, NodeType
 
 # The two ends of an edge: the child's key and the parent's.
 PAIR = ["src", "dst"]
@@ -13,13 +13,24 @@ PAIR = ["src", "dst"]
 
 @dataclass(frozen=True, eq=False)
 class Hop:
-    """One step from ``start`` nodes to ``end`` nodes. ``edges`` names its ends by the two key columns."""
+    """One step from ``start`` nodes to ``end`` nodes. ``edges`` names its ends by the two key columns.
+
+    ``adjacency``, if there is one, has each linked pair once with the end node's columns, and saves reads the join.
+    A copy made by ``dataclasses.replace`` may have other tables, and so does not inherit it.
+    """
 
     start: DataFrame
     start_key: str
     edges: DataFrame
     end: DataFrame
     end_key: str
+    adjacency: DataFrame | None = field(default=None, init=False)
+
+    def with_adjacency(self, adjacency: DataFrame) -> "Hop":
+        """This hop with its edges and end nodes already joined."""
+        hop = replace(self)
+        object.__setattr__(hop, "adjacency", adjacency)
+        return hop
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,10 +76,9 @@ class Graph:
         """All nodes of one of the schema's two types."""
         return self.tables[node_type.table]
 
-    def with_nodes(self, node_type: NodeType, nodes: DataFrame) -> "Graph":
-        """This graph with other nodes of one type."""
-        role = {self.schema.parent: "parents", self.schema.child: "children"}[node_type]
-        return replace(self, **{role: nodes})
+    def with_rows(self, element: NodeType | EdgeType, rows: DataFrame) -> "Graph":
+        """This graph with other nodes of one type, or with other edges."""
+        return Graph(self.schema, *(self.tables | {element.table: rows}).values())
 
     def plus(self, additions: Mapping[str, DataFrame]) -> "Graph":
         """This graph with more rows in the named tables."""

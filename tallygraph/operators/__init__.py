@@ -5,7 +5,7 @@ Building blocks that stay spread over the cluster when one key is hot:
 From rows to documents to a graph:
     constraints, nesting, projection, validation, loading, requests, sending
 Reading a graph:
-    traversal
+    traversal, adjacency
 Changing a graph; these return a ``Change``, which ``GraphStore.apply`` commits:
     updates, arithmetic, links, deletes, nested_mutations, replay (with sequencing), repair, sync
 Looking after a graph and its source:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.scalars import holds, is_finite, named, set_or_kept
 from tallygraph.graph import Change, Graph
-from tallygraph.operators.keyed import lookup, overlay, with_keys_of
+from tallygraph.operators.keyed import lookup, with_keys_of
+from tallygraph.operators.updates import merge_into
 from tallygraph.operators.windows import legs
 from tallygraph.schema import NodeType
-from tallygraph.workspace import ScratchTable, materialize
+from tallygraph.workspace import ScratchTable, materialize, measure
 
 OPERATIONS = ("add", "subtract", "multiply", "divide")
 
@@ -39,8 +40,9 @@ def apply_arithmetic(graph: Graph, node_type: NodeType, requests: DataFrame, leg
     tallies = steps.select(key, F.lit(1).alias("applied"), F.lit(0).alias("refused"))
     tallies = tallies.union(refused.select(key, F.lit(-1), F.lit(1)))
     counts = tallies.groupBy(key).agg(F.sum("applied").alias("applied"), F.sum("refused").alias("refused"))
-    outcome = materialize(changed.join(counts, key))
-    return Change(graph.with_nodes(node_type, overlay(nodes, outcome, key)), outcome, {"refused_arithmetic": refused})
+    outcome = measure(changed.join(counts, key))
+    change = Change(graph, outcome.rows, {"refused_arithmetic": refused}, {"nodes_addressed": outcome.count})
+    return merge_into(change, node_type, outcome.rows, key, overwrites=outcome.count)
 
 
 def step_fault(node_type: NodeType) -> Column:

@@ -1,11 +1,11 @@
 """Delete nodes together with their edges. Nodes are named by one-column tables of keys."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import holds
+from tallygraph.functions.scalars import holds, named
 from tallygraph.graph import Change, Graph
 from tallygraph.operators.keyed import lookup
 from tallygraph.schema import NodeType
@@ -45,26 +45,26 @@ def delete(graph: Graph, parent_keys: DataFrame, child_keys: DataFrame) -> Chang
     # Each mark is true for an end that is deleted now, false for one that was missing, and null for one that stays.
     marked = lookup(graph.edges, lost_parents.rows.toDF("dst", "_parent"), "dst", "left")
     marked = lookup(marked, lost_children.rows.toDF("src", "_child"), "src", "left")
-    was_dangling = holds(~F.col("_parent") | ~F.col("_child"))
-    stays = F.col("_parent").isNull() & F.col("_child").isNull()
-    edges = measure(
-        marked.where(~was_dangling).select(*schema.edge.columns, stays.alias("stays")),
-        edges_deleted=F.count_if(~F.col("stays")),
-    )
-
-    parents = _mark_deleted(graph, schema.parent, lost_parents)
-    children = _mark_deleted(graph, schema.child, lost_children)
-    after = Graph(
-        schema,
-        parents=parents.where(~F.col("deleted")).drop("deleted"),
-        children=children.where(~F.col("deleted")).drop("deleted"),
-        edges=edges.rows.where("stays").drop("stays"),
-    )
-    outcome = _account(schema.parent, parents, edges.rows, "dst").union(
-        _account(schema.child, children, edges.rows, "src")
-    )
-    nodes_deleted = lost_parents.metrics["deleted"] + lost_children.metrics["deleted"]
-    return Change(after, outcome, report={"nodes_deleted": nodes_deleted, **edges.metrics})
+    fates = {
+        "dangling": holds(~F.col("_parent") | ~F.col("_child")),
+        "stays": F.col("_parent").isNull() & F.col("_child").isNull(),
+    }
+    edges = measure(marked.select(*schema.edge.columns, *named(fates)), **{fate: F.count_if(fate) for fate in fates})
+    edges_lost = edges.count - edges.metrics["stays"]
+
+    after, accounts = graph, []
+    if edges_lost:
+        after = after.with_rows(schema.edge, edges.rows.where("stays").select(schema.edge.columns))
+    for node_type, end, lost in ((schema.parent, "dst", lost_parents), (schema.child, "src", lost_children)):
+        nodes = _mark_deleted(graph, node_type, lost)
+        accounts.append(_account(node_type, nodes, edges.rows.where(~F.col("dangling")), end))
+        if lost.metrics["deleted"]:
+            after = after.with_rows(node_type, nodes.where(~F.col("deleted")).drop("deleted"))
+    report = {
+        "nodes_deleted": lost_parents.metrics["deleted"] + lost_children.metrics["deleted"],
+        "edges_deleted": edges_lost - edges.metrics["dangling"],
+    }
+    return Change(after, reduce(DataFrame.union, accounts), report=report)
 
 
 def _lost_keys(stored: DataFrame, requested: DataFrame, edge_ends: DataFrame) -> Written:

@@ -13,7 +13,8 @@ from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import any_of, stored_fault
 from tallygraph.graph import PAIR, Change, Graph
 from tallygraph.operators.constraints import between_nodes
-from tallygraph.operators.keyed import earliest, flag, latest, lookup, overlay, with_keys_of
+from tallygraph.operators.keyed import earliest, flag, latest, lookup, with_keys_of
+from tallygraph.operators.updates import merge_into
 from tallygraph.schema import GraphSchema
 from tallygraph.workspace import materialize, measure, side_by_side
 
@@ -49,7 +50,7 @@ def connect_or_create(graph: Graph, requests: DataFrame) -> Change:
     linked = _link(graph.plus(added), edges)
     parents = targets.rows.withColumn("parent_created", F.col("_created_by").isNotNull()).drop("_created_by")
     outcome = lookup(linked.outcome, parents, "dst")
-    return Change(linked.graph, outcome, linked.findings, linked.report | targets.metrics, added)
+    return Change(linked.graph, outcome, linked.findings, linked.report | targets.metrics, linked.appended | added)
 
 
 def disconnect(graph: Graph, requests: DataFrame) -> Change:
@@ -64,8 +65,9 @@ def disconnect(graph: Graph, requests: DataFrame) -> Change:
     removed = pairs.join(held.select(*PAIR, F.col("edges").alias("edges_removed")), PAIR, "left")
     outcome = measure(lookup(removed, left, "src", "left").fillna(0), edges_deleted=_sum("edges_removed"))
     orphaned = outcome.rows.where((F.col("edges_removed") > 0) & (F.col("edges_left") == 0)).select("src").distinct()
-    edges = lookup(graph.edges, pairs, PAIR, "left_anti")
-    return Change(replace(graph, edges=edges), outcome.rows, {NO_EDGE: orphaned}, outcome.metrics)
+    if outcome.metrics["edges_deleted"]:
+        graph = replace(graph, edges=lookup(graph.edges, pairs, PAIR, "left_anti"))
+    return Change(graph, outcome.rows, {NO_EDGE: orphaned}, outcome.metrics)
 
 
 def move(graph: Graph, requests: DataFrame) -> Change:
@@ -80,8 +82,8 @@ def move(graph: Graph, requests: DataFrame) -> Change:
     removed = with_keys_of(graph.edges, moves, "src").groupBy("src").agg(F.count("*").alias("edges_removed"))
     counted = moves.join(removed, "src", "left").fillna(0, ["edges_removed"])
     outcome = measure(counted, edges_deleted=_sum("edges_removed"))
-    report = {"edges_created": outcome.count, **outcome.metrics}
-    return Change(replace(graph, edges=overlay(graph.edges, moves, "src")), outcome.rows, {}, report)
+    change = Change(graph, outcome.rows, {}, {"edges_created": outcome.count, **outcome.metrics})
+    return merge_into(change, schema.edge, moves, "src", overwrites=outcome.metrics["edges_deleted"])
 
 
 def create_children(graph: Graph, requests: DataFrame, key_prefix: str) -> Change:
@@ -137,8 +139,9 @@ def _link(graph: Graph, edges: DataFrame) -> Change:
     marked = flag(edges, before, PAIR, "_linked").withColumn("created", ~F.col("_linked")).drop("_linked")
     outcome = measure(lookup(marked, counts, "src"), edges_created=F.count_if("created"))
     crowded = outcome.rows.where(F.col("parent_count") > 1).select("src", "parent_count").distinct()
-    after = replace(graph, edges=overlay(graph.edges, edges, PAIR))
-    return Change(after, outcome.rows, {MANY_PARENTS: crowded}, outcome.metrics)
+    change = Change(graph, outcome.rows, {MANY_PARENTS: crowded}, outcome.metrics)
+    overwrites = outcome.count - outcome.metrics["edges_created"]
+    return merge_into(change, graph.schema.edge, edges, PAIR, overwrites)
 
 
 def _resolve_parents(graph: Graph, requests: DataFrame, creators: DataFrame) -> DataFrame:

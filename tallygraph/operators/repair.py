@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallygraph.functions.aggregates import tally
 from tallygraph.graph import PAIR, Change, Graph
 from tallygraph.operators.constraints import cardinality_violations, without_dangling_edges
-from tallygraph.operators.keyed import flag, highest, lookup, overlay
+from tallygraph.operators.keyed import flag, highest, lookup
+from tallygraph.operators.updates import merge_into
 from tallygraph.schema import EdgeType
 from tallygraph.workspace import Written, materialize, measure, side_by_side
 
@@ -31,8 +32,9 @@ def repair_links(graph: Graph, hint: str) -> Change:
         broken.join(earlier, PAIR, "left").withColumns(verdict).drop("_resolved"),
         **tally("action", "repaired", "unresolved"),
     )
-    edges = overlay(graph.edges, outcome.rows.where(F.col("action") == "repaired"), "src")
-    return Change(replace(graph, edges=edges), outcome.rows, {}, outcome.metrics)
+    repaired = outcome.rows.where(F.col("action") == "repaired")
+    change = Change(graph, outcome.rows, {}, outcome.metrics)
+    return merge_into(change, edge_type, repaired, "src", overwrites=outcome.metrics["repaired"])
 
 
 def merge_duplicates(graph: Graph) -> Change:
@@ -48,12 +50,14 @@ def merge_duplicates(graph: Graph) -> Change:
 
     theirs = lookup(graph.edges, copies.rows, "src").withColumn("src", F.col("kept"))
     merged = materialize(_one_per_pair(theirs, graph.schema.edge))
-    edges = lookup(graph.edges, copies.rows, "src", "left_anti").unionByName(merged)
-    children = graph.children.join(removed.withColumnRenamed("src", key), key, "left_anti")
+    if copies.count:
+        edges = lookup(graph.edges, copies.rows, "src", "left_anti").unionByName(merged)
+        children = graph.children.join(removed.withColumnRenamed("src", key), key, "left_anti")
+        graph = replace(graph, children=children, edges=edges)
 
     parent_counts = merged.groupBy(F.col("src").alias("kept")).agg(F.count("*").alias("parent_count"))
     outcome = lookup(removed, parent_counts, "kept", "left").fillna(0)
-    return Change(replace(graph, children=children, edges=edges), outcome, {}, copies.metrics)
+    return Change(graph, outcome, {}, copies.metrics)
 
 
 def _copies(graph: Graph) -> Written:

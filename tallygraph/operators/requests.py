@@ -4,6 +4,9 @@ Each body is parsed once and opened level by level, from request to document to
 are plain column expressions over one row per entry.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,11 @@ from tallygraph.operators.loading import Load
 from tallygraph.operators.validation import fault_list
 from tallygraph.schema import Field, GraphSchema
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import materialize, measure, side_by_side
 
 REQUEST_QUARANTINE = "quarantined_requests"
 REQUEST_FAULTS = "request_faults"
+REQUEST_LOG = "request_log"
 
 
 def open_requests(requests: DataFrame) -> DataFrame:
@@ -84,15 +88,20 @@ def request_faults(requests: DataFrame, schema: GraphSchema) -> DataFrame:
     return _faults(parse_requests(requests, schema))
 
 
-def load_requests(requests: DataFrame, store: GraphStore) -> Load:
+def load_requests(
+    requests: DataFrame, store: GraphStore, batches: Mapping[str, int] | None = None, keep_log: bool = False
+) -> Load:
     """Store the documents of raw requests, each request whole or not at all, as if taken in ``seq`` order.
 
     A request's ``status`` is 'invalid' if it has any fault; else 'duplicate' if one of its keys is repeated
     within it, is in the graph or was created by an earlier request; else 'created'. Refused requests are
     quarantined with their ``reason``, and their faults are kept in a table beside them.
+
+    ``batches`` is passed on to the commit. With ``keep_log`` the outcome is stored too.
     """
     schema, key = store.schema, store.schema.parent.key
-    entries = materialize(parse_requests(requests, schema))
+    parse = partial(materialize, parse_requests(requests, schema))
+    entries, key_prefix = side_by_side(requests.sparkSession, [parse, store.new_key_prefix])
     documents = entries.where(F.col("doc_index").isNotNull() & _opens_document())
 
     screened = materialize(_screen(entries, store.graph.parents, key))
@@ -107,7 +116,7 @@ def load_requests(requests: DataFrame, store: GraphStore) -> Load:
 
     refused = outcome.rows.where(F.col("reason").isNotNull()).select("seq", "reason")
     new_entries = entries.where(F.col("entry_index").isNotNull()).join(refused, "seq", "left_anti")
-    child_key = F.concat_ws(":", F.lit(store.new_key_prefix()), "seq", "doc_index", "entry_index")
+    child_key = F.concat_ws(":", F.lit(key_prefix), "seq", "doc_index", "entry_index")
     added = Graph(
         schema,
         parents=documents.join(refused, "seq", "left_anti").select(schema.parent.columns),
@@ -117,8 +126,10 @@ def load_requests(requests: DataFrame, store: GraphStore) -> Load:
     report = {"processed": outcome.count - outcome.metrics["failed"], **outcome.metrics}
     if outcome.count:
         findings = {REQUEST_QUARANTINE: requests.join(refused, "seq"), REQUEST_FAULTS: _faults(entries)}
+        if keep_log:
+            findings[REQUEST_LOG] = outcome.rows
         written = store.write(append=added.tables | findings)
-        store.commit(report)
+        store.commit(report, batches)
         added = Graph(schema, *(written[name].rows for name in added.tables))
     return Load(outcome.rows, added, report)
 

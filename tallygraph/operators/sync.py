@@ -1,5 +1,6 @@
 """Merge source tables into a graph that already holds part of them."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import named, to_stored_value
 from tallygraph.graph import PAIR, Change, Graph
-from tallygraph.operators.keyed import lookup, overlay
+from tallygraph.operators.keyed import lookup
 from tallygraph.operators.loading import QUARANTINE
 from tallygraph.operators.nesting import extract_documents, map_source, source_of
 from tallygraph.operators.traversal import neighbours
+from tallygraph.operators.updates import merge_into
 from tallygraph.operators.validation import check_source, document_faults
 from tallygraph.schema import SourceMapping
-from tallygraph.workspace import materialize, measure, side_by_side
+from tallygraph.workspace import Written, materialize, measure, side_by_side
 
 ACTIONS = ("inserted", "updated", "unchanged")
 STEPS = ("inserted", "updated", "unlinked")
@@ -26,38 +28,44 @@ def sync(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph:
     A parent's ``action`` is 'inserted', 'updated' or 'unchanged'. Its source children are matched by their
     source key with the nodes linked to it: unmatched source children are inserted, matched nodes that differ
     are overwritten, and unmatched nodes lose their edges to it. The outcome counts each per parent.
-    Invalid documents are quarantined whole, and parents that the source lacks are left alone.
+    Invalid documents are quarantined whole, and parents that the source lacks are left alone. A table that only
+    gains rows, as all do while the source only grows, is appended to and not rewritten.
     """
     schema, key, action = mapping.schema, mapping.schema.parent.key, F.col("action")
     heads = measure(_compare_parents(parents, children, mapping, graph), **tally("action", *ACTIONS))
     valid, invalid = heads.rows.where("valid"), heads.rows.where(~F.col("valid"))
     _, nodes = map_source(parents, children, mapping)
-    steps, rejected = side_by_side(
+    (inserted, changed), rejected = side_by_side(
         parents.sparkSession,
         [
             partial(_compare_children, nodes, mapping, graph, valid, key_prefix),
             partial(_rejected_documents, parents, children, mapping, invalid),
         ],
     )
+    steps, step = changed.rows.unionByName(inserted, allowMissingColumns=True), F.col("step")
+    counts = {f"children_{name}": count for name, count in tally("step", *STEPS).items()}
+    outcome = valid.select(key, "action").join(steps.groupBy(key).agg(*named(counts)), key, "left").fillna(0)
+    report = {**heads.metrics, "failed": heads.count - sum(heads.metrics.values())}
 
-    def planned(step: str) -> DataFrame:
-        return steps.where(F.col("step") == step).withColumns({"src": F.col(schema.child.key), "dst": F.col(key)})
+    change = Change(graph, outcome, {QUARANTINE: rejected}, report)
+    change = merge_into(change, schema.parent, valid.where(action != "unchanged"), key, heads.metrics["updated"])
+    kept_children = steps.where(step != "unlinked")
+    change = merge_into(change, schema.child, kept_children, schema.child.key, changed.metrics["updated"])
+    pairs = steps.select(schema.child.key, key, "step").toDF(*PAIR, "step")
+    return _with_edges(change, pairs, new_parents=valid.where(action == "inserted").select(key).toDF("dst"))
 
-    # An edge left over from a deleted parent must not attach its child to a new parent with the same key.
-    new_parents = valid.where(action == "inserted").select(F.col(key).alias("dst"))
-    kept_edges = lookup(lookup(graph.edges, new_parents, "dst", "left_anti"), planned("unlinked"), PAIR, "left_anti")
-    kept_children = overlay(graph.children, planned("updated"), schema.child.key)
-    after = Graph(
-        schema,
-        parents=overlay(graph.parents, valid.where(action != "unchanged"), key),
-        children=kept_children.unionByName(planned("inserted").select(schema.child.columns)),
-        edges=kept_edges.unionByName(planned("inserted").select(PAIR), allowMissingColumns=True),
-    )
 
-    counts = {f"children_{step}": count for step, count in tally("step", *STEPS).items()}
-    outcome = valid.select(key, "action").join(steps.groupBy(key).agg(*named(counts)), key, "left").fillna(0)
-    report = {**heads.metrics, "failed": heads.count - sum(heads.metrics.values())}
-    return Change(after, outcome, {QUARANTINE: rejected}, report)
+def _with_edges(change: Change, pairs: DataFrame, new_parents: DataFrame) -> Change:
+    """``change`` with an edge for each pair whose ``step`` is 'inserted', and with none for those 'unlinked'."""
+    edge_type, edges = change.graph.schema.edge, change.graph.edges
+    no_values = {field.column: to_stored_value(F.lit(None), field) for field in edge_type.fields}
+    added = {edge_type.table: pairs.where(F.col("step") == "inserted").select(*PAIR, *named(no_values))}
+    unlinked = pairs.where(F.col("step") == "unlinked")
+    # An edge left over from a deleted parent must not attach its child to a new parent with the same key.
+    if unlinked.isEmpty() and new_parents.join(edges.select("dst").distinct(), "dst").isEmpty():
+        return replace(change, graph=change.graph.plus(added), appended=change.appended | added)
+    kept = lookup(lookup(edges, new_parents, "dst", "left_anti"), unlinked, PAIR, "left_anti")
+    return replace(change, graph=change.graph.with_rows(edge_type, kept).plus(added))
 
 
 def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> DataFrame:
@@ -77,8 +85,8 @@ def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMap
 
 def _compare_children(
     nodes: DataFrame, mapping: SourceMapping, graph: Graph, valid: DataFrame, key_prefix: str
-) -> DataFrame:
-    """The children of valid documents that need a ``step``, as they should be stored, with their parent's key."""
+) -> tuple[DataFrame, Written]:
+    """The new and the changed children of valid documents, as they should be stored, with parent key and ``step``."""
     node_type, key, identity = mapping.schema.child, mapping.schema.parent.key, mapping.identity_field.column
     given = {field.column: to_stored_value(F.col("node")[field.name], field) for field in mapping.node_fields}
     own = {field.column: given[field.column] for field in mapping.own_node_fields}
@@ -98,8 +106,8 @@ def _compare_children(
     inserted = differing.where("_new").select(key, new_key, *named(given), F.lit("inserted").alias("step"))
     step = F.when(F.col("node").isNull(), "unlinked").when(new_values != old_values, "updated")
     matched = lookup(held, differing.where(~F.col("_new")), [key, identity]).withColumn("step", step)
-    changed = materialize(matched.where(F.col("step").isNotNull()).withColumns(own).select(*held.columns, "step"))
-    return changed.unionByName(inserted, allowMissingColumns=True)
+    changed = matched.where(F.col("step").isNotNull()).withColumns(own).select(*held.columns, "step")
+    return inserted, measure(changed, **tally("step", "updated"))
 
 
 def _rejected_documents(

@@ -6,6 +6,7 @@ before they meet the start table, so a node with a third of all edges costs one
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,23 @@ from tallygraph.workspace import materialize
 QUANTIFIERS = ("some", "none", "single", "all")
 
 
+def from_nodes(hop: Hop, start: DataFrame) -> Hop:
+    """The hop from some of its start nodes, such as one page of them.
+
+    Their edges are picked out first. While those are few, the end table is only scanned and never shuffled.
+    """
+    start = materialize(start)
+    edges = lookup(hop.edges, start, hop.start_key, "left_semi")
+    if hop.adjacency is None:
+        return replace(hop, start=start, edges=materialize(edges))
+    adjacency = lookup(hop.adjacency, start, hop.start_key, "left_semi")
+    return replace(hop, start=start, edges=edges).with_adjacency(adjacency)
+
+
 def neighbours(hop: Hop, where: Column | None = None) -> DataFrame:
     """One row per start key and neighbour that passes ``where``: the key and the neighbour's columns."""
+    if hop.adjacency is not None:
+        return _matching(hop.adjacency, where)
     pairs = hop.edges.select(hop.start_key, hop.end_key).distinct()
     return lookup(pairs, _matching(hop.end, where), hop.end_key)
 
@@ -100,7 +116,7 @@ def quantify(hop: Hop, condition: Column, per_edge: bool = False) -> DataFrame:
     They tell how many neighbours meet ``condition``, or with ``per_edge`` how many edges. A neighbour for
     which the condition is unknown neither matches nor fails. 'all' needs a match and no failure.
     """
-    return _quantified(hop, connections(hop), condition, per_edge)
+    return _quantified(hop, _tested(hop, per_edge), condition, per_edge)
 
 
 def where_related(hop: Hop, quantifier: str, condition: Column, per_edge: bool = False) -> DataFrame:
@@ -108,7 +124,7 @@ def where_related(hop: Hop, quantifier: str, condition: Column, per_edge: bool =
     if quantifier not in QUANTIFIERS:
         raise ValueError(f"quantifier must be one of {QUANTIFIERS}, not {quantifier!r}")
     # Only 'all' has to see failures. Either way the filter reaches the scans.
-    telling = connections(hop, condition | ~condition if quantifier == "all" else condition)
+    telling = _tested(hop, per_edge).where(condition | ~condition if quantifier == "all" else condition)
     if quantifier in ("some", "none"):
         matched = telling.select(hop.start_key).distinct()
         return hop.start.join(matched, hop.start_key, "left_semi" if quantifier == "some" else "left_anti")
@@ -135,9 +151,19 @@ def _matching(rows: DataFrame, where: Column | None) -> DataFrame:
     return rows if where is None else rows.where(where)
 
 
+def _tested(hop: Hop, per_edge: bool) -> DataFrame:
+    """The rows on which a quantifier tests its condition. A neighbour may be among them more than once."""
+    if per_edge:
+        return connections(hop)
+    if hop.adjacency is not None:
+        return hop.adjacency
+    return connections(hop).select(hop.start_key, *hop.end.columns)
+
+
 def _written_neighbours(hop: Hop, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     kept = dict.fromkeys([hop.start_key, hop.end_key, *columns])
-    return materialize(neighbours(hop, where).select(*kept))
+    found = neighbours(hop, where).select(*kept)
+    return materialize(found) if hop.adjacency is None else found
 
 
 def _totals(found: DataFrame, hop: Hop) -> DataFrame:

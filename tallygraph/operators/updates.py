@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import holds, named, set_or_kept, stored_fault
 from tallygraph.graph import PAIR, Change, Graph
-from tallygraph.operators.keyed import flag, latest, lookup, overlay, with_keys_of
+from tallygraph.operators.keyed import Keys, flag, latest, lookup, overlay, with_keys_of
 from tallygraph.operators.traversal import triplets
-from tallygraph.schema import Field, NodeType
+from tallygraph.schema import EdgeType, Field, NodeType
 from tallygraph.workspace import materialize, measure
 
 
+def merge_into(change: Change, element: NodeType | EdgeType, rows: DataFrame, on: Keys, overwrites: int) -> Change:
+    """``change`` with ``rows``, which have unique keys, laid over a table that it has not touched yet.
+
+    ``overwrites`` counts the stored rows or keys that give way. If there are none, the table is only appended to.
+    """
+    stored = change.graph.tables[element.table]
+    if overwrites:
+        return replace(change, graph=change.graph.with_rows(element, overlay(stored, rows, on)))
+    added = {element.table: rows.select(element.columns)}
+    return replace(change, graph=change.graph.plus(added), appended=change.appended | added)
+
+
 def upsert(graph: Graph, requests: DataFrame) -> Change:
     """Insert missing parents and overwrite all values of stored ones, with nulls too. The last request wins.
 
@@ -30,9 +42,9 @@ def upsert(graph: Graph, requests: DataFrame) -> Change:
     winners = flag(latest(keyed, key), with_keys_of(graph.parents, keyed, key), key, "_stored")
     action = F.when(F.col("_stored"), "updated").otherwise("inserted").alias("action")
     outcome = measure(winners.select(*node_type.columns, action), **tally("action", "inserted", "updated"))
-    after = replace(graph, parents=overlay(graph.parents, outcome.rows, key))
     findings = {"refused_upserts": requests.where(F.col(key).isNull()).distinct()}
-    return Change(after, outcome.rows, findings, outcome.metrics)
+    change = Change(graph, outcome.rows, findings, outcome.metrics)
+    return merge_into(change, node_type, outcome.rows, key, overwrites=outcome.metrics["updated"])
 
 
 def sets(field: Field) -> Column:
@@ -72,9 +84,9 @@ def patch(graph: Graph, node_type: NodeType, requests: DataFrame, fields: Sequen
     final = {field.column: set_or_kept(f"_set_{field.column}", field.column) for field in fields}
     outcome = measure(nodes.join(per_node, key).withColumns(final).select(*node_type.columns, *counts))
     refused = lookup(checked.where(~accepted).select("seq", key, "reason").distinct(), outcome.rows, key, "left_semi")
-    after = graph.with_nodes(node_type, overlay(nodes, outcome.rows, key))
     findings = {f"refused_{node_type.table}_updates": refused}
-    return Change(after, outcome.rows, findings, {"nodes_addressed": outcome.count})
+    change = Change(graph, outcome.rows, findings, {"nodes_addressed": outcome.count})
+    return merge_into(change, node_type, outcome.rows, key, overwrites=outcome.count)
 
 
 def update_where(graph: Graph, node_type: NodeType, where: Column, values: Mapping[str, Column]) -> Change:
@@ -84,7 +96,7 @@ def update_where(graph: Graph, node_type: NodeType, where: Column, values: Mappi
     """
     marked = graph.nodes(node_type).withColumn("_matched", holds(where))
     updated = _assign(marked, "_matched", _checked(values, node_type.value_fields))
-    return Change(graph.with_nodes(node_type, updated.drop("_matched")), updated.where("_matched").drop("_matched"))
+    return Change(graph.with_rows(node_type, updated.drop("_matched")), updated.where("_matched").drop("_matched"))
 
 
 def update_related(graph: Graph, where: Column, values: Mapping[str, Column]) -> Change:
@@ -104,19 +116,22 @@ def update_related(graph: Graph, where: Column, values: Mapping[str, Column]) ->
     new_edge = {f"_new_{column}": value for column, value in values_for(edge.value_columns).items()}
     found = triplets(graph.to_children, where).select(*ends, *edge.value_columns, *named(new_edge))
     reached = measure(found.groupBy(found.columns).count(), edges_reached=F.coalesce(F.sum("count"), F.lit(0)))
+    change = Change(graph, reached.rows.select(PAIR).distinct(), {}, reached.metrics)
+    if not reached.count:
+        return change
 
     after = graph
     for node_type, end in ((schema.parent, "dst"), (schema.child, "src")):
         if assignments := values_for(node_type.value_columns):
             keys = reached.rows.select(F.col(end).alias(node_type.key)).distinct()
             marked = flag(graph.nodes(node_type), keys, node_type.key, "_reached")
-            after = after.with_nodes(node_type, _assign(marked, "_reached", assignments).select(node_type.columns))
+            after = after.with_rows(node_type, _assign(marked, "_reached", assignments).select(node_type.columns))
     if new_edge:
         marked = lookup(graph.edges, reached.rows, edge.columns, "left", nulls_match=True)
         marked = marked.withColumn("_reached", F.col("count").isNotNull())
         assignments = {column: F.col(f"_new_{column}") for column in values_for(edge.value_columns)}
         after = replace(after, edges=_assign(marked, "_reached", assignments).select(edge.columns))
-    return Change(after, reached.rows.select(PAIR).distinct(), {}, reached.metrics)
+    return replace(change, graph=after)
 
 
 def rename(graph: Graph, requests: DataFrame) -> Change:
@@ -153,8 +168,9 @@ def rename(graph: Graph, requests: DataFrame) -> Change:
         moves = outcome.rows.where(F.col("status") == "renamed").select("old_id", key).toDF(column, "_new")
         return lookup(table, moves, column, "left").withColumn(column, F.coalesce("_new", column)).select(table.columns)
 
-    after = replace(graph, parents=renamed(graph.parents, key), edges=renamed(graph.edges, "dst"))
-    return Change(after, outcome.rows, {}, outcome.metrics)
+    if outcome.metrics["renamed"]:
+        graph = replace(graph, parents=renamed(graph.parents, key), edges=renamed(graph.edges, "dst"))
+    return Change(graph, outcome.rows, {}, outcome.metrics)
 
 
 def _checked(values: Mapping[str, Column], fields: Sequence[Field]) -> dict[str, Column]:

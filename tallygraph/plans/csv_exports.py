@@ -12,7 +12,8 @@ from tallygraph.operators.traversal import triplets
 from tallygraph.plans.common import output_folder
 from tallygraph.plans.loads import load_source
 from tallygraph.schema import CsvTable
-from tallygraph.sources.csv_files import BadLineError, parse_records, read_lines
+from tallygraph.sources.csv_files import BadLineError, parse_records
+from tallygraph.sources.csv_lines import read_lines
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.tables import read_for_parsing, read_table
 from tallygraph.workspace import materialize, materialize_all

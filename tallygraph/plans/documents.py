@@ -94,8 +94,13 @@ def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_invoices_from_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check raw requests against the schema and the unique id, and store each one whole or not at all."""
     load = requests.load_requests(_raw_requests(spark, data_dir), invoice_store(spark, data_dir, out_dir))
+    return creation_counts(load.outcome)
+
+
+def creation_counts(outcome: DataFrame) -> DataFrame:
+    """Each loaded request's ``status``, with the numbers of invoices and items that it created."""
     created = F.col("status") == "created"
-    return load.outcome.select(
+    return outcome.select(
         "seq",
         "status",
         F.when(created, F.col("documents")).otherwise(0).alias("invoices_created"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygraph.models import BELONGS_TO, INVOICE
 from tallygraph.operators.loading import LOAD_LOG
 from tallygraph.plans.common import invoice_store, output_folder
+from tallygraph.plans.documents import creation_counts
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.tables import stream_table, table_paths
 from tallygraph.streaming import feeds
@@ -29,6 +30,17 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return loaded.join(invoices, "id").join(counts, "id", "left").fillna(0, ["item_count"])
 
 
+def stream_create_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = 0
+) -> DataFrame:
+    """Check and store raw create requests as they arrive. Returns what became of the requests of all runs.
+
+    As in ``incremental_load``, the earlier batch wins an id, so by default all waiting files form one batch.
+    """
+    requests = stream_table(spark, data_dir, "invoice_requests", batch_bytes)
+    return creation_counts(feeds.load_arriving_requests(requests, invoice_store(spark, data_dir, out_dir)))
+
+
 def stream_upsert_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

@@ -7,15 +7,54 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions import aggregates as A
 from tallygraph.graph import Hop
-from tallygraph.operators import traversal
+from tallygraph.models import INVOICE_GRAPH
+from tallygraph.operators import adjacency, traversal
 from tallygraph.operators.nesting import flatten
-from tallygraph.operators.ordering import descending
-from tallygraph.plans.common import names_that_hold
+from tallygraph.operators.ordering import descending, page_with_info
+from tallygraph.plans.common import invoice_store, names_that_hold
+from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.tables import read_invoice_graph
+from tallygraph.workspace import materialize
 
 _DECIMALS = 6
 
 
+def index_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the items next to their invoices' ids, which spares later reads of that graph their largest join.
+
+    Returns every invoice with its number of items and its amount, as read through the new table.
+    """
+    store = invoice_store(spark, data_dir, out_dir)
+    adjacency.refresh(store)
+    aggregates = {"item_count": A.count(), "amount": A.total(F.col("price") * F.col("quantity"), _DECIMALS)}
+    return traversal.aggregate_related(adjacency.to_children(store), aggregates)
+
+
+def find_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    where: str = "startswith(pos, 'WEB-')",
+    with_item: str = "price > 20",
+    limit: int = 50,
+    offset: int = 0,
+    items_each: int = 3,
+    nested: bool = False,
+) -> DataFrame:
+    """A page of the matching invoices that have a matching item, newest first, each with its highest-priced items.
+
+    Only the invoices on the page are expanded. Items come as a list if ``nested``, else one to a row.
+    """
+    hop, columns = _to_items(spark, data_dir), ["uid", "price", "quantity"]
+    matches = materialize(traversal.where_related(hop, "some", F.expr(with_item)).where(where))
+    page = page_with_info(matches, [descending("issued"), "id"], limit, offset)
+    page = page.withColumnsRenamed({"row_no": "invoice_no", "total_count": "match_count"})
+    listed = traversal.expand_top(traversal.from_nodes(hop, page), columns, [descending("price")], items_each)
+    invoices = listed.withColumnRenamed("total_count", "item_count")
+    if nested:
+        return invoices
+    return invoices.select("*", F.inline("entries")).drop("entries").withColumnRenamed("row_no", "item_no")
+
+
 def expand_items(spark: SparkSession, data_dir: str, where: str = "quantity > 2", nested: bool = False) -> DataFrame:
     """Every invoice with its matching items: as a list if ``nested``, else one row per item."""
     lists = traversal.expand(_to_items(spark, data_dir), ["uid", "price", "quantity"], F.expr(where))
@@ -172,7 +211,8 @@ def pos_monthly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _to_items(spark: SparkSession, data_dir: str) -> Hop:
-    return read_invoice_graph(spark, data_dir).to_children
+    store = GraphStore(spark, data_dir, INVOICE_GRAPH)
+    return adjacency.to_children(store) if store.version else read_invoice_graph(spark, data_dir).to_children
 
 
 def _to_invoice(spark: SparkSession, data_dir: str) -> Hop:

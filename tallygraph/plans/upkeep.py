@@ -14,6 +14,7 @@ from tallygraph.operators.nesting import entries_of, export_documents, flatten
 from tallygraph.operators.sync import STEPS, sync
 from tallygraph.operators.updates import sets
 from tallygraph.plans.common import as_one_table, invoice_store, output_folder
+from tallygraph.sources.graph_csv import read_graph_csv, write_graph_csv
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.staging import read_staged_documents, stage_documents
 from tallygraph.sources.tables import read_invoice_graph, read_source, read_table
@@ -35,6 +36,13 @@ def export_graph_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     return entries.select("id", "issued", "pos", *named(node), F.col("entry.edge.date").alias("edge_date"))
 
 
+def export_graph_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the graph as CSV files for a graph database's bulk importer, and return every row read back."""
+    path = f"{output_folder(spark, out_dir)}/csv"
+    write_graph_csv(read_invoice_graph(spark, data_dir), path)
+    return as_one_table(read_graph_csv(spark, path, INVOICE_GRAPH))
+
+
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that do not belong to exactly one invoice by exactly one edge."""
     invoices = F.col("parent_count")

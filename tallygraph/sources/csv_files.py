@@ -1,14 +1,14 @@
-"""Typed records from CSV files in which line 1 is a header and every other line is one record."""
+"""Typed records from CSV files with a header line, and such files from tables."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions import csv_fields
 from tallygraph.functions.scalars import computed_once, holds, list_where
-from tallygraph.operators.keyed import lookup
 from tallygraph.schema import CsvTable
+from tallygraph.sources.csv_lines import read_lines
 from tallygraph.workspace import materialize
 
 
@@ -20,29 +20,6 @@ class BadLineError(ValueError):
         super().__init__(f"{record.file_path}, line {record.line_no}, {problem}")
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The lines of the matching files under ``path``: ``file_path``, ``file_name``, ``line_no`` and ``line_text``.
-
-    Large files are read in parallel splits. Lines are numbered from 1 within their split and then moved up by the
-    sizes of the file's earlier splits.
-    """
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-            "_metadata.file_path",
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = materialize(splits.select("file_path", "split", (last_line - F.col("last_place")).alias("shift")))
-    line_no = F.col("place") + F.col("shift")
-    numbered = lookup(lines, shifts, ["file_path", "split"])
-    return numbered.select("file_path", "file_name", line_no.alias("line_no"), "line_text")
-
-
 def parse_records(lines: DataFrame, table: CsvTable, columns: Sequence[str] | None = None) -> DataFrame:
     """The record lines of a table's file, each with its typed values and its ``faults``.
 
@@ -83,5 +60,13 @@ def read_csv(spark: SparkSession, path: str, table: CsvTable, pattern: str | Non
     return records.select(*table.columns)
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of files ``part-*.csv``, each with a header, from which ``read_csv`` gets the same rows.
+
+    Null is an empty field and empty text a quoted one, quotes are doubled, and nothing is trimmed.
+    """
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def _fault(column_name: str, raw_value: Column, rule: Column) -> Column:
     return F.struct(F.lit(column_name).alias("column_name"), raw_value.alias("raw_value"), rule.alias("rule"))

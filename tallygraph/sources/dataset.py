@@ -34,13 +34,13 @@ class Table:
     rows_in_parts: int = 0
 
     def with_part(self, part: str, written: Written) -> "Table":
-        """This table with one more folder. Columns that only some folders have are null in the others."""
+        """This table with one more folder, unless that is empty. Columns that a folder lacks are null in it."""
         schema = StructType.fromJson(self.schema).toNullable()
         if schema != written.rows.schema:
             no_rows = read_folders(written.rows.sparkSession, [], schema)
             schema = no_rows.unionByName(written.rows, allowMissingColumns=True).schema
-        rows = self.rows_in_parts + written.count
-        return Table(schema.jsonValue(), self.file_format, self.adopted, [*self.parts, part], rows)
+        parts = [*self.parts, part] if written.count or not (self.parts or self.adopted) else self.parts
+        return Table(schema.jsonValue(), self.file_format, self.adopted, parts, self.rows_in_parts + written.count)
 
 
 class Dataset:
@@ -81,6 +81,11 @@ class Dataset:
             return 0
         return self.read(name).count() if self.tables[name].adopted else self.tables[name].rows_in_parts
 
+    def changed_in(self, name: str) -> int:
+        """The version that last changed a table's rows; 0 if none did."""
+        parts = self.tables[name].parts if name in self else ()
+        return int(parts[-1].partition("-")[0]) if parts else 0
+
     def declare(self, name: str, ddl: str, adopt: Sequence[str] = ()) -> None:
         """Start a table unless the data set has it: empty, or with the Parquet files at ``adopt`` as its rows.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions import json_values as J
 from tallygraph.functions.scalars import holds, length_of, parse_day
 from tallygraph.operators.loading import load_documents
-from tallygraph.operators.requests import open_requests, unwrap
+from tallygraph.operators.requests import REQUEST_LOG, load_requests, open_requests, unwrap
 from tallygraph.schema import NodeType
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_store import GraphStore
@@ -31,6 +31,17 @@ def load_arriving_documents(documents: DataFrame, store: GraphStore) -> None:
     drain(documents, store, "documents", write)
 
 
+def load_arriving_requests(requests: DataFrame, store: GraphStore) -> DataFrame:
+    """Store the raw create requests of a stream, each whole or not at all. Returns the outcome of all so far."""
+
+    def write(batch: DataFrame, receipt: Receipt) -> None:
+        load_requests(spread(batch), store, batches=receipt, keep_log=True)
+
+    store.declare(REQUEST_LOG, "seq bigint, documents bigint, entries bigint, reason string, status string")
+    drain(requests, store, "requests", write)
+    return store.read(REQUEST_LOG)
+
+
 def merge_arriving_changes(
     changes: DataFrame, target: Dataset, node_type: NodeType, start_from: Sequence[str] = ()
 ) -> DataFrame:

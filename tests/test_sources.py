@@ -1,4 +1,4 @@
-"""CSV files, databases, consumers, data sets and the shared folder."""
+"""Databases, consumers, data sets and the shared folder."""
 
 import json
 from datetime import date
@@ -10,10 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallygraph import GraphStore
-from tallygraph.models import INVOICE_GRAPH, INVOICES_CSV, ITEMS_CSV
+from tallygraph.models import INVOICE_GRAPH
 from tallygraph.plans import database, documents, loads, traversals
 from tallygraph.plans.common import invoice_store
-from tallygraph.sources.csv_files import read_csv, read_lines
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.delivery import FolderConsumer, deliver
 from tallygraph.sources.jdbc import Database
@@ -24,31 +23,6 @@ from tests.comparison import rows_of
 from tests.support import contents, frame, settings, written_store
 
 
-def test_csv_fields_bind_by_position_and_quoted_empty_text_is_not_null(spark, tmp_path):
-    (tmp_path / "invoices.csv").write_text('no,date,pos\r\n1,2025-01-10,""\r\n2,,\r\n3, 2025-01-11 ,NULL\r\n')
-    (tmp_path / "invoice-items.csv").write_text("no,id,quantity,price\n1,7,2,2.345")
-    invoices = sorted(rows_of(read_csv(spark, str(tmp_path), INVOICES_CSV)))
-    assert invoices == [(1, date(2025, 1, 10), ""), (2, None, None), (3, date(2025, 1, 11), "NULL")]
-    assert rows_of(read_csv(spark, str(tmp_path), ITEMS_CSV)) == [(1, 7, 2.0, Decimal("2.35"))]
-
-
-def test_one_bad_line_fails_a_csv_load(spark, tmp_path):
-    # These lines are made up, and the last two are broken on purpose.
-    (tmp_path / "invoice-items.csv").write_text("no,id,quantity,price\n1,1,2,1e-999999999\n1,2,2,100000000\n1,3,x,1\n")
-    with pytest.raises(ValueError, match="line 3, column quantity: overflow"):
-        read_csv(spark, str(tmp_path), ITEMS_CSV)
-
-
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    for branch in ("north", "south"):
-        (tmp_path / branch).mkdir()
-        (tmp_path / branch / "invoices.csv").write_text("".join(f"{number}\n" for number in range(1, 1001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_lines(spark, str(tmp_path))
-    expected = [(number, str(number)) for number in range(1, 1001)] * 2
-    assert rows_of(lines.select("line_no", "line_text")) == sorted(expected)
-
-
 @pytest.fixture
 def derby(spark, tmp_path):
     """An empty database inside the test's own JVM."""

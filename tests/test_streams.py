@@ -16,11 +16,15 @@ from tests.support import frame, written_store
 
 FEEDS = {
     "incremental_load": "invoice_documents",
+    "stream_create_requests": "invoice_requests",
     "stream_upsert_invoices": "invoice_changes",
     "stream_request_triage": "invoice_requests",
     "stream_daily_pos_counts": "invoice_documents",
 }
 
+# The first to arrive wins an id, so these feeds only give the batch result if they arrive in order.
+IN_ORDER = ("incremental_load", "stream_create_requests")
+
 
 @pytest.mark.parametrize("name", FEEDS)
 def test_runs_that_die_before_or_after_their_commit_lose_and_double_nothing(
@@ -28,7 +32,7 @@ def test_runs_that_die_before_or_after_their_commit_lose_and_double_nothing(
 ):
     rows = tables.awkward()
     arriving = rows.pop(FEEDS[name])
-    if name != "incremental_load":
+    if name not in IN_ORDER:
         Random(1).shuffle(arriving)
     data_dir, third, commit = tables.write(tmp_path, **rows), len(arriving) // 3, Dataset.commit
 
