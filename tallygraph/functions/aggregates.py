@@ -58,6 +58,11 @@ def longest(text: str) -> Aggregate:
     return Aggregate(F.max(_by_length(text))["text"])
 
 
+def digest(*values: Column) -> Column:
+    """A 128-bit digest of a group's rows of non-null ``values``. Their order does not matter, but repeats do."""
+    return F.struct(*(F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28,0)")) for seed in (1, 2)))
+
+
 def tally(column: str, *values: str) -> dict[str, Column]:
     """For each of ``values``, the number of rows that have it in ``column``."""
     return {value: F.count_if(F.col(column) == value) for value in values}

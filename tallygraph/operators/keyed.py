@@ -25,17 +25,20 @@ def lookup(many: DataFrame, one: DataFrame, on: Keys, how: str = "inner", nulls_
     Unlike salting, this needs no pass to find the hot keys. A side that Spark finds small is broadcast as usual.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti', the joins whose left side can be split.
+    The result has the key columns once, in front.
     """
     warn_if_skew_is_hidden(many.sparkSession.sparkContext)
     keys = key_list(on)
-    route = F.xxhash64(*keys)
-    left, right = many.withColumn("_route", route), one.withColumn("_route", route)
-    if not nulls_match:
-        return left.join(right, ["_route", *keys], how).drop("_route")
-    # Structs are equal when their fields are null in the same places.
-    whole_key = F.struct(*keys)
-    left, right = left.withColumn("_key", whole_key), right.withColumn("_key", whole_key).drop(*keys)
-    return left.join(right, ["_route", "_key"], how).drop("_route", "_key")
+    theirs = {key: f"_one_{key}" for key in keys}
+    if nulls_match:
+        # Structs are equal when their fields are null in the same places.
+        same_key = [F.struct(*keys) == F.struct(*theirs.values())]
+    else:
+        same_key = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+    # As a condition and not a column, the hash adds nothing to the shuffled rows.
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    joined = many.join(one.withColumnsRenamed(theirs), [same_hash, *same_key], how)
+    return joined.select(*keys, *(column for column in joined.columns if column not in (*keys, *theirs.values())))
 
 
 def flag(rows: DataFrame, known: DataFrame, on: Keys, name: str) -> DataFrame:

@@ -52,3 +52,14 @@ def immediate_repeats(rows: DataFrame, group: str, key: str, values: Sequence[st
     repeated = ordered.where(F.col("_previous.values") == F.struct(*values))
     complete = ~any_of(F.col(value).isNull() for value in values)
     return repeated.where(complete).select(*rows.columns, F.col("_previous.key").alias("repeats"))
+
+
+def later_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that share their ``keys``, null ones too, with an earlier row in ``order``.
+
+    The earliest such row is given as the struct ``first``. Each task finds its own earliest before the shuffle.
+    """
+    whole_row = F.struct(*order, *rows.drop(*order, *keys).columns)
+    groups = rows.groupBy(*keys).agg(F.min(whole_row).alias("first"), F.count("*").alias("copies"))
+    repeated = lookup(rows, groups.where(F.col("copies") > 1), keys, nulls_match=True)
+    return repeated.where(whole_row > F.col("first"))

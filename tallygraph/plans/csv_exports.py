@@ -1,6 +1,6 @@
 """Load and check the branches' CSV exports, held line by line in the table ``csv_lines``."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallygraph.models import INVOICES_CSV, ITEMS_CSV
 from tallygraph.operators import constraints
 from tallygraph.operators.keyed import lookup
+from tallygraph.operators.lookalikes import later_rows
 from tallygraph.operators.traversal import triplets
 from tallygraph.plans.common import output_folder
 from tallygraph.plans.loads import load_source
@@ -16,7 +17,7 @@ from tallygraph.sources.csv_files import BadLineError, parse_records
 from tallygraph.sources.csv_lines import read_lines
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.tables import read_for_parsing, read_table
-from tallygraph.workspace import materialize, materialize_all
+from tallygraph.workspace import materialize, materialize_all, side_by_side
 
 QUARANTINED_LINES = "quarantined_lines"
 
@@ -97,6 +98,12 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.foreign_key_violations(items, "invoice_id", invoices, "id").select(*_PLACE, "invoice_id")
 
 
+def conflicting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that repeat an earlier line's key with other values, which a load that keeps the first would lose."""
+    lines = read_for_parsing(spark, data_dir, "csv_lines")
+    return reduce(DataFrame.union, side_by_side(spark, [partial(_conflicts, lines, table) for table in _TABLES]))
+
+
 def assign_serial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive new ids, after the largest in use, for the exported items that have none."""
     items = materialize(_readable(spark, data_dir, ITEMS_CSV, "id").select(*_PLACE, "id"))
@@ -105,6 +112,7 @@ def assign_serial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_file(spark: SparkSession, data_dir: str, out_dir: str | None, table: CsvTable) -> DataFrame:
     records, good = parse_records(read_for_parsing(spark, data_dir, "csv_lines"), table), F.size("faults") == 0
+    records = materialize(records.withColumn("line_text", F.when(~good, F.col("line_text"))))
     target = Dataset(spark, f"{output_folder(spark, out_dir)}/records")
     target.save(
         {
@@ -121,6 +129,17 @@ def _readable(spark: SparkSession, data_dir: str, table: CsvTable, column: str)
     return records.where(F.size("faults") == 0).select(*_LINE, column)
 
 
+def _conflicts(lines: DataFrame, table: CsvTable) -> DataFrame:
+    """Each well-formed record that differs from the first of its key, with that one's place and the columns."""
+    key, first = table.primary_key, F.col("first")
+    records = parse_records(lines, table).where((F.size("faults") == 0) & F.col(key).isNotNull())
+    repeats = later_rows(materialize(records.select(*_LINE, *table.columns)), ["file_name", key], _PLACE)
+    differing = (F.when(~F.col(column).eqNullSafe(first[column]), column) for column in table.columns if column != key)
+    first_place = (first[column].alias(f"first_{column}") for column in _PLACE)
+    listed = repeats.select(*_LINE, key, *first_place, F.concat_ws(",", *differing).alias("differs_in"))
+    return listed.where(F.col("differs_in") != "")
+
+
 def _screen(lines: DataFrame, order: list[str], scope: list[str]) -> tuple[DataFrame, DataFrame]:
     """The invoice and item records, each parsed once and given the ``reason`` that keeps it out, if any."""
     invoices, items = materialize_all(*(parse_records(lines, table) for table in _TABLES))

@@ -31,6 +31,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refused_documents(spark, data_dir).where(F.col("rule") != "invalid")
 
 
+def uncorrected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices to chase: those that are not stored and of which every document sent so far is invalid."""
+    checked = validation.check_documents(read_table(spark, data_dir, "invoice_documents"), INVOICE_GRAPH)
+    sends = checked.groupBy("id").agg(
+        F.bool_or("valid").alias("corrected"),
+        F.count("*").alias("sends"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("entry_count", "seq").alias("items_blocked"),
+    )
+    waiting = sends.where(F.col("id").isNotNull() & ~F.col("corrected")).drop("corrected")
+    return waiting.join(read_table(spark, data_dir, "invoice_nodes"), "id", "left_anti")
+
+
 def select_fields(spark: SparkSession, data_dir: str, paths: Sequence[str] = SELECTED_PATHS) -> DataFrame:
     """The documents cut down to the fields in ``paths``, one row per entry; ``entry_no`` is 0 if there is none."""
     cut = select_paths(read_table(spark, data_dir, "invoice_documents"), ["seq", *paths])

@@ -1,11 +1,15 @@
 """List duplicates that no constraint catches, for someone to look at. Nothing is changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallygraph.models import INVOICE, INVOICE_GRAPH
-from tallygraph.operators.lookalikes import immediate_repeats, loose_id, other_spellings
+from tallygraph.functions.aggregates import digest
+from tallygraph.models import INVOICE, INVOICE_GRAPH, INVOICE_SOURCE
+from tallygraph.operators.lookalikes import immediate_repeats, later_rows, loose_id, other_spellings
 from tallygraph.operators.sending import resends
-from tallygraph.sources.tables import read_table
+from tallygraph.operators.validation import check_source
+from tallygraph.sources.tables import read_source, read_table
+from tallygraph.workspace import materialize
 
 
 def classify_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +22,18 @@ def double_scanned_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return immediate_repeats(read_table(spark, data_dir, "invoice_items"), "invoice_id", "id", ["price", "quantity"])
 
 
+def double_billed_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid source invoices with the same day, point of sale, prices and quantities as one with a lower id.
+
+    Items are compared by a digest per invoice, so none is shuffled and invoices are never paired.
+    """
+    items = digest(F.col("node.price"), F.col("node.quantity"))
+    valid = check_source(*read_source(spark, data_dir), INVOICE_SOURCE, items=items).where("valid")
+    content = ["issued", "pos", "entry_count", "items"]
+    copies = later_rows(materialize(valid.select("seq", *content)), content, ["seq"])
+    return copies.select("seq", "first.seq", "copies", "entry_count").toDF("id", "first_id", "copies", "item_count")
+
+
 def lookalike_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices whose id differs from another's only in case, spaces, accent encoding or leading zeros."""
     spellings = other_spellings(read_table(spark, data_dir, INVOICE.table), "id", loose_id)

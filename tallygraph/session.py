@@ -23,6 +23,8 @@ SETTINGS = {
     # Above 2,000 shuffle partitions Spark reports only the average size of a task's blocks, which hides a hot key
     # completely. This keeps the true size of the outsized ones. It can only be set before the session starts.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join needs no sort once Spark has measured that every partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams never drop late rows, so their state has no time bound and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,8 @@
 """Which differences count as mere spelling, and which resends as what."""
 
-from tallygraph.plans import duplicates
+from decimal import Decimal
+
+from tallygraph.plans import csv_exports, duplicates
 from tests import tables
 from tests.comparison import rows_of
 
@@ -23,3 +25,17 @@ def test_each_resend_is_compared_with_the_send_before_it(spark, tmp_path):
     sends = [(seq, tables.NOON, "a", day, None, None) for seq, day in enumerate(days)]
     kinds = duplicates.classify_resends(spark, tables.write(tmp_path, invoice_documents=sends))
     assert rows_of(kinds.select("seq", "kind")) == [(1, "exact"), (2, "corrected"), (3, "changed"), (4, "invalid")]
+
+
+def test_double_billing_ignores_the_order_of_items_but_not_their_number_or_pairing(spark, tmp_path):
+    baskets = [[(2, 3), (5, 1)], [(5, 1), (2, 3)], [(3, 2), (1, 5)], [(2, 1), (5, 3)], [(2, 3), (2, 3)], [(5, 1), (5, 1)]]
+    lines = [(invoice, price, quantity) for invoice, basket in enumerate(baskets) for price, quantity in basket]
+    items = [(key, invoice, float(price), Decimal(quantity)) for key, (invoice, price, quantity) in enumerate(lines)]
+    data_dir = tables.write(tmp_path, invoices=[(key, None, None) for key in range(len(baskets))], invoice_items=items)
+    assert rows_of(duplicates.double_billed_invoices(spark, data_dir)) == [(1, 0, 2, 2)]
+
+
+def test_a_repeated_line_only_conflicts_if_its_values_differ(spark, tmp_path):
+    texts = ["7,2025-01-01,", '" 007",2025-01-01,', '7,2025-01-02,""', "7,no day,b", ",2025-01-01,a", ",2025-01-02,b"]
+    data_dir = tables.write(tmp_path, csv_lines=[(export, "invoices.csv", 2, text) for export, text in enumerate(texts)])
+    assert rows_of(csv_exports.conflicting_lines(spark, data_dir)) == [(2, "invoices.csv", 2, 7, 0, 2, "issue_date,pos")]
