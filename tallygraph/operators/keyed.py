@@ -25,18 +25,19 @@ def lookup(many: DataFrame, one: DataFrame, on: Keys, how: str = "inner", nulls_
     Unlike salting, this needs no pass to find the hot keys. A side that Spark finds small is broadcast as usual.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti', the joins whose left side can be split.
-    The result has the key columns once, in front.
+    Keys of different types match as in a plain join. The result has the key columns once, in front.
     """
     warn_if_skew_is_hidden(many.sparkSession.sparkContext)
     keys = key_list(on)
     theirs = {key: f"_one_{key}" for key in keys}
+    left, right = zip(*(_comparable(many, one, key, theirs[key]) for key in keys), strict=True)
     if nulls_match:
         # Structs are equal when their fields are null in the same places.
-        same_key = [F.struct(*keys) == F.struct(*theirs.values())]
+        same_key = [F.struct(*left) == F.struct(*right)]
     else:
-        same_key = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+        same_key = [ours == other for ours, other in zip(left, right, strict=True)]
     # As a condition and not a column, the hash adds nothing to the shuffled rows.
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    same_hash = F.xxhash64(*left) == F.xxhash64(*right)
     joined = many.join(one.withColumnsRenamed(theirs), [same_hash, *same_key], how)
     return joined.select(*keys, *(column for column in joined.columns if column not in (*keys, *theirs.values())))
 
@@ -84,6 +85,15 @@ def overlay(table: DataFrame, rows: DataFrame, on: Keys) -> DataFrame:
     return kept.select(table.columns).unionByName(rows.select(table.columns))
 
 
+def _comparable(many: DataFrame, one: DataFrame, key: str, their_key: str) -> tuple[Column, Column]:
+    """A key of both sides in their common type, since equal values of different types hash differently."""
+    types = many.schema[key].dataType, one.schema[key].dataType
+    if types[0] == types[1]:
+        return F.col(key), F.col(their_key)
+    common = many.select(F.coalesce(*(F.lit(None).cast(each) for each in types))).schema[0].dataType
+    return F.col(key).cast(common), F.col(their_key).cast(common)
+
+
 def _pick(rows: DataFrame, keys: Keys, order: Column | str, choose: Callable[..., Column]) -> DataFrame:
     keys = key_list(keys)
     values = F.struct(*(column for column in rows.columns if column not in keys))
