@@ -6,6 +6,7 @@ a node merges into the lowest node that it can reach within a batch of ties, whi
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +16,32 @@ from pyspark.sql import functions as F
 from tallygraph.graph import PAIR, Graph
 from tallygraph.operators.constraints import between_nodes
 from tallygraph.operators.keyed import lookup
-from tallygraph.workspace import materialize, measure
+from tallygraph.session import TIES_PER_BATCH
+from tallygraph.workspace import materialize, measure, release, scratch_scope
 
 
 def connected_components(ties: DataFrame) -> DataFrame:
     """For two columns of tied keys, each ``node`` that is tied to another and a key that names its ``component``."""
-    remaining = measure(_distinct_ties(ties.toDF("a", "b")))
-    merges = []
-    while remaining.count or not merges:
-        ranks = {f"rank_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
-        key_type = remaining.rows.schema["a"].dataType.simpleString()
-        # Sorting puts ties that share their lower end into the same batch.
-        ranked = remaining.rows.withColumns(ranks).sortWithinPartitions(F.least(*ranks))
-        proposals = ranked.mapInArrow(_contract_batches, f"node {key_type}, leader {key_type}, rank bigint")
-        leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
-        merges.append(leaders)
-        contracted = lookup(lookup(remaining.rows, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
-        remaining = measure(_distinct_ties(contracted.select("x", "y").toDF("a", "b")))
-
-    labels = merges.pop().toDF("node", "component")
-    while merges:
-        later = lookup(merges.pop(), labels.toDF("leader", "component"), "leader", "left")
-        labels = materialize(later.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+    spark = ties.sparkSession
+    batch_size = TIES_PER_BATCH.read(spark)
+    with scratch_scope(spark) as keep:
+        remaining = measure(_distinct_ties(ties.toDF("a", "b")))
+        merges = []
+        while remaining.count > batch_size:
+            proposals = _propose_leaders(remaining.rows, len(merges), batch_size)
+            leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
+            merges.append(leaders)
+            contracted = lookup(lookup(remaining.rows, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
+            used, remaining = remaining, measure(_distinct_ties(contracted.select("x", "y").toDF("a", "b")))
+            release(used.rows)
+
+        # What is left fits one batch, which contracts it completely.
+        last = _propose_leaders(remaining.rows.coalesce(1), len(merges), batch_size)
+        labels = last.select("node", F.col("leader").alias("component"))
+        while merges:
+            later = lookup(merges.pop(), labels.toDF("leader", "component"), "leader", "left")
+            labels = materialize(later.select("node", F.coalesce("component", "leader").alias("component")))
+        return keep(labels)
 
 
 def star_ties(members: DataFrame, group: str, member: str) -> DataFrame:
@@ -62,25 +66,50 @@ def parent_groups(graph: Graph) -> DataFrame:
     )
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside a task: for each of the numbers below ``nodes``, the lowest that the ties ``a``-``b`` connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _distinct_ties(ties: DataFrame) -> DataFrame:
     between_two = ties.where(F.col("a") != F.col("b"))
     return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch on its own, every node with the lowest-ranked node that the batch connects it to."""
+def _propose_leaders(ties: DataFrame, seed: int, batch_size: int) -> DataFrame:
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    key_type = ties.schema["a"].dataType.simpleString()
+    # Sorting puts ties that share their lower end into the same batch.
+    ranked = ties.withColumns(ranks).sortWithinPartitions(F.least(*ranks))
+    contract = partial(_contract_batches, size=batch_size)
+    return ranked.mapInArrow(contract, f"node {key_type}, leader {key_type}, rank bigint")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``size``, except for the last."""
+    waiting = []
     for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= size:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """For each batch on its own, every node with the lowest-ranked node that the batch connects it to."""
+    for batch in _gathered(batches, size):
         ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
         nodes, codes = ends.dictionary, ends.indices.to_numpy()
         ranks = np.empty(len(nodes), np.int64)
         ranks[codes] = np.concatenate([batch["rank_a"], batch["rank_b"]])
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[codes], 2)
-
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        leaders = by_rank[root]
+        leaders = by_rank[lowest_connected(a, b, len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})

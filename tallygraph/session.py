@@ -68,6 +68,9 @@ HOT_KEY_ROWS = Limit("spark.tallygraph.hotKeyRows", 20_000)
 # The most requests that one pass takes from a chain in which each depends on the one before.
 LEG_LENGTH = Limit("spark.tallygraph.legLength", 200_000)
 
+# About the most ties that a task holds in memory while it contracts a graph into its components.
+TIES_PER_BATCH = Limit("spark.tallygraph.tiesPerBatch", 250_000)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""

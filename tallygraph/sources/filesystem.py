@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI."""
@@ -52,9 +54,19 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(path)
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early, but only if ``make_temporary_folder`` made it in this run."""
+    if path in _temporary_folders:
+        _temporary_folders.remove(path)
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects, for which PySpark has no wrapper."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

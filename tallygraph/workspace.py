@@ -7,11 +7,14 @@ broadcasts the table only if it is under the session's broadcast threshold and s
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +27,10 @@ from tallygraph.sources import filesystem
 _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
+# The folder behind each scan of a scratch table, and the folders made inside the innermost ``scratch_scope``.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[set[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -70,10 +77,15 @@ def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", **met
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return its scan. The table lasts until the application ends."""
-    path = _scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return read_folders(rows.sparkSession, [path], rows.schema)
+    """Compute ``rows`` once into a scratch table and return its scan.
+
+    The table lasts until it is released, its ``scratch_scope`` ends or the application does.
+    """
+    folder = _scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    scan = read_folders(rows.sparkSession, [f"{folder}/rows"], rows.schema)
+    _folder_of[scan] = folder
+    return scan
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -83,13 +95,48 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def measure(rows: DataFrame, **metrics: Column) -> Written:
     """``materialize`` that also gives the number of rows and the aggregates in ``metrics``."""
-    return write_folder(rows, _scratch_path(rows.sparkSession), **metrics)
+    folder = _scratch_folder(rows.sparkSession)
+    written = write_folder(rows, f"{folder}/rows", **metrics)
+    _folder_of[written.rows] = folder
+    return written
+
+
+def release(*scans: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Any other DataFrame among ``scans`` is left alone."""
+    for scan in scans:
+        if scan in _folder_of:
+            filesystem.remove_temporary_folder(scan.sparkSession, _folder_of.pop(scan))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all scratch tables made inside the block when it ends.
+
+    Yields ``keep``, which materializes a result if need be and hands it on to the enclosing scope.
+    """
+    outer, made = _scope.get(), set()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        scan = rows if rows in _folder_of else materialize(rows)
+        if _folder_of[scan] in made:
+            made.remove(_folder_of[scan])
+            if outer is not None:
+                outer.add(_folder_of[scan])
+        return scan
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            filesystem.remove_temporary_folder(spark, folder)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle. Returns their results."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 
@@ -116,5 +163,8 @@ class ScratchTable:
         return read_folders(first.sparkSession, [part.path for part in self._parts], first.schema)
 
 
-def _scratch_path(spark: SparkSession) -> str:
-    return filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/tallygraph") + "/rows"
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/tallygraph")
+    if (made := _scope.get()) is not None:
+        made.add(folder)
+    return folder

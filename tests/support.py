@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallygraph import Graph, GraphStore
 from tallygraph.models import INVOICE_GRAPH
-from tallygraph.session import HOT_KEY_ROWS, PIECE_SIZE
+from tallygraph.session import HOT_KEY_ROWS, PIECE_SIZE, TIES_PER_BATCH
 from tests.comparison import rows_of
 
 # Small inputs then take the paths of large ones: shuffled joins, many partitions, many batches per task,
@@ -22,6 +22,7 @@ CLUSTER_LIKE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     PIECE_SIZE.key: "8",
     HOT_KEY_ROWS.key: "20",
+    TIES_PER_BATCH.key: "16",
 }
 
 
