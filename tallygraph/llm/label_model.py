@@ -1,8 +1,8 @@
 """A generative model of noisy voters, which turns their votes into the probability of a hidden label.
 
 Each voter votes for label 1 or stays silent. Given the label, a vote depends on at most one other voter's: the
-voters form the tree of the strongest dependencies (Chow and Liu, 1968; Friedman, Geiger and Goldszmidt, 1997), so
-that voters who echo each other are not counted twice. Expectation maximization learns the tree and the rates from
+voters form a forest of the strongest dependencies (Chow and Liu, 1968; Friedman, Geiger and Goldszmidt, 1997), so
+that voters who echo each other are not counted twice. Expectation maximization learns the forest and the rates from
 how often each pattern of votes occurs. Known labels help but are not needed.
 """
 
@@ -12,15 +12,18 @@ import numpy as np
 
 from tallygraph.llm.learning import sigmoid
 
-_ITERATIONS = 20
+_ITERATIONS = 50
 _PSEUDO_COUNT = 0.1
 
+# Weaker correlations are left for the label to explain. A model that absorbed them all would need no label.
+_MIN_CORRELATION = 0.5
+
 
 @dataclass(frozen=True)
 class LabelModel:
     """``pairs[y, i, j, a, b]`` is the probability of label y with vote a from voter i and vote b from voter j.
 
-    ``parents`` names the voter on whom each depends; the root of the tree names itself.
+    ``parents`` names the voter on whom each depends; one that depends on none names itself.
     """
 
     pairs: np.ndarray
@@ -48,14 +51,19 @@ class LabelModel:
         together = np.stack([outcomes.T * (weights * share) @ outcomes for share in (1 - guesses, guesses)])
         pairs = together.reshape(2, voters, 2, voters, 2).transpose(0, 1, 3, 2, 4) + _PSEUDO_COUNT
         pairs /= pairs.sum(axis=(0, 3, 4), keepdims=True)
-        return cls(pairs, _strongest_tree(_dependence(pairs)))
+        tree, each = cls(pairs, _strongest_tree(_dependence(pairs))), np.arange(voters)
+        return cls(pairs, np.where(tree.correlations[each, tree.parents] >= _MIN_CORRELATION, tree.parents, each))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of ``votes``."""
-        evidence = np.log(self._marginals[:, 0, votes[:, 0]])
-        for voter, parent in enumerate(self.parents[1:], 1):
-            joint = self.pairs[:, parent, voter]
-            evidence += np.log(joint / joint.sum(axis=2, keepdims=True))[:, votes[:, parent], votes[:, voter]]
+        priors = self._marginals[:, 0].sum(axis=1, keepdims=True)
+        evidence = np.log(priors).repeat(len(votes), axis=1)
+        for voter, parent in enumerate(self.parents):
+            if parent == voter:
+                evidence += np.log(self._marginals[:, voter] / priors)[:, votes[:, voter]]
+            else:
+                joint = self.pairs[:, parent, voter]
+                evidence += np.log(joint / joint.sum(axis=2, keepdims=True))[:, votes[:, parent], votes[:, voter]]
         return sigmoid(evidence[1] - evidence[0])
 
     @property
