@@ -21,8 +21,17 @@ _DECIMAL_SMALLEST, _DECIMAL_LARGEST = 1e-39, 1e39
 def split_record(line: Column) -> Column:
     """The fields of a line, still in their quotes; null if a quote is unclosed or stray."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_whole_record(line), quoted_fields)
+
+
+def is_whole_record(text: Column) -> Column:
+    """Whether a text consists of fields, with no quote unclosed or stray."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text is the sound start of a record that breaks off in a field that began with a quote."""
+    return text.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
 
 
 def unquote(field: Column) -> Column:

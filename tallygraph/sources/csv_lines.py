@@ -7,13 +7,11 @@ split at line feeds, and only the few lines that belong to one record are joined
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygraph.functions.csv_fields import ends_inside_quotes, is_whole_record
 from tallygraph.operators.keyed import lookup
 from tallygraph.operators.windows import along_keys
 from tallygraph.workspace import materialize, measure
 
-# A quote that is still open after this many lines is taken for a mistake, and its line for a bad record.
-MAX_RECORD_LINES = 10_000
-
 _LINE = ["file_path", "line_no"]
 _COLUMNS = ["file_path", "file_name", "line_no", "line_text"]
 
@@ -22,7 +20,8 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The records of the matching files under ``path``: ``file_path``, ``file_name``, ``line_no`` and ``line_text``.
 
     A record ends at LF or CRLF outside quotes, and has the number of the line on which it starts, from 1.
-    Line breaks inside quotes are kept exactly. No line is lost, whatever is wrong with its quotes.
+    Line breaks inside quotes are kept exactly, however many. A line with a stray quote, or with one that no later
+    line closes properly, is a record of its own and leaves the lines around it alone.
     """
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
         "_metadata.file_path",
@@ -61,12 +60,31 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lookup(lines, shifts, ["file_path", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
 
 
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``line_no`` and ``last_line`` of each record of several lines.
+
+    A line may be able to open such a record, to carry it on, or to close it. A record runs from a line that opens
+    to the next that cannot carry on, provided that one closes. A line that could both open and close, such as a lone
+    quote, does the opposite of the line before it, so in a run of them only the count matters.
+    """
+    text, turn = F.col("line_text"), F.col("turn")
+    inside = F.concat(F.lit('"'), _without_final_return(text))
+    stops = lines.where((F.col("line_no") > 1) & text.contains('"') & ~ends_inside_quotes(inside))
+    stops = stops.select(*_LINE, ends_inside_quotes(text).alias("opens"), is_whole_record(inside).alias("closes"))
+    either = F.col("opens") & F.col("closes")
+    stops = measure(stops, undecided=F.count_if(either))
+
+    following = {"next": F.struct("line_no", "closes")}
+    ordered = along_keys(stops.rows, "file_path", ["line_no"], after=following, running={"turn": F.lit(1)})
+    if stops.metrics["undecided"]:
+        opening_turn = {"opening_turn": F.when(~either, turn + (~F.col("opens")).cast("int"))}
+        ordered = along_keys(materialize(ordered), "file_path", ["line_no"], before=opening_turn)
+        ordered = ordered.where(~either | ((turn - F.coalesce("opening_turn", F.lit(1))) % 2 == 0))
+    return ordered.where(F.col("opens") & F.col("next.closes")).select(*_LINE, F.col("next.line_no").alias("last_line"))
+
+
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """In each file, the lines with an odd number of quotes take turns to open and to close a record."""
-    line_no, last_line = F.col("line_no"), F.col("last_line")
-    odd = materialize(lines.where(F.col("odd_quotes") & (line_no > 1)).select(_LINE))
-    turns = along_keys(odd, "file_path", ["line_no"], after={"last_line": line_no}, running={"turn": F.lit(1)})
-    spans = turns.where((F.col("turn") % 2 == 1) & (last_line - line_no < MAX_RECORD_LINES))
+    line_no, last_line, spans = F.col("line_no"), F.col("last_line"), _quoted_spans(lines)
     each_line = F.explode(F.sequence(line_no, last_line))
     members = materialize(spans.select("file_path", line_no.alias("first_line"), each_line.alias("line_no")))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallygraph.models import INVOICE_GRAPH, INVOICES_CSV, ITEMS_CSV
-from tallygraph.sources import csv_lines
+from tallygraph.plans.upkeep import export_graph_csv
 from tallygraph.sources.csv_files import BadLineError, read_csv, write_csv
 from tallygraph.sources.csv_lines import read_lines
 from tallygraph.sources.graph_csv import read_graph_csv, write_graph_csv
@@ -68,11 +68,17 @@ def test_an_unclosed_quote_is_reported_on_its_own_line(spark, tmp_path):
         read_csv(spark, str(tmp_path), INVOICES_CSV)
 
 
-def test_stray_quotes_far_apart_do_not_swallow_the_lines_between_them(spark, tmp_path, monkeypatch):
-    lines = ['no,date,"pos', '1,,5" nails', "2,,a", "3,,b", '4,,6" nails']
-    (tmp_path / "invoices.csv").write_text("\n".join(lines))
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 3)
-    assert rows_of(read_lines(spark, str(tmp_path)).select("line_no", "line_text")) == list(enumerate(lines, 1))
+def test_stray_and_unclosed_quotes_spoil_only_their_own_lines(spark, tmp_path):
+    lines = ['no,date,"pos', '1,,5" nails', "2,,a", "3,,b", '4,,6" nails', '5,,"open', "6,,c", '7,,"d"', '8,,"open']
+    (tmp_path / "invoices.csv").write_text("\n".join([*lines, '9,,"two\nlines"']))
+    records = rows_of(read_lines(spark, str(tmp_path)).select("line_no", "line_text"))
+    assert records == [*enumerate(lines, 1), (10, '9,,"two\nlines"')]
+
+
+def test_a_field_with_twenty_thousand_line_breaks_survives_an_export(spark, tmp_path, out_dir):
+    invoices = [("1", None, 'a "quoted" line\n' * 20_000), ("2", None, "after")]
+    exported = export_graph_csv(spark, tables.write(tmp_path, invoice_nodes=invoices), out_dir)
+    assert rows_of(exported.select("node_key", "issued", "pos")) == invoices
 
 
 def test_a_file_without_line_feeds_is_refused_rather_than_read_as_empty(spark, tmp_path):
