@@ -2,32 +2,52 @@
 
 ``from_json`` drops unknown members and turns numbers into strings, which hides the very faults that a
 schema check looks for. Each ``as_*`` function here gives null unless the value really is of that kind.
+
+A variant keeps at most 38 digits of a number and forgets how it was written. So before parsing, each *wide* number
+is turned into a string that holds its exact text behind a mark, which the functions here see through.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.functions.csv_fields import convert
+from tallygraph.functions.large_json import LONGEST_SAFE_TEXT, parse_large_json
 from tallygraph.functions.scalars import computed_once, is_finite, parse_day
 from tallygraph.schema import Field, Kind
+from tallygraph.session import DUPLICATE_KEYS
+
+# New in every run and never stored, so that no sender can pass a string off as a number.
+_MARK = f"number-{uuid.uuid4().hex}:"
+
+_WIDE = "(?:-?[0-9]{19}|[-0-9][-+.0-9eE]{38})"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_WIDE_NUMBER = rf'\G((?:[^-"0-9]++|{_STRING}|(?!{_WIDE})[-+.0-9eE]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add the members of the JSON object in a text column as a map; null if the text is anything else.
 
-    Of repeated members the last counts, for which this turns on ``spark.sql.variant.allowDuplicateKeys``.
+    Of repeated members the last counts. That takes a setting, which this turns on in a session that lacks it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows.sparkSession.conf.set(DUPLICATE_KEYS, "true")
     # Spark stops reading after the first value. To refuse trailing text, the value is put in an array
     # followed by the text's own hash, which is only reached if nothing stands between the two.
-    seal = F.xxhash64(text_column)
+    seal = F.shiftright(F.xxhash64(text_column), 8)
     sealed = F.concat(F.lit("["), F.col(text_column), F.lit(","), seal.cast("string"), F.lit("]"))
+    marked = F.regexp_replace(sealed, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"')
+    text = F.when(F.col(text_column).rlike("[0-9][-+.0-9eE]{18}"), marked).otherwise(sealed)
+    too_large = F.col("_parsed").isNull() & (F.octet_length(text_column) > LONGEST_SAFE_TEXT)
     intact = F.get("_sealed", 1).try_cast("bigint") == seal
     return (
-        rows.select("*", computed_once({"_sealed": as_array(F.try_parse_json(sealed))}))
+        rows.select("*", computed_once({"_parsed": F.try_parse_json(text)}))
+        .withColumn("_parsed", F.coalesce("_parsed", parse_large_json(F.when(too_large, text))))
+        .select("*", computed_once({"_sealed": as_array(F.col("_parsed"))}))
         .select("*", computed_once({name: F.when(intact, as_object(F.get("_sealed", 0)))}))
-        .drop("_sealed")
+        .drop("_parsed", "_sealed")
     )
 
 
@@ -44,7 +64,8 @@ def has_other_members(members: Column, names: Sequence[str]) -> Column:
 def kind_of(value: Column) -> Column:
     """'null', 'array', 'boolean', 'number', 'object' or 'string'."""
     kinds = F.expr("map('VOID', 'null', 'ARRA', 'array', 'BOOL', 'boolean', 'OBJE', 'object', 'STRI', 'string')")
-    return F.when(value.isNotNull(), F.coalesce(kinds[_type_tag(value)], F.lit("number")))
+    kind = F.when(_wide_number(value).isNull(), kinds[_type_tag(value)])
+    return F.when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
 
 
 def as_object(value: Column) -> Column:
@@ -64,21 +85,31 @@ def as_list(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """The text of a string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
 
 
 def as_number(value: Column) -> Column:
     """A finite number as a double."""
-    number = value.try_cast("double")
-    return F.when(_type_tag(value).isin("BIGI", "DECI", "DOUB") & is_finite(number), number)
+    number, wide = value.try_cast("double"), _wide_number(value).try_cast("double")
+    is_number = _type_tag(value).isin("BIGI", "DECI", "DOUB")
+    return F.when(is_number, F.when(is_finite(number), number)).when(is_finite(wide), wide)
+
+
+def as_integer_text(value: Column) -> Column:
+    """The text of an integer literal, of any length. A number with a fraction or an exponent, like 5.0, is none."""
+    wide = _wide_number(value)
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("string")).when(~wide.rlike("[.eE]"), wide)
 
 
 def as_id(value: Column) -> Column:
-    """The text of a string, or of an integer of up to 38 digits."""
-    data_type = F.schema_of_variant(value)
-    # A whole decimal that fits 64 bits was written with a fraction, like 5.0, and is no integer literal.
-    wide_integer = data_type.endswith(",0)") & value.try_cast("bigint").isNull()
-    return F.when(data_type.isin("STRING", "BIGINT") | wide_integer, value.cast("string"))
+    """The text of a string or of an integer literal."""
+    return F.coalesce(as_text(value), as_integer_text(value))
+
+
+def json_text(value: Column) -> Column:
+    """A value as JSON text again."""
+    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
 
 
 def as_day(value: Column) -> Column:
@@ -100,11 +131,21 @@ def field_fault(value: Column, converted: Column, field: Field) -> Column:
 
 def value_hash(value: Column, kind: Column) -> Column:
     """A 64-bit hash of a scalar under which 2 equals 2.0 but not '2'."""
-    # The decimals tell apart numbers that are too close for a double.
-    number = F.xxhash64(*(value.try_cast(exact) for exact in ("double", "decimal(38,0)", "decimal(38,19)")))
+    # The decimals tell apart numbers that are too close for a double, and the digits those too long for a decimal.
+    wide = _wide_number(value)
+    types = ("double", "decimal(38,0)", "decimal(38,19)")
+    forms = [F.coalesce(value.try_cast(exact), convert(wide, exact)) for exact in types]
+    number = F.xxhash64(*forms, F.when(forms[1].isNull(), F.regexp_replace(wide, r"\.0*\z", "")))
     return F.when(kind == "number", number).otherwise(F.xxhash64(kind, value.cast("string")))
 
 
+def _wide_number(value: Column) -> Column:
+    """The exact text of a wide number; null for any other value."""
+    text = value.cast("string")
+    is_marked = (F.schema_of_variant(value) == "STRING") & text.startswith(_MARK)
+    return F.when(is_marked, F.substr(text, F.lit(len(_MARK) + 1)))
+
+
 def _type_tag(value: Column) -> Column:
     """The first four letters of the value's Spark type, which leave out a decimal's size and an array's elements."""
     return F.substring(F.schema_of_variant(value), 1, 4)

@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Of repeated members in a JSON object the last counts.
+    DUPLICATE_KEYS: "true",
     # Joins on a hot key are split into many tasks at run time; see operators.keyed.lookup. Spark weighs
     # partitions in compressed bytes, and the rows of one key compress very well, hence the low limits.
     "spark.sql.adaptive.enabled": "true",

@@ -67,7 +67,7 @@ def triage_arriving_requests(requests: DataFrame, target: Dataset) -> DataFrame:
     """
     target.declare("daily_counts", "sent_day date, form string, requests bigint, documents bigint")
     objects = length_of(F.filter("inputs", lambda value: J.as_object(value).isNotNull()))
-    as_text = F.to_json("input").alias("document")
+    as_text = J.json_text(F.col("input")).alias("document")
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
         opened = open_requests(spread(batch)).persist()
