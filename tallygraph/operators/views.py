@@ -1,12 +1,16 @@
 """Read a graph that has no schema through the one that its data shows.
 
-Each property becomes a typed column, so the filters, pages and traversals for declared graphs work on any label
-and edge type without a migration. A property that is always a string, a number or a boolean gets that type;
-any other is given as JSON text, so that no value is lost.
+``property_rows`` gives every property of every node, however many names there are. ``typed_nodes`` and
+``inferred_hop`` turn chosen properties into typed columns, so that the filters, pages and traversals for declared
+graphs work on any label and edge type without a migration.
+
+Either way a value has one of the ``FORMS``: a string, an integer that fits 64 bits, any other number that a double
+holds, a boolean, or else its JSON text.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from itertools import chain, count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +18,32 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions import json_values as J
 from tallygraph.functions.labels import has_all_labels
-from tallygraph.functions.scalars import named
+from tallygraph.functions.scalars import computed_once, named
 from tallygraph.graph import Hop
 
-# The most properties that are made into columns. More than this means that names are being used as data.
-MAX_PROPERTIES = 1000
+FORMS = ("string", "integer", "number", "boolean", "json")
+
+
+def property_rows(rows: DataFrame) -> DataFrame:
+    """In place of ``props``, one row per ``property``, with its value in the column ``<form>_value``.
+
+    A row without properties stays, with a null property.
+    """
+    present = F.map_filter("members", lambda _, value: ~J.is_absent(value))
+    kept, parsed = rows.drop("props").columns, J.with_json_object(rows, "props", "members")
+    listed = parsed.select(*kept, F.explode_outer(present).alias("property", "_value"))
+    values = {f"{form}_value": value for form, value in _in_each_form(F.col("_value")).items()}
+    return listed.select(*kept, "property", *named(values))
 
-_SCALAR_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 
+def typed_nodes(nodes: DataFrame, labels: Sequence[str], properties: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """The nodes that carry all ``labels``: ``node_id`` and the columns of ``properties``, each name after ``prefix``.
 
-def typed_nodes(nodes: DataFrame, labels: Sequence[str], prefix: str = "") -> DataFrame:
-    """The nodes that carry all ``labels``: ``node_id`` and a column per property, each name after ``prefix``."""
+    A property that always has one form is one column. Otherwise it has a column for each, such as ``id_string`` and
+    ``id_integer``; only integers that a double holds exactly share a column with other numbers.
+    """
     chosen = nodes.where(has_all_labels(F.col("labels"), labels))
-    return _with_typed_properties(chosen.select(F.col("node_id").alias(f"{prefix}node_id"), "props"), prefix)
+    return _with_columns(chosen.select(F.col("node_id").alias(f"{prefix}node_id"), "props"), properties, prefix)
 
 
 def inferred_hop(
@@ -36,54 +53,71 @@ def inferred_hop(
     edge_type: str,
     direction: Literal["out", "in"],
     other_labels: Sequence[str],
+    this: Sequence[str] = (),
+    edge: Sequence[str] = (),
+    other: Sequence[str] = (),
 ) -> Hop:
     """The step from the nodes with ``labels``, along their edges of one type and direction, to other nodes.
 
-    The columns of the start nodes begin with ``this_``, of the edges with ``edge_``, and of the rest with ``other_``.
+    ``this``, ``edge`` and ``other`` name the properties wanted of the three, and are the prefixes of their columns.
+    Where none are wanted, no JSON is read.
     """
     if direction not in ("out", "in"):
         raise ValueError(f"direction must be 'out' or 'in', not {direction!r}")
     ends = ["src", "dst"] if direction == "out" else ["dst", "src"]
     chosen = edges.where(F.col("edge_type") == edge_type).select(*ends, "props")
     return Hop(
-        start=typed_nodes(nodes, labels, "this_"),
+        start=typed_nodes(nodes, labels, this, "this_"),
         start_key="this_node_id",
-        edges=_with_typed_properties(chosen.toDF("this_node_id", "other_node_id", "props"), "edge_"),
-        end=typed_nodes(nodes, other_labels, "other_"),
+        edges=_with_columns(chosen.toDF("this_node_id", "other_node_id", "props"), edge, "edge_"),
+        end=typed_nodes(nodes, other_labels, other, "other_"),
         end_key="other_node_id",
     )
 
 
-def _with_typed_properties(rows: DataFrame, prefix: str) -> DataFrame:
-    """``rows`` with typed columns in place of ``props``. A first pass collects the properties' names and kinds."""
+def _in_each_form(value: Column) -> dict[str, Column]:
+    """A value under its own form, and null under the others."""
+    plain = {
+        "string": J.as_text(value),
+        "integer": J.as_integer_text(value).try_cast("bigint"),
+        "number": F.when(J.as_integer_text(value).isNull(), J.as_number(value)),
+        "boolean": F.when(J.kind_of(value) == "boolean", value.cast("boolean")),
+    }
+    has_plain_form = F.coalesce(*(each.cast("string") for each in plain.values())).isNotNull()
+    return {**plain, "json": F.when(~has_plain_form & ~J.is_absent(value), J.json_text(value))}
+
+
+def _with_columns(rows: DataFrame, properties: Sequence[str], prefix: str) -> DataFrame:
+    """``rows`` with typed columns in place of ``props``. A first pass finds the forms of the properties."""
+    if not properties:
+        return rows.drop("props")
     parsed = J.with_json_object(rows, "props", "members")
-    properties = (
-        parsed.select(F.explode("members").alias("name", "value"))
-        .where(~J.is_absent(F.col("value")))
-        .groupBy("name")
-        .agg(F.collect_set(J.kind_of(F.col("value"))))
-        .take(MAX_PROPERTIES + 1)
-    )
-    if len(properties) > MAX_PROPERTIES:
-        raise ValueError(f"over {MAX_PROPERTIES} different properties; profile them, or declare a schema and migrate")
+    values = parsed.select(F.explode("members").alias("name", "value")).where(F.col("name").isin(*properties))
+    seen = {form: F.count(form) > 0 for form in FORMS}
+    seen["huge"] = F.count_if(~F.col("integer").between(-(2**53), 2**53)) > 0
+    found = values.select("name", computed_once(_in_each_form(F.col("value")))).groupBy("name").agg(*named(seen))
+    profiles = {row["name"]: row.asDict() for row in found.collect()}
 
     columns = {column: F.col(column) for column in rows.drop("props").columns}
-    # A name that needs no cleaning goes first, so that 'id' keeps its name and 'ID' gets a number.
-    for name, kinds in sorted(properties, key=lambda found: (_plain(found.name) != found.name, found.name)):
-        column, number = prefix + _plain(name), 1
-        while column in columns:
-            number += 1
-            column = f"{prefix}{_plain(name)}_{number}"
-        columns[column] = _typed_value(F.col("members")[name], kinds)
+    for name in properties:
+        typed = _typed_columns(F.col("members")[name], profiles.get(name, {}))
+        for form, value in typed.items():
+            columns[_unused(prefix + _plain(name) + (f"_{form}" if len(typed) > 1 else ""), columns)] = value
     return parsed.select(named(columns))
 
 
+def _typed_columns(value: Column, profile: dict[str, bool]) -> dict[str, Column]:
+    typed = {form: column for form, column in _in_each_form(value).items() if profile.get(form)}
+    if "integer" in typed and "number" in typed and not profile["huge"]:
+        del typed["integer"]
+        typed["number"] = J.as_number(value)
+    return typed or {"string": J.as_text(value)}
+
+
 def _plain(name: str) -> str:
     """A property's name as a column name that needs no quoting. Spark does not tell upper from lower case."""
     return re.sub(r"[^a-z0-9_]", "_", name.lower()) or "_"
 
 
-def _typed_value(value: Column, kinds: list[str]) -> Column:
-    if len(kinds) == 1 and kinds[0] in _SCALAR_TYPES:
-        return value.cast(_SCALAR_TYPES[kinds[0]])
-    return F.when(~J.is_absent(value), F.to_json(value))
+def _unused(name: str, taken: Container[str]) -> str:
+    return next(each for each in chain([name], (f"{name}_{number}" for number in count(2))) if each not in taken)

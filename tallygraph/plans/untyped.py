@@ -1,5 +1,8 @@
 """Profile, audit and migrate a graph that was written without a schema, dumped as ``raw_nodes`` and ``raw_edges``."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +45,21 @@ def read_inferred_nodes(
     edge_type: str = BELONGS_TO.name,
     direction: str = "in",
     other_label: str = ITEM.name,
+    properties: Sequence[str] = (),
 ) -> DataFrame:
-    """The nodes with a label, with a typed column for each property found and their number of neighbours."""
-    nodes, edges = _nodes_to_parse(spark, data_dir), _edges(spark, data_dir)
+    """The nodes with a label, with their number of neighbours and one typed row for each property found.
+
+    If ``properties`` are named, each node is one row with those as typed columns instead.
+    """
+    nodes, edges = _nodes(spark, data_dir), _edges(spark, data_dir)
     hop = views.inferred_hop(nodes, edges, [label], edge_type, direction, [other_label])
-    return aggregate_related(hop, {"neighbour_count": A.count()}).withColumnRenamed(hop.start_key, "node_id")
+    if properties:
+        start = views.typed_nodes(nodes, [label], properties)
+    else:
+        start = nodes.where(has_all_labels(F.col("labels"), [label])).select("node_id", "props")
+    hop = replace(hop, start=start.withColumnRenamed("node_id", hop.start_key))
+    counted = aggregate_related(hop, {"neighbour_count": A.count()}).withColumnRenamed(hop.start_key, "node_id")
+    return counted if properties else views.property_rows(counted)
 
 
 def approx_property_distincts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,20 +42,37 @@ def dump_dir(tmp_path_factory):
     return tables.write(tmp_path_factory.mktemp("dump"), raw_nodes=NODES, raw_edges=EDGES)
 
 
-def test_every_property_becomes_a_column_of_the_type_that_it_always_has(spark, dump_dir):
-    invoices = untyped.read_inferred_nodes(spark, dump_dir).toArrow().sort_by("node_id")
+def test_chosen_properties_become_columns_of_the_forms_that_they_have(spark, dump_dir):
+    chosen = ["id", "ID", "net.sum", "node_id", "paid", "tags", "gone"]
+    invoices = untyped.read_inferred_nodes(spark, dump_dir, properties=chosen).toArrow().sort_by("node_id")
     assert invoices.to_pydict() == {
         "node_id": [1, 2, 3],
         "neighbour_count": [2, 0, 0],
-        "this_id": ['"a"', "5", None],
-        "this_id_2": [7.0, None, None],
-        "this_net_sum": [2.0, 2.5, None],
-        "this_node_id_2": [None, "own", None],
-        "this_paid": [True, None, None],
-        "this_tags": [None, '["x"]', None],
+        "id_string": ["a", None, None],
+        "id_integer": [None, 5, None],
+        "id": [7, None, None],
+        "net_sum": [2.0, 2.5, None],
+        "node_id_2": [None, "own", None],
+        "paid": [True, None, None],
+        "tags": [None, '["x"]', None],
+        "gone": [None, None, None],
     }
 
 
+def test_integers_stay_exact_in_rows_and_in_columns(spark, tmp_path):
+    ids = [9007199254740993, 9007199254740992, 10**38 + 1, 0.5, "CAF-0145", False]
+    nodes = [(key, ["Invoice"], json.dumps({"id": value})) for key, value in enumerate(ids)]
+    data_dir = tables.write(tmp_path, raw_nodes=nodes)
+    as_rows = untyped.read_inferred_nodes(spark, data_dir).drop("property")
+    as_columns = untyped.read_inferred_nodes(spark, data_dir, properties=["id"])
+    for view in (as_rows, as_columns):
+        rows = view.drop("neighbour_count").sort("node_id").collect()
+        found = [(form, value) for _, *row in rows for form, value in zip(views.FORMS, row, strict=True)]
+        forms = ["integer", "integer", "json", "number", "string", "boolean"]
+        expected = [(form, str(value) if form == "json" else value) for form, value in zip(forms, ids, strict=True)]
+        assert [pair for pair in found if pair[1] is not None] == expected
+
+
 def test_no_value_of_an_awkward_graph_is_lost_in_its_view(spark, awkward_dir):
     def members(props):
         try:
@@ -69,22 +86,23 @@ def test_no_value_of_an_awkward_graph_is_lost_in_its_view(spark, awkward_dir):
         for node in tables.read(awkward_dir, "raw_nodes")
         if "Invoice" in node["labels"]
     }
-    view = views.typed_nodes(read_table(spark, awkward_dir, "raw_nodes"), ["Invoice"])
-    assert {key: sum(value is not None for value in values) for key, *values in view.collect()} == expected
+    values = sum(F.count(f"{form}_value") for form in views.FORMS)
+    assert dict(untyped.read_inferred_nodes(spark, awkward_dir).groupBy("node_id").agg(values).collect()) == expected
 
 
 def test_traversals_work_on_inferred_nodes_and_edges(spark, dump_dir):
     nodes, edges = read_table(spark, dump_dir, "raw_nodes"), read_table(spark, dump_dir, "raw_edges")
-    hop = views.inferred_hop(nodes, edges, ["InvoiceItem"], "BELONGS_TO", "out", ["Invoice"])
+    wanted = {"this": ["price"], "edge": ["date"], "other": ["paid"]}
+    hop = views.inferred_hop(nodes, edges, ["InvoiceItem"], "BELONGS_TO", "out", ["Invoice"], **wanted)
     late_and_paid = (F.col("edge_date") > "2025-02") & F.col("other_paid")
     items = traversal.where_related(hop, "some", late_and_paid)
     assert rows_of(items.select("this_node_id", "this_price")) == [(5, 40.0)]
 
 
-def test_names_used_as_data_are_refused_rather_than_cut_off(spark, tmp_path):
-    nodes = [(key, ["Invoice"], json.dumps({f"day {key}": 1})) for key in range(views.MAX_PROPERTIES + 1)]
-    with pytest.raises(ValueError, match="different properties"):
-        untyped.read_inferred_nodes(spark, tables.write(tmp_path, raw_nodes=nodes))
+def test_any_number_of_property_names_can_be_read(spark, tmp_path):
+    nodes = [(key, ["Invoice", "InvoiceItem"], json.dumps({f"day {key}": key})) for key in range(1001)]
+    found = untyped.read_inferred_nodes(spark, tables.write(tmp_path, raw_nodes=nodes))
+    assert rows_of(found.select("node_id", "property", "integer_value")) == [(n, f"day {n}", n) for n in range(1001)]
 
 
 def test_a_migration_writes_a_sound_graph_and_quarantines_the_rest(spark, dump_dir, out_dir):
