@@ -1,14 +1,15 @@
 """Decide among requests that want the same unique keys, as if they were handled one after another."""
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.operators.keyed import lookup
-from tallygraph.workspace import materialize, measure
+from tallygraph.operators.keyed import flag, lookup
+from tallygraph.session import LEG_LENGTH
+from tallygraph.workspace import Written, materialize, measure, release
 
 
 def outbid_requests(claims: DataFrame) -> DataFrame:
@@ -17,44 +18,63 @@ def outbid_requests(claims: DataFrame) -> DataFrame:
     A request gets all of its keys or none, and one that loses leaves its other keys free. So whether a
     request wins can hang on a long chain of earlier ones, and the lowest ``seq`` per key is not the answer.
 
-    Only contested keys are looked at. Each pass cuts their requests into ranges of ``seq``, and every task
-    settles the part of its range that does not hang on another range. The winners' rivals everywhere then
-    lose in one join, however many they are. The first range always settles completely, so the passes are
-    no more than the ranges, and no more than the longest chain. A task holds the keys of its own range only.
+    Only contested keys are looked at. A request that is first on all of them wins, and the winners' rivals lose in
+    one join, however many they are. That settles plain conflicts, and is repeated as long as it halves what is left.
+    Long chains are then walked in order instead: a pass cuts the requests into ranges of ``seq``, and each task
+    settles the part of its range that does not hang on another.
     """
-    losers = []
+    losers, find_winners = [], _first_on_all_keys
     while True:
-        settled = measure(_settle_ranges(claims), unsettled=F.count_if(F.col("won").isNull()))
-        losers.append(settled.rows.where(~F.col("won")).select("seq"))
-        if not settled.metrics["unsettled"]:
+        judged = _with_rivals_beaten(find_winners(_contested(claims)))
+        losers.append(judged.rows.where(~F.col("won")).select("seq"))
+        # A request that is left alone has no rival.
+        if judged.metrics["unsettled"] <= 1:
             return reduce(DataFrame.union, losers)
-        wanted = settled.rows.select("seq", "won", F.explode("keys").alias("key"))
-        unsettled = wanted.where(F.col("won").isNull()).drop("won")
-        beaten = lookup(unsettled, wanted.where("won").select("key"), "key", "left_semi")
-        losers.append(materialize(beaten.select("seq").distinct()))
-        claims = unsettled.join(losers[-1], "seq", "left_anti")
+        if 2 * judged.metrics["unsettled"] > judged.count:
+            find_winners = _walk_ranges
+        claims = judged.rows.where(F.col("won").isNull()).select("seq", F.explode("keys").alias("key"))
 
 
-def _settle_ranges(claims: DataFrame) -> DataFrame:
-    """Each request with a contested key: its ``seq``, those ``keys``, and whether it ``won``, where that is known."""
+def _contested(claims: DataFrame) -> DataFrame:
+    """Each request with a contested key: its ``seq``, those ``keys``, and the lowest ``seq`` that wants any of them."""
     rivals = claims.groupBy("key").agg(F.min("seq").alias("first_seq"), F.count("*").alias("claimants"))
-    return (
-        lookup(claims, rivals.where(F.col("claimants") > 1), "key")
-        .groupBy("seq")
-        .agg(F.min("first_seq").alias("first_rival"), F.collect_list("key").alias("keys"))
-        .repartitionByRange("seq")
-        .sortWithinPartitions("seq")
-        .mapInArrow(_settle_range, "seq bigint, keys array<string>, won boolean")
-    )
-
-
-def _settle_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through a range in order. ``won`` stays null where an earlier range, or such a request, may hold a key."""
+    contested = lookup(claims, rivals.where(F.col("claimants") > 1), "key")
+    return contested.groupBy("seq").agg(F.collect_list("key").alias("keys"), F.min("first_seq").alias("first_rival"))
+
+
+def _first_on_all_keys(requests: DataFrame) -> DataFrame:
+    return requests.select("seq", "keys", F.when(F.col("first_rival") == F.col("seq"), True).alias("won"))
+
+
+def _walk_ranges(requests: DataFrame) -> DataFrame:
+    walk = partial(_walk, most_keys=LEG_LENGTH.read(requests.sparkSession))
+    in_order = requests.repartitionByRange("seq").sortWithinPartitions("seq")
+    return in_order.mapInArrow(walk, "seq bigint, keys array<string>, won boolean")
+
+
+def _with_rivals_beaten(verdicts: DataFrame) -> Written:
+    """``verdicts`` in which each unsettled request that wants a winner's key has lost."""
+    verdicts = materialize(verdicts)
+    wanted = verdicts.select("seq", "won", F.explode("keys").alias("key"))
+    beaten = lookup(wanted.where(F.col("won").isNull()), wanted.where("won").select("key"), "key", "left_semi")
+    flagged = flag(verdicts, beaten.select("seq").distinct(), "seq", "beaten")
+    won = F.when(F.col("beaten"), False).otherwise(F.col("won"))
+    judged = measure(flagged.select("seq", "keys", won.alias("won")), unsettled=F.count_if(F.col("won").isNull()))
+    release(verdicts)
+    return judged
+
+
+def _walk(batches: Iterator[pa.RecordBatch], most_keys: int) -> Iterator[pa.RecordBatch]:
+    """Go through a range in order. ``won`` stays null where an earlier range, or such a request, may hold a key.
+
+    Once ``most_keys`` are remembered, they are forgotten and a new range begins.
+    """
     start, taken, in_doubt = None, set(), set()
     for batch in batches:
         verdicts = []
-        for seq, first_rival, keys in zip(*batch.to_pydict().values(), strict=True):
-            start = seq if start is None else start
+        for seq, keys, first_rival in zip(*batch.to_pydict().values(), strict=True):
+            if start is None or len(taken) + len(in_doubt) >= most_keys:
+                start, taken, in_doubt = seq, set(), set()
             if not taken.isdisjoint(keys):
                 verdicts.append(False)
             elif first_rival < start or not in_doubt.isdisjoint(keys):

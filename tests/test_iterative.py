@@ -13,8 +13,9 @@ from tallygraph.operators.chains import follow_renames
 from tallygraph.operators.claims import outbid_requests
 from tallygraph.operators.components import connected_components
 from tallygraph.plans.sql import statement
+from tallygraph.session import LEG_LENGTH
 from tallygraph.sources.tables import read_invoice_graph, read_table
-from tests import tables
+from tests import support, tables
 from tests.comparison import rows_of, run_sql
 from tests.one_by_one import ARITHMETIC
 from tests.support import frame
@@ -41,6 +42,19 @@ def test_requests_lose_exactly_as_they_would_one_by_one(spark, requests):
     assert rows_of(outbid_requests(frame(spark, "seq bigint, key string", claims))) == losers
 
 
+def test_plain_conflicts_need_no_ordered_walk(spark, monkeypatch):
+    monkeypatch.delattr("tallygraph.operators.claims._walk_ranges")
+    claims = [(seq, "hot") for seq in range(50)] + [(1, "freed"), (60, "freed"), (61, "freed"), (70, "alone")]
+    losers = outbid_requests(frame(spark, "seq bigint, key string", claims))
+    assert rows_of(losers) == [(seq,) for seq in [*range(1, 50), 61]]
+
+
+def test_a_walk_that_forgets_its_keys_ends_the_same(spark):
+    chain = frame(spark, "seq bigint, key string", [(seq, str(seq + n)) for seq in range(40) for n in (0, 1)])
+    with support.settings(spark, {LEG_LENGTH.key: "12", "spark.sql.shuffle.partitions": "1"}):
+        assert rows_of(outbid_requests(chain)) == [(seq,) for seq in range(1, 40, 2)]
+
+
 def test_components_of_a_long_path_a_star_and_scattered_ties(spark):
     random = Random(5)
     ties = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)]
