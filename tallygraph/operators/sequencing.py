@@ -5,13 +5,15 @@ that holds at most one token, and a child is a slot that holds the tokens of its
 
 Two requests can only affect each other through a slot that some request may empty or fill conditionally, so
 requests are grouped into the connected components of such slots, and the groups are decided in parallel.
-An id that is only ever upserted, updated or linked to is known for all time from one aggregation. It ties
-nothing together, and its requests spread over the cluster however many they are. A group that is long even so
-is taken in *legs* of bounded length, with the state kept in a table between them.
+An id that no request can empty is known for all time from one aggregation: it is never renamed, and any delete
+fails on a child that no request touches. Such an id ties nothing together, and its requests spread over the cluster
+however many they are. A group that is long even so is taken in *legs* of bounded length, and between two legs only
+the state that later ones read is carried on.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tallygraph.graph import Graph
 from tallygraph.operators.components import connected_components
-from tallygraph.operators.keyed import flag, lookup
+from tallygraph.operators.keyed import flag, highest, lookup, with_keys_of
 from tallygraph.operators.windows import legs
-from tallygraph.workspace import ScratchTable, materialize
+from tallygraph.workspace import ScratchTable, materialize, release
 
 LINKING = ("create", "connect", "connect_or_create", "move")
 
@@ -54,22 +56,42 @@ def decide(graph: Graph, requests: DataFrame, leg_length: int | None = None) ->
     key, moves = graph.schema.parent.key, _as_moves(graph, requests)
     ids = materialize(_requested_ids(graph, moves))
     links = materialize(_stored_links(graph, moves, ids))
-    grouped = materialize(_into_groups(moves, ids, links))
+    moves = lookup(moves, ids.select(F.col("slot").alias("parent"), "contested"), "parent", "left")
+    doomed = (F.col("op") == "delete") & ~F.col("contested")
+    grouped = materialize(_into_groups(moves.where(~doomed), ids, links))
 
     known = ids.select("slot", "token", "turn").dropna().union(links.select("slot", "token", F.lit(0)))
-    ledger = opening = known.withColumn("delta", F.lit(1))
+    opening = known.withColumn("delta", F.lit(1))
+    entries = _run_legs(list(legs(grouped, "group", ["turn"], leg_length)), opening)
+
+    held = _holdings(opening.unionByName(entries.drop("verdict"))).where(F.col("slot").startswith(_ID))
+    touched = held.select(F.substr("slot", F.lit(len(_ID) + 1)).alias(key), "token")
+    untouched = _stored_ids(graph).join(ids, "slot", "left_anti").select(key, "token")
+    verdicts = entries.where(F.col("slot").isNull()).select("turn", "verdict", "token")
+    refusals = moves.where(doomed).select("turn", F.lit("one_parent"), F.lit(None))
+    return verdicts.union(refusals), materialize(touched.union(untouched))
+
+
+def _run_legs(all_legs: list[DataFrame], ledger: DataFrame) -> DataFrame:
+    """The ledger rows that the requests of all legs add to an opening ``ledger``."""
     entries = ScratchTable()
-    for leg in legs(grouped, "group", ["turn"], leg_length):
+    later = [leg.select(_slots_touched(), F.lit(number).alias("leg")) for number, leg in enumerate(all_legs)][1:]
+    last_uses = materialize(highest(reduce(DataFrame.union, later), "slot")) if later else None
+    for number, leg in enumerate(all_legs):
         rows = leg.unionByName(_holdings_for(leg, ledger), allowMissingColumns=True)
         in_order = rows.repartition("group").sortWithinPartitions("group", "turn", "slot")
-        entries.append(in_order.mapInArrow(_decide_groups, _LEDGER))
-        ledger = opening.unionByName(entries.read().drop("verdict"))
+        added = entries.append(in_order.mapInArrow(_decide_groups, _LEDGER)).rows.drop("verdict")
+        if number < len(later):
+            used, ledger = ledger, _carried(ledger.unionByName(added), last_uses.where(F.col("leg") > number))
+            release(used)
+    return entries.read()
 
-    held = _holdings(ledger).where(F.col("slot").startswith(_ID))
-    touched = held.select(F.substr("slot", F.lit(len(_ID) + 1)).alias(key), "token")
-    untouched = _stored_ids(graph).join(ids, "slot", "left_anti").select(key, "token")
-    verdicts = entries.read().where(F.col("slot").isNull()).select("turn", "verdict", "token")
-    return verdicts, materialize(touched.union(untouched))
+
+def _carried(ledger: DataFrame, still_used: DataFrame) -> DataFrame:
+    """The holdings of the slots that are ``still_used``. Other children of their tokens count as one nameless slot."""
+    held = flag(_holdings(ledger), still_used, "slot", "used")
+    held = with_keys_of(held, held.where("used"), "token").where(F.col("used") | F.col("slot").startswith(_CHILD))
+    return materialize(_holdings(held.withColumn("slot", F.when(F.col("used"), F.col("slot")).otherwise(_CHILD))))
 
 
 def _as_moves(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -97,13 +119,17 @@ def _requested_ids(graph: Graph, moves: DataFrame) -> DataFrame:
     op = F.col("op")
     uses = moves.select("*", F.explode(F.array("parent", "other")).alias("slot")).where(F.col("slot").startswith(_ID))
     summary = uses.groupBy("slot").agg(
-        F.bool_or(op.isin("rename", "delete")).alias("emptied"),
+        F.bool_or((op == "rename") & (F.col("slot") != F.col("other"))).alias("renamed"),
+        F.bool_or(op == "delete").alias("deleted"),
+        F.bool_or(op.isin("rename", "delete")).alias("changes_hands"),
         F.min(F.when(F.col("may_create"), F.struct("turn", "op"))).alias("creation"),
     )
-    stored = F.col("token").isNotNull()
+    anchored = _flagged_links(graph, moves).where(~F.col("requested")).select("token").distinct()
+    stored, may_leave = F.col("token").isNotNull(), F.col("renamed") | (F.col("deleted") & ~F.col("anchored"))
     # A connect_or_create may be refused on account of its child, and then creates nothing.
-    contested = F.col("emptied") | (~stored & F.col("creation.op").eqNullSafe("connect_or_create"))
-    return summary.join(_stored_ids(graph), "slot", "left").select(
+    may_arrive = F.col("changes_hands") | F.col("creation.op").eqNullSafe("connect_or_create")
+    contested = F.when(stored, may_leave).otherwise(may_arrive)
+    return flag(summary.join(_stored_ids(graph), "slot", "left"), anchored, "token", "anchored").select(
         "slot",
         contested.alias("contested"),
         F.coalesce("token", F.when(~contested, created_token(F.col("creation.turn")))).alias("token"),
@@ -111,23 +137,27 @@ def _requested_ids(graph: Graph, moves: DataFrame) -> DataFrame:
     )
 
 
+def _flagged_links(graph: Graph, moves: DataFrame) -> DataFrame:
+    links = graph.edges.select(F.concat(F.lit(_CHILD), "src").alias("slot"), stored_token(F.col("dst")).alias("token"))
+    return flag(links, moves.select(F.col("other").alias("slot")).distinct(), "slot", "requested")
+
+
 def _stored_links(graph: Graph, moves: DataFrame, ids: DataFrame) -> DataFrame:
     """The stored links of requested children and of contested ids, as ``slot`` and ``token``.
 
     A link that is both is ``tied_to`` the id: when the child leaves decides whether the parent can be deleted.
     """
-    links = graph.edges.select(F.concat(F.lit(_CHILD), "src").alias("slot"), stored_token(F.col("dst")).alias("token"))
-    links = flag(links, moves.select(F.col("other").alias("slot")).distinct(), "slot", "requested")
-    links = lookup(links, ids.where("contested").select("token", F.col("slot").alias("contested_id")), "token", "left")
+    contested = ids.where("contested").select("token", F.col("slot").alias("contested_id"))
+    links = lookup(_flagged_links(graph, moves), contested, "token", "left")
     needed = links.where(F.col("requested") | F.col("contested_id").isNotNull())
     return needed.select("slot", "token", F.when(F.col("requested"), F.col("contested_id")).alias("tied_to")).distinct()
 
 
 def _into_groups(moves: DataFrame, ids: DataFrame, links: DataFrame) -> DataFrame:
     """Give each request its ``group``."""
-    marked = lookup(moves, ids.select(F.col("slot").alias("parent"), "contested"), "parent", "left")
-    # No later request can name a created child, so it ties nothing.
-    tying = F.col("contested") & (F.col("op") != "create")
+    marked = flag(moves, ids.where(~F.col("contested")).select(F.col("slot").alias("other")), "other", "onto_kept_id")
+    # No later request can name a created child, and a rename onto an id that is kept only reads it.
+    tying = F.col("contested") & (F.col("op") != "create") & ~F.col("onto_kept_id")
     ties = marked.where(tying).select("parent", "other").union(links.select("tied_to", "slot"))
     # A move goes with its id if that is contested, else with its child, and else is a group of its own.
     anchor = F.coalesce(F.when(F.col("contested"), F.col("parent")), "other", F.col("turn").cast("string"))
@@ -135,17 +165,21 @@ def _into_groups(moves: DataFrame, ids: DataFrame, links: DataFrame) -> DataFram
     return grouped.select(*moves.columns, F.coalesce("component", "node").alias("group"))
 
 
+def _slots_touched() -> Column:
+    return F.explode(F.array("parent", "other")).alias("slot")
+
+
 def _holdings(ledger: DataFrame) -> DataFrame:
     balances = ledger.where(F.col("slot").isNotNull()).groupBy("slot", "token")
-    return balances.agg(F.max("turn").alias("turn"), F.sum("delta").alias("held")).where(F.col("held") > 0).drop("held")
+    return balances.agg(F.max("turn").alias("turn"), F.sum("delta").alias("delta")).where(F.col("delta") > 0)
 
 
 def _holdings_for(leg: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per group, what the slots that it touches hold, since which ``turn``, and each token's count of ``children``."""
     held = _holdings(ledger)
-    children = held.where(F.col("slot").startswith(_CHILD)).groupBy("token").agg(F.count("*").alias("children"))
-    touched = leg.select("group", F.explode(F.array("parent", "other")).alias("slot")).distinct()
-    return lookup(lookup(touched, held, "slot"), children, "token", "left").fillna(0, ["children"])
+    children = held.where(F.col("slot").startswith(_CHILD)).groupBy("token").agg(F.sum("delta").alias("children"))
+    touched = leg.select("group", _slots_touched()).distinct()
+    return lookup(lookup(touched, held.drop("delta"), "slot"), children, "token", "left").fillna(0, ["children"])
 
 
 def _decide_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
