@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallygraph.functions.aggregates import tally
 from tallygraph.functions.scalars import holds, named
 from tallygraph.graph import PAIR, Change, Graph
-from tallygraph.operators.keyed import flag, latest, lookup, overlay
+from tallygraph.operators.keyed import flag, latest, lookup, overlay, with_keys_of
 from tallygraph.operators.updates import first_fault, patch, patch_fault
-from tallygraph.workspace import materialize, measure, side_by_side
+from tallygraph.workspace import ScratchTable, materialize, measure, side_by_side
 
 # Within a request the operations take effect in this order, and those of one kind by their position.
 OPERATIONS = ("update", "delete", "disconnect", "connect", "create")
@@ -37,10 +37,11 @@ def apply_nested(graph: Graph, requests: DataFrame, operations: DataFrame, key_p
     open_requests = heads.where(F.col("_stored") & F.col("reason").isNull()).select("seq", F.col(key).alias("dst"))
     steps = lookup(operations.withColumnRenamed(schema.child.key, "src"), open_requests, "seq")
 
-    judged = _settle(_with_stored_links(graph, steps))
-    refused = materialize(judged.where("breaks").select("seq").distinct())
+    judged = _settle(_claims_on_children(graph, steps))
+    refused = judged.where(~F.col("accepted")).select("seq").distinct()
     takes_effect = F.when(op == "create", True).when(op == "connect", F.col("stays")).otherwise(F.col("linked"))
-    done = materialize(lookup(judged.where(takes_effect), refused, "seq", "left_anti"))
+    steps = lookup(steps, judged.select("seq", "src", "linked", "stays", "relinks"), ["seq", "src"], "left")
+    done = materialize(lookup(steps.where(takes_effect), refused, "seq", "left_anti"))
 
     reason = F.when(F.col("_stored"), F.coalesce("reason", F.when(F.col("_breaks"), "one_parent")))
     status = F.when(~F.col("_stored"), "unmatched").when(reason.isNull(), "applied").otherwise("refused")
@@ -71,52 +72,58 @@ def _screen(graph: Graph, requests: DataFrame, operations: DataFrame) -> DataFra
     return flag(heads, graph.parents, parent.key, "_stored")
 
 
-def _with_stored_links(graph: Graph, steps: DataFrame) -> DataFrame:
-    """Add ``_was_linked``, the child's stored ``_parents`` (null if unknown), and what its request ``_asks``."""
-    steps = materialize(steps)
-    children = graph.child_ends.join(steps.where(F.col("op") != "create").select("src").distinct(), "src")
-    edges = lookup(lookup(graph.edges, children, "src"), graph.parent_ends, "dst")
+def _claims_on_children(graph: Graph, steps: DataFrame) -> DataFrame:
+    """Per request and stored child: what it ``_asks``, whether the pair ``_were_linked``, and its ``_parents``."""
+    asks = steps.where(F.col("op") != "create").groupBy("seq", *PAIR).agg(F.collect_set("op").alias("_asks"))
+    asks = materialize(asks)
+    edges = lookup(with_keys_of(graph.edges, asks, "src"), graph.parent_ends, "dst")
     links = materialize(edges.select(PAIR).distinct())
-    counts = children.join(links.groupBy("src").agg(F.count("*").alias("_parents")), "src", "left").fillna(0)
-    asks = steps.groupBy("seq", "src").agg(F.collect_set("op").alias("_asks"))
-    known = lookup(flag(steps, links, PAIR, "_was_linked"), counts, "src", "left")
-    return materialize(lookup(known, asks, ["seq", "src"], "left"))
+    degrees = links.groupBy("src").agg(F.count("*").alias("_parents"))
+    counts = with_keys_of(graph.child_ends, asks, "src").join(degrees, "src", "left").fillna(0)
+    return materialize(lookup(flag(asks, links, PAIR, "_were_linked"), counts, "src"))
 
 
-def _settle(steps: DataFrame) -> DataFrame:
-    """Judge the steps against the history that the accepted requests give their children.
+def _settle(claims: DataFrame) -> DataFrame:
+    """The claims with their ``_effects`` and with whether their request is ``accepted``.
 
     Since an accepted change of links leaves a child with one parent, and any further one would break that,
-    a child's history is at most one such change and one deletion. Each pass judges all steps against the last
-    pass's history. A request only depends on earlier ones, so the history stops changing, and is then the true one.
+    a child's history is at most one such change and one deletion. Each pass judges the open claims against the history
+    so far. That judgement is sure unless an earlier open request would change the same child. A request is refused
+    if a sure claim breaks, and accepted if all are sure. Only the others go on to the next pass.
     """
-    relinked, deleted = F.when(F.col("relinks"), F.struct("seq", "dst")), F.when(F.col("deletes"), F.col("seq"))
-    events = F.struct(F.min(relinked).alias("relinked"), F.min(deleted).alias("deleted"))
-    no_events = F.lit(None).cast("struct<relinked: struct<seq: bigint, dst: string>, deleted: bigint>")
-    history = steps.select("src", no_events.alias("_history")).limit(0)
-    changed = F.count_if(~F.col("_found").eqNullSafe(F.col("_history")))
+    seq, accepted = F.col("seq"), F.col("accepted")
+    events = {"_relinked": F.when(F.col("relinks"), F.struct("seq", "dst")), "_deleted": F.when(F.col("deletes"), seq)}
+    waiting = claims.withColumn("_relinked", F.lit(None).cast("struct<seq: bigint, dst: string>"))
+    waiting = waiting.withColumn("_deleted", F.lit(None).cast("bigint"))
+    passes = ScratchTable()
     while True:
-        judged = lookup(steps, history, "src", "left").withColumns(_effects())
-        accepted = lookup(judged, judged.where("breaks").select("seq").distinct(), "seq", "left_anti")
-        found = accepted.where(F.col("relinks") | F.col("deletes")).groupBy("src").agg(events.alias("_found"))
-        compared = measure(found.join(history, "src", "full"), changed=changed)
-        if not compared.metrics["changed"]:
-            return judged
-        history = compared.rows.select("src", F.col("_found").alias("_history"))
+        judged = waiting.withColumns(_effects())
+        changing = judged.where(F.col("deletes") | (F.col("relinks") & ~F.col("breaks")))
+        ranked = lookup(judged, changing.groupBy("src").agg(F.min("seq").alias("_first_change")), "src", "left")
+        sure = ~holds(F.col("_first_change") < seq)
+        verdict = F.when(F.bool_or(sure & F.col("breaks")), False).when(F.bool_and(sure), True)
+        judged = lookup(judged, ranked.groupBy("seq").agg(verdict.alias("accepted")), "seq")
+        written = passes.append(judged, open=F.count_if(accepted.isNull()))
+        if not written.metrics["open"]:
+            return passes.read().where(accepted.isNotNull())
+        news = F.struct(*(F.min(event).alias(name) for name, event in events.items())).alias("_news")
+        history = written.rows.where(accepted).groupBy("src").agg(news)
+        updated = lookup(written.rows.where(accepted.isNull()), history, "src", "left")
+        waiting = updated.select(*claims.columns, *(F.coalesce(name, f"_news.{name}").alias(name) for name in events))
 
 
 def _effects() -> dict[str, Column]:
-    """What a step's request as a whole does to the step's child.
+    """What a request as a whole does to a child that it claims.
 
     The child is ``linked`` to the request's parent beforehand, and ``stays`` stored afterwards. The request
     ``deletes`` it, ``relinks`` it by adding or removing that link, and ``breaks`` the rule of one parent by doing so.
     """
-    seq, history = F.col("seq"), F.col("_history")
+    seq = F.col("seq")
     asks = {op: holds(F.array_contains("_asks", op)) for op in ("delete", "disconnect", "connect")}
-    exists = F.col("_parents").isNotNull() & ~holds(history["deleted"] < seq)
-    relinked = holds(history["relinked"]["seq"] < seq)
-    toggled_here = relinked & (history["relinked"]["dst"] == F.col("dst"))
-    linked = exists & (F.col("_was_linked") != toggled_here)
+    exists = F.col("_parents").isNotNull() & ~holds(F.col("_deleted") < seq)
+    relinked = holds(F.col("_relinked.seq") < seq)
+    toggled_here = relinked & (F.col("_relinked.dst") == F.col("dst"))
+    linked = exists & (F.col("_were_linked") != toggled_here)
     deletes = linked & asks["delete"]
     linked_after = asks["connect"] | (linked & ~asks["disconnect"])
     relinks = exists & ~deletes & (linked_after != linked)
