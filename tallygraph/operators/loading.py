@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tallygraph.graph import Graph
 from tallygraph.operators.keyed import flag, lookup
-from tallygraph.operators.nesting import extract_documents, source_of, split_documents
+from tallygraph.operators.nesting import extract_documents, has_documents, source_of, split_documents
 from tallygraph.operators.validation import check_documents, document_faults, refusals
 from tallygraph.schema import SourceMapping
 from tallygraph.sources.graph_store import GraphStore
-from tallygraph.sources.staging import read_staged_documents, stage_documents
-from tallygraph.workspace import Written, materialize, measure, side_by_side
+from tallygraph.sources.staging import is_staged, read_staged_documents, stage_documents, staged_identity
+from tallygraph.workspace import Written, materialize, measure, read_folders, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +71,8 @@ def extract_and_load(
     """Stage the documents of two source tables at ``staging_path`` and load them into ``store``.
 
     With ``resume``, documents whose key is stored are counted as 'skipped' and are neither nested nor
-    validated, so a rerun costs little more than a scan.
+    validated, so a rerun costs little more than a scan, and nothing that is stored changes.
+    Without any documents nothing is written, except to empty an earlier staging.
     """
     notes = {}
     if resume:
@@ -79,13 +80,19 @@ def extract_and_load(
         pending = materialize(keys.rows.where(~F.col("stored")).select("seq"))
         parents, children = source_of(pending, parents, children, mapping)
         notes = keys.metrics
-    stage_documents(extract_documents(parents, children, mapping), staging_path, "parquet")
-    return load_documents(read_staged_documents(store.spark, staging_path), store, on_error, notes)
+    documents, identity = extract_documents(parents, children, mapping), mapping.identity_member
+    if is_staged(store.spark, staging_path) or has_documents(parents, children, mapping):
+        stage_documents(documents, staging_path, "parquet", identity)
+        documents = read_staged_documents(store.spark, staging_path)
+    else:
+        documents = read_folders(store.spark, [], documents.schema)
+    return load_documents(documents, store, on_error, notes, identity=identity, keep_stored_edges=resume)
 
 
 def load_staged(store: GraphStore, staging_path: str, on_error: OnError = "stop") -> Load:
     """The load step alone, from the documents that an extract left at ``staging_path``."""
-    return load_documents(read_staged_documents(store.spark, staging_path, columnar=True), store, on_error)
+    documents = read_staged_documents(store.spark, staging_path, columnar=True)
+    return load_documents(documents, store, on_error, identity=staged_identity(store.spark, staging_path))
 
 
 def load_documents(
@@ -95,6 +102,8 @@ def load_documents(
     notes: Mapping[str, Any] | None = None,
     batches: Mapping[str, int] | None = None,
     keep_log: bool = False,
+    identity: str | None = None,
+    keep_stored_edges: bool = False,
 ) -> Load:
     """Add documents to ``store`` in one commit, with the result of loading them one by one by their unique ``seq``.
 
@@ -104,6 +113,7 @@ def load_documents(
 
     ``documents`` is scanned several times and should come straight from files. ``notes`` are added to the
     report and ``batches`` passed on to the commit. With ``keep_log`` the outcome is stored too.
+    ``identity`` is as in ``split_documents``. Unless ``keep_stored_edges``, ``drop_inherited_edges`` applies.
     Without any documents nothing is written.
     """
     if on_error not in ("stop", "quarantine"):
@@ -119,7 +129,7 @@ def load_documents(
         admission = _all_but(refused, documents)
 
     outcome = checked.rows.join(refused.rows.drop(key), "seq", "left").withColumn("status", admission.status)
-    added = split_documents(admission.accepted, schema, key_prefix)
+    added = split_documents(admission.accepted, schema, key_prefix, identity)
     if not checked.count:
         report = {**(notes or {}), **admission.report(0, 0)}
         logger.info("no documents to load into %s: %s", store.path, report)
@@ -129,8 +139,22 @@ def load_documents(
     if keep_log:
         findings[LOAD_LOG] = outcome
     written = store.write(append=added.tables | findings)
+    added = Graph(schema, *(written[name].rows for name in added.tables))
+    if not keep_stored_edges:
+        drop_inherited_edges(store, added)
     store.commit({**(notes or {}), **admission.report(checked.count, written[schema.parent.table].count)}, batches)
-    return Load(outcome, Graph(schema, *(written[name].rows for name in added.tables)), store.report)
+    return Load(outcome, added, store.report)
+
+
+def drop_inherited_edges(store: GraphStore, added: Graph) -> None:
+    """Before ``added`` is committed, see that no edge left over from a deleted parent attaches to a new one.
+
+    The edge table is rewritten only if there is such an edge.
+    """
+    table, stored = store.schema.edge.table, store.graph.edges
+    if table in store and not added.parent_ends.join(stored.select("dst").distinct(), "dst").isEmpty():
+        kept = lookup(stored, added.parent_ends, "dst", "left_anti").select(stored.columns)
+        store.write(replace={table: kept.unionByName(added.edges)})
 
 
 def _up_to(first_refused: Row, documents: DataFrame) -> _Admission:

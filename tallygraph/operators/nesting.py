@@ -89,6 +89,13 @@ def extract_documents(
     return _as_documents(nested.where(F.col("entry_count") > 0), mapping.schema)
 
 
+def has_documents(parents: DataFrame, children: DataFrame, mapping: SourceMapping) -> bool:
+    """Whether an extract would give any document. A few children nearly always settle that without a shuffle."""
+    heads, nodes = (rows.select("seq") for rows in map_source(parents, children, mapping))
+    some_keys = [row.seq for row in nodes.dropna().take(10)]
+    return not heads.where(F.col("seq").isin(some_keys)).isEmpty() or not heads.join(nodes.distinct(), "seq").isEmpty()
+
+
 def source_of(
     documents: DataFrame, parents: DataFrame, children: DataFrame, mapping: SourceMapping
 ) -> tuple[DataFrame, DataFrame]:
@@ -156,15 +163,16 @@ class DocumentLayout:
         return _values(self._schema.edge.fields, self._entry_members.get("edge", []), entry["edge"].getField)
 
 
-def split_documents(documents: DataFrame, schema: GraphSchema, key_prefix: str) -> Graph:
+def split_documents(documents: DataFrame, schema: GraphSchema, key_prefix: str, identity: str | None = None) -> Graph:
     """The nodes and edges of valid documents: a parent for each, and a child and an edge for each entry.
 
-    A child's key is ``key_prefix`` and the place of its entry, so the jobs that write children and edges,
-    and any task that is run again, all arrive at the same keys.
+    A child's key is ``key_prefix`` and its member ``identity``, which must be unique, or else the place of its entry.
+    So the jobs that write children and edges, and any task that is run again, all arrive at the same keys.
     """
     layout, entry = DocumentLayout(documents, schema), F.col("_entry")
     place = [column for column in ("seq", "piece") if column in documents.columns]
-    child_key = F.concat_ws(":", F.lit(key_prefix), *place, "_position")
+    own_keys = [entry["node"][identity].cast("string")] if identity else []
+    child_key = F.concat_ws(":", F.lit(key_prefix), F.coalesce(*own_keys, F.concat_ws(":", *place, "_position")))
     rows = documents.select(*place, schema.parent.key, F.posexplode(entries_of(schema)).alias("_position", "_entry"))
     head, node = _stored(schema.parent.fields, layout.head()), _stored(schema.child.fields, layout.node(entry))
     edge = _stored(schema.edge.fields, layout.edge(entry))

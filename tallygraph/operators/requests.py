@@ -15,7 +15,7 @@ from tallygraph.functions.scalars import computed_once, named
 from tallygraph.graph import Graph
 from tallygraph.operators.claims import outbid_requests
 from tallygraph.operators.keyed import flag, with_keys_of
-from tallygraph.operators.loading import Load
+from tallygraph.operators.loading import Load, drop_inherited_edges
 from tallygraph.operators.validation import fault_list
 from tallygraph.schema import Field, GraphSchema
 from tallygraph.sources.graph_store import GraphStore
@@ -129,8 +129,9 @@ def load_requests(
         if keep_log:
             findings[REQUEST_LOG] = outcome.rows
         written = store.write(append=added.tables | findings)
-        store.commit(report, batches)
         added = Graph(schema, *(written[name].rows for name in added.tables))
+        drop_inherited_edges(store, added)
+        store.commit(report, batches)
     return Load(outcome.rows, added, report)
 
 

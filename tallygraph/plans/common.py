@@ -1,7 +1,7 @@
 """What several jobs share: their output folder, the stored graph and the shape of named results."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallygraph.functions.scalars import list_where
 from tallygraph.graph import Graph
 from tallygraph.models import INVOICE_GRAPH
+from tallygraph.schema import EdgeType, NodeType
+from tallygraph.sources import filesystem
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.tables import table_paths
 from tallygraph.workspace import new_folder
@@ -23,11 +25,21 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return folder
 
 
-def invoice_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> GraphStore:
-    """The graph in ``out_dir``, which starts out as the stored graph of ``data_dir``."""
+def invoice_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    needs: Collection[NodeType | EdgeType] = INVOICE_GRAPH.elements,
+) -> GraphStore:
+    """The graph in ``out_dir``, which starts out as the stored graph of ``data_dir``.
+
+    Only the tables that a job ``needs`` have to be there. The others are carried along if they are.
+    """
     store = GraphStore(spark, f"{output_folder(spark, out_dir)}/graph", INVOICE_GRAPH)
     for element in INVOICE_GRAPH.elements:
-        store.declare(element.table, element.ddl, adopt=table_paths(spark, data_dir, element.table))
+        paths = table_paths(spark, data_dir, element.table)
+        present = [path for path in paths if element in needs or filesystem.exists(spark, path)]
+        store.declare(element.table, element.ddl, adopt=present)
     return store
 
 

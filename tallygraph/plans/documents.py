@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions import json_values as J
 from tallygraph.functions.scalars import length_of
-from tallygraph.models import INVOICE_GRAPH, ITEM
+from tallygraph.models import INVOICE, INVOICE_GRAPH, ITEM
 from tallygraph.operators import requests, sending, validation
 from tallygraph.operators.nesting import entries_of, request_body
 from tallygraph.operators.projection import select_paths
@@ -107,8 +107,8 @@ def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_invoices_from_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check raw requests against the schema and the unique id, and store each one whole or not at all."""
-    load = requests.load_requests(_raw_requests(spark, data_dir), invoice_store(spark, data_dir, out_dir))
-    return creation_counts(load.outcome)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE])
+    return creation_counts(requests.load_requests(_raw_requests(spark, data_dir), store).outcome)
 
 
 def creation_counts(outcome: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions import aggregates as A
 from tallygraph.functions.scalars import named
 from tallygraph.graph import Graph
-from tallygraph.models import CUSTOMER_SOURCE, INVOICE_SOURCE
+from tallygraph.models import CUSTOMER_SOURCE, INVOICE, INVOICE_SOURCE
 from tallygraph.operators.keyed import flag, lookup
 from tallygraph.operators.loading import Load, OnError, extract_and_load, load_documents
 from tallygraph.operators.traversal import aggregate_related, connections, triplets
@@ -115,7 +115,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_waiting_documents(spark: SparkSession, data_dir: str, out_dir: str | None, on_error: OnError) -> DataFrame:
     documents = read_table(spark, data_dir, "invoice_documents")
-    load = load_documents(documents, invoice_store(spark, data_dir, out_dir), on_error)
+    load = load_documents(documents, invoice_store(spark, data_dir, out_dir, needs=[INVOICE]), on_error)
     items_stored = F.coalesce("stored.item_count", F.lit(0)).alias("items_stored")
     outcome = _with_stored(load, _with_edge_counts(load.added))
     return outcome.select("seq", "id", "status", "rule", "stored.issued", items_stored)

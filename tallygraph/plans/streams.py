@@ -21,7 +21,7 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Of two documents with one id the earlier batch wins. So by default all waiting files form one batch; set
     ``batch_bytes`` only if the files' ages follow the order of their documents.
     """
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE])
     feeds.load_arriving_documents(stream_table(spark, data_dir, "invoice_documents", batch_bytes), store)
     store.declare(LOAD_LOG, "seq bigint, id string, status string")
     loaded = store.read(LOAD_LOG).where(F.col("status") == "loaded").select("id", "seq")
@@ -38,7 +38,8 @@ def stream_create_requests(
     As in ``incremental_load``, the earlier batch wins an id, so by default all waiting files form one batch.
     """
     requests = stream_table(spark, data_dir, "invoice_requests", batch_bytes)
-    return creation_counts(feeds.load_arriving_requests(requests, invoice_store(spark, data_dir, out_dir)))
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE])
+    return creation_counts(feeds.load_arriving_requests(requests, store))
 
 
 def stream_upsert_invoices(

@@ -182,13 +182,17 @@ class SourceMapping:
         """``node_fields`` without any copy of the foreign key, for which the edge speaks instead."""
         return [field for field in self.node_fields if self.child_fields[field.name] != self.foreign_key]
 
+    @property
+    def identity_member(self) -> str | None:
+        """The child's member that holds its source key, if any does."""
+        return next((field.name for field in self.node_fields if self.child_fields[field.name] == self.child_key), None)
+
     @property
     def identity_field(self) -> Field:
-        """The child's field that holds its source key, by which a stored child is matched with its source row."""
-        for field in self.node_fields:
-            if self.child_fields[field.name] == self.child_key:
-                return field
-        raise ValueError(f"no field of {self.schema.child.name} is mapped from {self.child_key!r}")
+        """The field of the ``identity_member``, by which a stored child is matched with its source row."""
+        if self.identity_member is None:
+            raise ValueError(f"no field of {self.schema.child.name} is mapped from {self.child_key!r}")
+        return next(field for field in self.node_fields if field.name == self.identity_member)
 
 
 @dataclass(frozen=True)

@@ -11,17 +11,30 @@ from tallygraph.workspace import materialize
 _TABLE = "documents"
 
 
-def stage_documents(documents: DataFrame, path: str, file_format: Literal["json", "parquet"]) -> int:
+def stage_documents(
+    documents: DataFrame, path: str, file_format: Literal["json", "parquet"], identity: str | None = None
+) -> int:
     """Write documents in pieces, in place of those staged before, and return their number.
 
     JSON lines, which keep null members, suit other programs. Parquet is several times cheaper to write and load.
+    ``identity`` names a member that is unique among all children, from which a load then makes their keys.
     """
     staging = Dataset(documents.sparkSession, path)
     written = staging.write({_TABLE: documents}, file_format=file_format, documents=F.count_if(F.col("piece") == 0))
-    staging.commit({**written[_TABLE].metrics, "pieces": written[_TABLE].count})
+    staging.commit({**written[_TABLE].metrics, "pieces": written[_TABLE].count, "identity": identity})
     return staging.report["documents"]
 
 
+def is_staged(spark: SparkSession, path: str) -> bool:
+    """Whether documents have ever been staged at ``path``."""
+    return _TABLE in Dataset(spark, path)
+
+
+def staged_identity(spark: SparkSession, path: str) -> str | None:
+    """The ``identity`` with which the documents at ``path`` were staged."""
+    return Dataset(spark, path).report.get("identity")
+
+
 def read_staged_documents(spark: SparkSession, path: str, columnar: bool = False) -> DataFrame:
     """The documents last staged at ``path``, read with their schema. A damaged line fails the read.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tallygraph.sources.dataset import Dataset
+from tallygraph.workspace import scratch_scope
 
 # Names a stream and the number of one of its batches.
 Receipt = Mapping[str, int]
@@ -18,11 +19,13 @@ def drain(stream: DataFrame, target: Dataset, name: str, write: BatchWriter, out
 
     Spark repeats the batch that was under way when a run died. The batch's number is committed together with
     its rows, so a repeat of a batch that had already been committed is recognised and skipped.
+    A batch's scratch tables are freed when it ends.
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
         if number > target.batches.get(name, -1):
-            write(batch, {name: number})
+            with scratch_scope(target.spark):
+                write(batch, {name: number})
         else:
             # A stateful stream only advances its state when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -18,14 +18,16 @@ from tallygraph.operators.ordering import number_rows
 from tallygraph.operators.requests import REQUEST_FAULTS, REQUEST_QUARANTINE
 from tallygraph.operators.traversal import triplets
 from tallygraph.plans import documents, extracts, loads
+from tallygraph.plans.catalog import JOBS
 from tallygraph.plans.sql import statement
+from tallygraph.session import PIECE_SIZE
 from tallygraph.sources import filesystem
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.tables import read_invoice_graph, read_source, read_table
 from tallygraph.workspace import materialize
 from tests import tables
 from tests.comparison import rows_of, run_sql
-from tests.support import contents, frame, written_store
+from tests.support import contents, frame, settings, written_store
 
 DAY = date(2025, 5, 6)
 INVOICES = [(1, DAY, "P1"), (2, None, None), (9, DAY, "P1"), (10, DAY, ""), (11, DAY, "childless")]
@@ -45,11 +47,11 @@ def test_daily_load_stops_at_the_first_invalid_invoice_in_numeric_order(spark, s
     assert contents(store.graph) == {
         "invoice_nodes": [("1", DAY, "P1"), ("2", None, None)],
         "item_nodes": [
-            ("g1:1:0:0", "1", "1", 2.0, 1.5, None),
-            ("g1:1:0:1", "2", "1", 0.5, 3.0, None),
-            ("g1:2:0:0", "3", "2", 7.0, 1.0, None),
+            ("g1:1", "1", "1", 2.0, 1.5, None),
+            ("g1:2", "2", "1", 0.5, 3.0, None),
+            ("g1:3", "3", "2", 7.0, 1.0, None),
         ],
-        "belongs_to": [("g1:1:0:0", "1", None), ("g1:1:0:1", "1", None), ("g1:2:0:0", "2", None)],
+        "belongs_to": [("g1:1", "1", None), ("g1:2", "1", None), ("g1:3", "2", None)],
     }
     stopped_at = {"seq": 9, "id": "9", "rule": "invalid"}
     assert store.report == {"extracted": 4, "processed": 2, "failed": 1, "unattempted": 1, "stopped_at": stopped_at}
@@ -124,10 +126,44 @@ def test_a_document_that_lost_a_piece_is_not_stored_in_part(spark, awkward_dir,
         load_documents(pieces.where("piece <> 1"), GraphStore(spark, out_dir, INVOICE_GRAPH))
 
 
-def test_empty_input_writes_no_graph(spark, empty_dir, out_dir):
+def test_empty_input_writes_nothing(spark, empty_dir, tmp_path, out_dir):
+    unrelated = tables.write(tmp_path / "in", invoices=[(1, DAY, "P1")], invoice_items=[(1, 2, 1.0, Decimal(1))])
     loads.daily_invoice_load(spark, empty_dir, out_dir)
+    loads.daily_invoice_load(spark, unrelated, out_dir)
     loads.load_invoice_documents(spark, empty_dir, out_dir)
-    assert not Path(out_dir, "graph").exists()
+    assert not Path(out_dir).exists()
+
+
+def test_an_empty_extract_does_not_leave_older_documents_to_be_loaded(spark, shop_dir, empty_dir, out_dir):
+    extracts.extract_invoice_documents(spark, shop_dir, out_dir)
+    assert loads.daily_invoice_load(spark, empty_dir, out_dir).isEmpty()
+    store = GraphStore(spark, f"{out_dir}/graph", INVOICE_GRAPH)
+    assert load_staged(store, f"{out_dir}/staged").report["extracted"] == 0
+
+
+def test_item_keys_do_not_depend_on_the_piece_size(spark, awkward_dir, tmp_path):
+    graphs = []
+    for piece_size in ("2", "1000"):
+        with settings(spark, {PIECE_SIZE.key: piece_size}):
+            load = loads.load_source(*read_source(spark, awkward_dir), f"{tmp_path}/{piece_size}")
+        graphs.append(contents(load.added))
+    assert graphs[0] == graphs[1]
+
+
+@pytest.mark.parametrize("job", ["load_invoice_documents", "incremental_load", "create_invoices_from_requests"])
+def test_a_new_invoice_does_not_inherit_the_edges_of_a_deleted_one(spark, tmp_path, out_dir, job):
+    node = {"itemId": "1", "invoiceId": "x", "price": 1.0, "quantity": 1.0}
+    document = {"id": "x", "items": {"create": [{"node": node}]}}
+    data_dir = tables.write(
+        tmp_path,
+        item_nodes=[("u", "1", "x", 1.0, 1.0, None)],
+        belongs_to=[("u", "x", None), ("u", "y", None)],
+        invoice_documents=[{"seq": 1, "sent_at": tables.NOON, **document}],
+        invoice_requests=[(1, tables.NOON, json.dumps({"input": document}))],
+    )
+    JOBS[job](spark, data_dir, out_dir)
+    edges = written_store(spark, out_dir).graph.edges
+    assert rows_of(edges.select(F.left("src", F.lit(2)), "dst")) == [("g1", "x"), ("u", "y")]
 
 
 @pytest.mark.parametrize("on_error", ["stop", "quarantine"])

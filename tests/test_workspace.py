@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from tallygraph.plans.streams import incremental_load
 from tallygraph.sources import filesystem
 from tallygraph.workspace import materialize, materialize_all, release, scratch_scope
 from tests.support import settings
@@ -38,3 +39,8 @@ def test_only_scratch_tables_can_be_released(spark, scratch, out_dir):
     filesystem.remove_temporary_folder(spark, out_dir)
     assert scratch() == 0
     assert Path(out_dir, "_SUCCESS").exists()
+
+
+def test_a_stream_batch_leaves_no_scratch_tables(spark, scratch, awkward_dir, out_dir):
+    assert not incremental_load(spark, awkward_dir, out_dir).isEmpty()
+    assert scratch() == 0
