@@ -1,8 +1,10 @@
 """Estimates keep their error bounds against exact answers, and models find what was planted in made-up data."""
 
+import csv
 import json
 import math
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 from random import Random
@@ -103,6 +105,18 @@ def test_swapped_exports_are_told_from_straight_ones(spark, tmp_path):
     assert rows_of(verdicts) == [(export, 30, is_swapped) for export, is_swapped in swapped.items()]
 
 
+def test_sample_exports_are_called_swapped_when_their_third_field_is_whole_more_often(spark, sample_dir):
+    lead = defaultdict(int)
+    for line in tables.read(sample_dir, "csv_lines"):
+        fields = next(csv.reader([line["line_text"]]), [])
+        if line["file_name"] == "invoice-items.csv" and len(fields) == 4:
+            with suppress(ValueError):
+                lead[line["export_id"]] += float(fields[2]).is_integer() - float(fields[3]).is_integer()
+    verdicts = insights.detect_swapped_columns(spark, sample_dir).where("pair_count >= 30").collect()
+    assert {row.swapped for row in verdicts} == {True, False}
+    assert sum(row.swapped == (lead[row.export_id] > 0) for row in verdicts) >= 0.9 * len(verdicts)
+
+
 @pytest.mark.parametrize(("folder", "error_share"), [("shops_dir", 0.4), ("small_dir", 0.9), ("sample_dir", 0.9)])
 def test_suggested_prices_beat_the_median_on_held_out_items(spark, request, out_dir, folder, error_share):
     data_dir = request.getfixturevalue(folder)
