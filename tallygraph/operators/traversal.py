@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions import aggregates as A
-from tallygraph.functions.scalars import holds
+from tallygraph.functions.scalars import holds, named
 from tallygraph.graph import Hop
 from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.operators.nesting import nest
@@ -110,13 +110,16 @@ def expand_one(hop: Hop) -> DataFrame:
     return aggregate_related(hop, {"neighbour_count": A.count(), "neighbour": neighbour})
 
 
-def quantify(hop: Hop, condition: Column, per_edge: bool = False) -> DataFrame:
+def quantify(
+    hop: Hop, condition: Column, per_edge: bool = False, aggregates: Mapping[str, A.Aggregate] | None = None
+) -> DataFrame:
     """Every start node with the boolean columns 'some', 'none', 'single' and 'all'.
 
     They tell how many neighbours meet ``condition``, or with ``per_edge`` how many edges. A neighbour for
     which the condition is unknown neither matches nor fails. 'all' needs a match and no failure.
+    With ``per_edge``, any ``aggregates`` over the node's edges and neighbours are computed in the same pass.
     """
-    return _quantified(hop, _tested(hop, per_edge), condition, per_edge)
+    return _quantified(hop, _tested(hop, per_edge), condition, per_edge, aggregates or {})
 
 
 def where_related(hop: Hop, quantifier: str, condition: Column, per_edge: bool = False) -> DataFrame:
@@ -128,7 +131,7 @@ def where_related(hop: Hop, quantifier: str, condition: Column, per_edge: bool =
     if quantifier in ("some", "none"):
         matched = telling.select(hop.start_key).distinct()
         return hop.start.join(matched, hop.start_key, "left_semi" if quantifier == "some" else "left_anti")
-    return _quantified(hop, telling, condition, per_edge).where(F.col(quantifier)).select(hop.start.columns)
+    return _quantified(hop, telling, condition, per_edge, {}).where(F.col(quantifier)).select(hop.start.columns)
 
 
 def top_related(hop: Hop, order: Order, limit: int, offset: int = 0, where: Column | None = None) -> DataFrame:
@@ -140,13 +143,33 @@ def top_related(hop: Hop, order: Order, limit: int, offset: int = 0, where: Colu
     return ranked.join(hop.start.select(hop.start_key), hop.start_key)
 
 
-def page_related(hop: Hop, order: Order, limit: int, offset: int = 0, where: Column | None = None) -> DataFrame:
-    """``top_related`` with each start node's ``total_count``, ``has_previous`` and ``has_next``."""
-    found = neighbours(hop, where)
+def page_related(
+    hop: Hop, columns: Sequence[str], order: Order, limit: int, offset: int = 0, where: Column | None = None
+) -> DataFrame:
+    """``top_related`` with each start node's ``total_count``, ``has_previous`` and ``has_next``.
+
+    The neighbours are joined once, and only their ``columns`` are kept. ``order`` may use no others.
+    """
+    found = _written_neighbours(hop, columns, where)
     pages = _slice(found, hop, order, limit, offset).join(_totals(found, hop), hop.start_key)
     return pages.join(hop.start.select(hop.start_key), hop.start_key).withColumns(page_flags(limit, offset))
 
 
+def paginate_edges(hop: Hop, columns: Sequence[str], order: Order, page_size: int) -> DataFrame:
+    """All edges of each start node, cut into pages: ``row_no``, ``page_no``, ``total_count`` and the two page flags.
+
+    ``columns`` and ``order`` may use the edge and the neighbour together. The neighbour's key breaks ties, and
+    repeated edges take consecutive places.
+    """
+    kept = dict.fromkeys([hop.start_key, hop.end_key, *columns])
+    edges = materialize(connections(hop).select(*kept))
+    numbered = along_keys(edges, hop.start_key, [*order, hop.end_key], running={"row_no": F.lit(1)})
+    totals = _totals(edges, hop).join(hop.start.select(hop.start_key), hop.start_key)
+    page_no = F.ceil(F.col("row_no") / page_size)
+    flags = {"has_previous": page_no > 1, "has_next": page_no * page_size < F.col("total_count")}
+    return lookup(numbered, totals, hop.start_key).withColumns({"page_no": page_no, **flags})
+
+
 def _matching(rows: DataFrame, where: Column | None) -> DataFrame:
     return rows if where is None else rows.where(where)
 
@@ -177,15 +200,16 @@ def _with_top(hop: Hop, found: DataFrame, columns: Sequence[str], order: Order,
     return nodes.fillna(0, ["total_count"]).withColumn("entries", F.coalesce("entries", F.array()))
 
 
-def _quantified(hop: Hop, edges: DataFrame, condition: Column, per_edge: bool) -> DataFrame:
+def _quantified(
+    hop: Hop, edges: DataFrame, condition: Column, per_edge: bool, aggregates: Mapping[str, A.Aggregate]
+) -> DataFrame:
     # One neighbour matches exactly if the lowest and highest matching keys agree; no distinct is needed.
     matching_key = F.when(condition, F.col(hop.end_key))
     single = F.count_if(condition) == 1 if per_edge else F.min(matching_key) == F.max(matching_key)
-    tallies = edges.groupBy(hop.start_key).agg(
-        F.bool_or(condition).alias("some"), single.alias("single"), F.bool_and(condition).alias("all")
-    )
-    verdicts = {name: holds(F.col(name)) for name in ("some", "single", "all")}
-    return hop.start.join(tallies, hop.start_key, "left").withColumns({**verdicts, "none": ~verdicts["some"]})
+    tests = {"some": F.bool_or(condition), "single": single, "all": F.bool_and(condition)}
+    tallies = edges.groupBy(hop.start_key).agg(*named(tests | {name: a.column for name, a in aggregates.items()}))
+    values = {name: holds(F.col(name)) for name in tests} | {n: a.or_default(F.col(n)) for n, a in aggregates.items()}
+    return hop.start.join(tallies, hop.start_key, "left").withColumns({**values, "none": ~values["some"]})
 
 
 def _slice(found: DataFrame, hop: Hop, order: Order, limit: int, offset: int) -> DataFrame:

@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.functions.scalars import holds
 from tallygraph.graph import PAIR, Change
-from tallygraph.models import INVOICE, ITEM
+from tallygraph.models import BELONGS_TO, INVOICE, ITEM
 from tallygraph.operators import arithmetic, chains, comparison, deletes, history, links, updates
 from tallygraph.operators.constraints import between_nodes, without_dangling_edges
 from tallygraph.operators.keyed import flag, lookup
@@ -22,13 +23,13 @@ from tallygraph.workspace import materialize
 
 def upsert_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert missing invoices and overwrite the date and point of sale of stored ones."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE])
     return store.apply(updates.upsert(store.graph, _invoice_requests(spark, data_dir, "upsert")))
 
 
 def update_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply partial updates to invoices: a field left out is kept and a null clears it. Returns all invoices."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE])
     patched = store.apply(updates.patch(store.graph, INVOICE, _invoice_requests(spark, data_dir, "update")))
     requests = patched.select("id", (F.col("applied") + F.col("refused")).alias("requests"))
     return store.graph.parents.join(requests, "id", "left").fillna(0, ["requests"])
@@ -36,21 +37,21 @@ def update_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def update_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply partial updates to the items' numbers, refusing any request that would break the schema."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[ITEM])
     requests = _item_requests(spark, data_dir, "update")
     return store.apply(updates.patch(store.graph, ITEM, requests, ITEM.numeric_fields)).drop("item_id", "invoice_id")
 
 
 def update_arithmetic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add to, subtract from, multiply or divide item fields in request order, refusing impossible steps."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[ITEM])
     requests = _item_requests(spark, data_dir, *arithmetic.OPERATIONS)
     return store.apply(arithmetic.apply_arithmetic(store.graph, ITEM, requests)).drop("item_id", "invoice_id")
 
 
 def update_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retire the deprecated total by clearing it on every item that still has one. Returns those items."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[ITEM])
     return store.apply(updates.update_where(store.graph, ITEM, F.col("total").isNotNull(), {"total": F.lit(None)}))
 
 
@@ -72,15 +73,34 @@ def update_related(
     return flag(edges, reached, PAIR, "reached").select("src", "dst", "edge_date", "price", "reached")
 
 
+def update_parent_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    where: str = "quantity < 0 AND (edge_date IS NULL OR edge_date < '2026-01-01')",
+    pos: str = "RETURNS",
+) -> DataFrame:
+    """Give the invoices reached from matching items another point of sale, and date those edges like the invoice.
+
+    Returns every edge as it is afterwards, with its invoice's point of sale and whether the update reached it.
+    """
+    store = invoice_store(spark, data_dir, out_dir)
+    edges = triplets(store.graph.to_parent).withColumn("reached", holds(F.expr(where))).drop("pos")
+    store.apply(updates.update_related(store.graph, F.expr(where), {"pos": F.lit(pos), "edge_date": F.col("issued")}))
+    edge_date = F.when(F.col("reached"), F.col("issued")).otherwise(F.col("edge_date"))
+    updated = lookup(edges, store.graph.parents.select("id", "pos"), "id")
+    return updated.select("uid", "id", edge_date, "pos", "reached").toDF(*BELONGS_TO.columns, "pos", "reached")
+
+
 def rename_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Change invoice ids in one batch, keeping them unique and every edge attached."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE, BELONGS_TO])
     return store.apply(updates.rename(store.graph, _invoice_requests(spark, data_dir, "rename"))).drop("issued")
 
 
 def create_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create items, each under a stored invoice or under one that is created along with it."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE, ITEM])
     requests = _link_requests(spark, data_dir, "create")
     outcome = store.apply(links.create_children(store.graph, requests, store.new_key_prefix()))
     stored = (F.when(F.col("uid").isNotNull(), F.col(column)).alias(column) for column in ("price", "edge_date"))
@@ -106,7 +126,7 @@ def connect_or_create(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def disconnect_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the requested edges and keep the nodes at both ends."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[BELONGS_TO])
     return store.apply(links.disconnect(store.graph, _link_requests(spark, data_dir, "disconnect")))
 
 
@@ -146,8 +166,31 @@ def delete_related(
     return deleted.select("node_type", "node_key", F.col("edges_before").alias("edges_removed"))
 
 
+def delete_parent_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    items_where: str = "quantity < 0",
+    links_where: str = "edge_date < '2026-01-01'",
+) -> DataFrame:
+    """Delete matching items and the invoices that their matching links reach. Those invoices' other items stay.
+
+    Returns each node that is deleted or loses an edge.
+    """
+    store = invoice_store(spark, data_dir, out_dir)
+    items = store.graph.children.where(items_where)
+    invoices = triplets(replace(store.graph.to_children, end=items), F.expr(links_where))
+    outcome = store.apply(deletes.delete(store.graph, invoices.select("id"), items.select("uid")))
+    removed, left = F.col("edges_before") - F.col("edges_after"), F.col("edges_after")
+    affected = outcome.where(F.col("deleted") | (removed > 0))
+    return affected.select("node_type", "node_key", "deleted", removed.alias("edges_removed"), left.alias("edges_left"))
+
+
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many nodes and edges the pending upserts, then connects, disconnects and deletes, would add and remove."""
+    """How many nodes and edges the pending upserts, then connects, disconnects and deletes, would add and remove.
+
+    A stored edge that lacks an end is no edge, and stays none when an upsert supplies that end.
+    """
     before = without_dangling_edges(read_invoice_graph(spark, data_dir))
     upserted = _invoice_requests(spark, data_dir, "upsert").select("id").dropna()
     grown = replace(before, parents=before.parents.select("id").union(upserted).distinct())
@@ -160,7 +203,7 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_invoice_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the invoice table up to date from its log of mixed upserts, partial updates and deletes."""
-    store = invoice_store(spark, data_dir, out_dir)
+    store = invoice_store(spark, data_dir, out_dir, needs=[INVOICE])
     log = read_table(spark, data_dir, "invoice_changes")
     invoices = materialize(history.replay_log(store.graph.parents, INVOICE, log))
     return store.apply(Change(replace(store.graph, parents=invoices.drop("last_seq")), invoices))
@@ -173,6 +216,14 @@ def replay_all_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.apply(replay(store.graph, *logs, store.new_key_prefix()))
 
 
+def apply_nested_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the waiting update calls, each an invoice with operations on its items, whole or not at all and in order."""
+    requests = read_table(spark, data_dir, "nested_requests")
+    steps = requests.select("seq", F.posexplode("operations").alias("position", "step"))
+    store = invoice_store(spark, data_dir, out_dir)
+    return run_nested_requests(store, requests.drop("operations"), steps.select("seq", "position", "step.*"))
+
+
 def run_nested_requests(store: GraphStore, requests: DataFrame, operations: DataFrame) -> DataFrame:
     """Run invoice updates with item operations nested in them, each whole or not at all, and commit the graph."""
     counts = {

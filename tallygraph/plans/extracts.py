@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.scalars import named, to_json
 from tallygraph.models import INVOICE_GRAPH, INVOICE_SOURCE
+from tallygraph.operators import outbound
 from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.operators.nesting import entries_of, extract_documents, map_source, unextracted_rows
 from tallygraph.operators.ordering import number_rows
 from tallygraph.operators.validation import check_source
 from tallygraph.plans.common import output_folder
+from tallygraph.sources.dataset import Dataset
+from tallygraph.sources.delivery import Consumer, FolderConsumer
 from tallygraph.sources.staging import read_staged_documents, stage_documents
 from tallygraph.sources.tables import read_source
 
@@ -44,11 +47,34 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_invoice_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The extract step: stage the invoice documents as JSON and return their items as read back from there."""
     staging_path = f"{output_folder(spark, out_dir)}/staged"
-    stage_documents(nest_items(spark, data_dir, nested=True), staging_path, "json")
+    stage_documents(nest_items(spark, data_dir, nested=True), staging_path, "json", INVOICE_SOURCE.identity_member)
     nodes = read_staged_documents(spark, staging_path).select("*", F.inline(entries_of(INVOICE_GRAPH)))
     return nodes.select("seq", "id", "issued", "pos", F.col("entry_count").alias("item_count"), *_item_columns())
 
 
+def deliver_extracted_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    request_entries: int = 250,
+    consumer: Consumer | None = None,
+) -> DataFrame:
+    """The daily job for an outside consumer: send each invoice as one create, and item additions if it is long.
+
+    It stops before the first invalid invoice and leaves its report in ``out_dir/delivery``. Without a ``consumer``
+    the requests go to a folder. Returns the items in the requests that the folder received or the consumer took.
+    """
+    folder = output_folder(spark, out_dir)
+    inbox = consumer or FolderConsumer(spark, f"{folder}/delivered")
+    requests, report = outbound.send_source(*read_source(spark, data_dir), INVOICE_SOURCE, inbox, request_entries)
+    Dataset(spark, f"{folder}/delivery").commit(report)
+
+    received = requests if consumer else inbox.received(spark, outbound.REQUEST_KEY)
+    nodes = outbound.received_documents(received, INVOICE_SOURCE).select("*", F.inline(entries_of(INVOICE_GRAPH)))
+    items = nodes.select("issued", "pos", "creates", (F.col("piece") + 1).alias("request_no"), *_item_columns())
+    return items.select("item_id", "invoice_id", "issued", "pos", "price", "quantity", "creates", "request_no")
+
+
 def extract_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that the extract silently leaves out of every document, each with the reason."""
     invoices, items = unextracted_rows(*read_source(spark, data_dir), INVOICE_SOURCE)

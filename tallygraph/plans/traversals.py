@@ -1,6 +1,7 @@
 """Reads that follow the edges between items and invoices. A parameter ``where`` is a condition in Spark SQL."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallygraph.graph import Hop
 from tallygraph.models import INVOICE_GRAPH
 from tallygraph.operators import adjacency, traversal
 from tallygraph.operators.nesting import flatten
-from tallygraph.operators.ordering import descending, page_with_info
+from tallygraph.operators.ordering import ascending, descending, page_with_info
 from tallygraph.plans.common import invoice_store, names_that_hold
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.tables import read_invoice_graph
@@ -102,10 +103,25 @@ def top_items(spark: SparkSession, data_dir: str, limit: int = 3, nested: bool =
 
 def page_items(spark: SparkSession, data_dir: str, limit: int = 4, offset: int = 4) -> DataFrame:
     """One page of every invoice's items by descending total, with the invoice's item count and whether more follow."""
-    pages = traversal.page_related(_to_items(spark, data_dir), [descending("total")], limit, offset)
+    pages = traversal.page_related(_to_items(spark, data_dir), ["total"], [descending("total")], limit, offset)
     return pages.select("id", "row_no", "uid", "total", "total_count", "has_next")
 
 
+def page_by_edge_date(
+    spark: SparkSession, data_dir: str, sort_keys: str = "-edge_date,price", page_size: int = 4
+) -> DataFrame:
+    """Every invoice's items in pages, newest edge first, with the total and whether pages precede or follow.
+
+    ``sort_keys`` lists columns of the edge or the item; a minus sign sorts downwards.
+    """
+    keys = [key.strip() for key in sort_keys.split(",")]
+    order = [descending(key[1:]) if key.startswith("-") else ascending(key) for key in keys]
+    columns = ["edge_date", "price", *(key.removeprefix("-") for key in keys)]
+    pages = traversal.paginate_edges(_to_items(spark, data_dir), columns, order, page_size)
+    place, info = ["id", "row_no", "page_no"], ["total_count", "has_previous", "has_next"]
+    return pages.select(*place, "edge_date", "uid", "price", *info)
+
+
 def where_some(spark: SparkSession, data_dir: str, where: str = "total > 50") -> DataFrame:
     """The invoices with at least one matching item."""
     return traversal.where_related(_to_items(spark, data_dir), "some", F.expr(where))
@@ -145,6 +161,26 @@ def where_edge(
     return invoices.select("id", names_that_hold(quantifiers).alias("quantifier"))
 
 
+def filter_items_by_links(
+    spark: SparkSession, data_dir: str, where: str = "edge_date >= '2025-06-01' AND startswith(pos, 'WEB-')"
+) -> DataFrame:
+    """Select items by a condition on their edges and invoices together, and by aggregates over them."""
+    aggregates = {
+        "edge_count": A.count(),
+        "lowest_id": A.minimum("id"),
+        "highest_id": A.maximum("id"),
+        "pos_length": A.maximum(F.length("pos")),
+        "last_linked": A.maximum("edge_date"),
+    }
+    filters = {name: F.col(name) for name in traversal.QUANTIFIERS} | {
+        "shared": F.col("lowest_id") != F.col("highest_id"),
+        "long_pos": F.col("pos_length") > 8,
+        "old_links": F.col("last_linked") < date(2025, 4, 1),
+    }
+    items = traversal.quantify(_to_invoice(spark, data_dir), F.expr(where), per_edge=True, aggregates=aggregates)
+    return items.select("uid", names_that_hold(filters).alias("filter_name"), "edge_count")
+
+
 def where_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select invoices by the count, sum, average, extremes or id length of their items."""
     aggregates = {

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions.scalars import any_of, named
-from tallygraph.models import INVOICE_GRAPH, INVOICE_SOURCE, ITEM
+from tallygraph.models import INVOICE, INVOICE_GRAPH, INVOICE_SOURCE, INVOICES_CSV, ITEM, ITEMS_CSV
 from tallygraph.operators import repair
 from tallygraph.operators.audit import graph_violations
 from tallygraph.operators.comparison import differences, reconcile
 from tallygraph.operators.components import parent_groups
 from tallygraph.operators.constraints import cardinality_violations
 from tallygraph.operators.nesting import entries_of, export_documents, flatten
+from tallygraph.operators.relational import to_source_rows
 from tallygraph.operators.sync import STEPS, sync
 from tallygraph.operators.updates import sets
 from tallygraph.plans.common import as_one_table, invoice_store, output_folder
+from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.graph_csv import read_graph_csv, write_graph_csv
 from tallygraph.sources.graph_store import GraphStore
 from tallygraph.sources.staging import read_staged_documents, stage_documents
@@ -43,6 +45,25 @@ def export_graph_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return as_one_table(read_graph_csv(spark, path, INVOICE_GRAPH))
 
 
+def graph_to_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the graph as the two source tables, meeting their keys and types, and set aside items that do not fit.
+
+    Returns every node with its status and the row written for it.
+    """
+    invoices, items = to_source_rows(read_invoice_graph(spark, data_dir), INVOICE_SOURCE, INVOICES_CSV, ITEMS_CSV)
+    items, written = items.replace("many_parents", "many_invoices", "status"), F.col("status") == "written"
+    invoice_columns, item_columns = ["id", "issue_date", "pos"], ["invoice_id", "price", "quantity"]
+    tables = {
+        INVOICES_CSV.name: invoices.select(invoice_columns),
+        ITEMS_CSV.name: items.where(written).select("id", *item_columns),
+        "set_aside_items": items.where(~written).select("node_key", "status").toDF("uid", "reason"),
+    }
+    Dataset(spark, f"{output_folder(spark, out_dir)}/source").save(tables)
+    nodes = invoices.withColumn("node_type", F.lit(INVOICE.name))
+    nodes = nodes.unionByName(items.withColumn("node_type", F.lit(ITEM.name)), allowMissingColumns=True)
+    return nodes.select("node_type", "node_key", "status", *invoice_columns, *item_columns)
+
+
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that do not belong to exactly one invoice by exactly one edge."""
     invoices = F.col("parent_count")

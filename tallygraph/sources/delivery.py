@@ -1,7 +1,7 @@
 """Hand payloads to a consumer outside Spark, such as an API client or a message queue."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tallygraph.sources import filesystem
 
-# Called on the executors with a bounded batch of (seq, payload) rows. It raises if it did not take them all.
+# Called on the executors with a bounded batch of payloads and their keys. It raises if it did not take them all.
 Consumer = Callable[[pa.RecordBatch], None]
 
 
 def deliver(payloads: DataFrame, consumer: Consumer) -> int:
-    """Deliver every ``(seq, payload)`` row at least once, in no particular order, and return their number.
+    """Deliver every row, a ``payload`` and its key, at least once, in no particular order, and return their number.
 
     When the consumer raises or an executor is lost, Spark runs the task again from its start, so the
-    consumer may see a ``seq`` twice. A task that keeps failing fails the job.
+    consumer may see a key twice. A task that keeps failing fails the job.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +27,7 @@ def deliver(payloads: DataFrame, consumer: Consumer) -> int:
             consumer(batch)
             yield pa.record_batch({"sent": [batch.num_rows]})
 
-    return payloads.select("seq", "payload").mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+    return payloads.mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
 
 class FolderConsumer:
@@ -44,6 +44,7 @@ class FolderConsumer:
         pyarrow.parquet.write_table(pa.table(batch), f"{folder}/.{name}", filesystem=system)
         system.move(f"{folder}/.{name}", f"{folder}/{name}")
 
-    def received(self, spark: SparkSession) -> DataFrame:
-        """What has been delivered so far, each ``seq`` once."""
-        return spark.read.schema("seq bigint, payload string").parquet(self.folder).dropDuplicates(["seq"])
+    def received(self, spark: SparkSession, key: Sequence[str] = ("seq",)) -> DataFrame:
+        """What has been delivered so far, once for each value of the integer columns in ``key``."""
+        ddl = ", ".join([*(f"{column} bigint" for column in key), "payload string"])
+        return spark.read.schema(ddl).parquet(self.folder).dropDuplicates(list(key))

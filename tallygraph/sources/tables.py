@@ -27,6 +27,10 @@ SCHEMAS = {
         seq bigint, sent_at timestamp_ntz, op string, uid string, target_id string, edge_date date,
         item_id string, invoice_id string, price double, quantity double, total double, set_fields array<string>,
         field_name string, operand double, on_create struct<issued: date, pos: string>""",
+    "nested_requests": """
+        seq bigint, sent_at timestamp_ntz, id string, issued date, pos string, set_fields array<string>,
+        operations array<struct<op: string, uid: string, item_id: string, invoice_id: string, price: double,
+            quantity: double, total: double, set_fields: array<string>, edge_date: date>>""",
     "raw_nodes": "node_id bigint, labels array<string>, props string",
     "raw_edges": "edge_id bigint, edge_type string, src bigint, dst bigint, props string",
     **{element.table: element.ddl for element in INVOICE_GRAPH.elements},

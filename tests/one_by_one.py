@@ -2,7 +2,7 @@
 
 import math
 import operator
-from copy import deepcopy
+from copy import copy
 
 from tests import tables
 
@@ -87,7 +87,9 @@ class Ledger:
         _require(key in self.invoices, Unmatched)
         order = ["update", "delete", "disconnect", "connect", "create"]
         _require(all(step["op"] in order for step in operations), Refused)
-        draft = deepcopy(self)
+        draft = copy(self)
+        draft.invoices = {key: dict(values) for key, values in self.invoices.items()}
+        draft.items, draft.edges = {uid: dict(values) for uid, values in self.items.items()}, dict(self.edges)
         draft.invoices[key] |= _named(request, ("issued", "pos"))
         for step in sorted(operations, key=lambda step: (order.index(step["op"]), step["position"])):
             draft._nested_step(key, step)

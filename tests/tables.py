@@ -16,6 +16,7 @@ _HEAD = {"issued": DAY, "pos": TEXT}
 _ITEM = {"item_id": TEXT, "invoice_id": TEXT, "price": DOUBLE, "quantity": DOUBLE, "total": DOUBLE}
 _ENTRY = pa.struct({"node": pa.struct({"itemId": TEXT, "invoiceId": TEXT, "price": DOUBLE, "quantity": DOUBLE})})
 _ENTRIES = pa.struct({"create": pa.list_(_ENTRY)})
+_STEP = pa.struct({"op": TEXT, "uid": TEXT} | _ITEM | {"set_fields": pa.list_(TEXT), "edge_date": DAY})
 
 COLUMNS = {
     "invoices": {"id": LONG, "issue_date": DAY, "pos": TEXT},
@@ -31,6 +32,7 @@ COLUMNS = {
     | {"op": TEXT, "uid": TEXT, "target_id": TEXT, "edge_date": DAY}
     | _ITEM
     | {"set_fields": pa.list_(TEXT), "field_name": TEXT, "operand": DOUBLE, "on_create": pa.struct(_HEAD)},
+    "nested_requests": _SENT | {"id": TEXT} | _HEAD | {"set_fields": pa.list_(TEXT), "operations": pa.list_(_STEP)},
     "raw_nodes": {"node_id": LONG, "labels": pa.list_(TEXT), "props": TEXT},
     "raw_edges": {"edge_id": LONG, "edge_type": TEXT, "src": LONG, "dst": LONG, "props": TEXT},
     "customer": {"c_custkey": LONG, "c_name": TEXT},
@@ -238,6 +240,11 @@ class _Maker(Random):
             rows.append((*sent, op, uid, *link, *values, set_fields, *step, on_create))
         return self.with_copies(rows)
 
+    def nested_requests(self) -> list:
+        steps = [{"op": "connect", "uid": "n9"}, {"op": "delete", "uid": "n10"}, {"op": "create"}, None]
+        lists = [None, [], steps[:1], steps[:2], steps[:3], steps]
+        return [(seq, NOON, "8", None, "P1", ["pos"], operations) for seq, operations in enumerate(lists)]
+
     def raw_nodes(self) -> list:
         other_labels = [[], [None], ["invoice"], ["InvoiceItem"], ["PGInvoice", None, "PGInvoice"]]
         other_labels += [["Archived", "Invoice"], ["PGInvoice", "InvoiceItem", "Invoice"]]

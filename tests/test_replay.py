@@ -5,9 +5,10 @@ from random import Random
 
 import pytest
 
+from tallygraph.operators import sequencing
 from tallygraph.operators.nested_mutations import OPERATIONS, apply_nested
 from tallygraph.operators.replay import replay
-from tallygraph.plans.changes import replay_all_changes
+from tallygraph.plans.changes import apply_nested_requests, replay_all_changes
 from tallygraph.sources.tables import read_invoice_graph, read_table
 from tests import tables
 from tests.comparison import rows_of
@@ -72,6 +73,42 @@ def test_an_invoice_can_be_deleted_once_its_items_have_left_by_requests_that_do_
     assert contents(written_store(spark, out_dir).graph)["invoice_nodes"] == [("other", None, None)]
 
 
+def test_refused_deletes_and_renames_do_not_gather_a_hot_invoice_into_one_group(spark, tmp_path, monkeypatch):
+    def at(second, **request):
+        return {"seq": second, "sent_at": tables.NOON.replace(second=second), **request}
+
+    uids, sizes, legs = [f"n{n}" for n in range(40)], [], sequencing.legs
+    data_dir = tables.write(
+        tmp_path,
+        invoice_nodes=[("hot", None, None), ("other", None, None)],
+        item_nodes=[(uid, "1", "hot", 1.0, 1.0, None) for uid in ["untouched", *uids]],
+        belongs_to=[("untouched", "hot", None)],
+        invoice_changes=[at(0, op="delete", id="hot"), at(9, op="rename", id="other", new_id="hot")],
+        item_changes=[at(n, op="connect", uid=uid, target_id="hot") for n, uid in enumerate(uids)],
+    )
+
+    def measured_legs(rows, *arguments):
+        sizes.extend(size for _, size in rows.groupBy("group").count().collect())
+        return legs(rows, *arguments)
+
+    monkeypatch.setattr(sequencing, "legs", measured_legs)
+    outcome = replay_all_changes(spark, data_dir)
+    assert rows_of(outcome.select("node_type", "seq", "status")) == replay_one_by_one(data_dir, "g1")[1]
+    assert rows_of(outcome.select("reason").dropna()) == [("one_parent",), ("unique_id",)]
+    assert max(sizes) == 1
+
+
+def test_the_sample_of_nested_requests_ends_as_it_would_one_by_one(spark, small_dir, out_dir):
+    outcome = apply_nested_requests(spark, small_dir, out_dir)
+    ledger, statuses = Ledger(small_dir, "g1"), []
+    for request in sorted(tables.read(small_dir, "nested_requests"), key=lambda request: request["seq"]):
+        given = enumerate(request["operations"] or [])
+        steps = [{"seq": request["seq"], "position": n, "op": None, **(step or {})} for n, step in given]
+        statuses.append((request["seq"], status_of(ledger.run_nested, request, steps)))
+    assert rows_of(outcome.select("seq", "status")) == statuses
+    assert_same_graph(written_store(spark, out_dir).graph, ledger)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_nested_requests_apply_whole_and_in_order(spark, tmp_path, seed):
     random = Random(seed)
