@@ -142,8 +142,7 @@ def value_hash(value: Column, kind: Column) -> Column:
 def _wide_number(value: Column) -> Column:
     """The exact text of a wide number; null for any other value."""
     text = value.cast("string")
-    is_marked = (F.schema_of_variant(value) == "STRING") & text.startswith(_MARK)
-    return F.when(is_marked, F.substr(text, F.lit(len(_MARK) + 1)))
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
 
 
 def _type_tag(value: Column) -> Column:
