@@ -204,7 +204,7 @@ def _furniture_and_article(elements: list[_Element]) -> tuple[dict[int, int], _E
 
 def _article_rank(element: _Element) -> int:
     """Its words, counted several times for a headline and for a telling name, so that a mere wrapper loses."""
-    return element.words * {"article": 4, "main": 2}.get(element.name, 1) * (4 if element.has_headline else 1)
+    return element.words * {"article": 4, "main": 2}.get(element.name, 1) * (3 if element.has_headline else 1)
 
 
 def _zone(article: _Element | None, place: int) -> str:

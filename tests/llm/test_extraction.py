@@ -24,6 +24,7 @@ PAGES = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside>{NOISE}</aside></main>",
     "classes": f"<div id=cookie-notice>{NOISE}</div><div class='post'>{BODY}</div><div class=side>{NOISE}</div>",
     "comments": f"<article>{BODY}<section class=comments><article><p>{NOISE}</p></article></section></article>",
+    "site_name": f"<div id=content><header><h1>Site</h1></header><article>{BODY.replace('h1>', 'h2>')}</article>",
     "teaser": f"<article>{BODY}</article><article><p>{NOISE}</p></article>",
     "advert_inside": "<article>" + BODY.replace("<p>", f"<div class='ad'><p>{NOISE}</div><p>") + "</article>",
     "wrapped": f"<form><div class='with-sidebar sidebar-left'><article>{BODY}</article></div></form>",
@@ -62,7 +63,7 @@ def test_words_score_positive_and_tags_negative(learned):
 
 def test_entities_are_decoded_once_and_inline_tags_do_not_split_words(learned):
     page = '<article><p title="a>b"> Fi<b>sh</b>\n&amp;lt;  chips&#33; 1 < 2 &eacute;&#' + "9" * 5000 + ";</p></article>"
-    assert learned.extract(page) == "Fish &lt; chips! 1 < 2 é�"
+    assert learned.extract(page) == "Fish &lt; chips! 1 < 2 é\ufffd"
 
 
 def test_labelled_pages_teach_what_the_markup_does_not_tell(spark):
