@@ -32,7 +32,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, blanks, a text longer than a chunk, a huge word, and repeated texts, ids and rows."""
     random = Random(1)
     usual = prose(random, 40)
-    texts = [None, "", " \n\t", "one", "Ünï code \U0001f9fe\x00é İß", "x" * 9000, usual, usual]
+    texts = [None, "", " \n\t", "one", "Ünï\u00a0code \U0001f9fe\x00e\u0301 İß", "x" * 9000, usual, usual]
     texts.append(prose(random, 210_000))
     return [*enumerate(texts), (6, usual), (6, prose(random, 30)), (None, prose(random, 20)), (None, None)]
 

@@ -77,7 +77,7 @@ def test_untrained_models_still_score(spark):
 
 def test_unigram_scores_are_those_of_counting(spark, large_corpus):
     random = Random(2)
-    texts = [None, "", "The the THE end", *(prose(random, 60) for _ in range(20))]
+    texts = [None, "", "The the THE\u00a0end", *(prose(random, 60) for _ in range(20))]
     found = unigram_scores(documents(spark, enumerate(texts[:15])), documents(spark, enumerate(texts)))
     assert [tuple(row)[2:] for row in found.sort("doc_id").collect()] == [by_counting(texts[:15], t) for t in texts]
 

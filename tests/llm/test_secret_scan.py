@@ -76,7 +76,7 @@ def test_a_run_that_dies_leaves_nothing_behind(spark, out_dir, monkeypatch):
 
 def test_redaction_hides_every_kind_and_changes_nothing_else(spark, ledger):
     cases = {
-        f"\U0001f9fe token={HEX} ﻿é {ACCESS}{HEX}": "\U0001f9fe # ﻿é #",
+        f"\U0001f9fe token={HEX} \ufeffé {ACCESS}{HEX}": "\U0001f9fe # \ufeffé #",
         f"{HEX}\n" * 5000: "#\n" * 5000,
         "a -----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA==\n-----END RSA PRIVATE KEY----- z": "a # z",
         f"ghp_{'X' * 36}, xoxb-0000000000-madeup": "#, #",

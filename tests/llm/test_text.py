@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from tallygraph.llm.text import CHUNK_BYTES, LETTERS_AND_DIGITS, LOWER_CASE, Words, chunk_slices
 from tests.llm.corpus import plain_words, spaced_words
 
-texts = st.lists(st.none() | st.text("abZ9_,. \n\x00\x1cé \U0001f9fe", max_size=60), max_size=6)
+texts = st.lists(st.none() | st.text("abZ9_,. \n\x00\x1cé\u00a0\U0001f9fe", max_size=60), max_size=6)
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
