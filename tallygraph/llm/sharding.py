@@ -2,7 +2,7 @@
 
 Each node of the tree is split along its widest dimension at the median by bytes, so a shard holds documents with
 similar metadata. The medians of a whole level are found together by histograms that zoom in on them: tasks count
-their own rows into bins, and no row is sorted or shuffled. Documents that tie along a dimension are ordered by a
+their own rows into bins, and only the bins are shuffled. Documents that tie along a dimension are ordered by a
 hash, so even a source or a text that holds a third of all rows is split exactly where the bytes say.
 """
 

@@ -62,7 +62,7 @@ def test_words_score_positive_and_tags_negative(learned):
 
 
 def test_entities_are_decoded_once_and_inline_tags_do_not_split_words(learned):
-    page = '<article><p title="a>b"> Fi<b>sh</b>\n&amp;lt;  chips&#33; 1 < 2 &eacute;&#' + "9" * 5000 + ";</p></article>"
+    page = '<article><p title="a>b"> Fi<b>sh</b>\n&amp;lt;  chips&#33; 1 < 2 &eacute;&#' + "9" * 5000 + ";</p>"
     assert learned.extract(page) == "Fish &lt; chips! 1 < 2 é\ufffd"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallygraph.llm import jobs
+from tallygraph.llm.__main__ import main
 from tallygraph.workspace import materialize, side_by_side
 from tests.llm.corpus import DOCUMENTS, bag_of, documents, losing_first_attempts, odd_rows, prose
 from tests.support import frame
@@ -85,3 +86,8 @@ def test_each_stage_takes_effect_although_tasks_are_lost(spark, tmp_path):
     assert [before - after for before, after in pairwise(bags)] == [Counter(rows) for rows in removed]
     assert bags[-1] - bags[0] == Counter([(500, "the [REDACTED]' is here")])
     assert bag_of(packed.where("piece = 0").select("doc_id")) == bag_of(outputs["secrets"].select("doc_id"))
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path, out_dir):
+    main(["page_texts", write_tables(spark, tmp_path, pages=[(1, None, "<p>Some words</p>")]), out_dir])
+    assert bag_of(spark.read.parquet(out_dir)) == {(1, None, "Some words", 10): 1}
