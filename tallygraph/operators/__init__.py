@@ -4,6 +4,8 @@ Building blocks that stay spread over the cluster when one key is hot:
     keyed, ordering, windows, chains, claims, components, estimates
 From rows to documents to a graph:
     constraints, nesting, projection, validation, loading, requests, sending
+Out of the library's own storage:
+    outbound (to a consumer), relational (back to source tables)
 Reading a graph:
     traversal, adjacency
 Changing a graph; these return a ``Change``, which ``GraphStore.apply`` commits:

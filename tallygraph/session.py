@@ -53,7 +53,7 @@ LOCAL_SETTINGS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A size that can be tuned like any Spark setting. It changes how work is divided, never the result."""
+    """A size that can be tuned like any Spark setting. It changes how work is divided, and never drops any."""
 
     key: str
     default: int

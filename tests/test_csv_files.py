@@ -88,8 +88,8 @@ def test_a_file_without_line_feeds_is_refused_rather_than_read_as_empty(spark, t
 
 
 def test_written_files_give_back_exactly_their_rows(spark, out_dir):
-    invoices = frame(spark, "id bigint, d date, pos string", [(n, None, pos) for n, pos in enumerate(tangled_texts(300))])
-    invoices = invoices.union(frame(spark, "id bigint, d date, pos string", [(None, None, None), (-1, date.min, None)]))
+    rows = [(n, None, pos) for n, pos in enumerate(tangled_texts(300))]
+    invoices = frame(spark, "id bigint, d date, pos string", [*rows, (None, None, None), (-1, date.min, None)])
     write_csv(invoices, out_dir)
     assert rows_of(read_csv(spark, out_dir, INVOICES_CSV, "part-*.csv")) == rows_of(invoices)
 
@@ -106,4 +106,5 @@ def test_an_exported_graph_has_typed_headers_and_is_only_read_when_finished(spar
 
     assert text("invoice_nodes") == ["id:ID(Invoice),issued:date,pos:string,:LABEL", '7,,"",Invoice']
     assert text("item_nodes")[1:] == ["u,1,7,2.5,1.0,,InvoiceItem;PGInvoice"]
-    assert text("belongs_to") == [":START_ID(InvoiceItem),:END_ID(Invoice),date:date,:TYPE", "u,7,2025-01-02,BELONGS_TO"]
+    edge_header = ":START_ID(InvoiceItem),:END_ID(Invoice),date:date,:TYPE"
+    assert text("belongs_to") == [edge_header, "u,7,2025-01-02,BELONGS_TO"]
