@@ -20,7 +20,8 @@ def indexed_dir(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["aggregate_items", "expand_nested", "find_invoices", "page_items", "where_all", "where_none", "where_single"]
+    "name",
+    ["aggregate_items", "expand_nested", "find_invoices", "page_items", "where_all", "where_none", "where_single"],
 )
 def test_reads_of_an_indexed_graph_give_the_same_rows(spark, awkward_dir, indexed_dir, name):
     result = JOBS[name](spark, f"{indexed_dir}/graph")

@@ -28,7 +28,8 @@ def test_each_resend_is_compared_with_the_send_before_it(spark, tmp_path):
 
 
 def test_double_billing_ignores_the_order_of_items_but_not_their_number_or_pairing(spark, tmp_path):
-    baskets = [[(2, 3), (5, 1)], [(5, 1), (2, 3)], [(3, 2), (1, 5)], [(2, 1), (5, 3)], [(2, 3), (2, 3)], [(5, 1), (5, 1)]]
+    baskets = [[(2, 3), (5, 1)], [(5, 1), (2, 3)], [(3, 2), (1, 5)]]
+    baskets += [[(2, 1), (5, 3)], [(2, 3), (2, 3)], [(5, 1), (5, 1)]]
     lines = [(invoice, price, quantity) for invoice, basket in enumerate(baskets) for price, quantity in basket]
     items = [(key, invoice, float(price), Decimal(quantity)) for key, (invoice, price, quantity) in enumerate(lines)]
     data_dir = tables.write(tmp_path, invoices=[(key, None, None) for key in range(len(baskets))], invoice_items=items)
@@ -37,5 +38,6 @@ def test_double_billing_ignores_the_order_of_items_but_not_their_number_or_pairi
 
 def test_a_repeated_line_only_conflicts_if_its_values_differ(spark, tmp_path):
     texts = ["7,2025-01-01,", '" 007",2025-01-01,', '7,2025-01-02,""', "7,no day,b", ",2025-01-01,a", ",2025-01-02,b"]
-    data_dir = tables.write(tmp_path, csv_lines=[(export, "invoices.csv", 2, text) for export, text in enumerate(texts)])
-    assert rows_of(csv_exports.conflicting_lines(spark, data_dir)) == [(2, "invoices.csv", 2, 7, 0, 2, "issue_date,pos")]
+    lines = [(export, "invoices.csv", 2, text) for export, text in enumerate(texts)]
+    conflicts = csv_exports.conflicting_lines(spark, tables.write(tmp_path, csv_lines=lines))
+    assert rows_of(conflicts) == [(2, "invoices.csv", 2, 7, 0, 2, "issue_date,pos")]
