@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.csv_fields import convert
-from tallygraph.functions.large_json import LONGEST_SAFE_TEXT, parse_large_json
+from tallygraph.functions.large_json import exceeds_parser_limits, with_parsed_json
 from tallygraph.functions.scalars import computed_once, is_finite, parse_day
 from tallygraph.schema import Field, Kind
 from tallygraph.session import DUPLICATE_KEYS
@@ -40,11 +40,9 @@ def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     sealed = F.concat(F.lit("["), F.col(text_column), F.lit(","), seal.cast("string"), F.lit("]"))
     marked = F.regexp_replace(sealed, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"')
     text = F.when(F.col(text_column).rlike("[0-9][-+.0-9eE]{18}"), marked).otherwise(sealed)
-    too_large = F.col("_parsed").isNull() & (F.octet_length(text_column) > LONGEST_SAFE_TEXT)
     intact = F.get("_sealed", 1).try_cast("bigint") == seal
     return (
-        rows.select("*", computed_once({"_parsed": F.try_parse_json(text)}))
-        .withColumn("_parsed", F.coalesce("_parsed", parse_large_json(F.when(too_large, text))))
+        with_parsed_json(rows, text, "_parsed", too_large=exceeds_parser_limits(F.col(text_column)))
         .select("*", computed_once({"_sealed": as_array(F.col("_parsed"))}))
         .select("*", computed_once({name: F.when(intact, as_object(F.get("_sealed", 0)))}))
         .drop("_parsed", "_sealed")

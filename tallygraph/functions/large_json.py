@@ -5,32 +5,41 @@ import struct
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import VariantType
 
-# Spark's parser has no limit that a shorter text could reach, other than 1,000 levels of nesting.
-LONGEST_SAFE_TEXT = 50_000
+from tallygraph.functions.scalars import holds
+
+# The lengths up to which Spark's parser takes names and strings.
+_LONGEST_NAME, _LONGEST_STRING = 50_000, 20_000_000
 
 # The first byte of each kind of value in the variant encoding, and of its metadata, with four bytes for every size.
 _CONSTANTS = {None: b"\x00", True: b"\x04", False: b"\x08"}
 _INTEGER, _DOUBLE, _STRING, _ARRAY, _OBJECT, _METADATA = b"\x18", b"\x1c", b"\x40", b"\x1f", b"\x7e", b"\xc1"
 
 
-def parse_large_json(text: Column) -> Column:
-    """``try_parse_json`` without a limit on strings and names. Integers must fit 64 bits. Null rows cost nothing.
+def exceeds_parser_limits(text: Column) -> Column:
+    """Whether Spark's parser refuses a text that is, or holds, something long enough to be the reason."""
+    size = F.octet_length(text)
+    has_long_string = text.rlike(rf'"(?<!\\")(?:[^"\\]|\\.){{{_LONGEST_NAME}}}+')
+    long_enough = (size > _LONGEST_STRING) | ((size > _LONGEST_NAME) & has_long_string)
+    return holds(long_enough & F.try_parse_json(text).isNull())
+
+
+def with_parsed_json(rows: DataFrame, text: Column, name: str, too_large: Column) -> DataFrame:
+    """Add ``text``, whose integers fit 64 bits, as a variant; null if it is not JSON.
 
+    The rows that are ``too_large`` are shuffled apart for the second parser, which never starts if there are none.
     Spark cannot hold a variant of more than 128 MiB, so such a text fails the job instead of passing for bad JSON.
     """
 
     def parse_texts(texts: pa.Array) -> pa.Array:
-        variant = to_arrow_type(VariantType())
-        if texts.null_count == len(texts):
-            return pa.nulls(len(texts), variant)
-        return pa.array([_parse(each) if each else None for each in texts.to_pylist()], variant)
+        return pa.array([_parse(each) for each in texts.to_pylist()], to_arrow_type(VariantType()))
 
-    return F.arrow_udf(parse_texts, VariantType())(text)
+    large = rows.where(too_large).hint("rebalance").withColumn(name, F.arrow_udf(parse_texts, VariantType())(text))
+    return rows.where(~too_large).withColumn(name, F.try_parse_json(text)).union(large)
 
 
 def _parse(text: str) -> dict[str, bytes] | None:
