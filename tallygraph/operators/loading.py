@@ -152,7 +152,7 @@ def drop_inherited_edges(store: GraphStore, added: Graph) -> None:
     The edge table is rewritten only if there is such an edge.
     """
     table, stored = store.schema.edge.table, store.graph.edges
-    if table in store and not added.parent_ends.join(stored.select("dst").distinct(), "dst").isEmpty():
+    if table in store and not lookup(stored, added.parent_ends, "dst", "left_semi").isEmpty():
         kept = lookup(stored, added.parent_ends, "dst", "left_anti").select(stored.columns)
         store.write(replace={table: kept.unionByName(added.edges)})
 
