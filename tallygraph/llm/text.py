@@ -109,8 +109,7 @@ class Words:
 
     def take(self, numbers: np.ndarray) -> pa.BinaryArray:
         """The bytes of some words."""
-        lengths = self.lengths[numbers]
-        return as_binary(self.data[ranges(self.starts[numbers], lengths)], lengths).cast(pa.binary())
+        return self.values().take(numbers).cast(pa.binary())
 
 
 def as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
