@@ -33,9 +33,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced by a mark. Where the text changes, ``n_chars`` follows it."""
-    return redact_secrets(docs, Dataset(spark, new_folder(spark, "secret-ledger")), length_column="n_chars")
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Keep every row, with its secrets replaced by a mark. Where the text changes, ``n_chars`` follows it.
+
+    Given the ``ledger_dir`` of an earlier run, only texts that it has not seen are scanned.
+    """
+    ledger = Dataset(spark, ledger_dir or new_folder(spark, "secret-ledger"))
+    return redact_secrets(docs, ledger, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph.llm.frames import content_digest, merge_spans, narrow_side
-from tallygraph.operators.keyed import lookup
+from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.sources.dataset import Dataset
 from tallygraph.workspace import materialize, measure, release
 
@@ -109,7 +109,8 @@ def _update_ledger(versions: DataFrame, ledger: Dataset, rules: Sequence[Rule],
 
     # One path stands for each blob. The join below names it, so copies are spread out and none is scanned.
     blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"))
-    seen = ledger.read("scanned").groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+    recorded = with_keys_of(ledger.read("scanned"), paths, "blob")
+    seen = recorded.groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
     due = F.array(*(~F.coalesce(F.array_contains("seen", rule.version), F.lit(False)) for rule in rules))
     pending = blobs.join(seen, "blob", "left").select("blob", "holder", due.alias("due"))
     due_versions = F.filter(F.lit([rule.version for rule in rules]), lambda _, number: F.col("due")[number])

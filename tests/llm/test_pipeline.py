@@ -67,6 +67,7 @@ def test_each_stage_takes_effect_although_tasks_are_lost(spark, tmp_path):
     random, odd = Random(5), odd_rows()
     item = prose(random, 30)
     clean = [(100 + n, prose(random, 80)) for n in range(60)]
+    # The insults and the password below are made up for this test.
     toxic = [(200 + n, f"{prose(random, 40)} stupid {prose(random, 40)} idiot") for n in range(12)]
     copies = [(300, clean[0][1]), (301, clean[1][1] + " postscript")]
     quoting, leaking = (400, f"{prose(random, 50)} {item}"), (500, "the password = 'made-up-value' is here")

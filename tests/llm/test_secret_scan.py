@@ -17,6 +17,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import bag_of, documents, odd_rows
 from tests.support import frame
 
+# Two keys made up for the tests.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE0" * 2
 VERSIONS = "path string, version int, text string"
 
@@ -75,6 +76,7 @@ def test_a_run_that_dies_leaves_nothing_behind(spark, out_dir, monkeypatch):
 
 
 def test_redaction_hides_every_kind_and_changes_nothing_else(spark, ledger):
+    # Made-up credentials of each kind, and what should be left of them.
     cases = {
         f"\U0001f9fe token={HEX} \ufeffé {ACCESS}{HEX}": "\U0001f9fe # \ufeffé #",
         f"{HEX}\n" * 5000: "#\n" * 5000,
