@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -91,3 +92,15 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows_of(jobs.page_texts(spark, sample_dir)) == sorted(expected)
+
+
+def test_the_scan_alone_finds_the_articles_of_held_out_pages_whose_markup_tells_nothing(spark, sample_dir, learned):
+    pages = [
+        (re.sub("<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", page["html"]), learned.extract(page["html"]))
+        for page in tables.read(sample_dir, "pages")
+    ]
+    extractor = Extractor.fit(frame(spark, "html string, truth string", pages[::2]), "truth")
+    pairs = [(Counter(extractor.extract(page).split()), Counter(truth.split())) for page, truth in pages[1::2]]
+    right = sum((found & truth).total() for found, truth in pairs)
+    assert right / sum(truth.total() for _, truth in pairs) > 0.99
+    assert right / sum(found.total() for found, _ in pairs) > 0.99
