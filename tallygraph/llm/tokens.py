@@ -1,6 +1,7 @@
 """Tokenize documents and cut the long ones into pieces."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallygraph.llm.arrays import offsets_of, owners, ranges
-from tallygraph.llm.text import AS_WRITTEN, Words, as_binary, chunks
+from tallygraph.llm.text import AS_WRITTEN, Words, as_binary, chunks, framed_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 
@@ -28,11 +29,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     executors need no copy.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # Each Python worker gets its own copy of this, and keeps it from one task to the next.
+    remembered = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in chunks(batches):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(definition, remembered.value)
             ids, offsets = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 
@@ -42,38 +45,62 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
 
 
 class Encoder:
-    """A tokenizer inside one task. If it drops white space, each distinct word is tokenized once and remembered."""
+    """A tokenizer inside one task. If it drops white space, each distinct word is tokenized once and remembered.
 
-    def __init__(self, definition: str) -> None:
+    If it also ignores capitals and parts letters from punctuation, that is done beforehand, so fewer words differ.
+    A probe text tells what kind of tokenizer it is.
+    """
+
+    def __init__(self, definition: str, remembered: dict[bytes, bytes]) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = remembered
         self._separator = self._ids(_SEPARATOR)
-        probe = f"one two,\n\nthree \t{_SEPARATOR} 4"
-        word_by_word = np.concatenate([self._ids(word) for word in probe.split()])
-        self._drops_spaces = len(self._separator) == 1 and np.array_equal(self._ids(probe), word_by_word)
+        special = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._marks = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
+
+        probe = f"One\n\n{_SEPARATOR} \t4 {special}" + "".join(f" It{mark}s a{mark * 2}" for mark in string.punctuation)
+        self._drops_spaces = len(self._separator) == 1 and self._agrees(probe, probe.split())
+        self._may_simplify = self._agrees(probe, self._simplified(pa.array([probe]))[0].as_py().decode().split())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offset at which each text's ids begin."""
         if not self._drops_spaces:
             encoded = [self._ids(text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-        words = Words.split(texts, AS_WRITTEN)
+        words = Words.split(self._simplified(texts) if self._may_simplify else texts, AS_WRITTEN)
         coded = words.values().dictionary_encode()
         encoded, numbers = self._recall(coded.dictionary.to_numpy(False).tolist()), coded.indices.to_numpy()
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         places = ranges(offsets_of(counts)[numbers], counts[numbers])
         return np.frombuffer(b"".join(encoded), ID_TYPE)[places], offsets_of(counts[numbers])[words.offsets]
 
+    def _agrees(self, text: str, words: list[str]) -> bool:
+        return self._ids(text).tobytes() == b"".join(self._ids(word).tobytes() for word in words)
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """The texts with a space between a-z and punctuation, and with no capital A-Z between a space and a-z."""
+        raw, borders = framed_bytes(texts, b" ")
+        data = np.frombuffer(raw, np.uint8).copy()
+        is_small, is_capital = data - ord("a") < 26, data - ord("A") < 26
+        data[1:-1][(data[:-2] == ord(" ")) & is_capital[1:-1] & is_small[2:]] += ord("a") - ord("A")
+        after_letters = np.flatnonzero(is_small[:-1] & ~is_small[1:]) + 1
+        cuts = after_letters[self._marks[data[after_letters]]]
+        return as_binary(np.insert(data, cuts, ord(" ")), np.diff(borders + np.searchsorted(cuts, borders)))
+
     def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
+        found = list(map(self._remembered.get, words))
+        new = [number for number, ids in enumerate(found) if ids is None]
         for start in range(0, len(new), _WORDS_PER_CALL):
             group = new[start : start + _WORDS_PER_CALL]
-            self._remembered.update(zip(group, self._encode_words(group), strict=True))
-        return [self._remembered[word] for word in words]
+            for number, ids in zip(group, self._encode_words([words[number] for number in group]), strict=True):
+                found[number] = self._remembered[words[number]] = ids
+        # Frequent words turn up early, so the latest are the ones to forget.
+        if len(self._remembered) > _REMEMBERED_WORDS:
+            while len(self._remembered) > 0.75 * _REMEMBERED_WORDS:
+                self._remembered.popitem()
+        return found
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """One call with a separator after each word is twice as fast as a call per word, unless a word holds one."""

@@ -44,11 +44,13 @@ def fewest_sequences(lengths: tuple[int, ...], capacity: int, room: int = -1) ->
 
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name):
+def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
+    monkeypatch.setattr("tallygraph.llm.tokens._REMEMBERED_WORDS", 500)
     random = Random(4)
-    parts = [*"abS'~1.,ΣİßéJ \n\t\x1c ́̌\U0001f9fe", "'ll", " ~ ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*"abS'~1.,ΣİßéJ \n\t\x1c\u00a0\u0301\u030c\U0001f9fe", "'ll", " ~ ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += [" The", "<|Endoftext|>", "a=\u0338", "!?", "_"]
     texts = [None, "", *("".join(random.choices(parts, k=random.randrange(30))) for _ in range(500))]
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text())
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text(), {})
     for batch in ([text and text.replace("~", "") for text in texts], texts, [None]):
         ids, offsets = encoder.encode(pa.array(batch, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
