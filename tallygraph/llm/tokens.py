@@ -15,7 +15,7 @@ from tallygraph.llm.text import AS_WRITTEN, Words, as_binary, chunks, framed_byt
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_IDS = 6_000_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 
@@ -30,12 +30,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # Each Python worker gets its own copy of this, and keeps it from one task to the next.
-    remembered = documents.sparkSession.sparkContext.broadcast({})
+    per_worker = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in chunks(batches):
-            encoder = encoder or Encoder(definition, remembered.value)
+            encoder = encoder or Encoder(definition, per_worker.value.setdefault("words", WordMemory()))
             ids, offsets = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 
@@ -44,6 +44,35 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     return documents.select("doc_id", "text").mapInArrow(cut, ddl)
 
 
+class WordMemory:
+    """The token ids of the words seen so far, found by a 64-bit hash of the word. Words are numbered as they come."""
+
+    def __init__(self) -> None:
+        self.ids, self.offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        # Sorted by hash. The last entry is no word, and only keeps every search inside the arrays.
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1 if it is new."""
+        places = np.searchsorted(self._hashes, hashes)
+        return np.where(self._hashes[places] == hashes, self._numbers[places], -1)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Remember new words, given in the order of their hashes with their ids end to end. Returns their numbers."""
+        places, numbers = np.searchsorted(self._hashes, hashes), len(self.offsets) - 1 + np.arange(len(hashes))
+        self._hashes, self._numbers = np.insert(self._hashes, places, hashes), np.insert(self._numbers, places, numbers)
+        self.offsets = np.append(self.offsets, len(self.ids) + np.cumsum(counts))
+        self.ids = np.append(self.ids, ids)
+        return numbers
+
+    def limit(self, ids: int) -> None:
+        """Beyond so many ids, keep half as many. Frequent words turn up early, so the latest are forgotten."""
+        if len(self.ids) > ids:
+            self.offsets = self.offsets[self.offsets <= ids // 2]
+            self.ids, kept = self.ids[: self.offsets[-1]], self._numbers < len(self.offsets) - 1
+            self._hashes, self._numbers = self._hashes[kept], self._numbers[kept]
+
+
 class Encoder:
     """A tokenizer inside one task. If it drops white space, each distinct word is tokenized once and remembered.
 
@@ -51,11 +80,11 @@ class Encoder:
     A probe text tells what kind of tokenizer it is.
     """
 
-    def __init__(self, definition: str, remembered: dict[bytes, bytes]) -> None:
+    def __init__(self, definition: str, memory: WordMemory) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._remembered = remembered
+        self._memory = memory
         self._separator = self._ids(_SEPARATOR)
         special = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._marks = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
@@ -70,11 +99,19 @@ class Encoder:
             encoded = [self._ids(text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = Words.split(self._simplified(texts) if self._may_simplify else texts, AS_WRITTEN)
-        coded = words.values().dictionary_encode()
-        encoded, numbers = self._recall(coded.dictionary.to_numpy(False).tolist()), coded.indices.to_numpy()
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        places = ranges(offsets_of(counts)[numbers], counts[numbers])
-        return np.frombuffer(b"".join(encoded), ID_TYPE)[places], offsets_of(counts[numbers])[words.offsets]
+        distinct, which = np.unique(words.hashes(), return_inverse=True)
+        memory = self._memory
+        memory.limit(_REMEMBERED_IDS)
+        numbers = memory.find(distinct)
+        if (new := numbers < 0).any():
+            examples = np.empty(len(distinct), np.int64)
+            examples[which] = np.arange(len(which))
+            unseen = words.take(examples[new]).to_numpy(zero_copy_only=False)
+            groups = map(self._encode_words, np.array_split(unseen, -(-len(unseen) // _WORDS_PER_CALL)))
+            numbers[new] = memory.add(distinct[new], *map(np.concatenate, zip(*groups, strict=True)))
+        starts = memory.offsets[numbers]
+        counts = (memory.offsets[numbers + 1] - starts)[which]
+        return memory.ids[ranges(starts[which], counts)], offsets_of(counts)[words.offsets]
 
     def _agrees(self, text: str, words: list[str]) -> bool:
         return self._ids(text).tobytes() == b"".join(self._ids(word).tobytes() for word in words)
@@ -89,27 +126,17 @@ class Encoder:
         cuts = after_letters[self._marks[data[after_letters]]]
         return as_binary(np.insert(data, cuts, ord(" ")), np.diff(borders + np.searchsorted(cuts, borders)))
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        new = [number for number, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            group = new[start : start + _WORDS_PER_CALL]
-            for number, ids in zip(group, self._encode_words([words[number] for number in group]), strict=True):
-                found[number] = self._remembered[words[number]] = ids
-        # Frequent words turn up early, so the latest are the ones to forget.
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            while len(self._remembered) > 0.75 * _REMEMBERED_WORDS:
-                self._remembered.popitem()
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """One call with a separator after each word is twice as fast as a call per word, unless a word holds one."""
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` end to end, and how many each has.
+
+        One call with a separator after each word is twice as fast as a call per word, unless a word holds one.
+        """
         ids = self._ids(f" {_SEPARATOR} ".encode().join([*words, b""]).decode(errors="replace"))
-        ends = (np.flatnonzero(ids == self._separator) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word.decode(errors="replace")).tobytes() for word in words]
-        raw, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends[:-1])]
-        return [raw[start:end] for start, end in zip(starts, ends, strict=True)]
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        each = [self._ids(word.decode(errors="replace")) for word in words]
+        return np.concatenate(each), np.array([len(ids) for ids in each])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tallygraph.llm import jobs
 from tallygraph.llm.arrays import owners
 from tallygraph.llm.packing import assemble_sequences, best_fit, pack, place, reduce_instance
-from tallygraph.llm.tokens import Encoder, token_pieces
+from tallygraph.llm.tokens import Encoder, WordMemory, token_pieces
 from tests import tables
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, odd_rows
@@ -45,12 +45,13 @@ def fewest_sequences(lengths: tuple[int, ...], capacity: int, room: int = -1) ->
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr("tallygraph.llm.tokens._REMEMBERED_WORDS", 500)
+    monkeypatch.setattr("tallygraph.llm.tokens._REMEMBERED_IDS", 500)
     random = Random(4)
     parts = [*"abS'~1.,ΣİßéJ \n\t\x1c\u00a0\u0301\u030c\U0001f9fe", "'ll", " ~ ", "<|endoftext|>", "<|ENDOFTEXT|>"]
     parts += [" The", "<|Endoftext|>", "a=\u0338", "!?", "_"]
     texts = [None, "", *("".join(random.choices(parts, k=random.randrange(30))) for _ in range(500))]
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text(), {})
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = Encoder(Path(tokenizer_file(name)).read_text(), WordMemory())
     for batch in ([text and text.replace("~", "") for text in texts], texts, [None]):
         ids, offsets = encoder.encode(pa.array(batch, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
