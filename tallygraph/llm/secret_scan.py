@@ -10,15 +10,15 @@ import codecs
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygraph.llm.frames import content_digest, merge_spans, narrow_side
+from tallygraph.llm.frames import BROADCAST_ROWS, content_digest, merge_spans, narrow_side
 from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.sources.dataset import Dataset
-from tallygraph.workspace import materialize, measure, release
+from tallygraph.workspace import Written, materialize, measure, release
 
 
 @dataclass(frozen=True)
@@ -107,22 +107,52 @@ def _update_ledger(versions: DataFrame, ledger: Dataset, rules: Sequence[Rule],
     addressed = versions.select(F.struct(*path).alias("path"), content_digest().alias("blob"), "text")
     paths = materialize(addressed.drop("text"))
 
-    # One path stands for each blob. The join below names it, so copies are spread out and none is scanned.
-    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"))
+    blobs = _blob_states(paths, ledger, rules)
+    if blobs.metrics["pending"]:
+        due_versions = F.filter(F.lit([rule.version for rule in rules]), lambda _, number: F.col("due")[number])
+        scanned = blobs.rows.where(_is_pending()).select("blob", due_versions.alias("rule_versions"))
+        ledger.write(append={"scanned": scanned, "findings": _scan(_due_texts(addressed, blobs, rules), rules)})
+    ledger.commit({"blobs_scanned": blobs.metrics["pending"], "pairs_scanned": blobs.metrics["pairs"] or 0})
+    release(blobs.rows)
+    return paths
+
+
+def _blob_states(paths: DataFrame, ledger: Dataset, rules: Sequence[Rule]) -> Written:
+    """Per ``blob``: the hash of its ``holder``, the one path at which it is scanned, and which rules are ``due``.
+
+    A blob is ``fresh`` if it has no copy and the ledger has never seen it.
+    """
+    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"), F.count("*").alias("paths"))
     recorded = with_keys_of(ledger.read("scanned"), paths, "blob")
     seen = recorded.groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
     due = F.array(*(~F.coalesce(F.array_contains("seen", rule.version), F.lit(False)) for rule in rules))
-    pending = blobs.join(seen, "blob", "left").select("blob", "holder", due.alias("due"))
-    due_versions = F.filter(F.lit([rule.version for rule in rules]), lambda _, number: F.col("due")[number])
-    pending = measure(pending.where(F.array_contains("due", True)), pairs=F.sum(F.size(due_versions)))
-
-    if pending.count:
-        texts = addressed.withColumn("holder", F.xxhash64("path")).join(narrow_side(pending), ["blob", "holder"])
-        scanned = pending.rows.select("blob", due_versions.alias("rule_versions"))
-        ledger.write(append={"scanned": scanned, "findings": _scan(texts, rules)})
-    ledger.commit({"blobs_scanned": pending.count, "pairs_scanned": pending.metrics["pairs"] or 0})
-    release(pending.rows)
-    return paths
+    fresh = F.col("seen").isNull() & (F.col("paths") == 1)
+    return measure(
+        blobs.join(seen, "blob", "left").select("blob", "holder", due.alias("due"), fresh.alias("fresh")),
+        pending=F.count_if(_is_pending()),
+        pairs=F.sum(F.size(F.array_remove("due", False))),
+        not_fresh=F.count_if(~F.col("fresh")),
+    )
+
+
+def _is_pending() -> Column:
+    return F.array_contains("due", True)
+
+
+def _due_texts(addressed: DataFrame, blobs: Written, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that are their blob's holder, each with the rules that are ``due``; some may have none.
+
+    Texts stay where they are if either of two lists is short enough to broadcast: the blobs that are not fresh, as in
+    a first run, or the pending ones, as in a later run. Otherwise they are shuffled by blob and path, which spreads
+    a large group of copies.
+    """
+    pending, not_fresh, place = blobs.metrics["pending"], blobs.metrics["not_fresh"], F.xxhash64("path")
+    if not_fresh < min(pending, BROADCAST_ROWS.read(addressed.sparkSession)):
+        marked = addressed.join(F.broadcast(blobs.rows.where(~F.col("fresh"))), "blob", "left")
+        holders = marked.where(F.col("holder").isNull() | (F.col("holder") == place))
+        return holders.withColumn("due", F.coalesce("due", F.lit([True] * len(rules))))
+    listed = replace(blobs, rows=blobs.rows.where(_is_pending()), count=pending)
+    return addressed.withColumn("holder", place).join(narrow_side(listed), ["blob", "holder"])
 
 
 def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,14 +8,15 @@ from random import Random
 
 import pytest
 
-from tallygraph.llm import jobs
+from tallygraph.llm import jobs, secret_scan
+from tallygraph.llm.frames import BROADCAST_ROWS
 from tallygraph.llm.secret_scan import BASE_RULES, Rule, find_secrets, redact_secrets
 from tallygraph.sources import filesystem
 from tallygraph.sources.dataset import Dataset
 from tests import tables
 from tests.comparison import rows_of
 from tests.llm.corpus import bag_of, documents, odd_rows
-from tests.support import frame
+from tests.support import executed_plan, frame, settings
 
 # Two keys made up for the tests.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE0" * 2
@@ -64,6 +65,24 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, out_dir):
     assert scan([*history, ("b", 1, ACCESS)], stricter) == ((3, 2 + 3), [("b", 1)])
 
 
+def test_neither_a_first_run_nor_a_small_later_one_shuffles_texts(spark, ledger, cluster_like, monkeypatch):
+    scanned, scan = [], secret_scan._scan
+
+    def watched_scan(texts, rules):
+        assert "hashpartitioning" not in executed_plan(texts)
+        scanned.append(sorted(row.text for row in texts.collect() if any(row.due)))
+        return scan(texts, rules)
+
+    monkeypatch.setattr(secret_scan, "_scan", watched_scan)
+    texts = [f"{HEX} no. {n}" for n in range(42)]
+    runs = [[texts[0]] * 30 + texts[1:20], texts[18:40], texts]
+    with settings(spark, {BROADCAST_ROWS.key: "5"}):
+        for run in runs:
+            found = find_secrets(documents(spark, enumerate(run)), ledger, BASE_RULES)
+            assert [row.spans for row in found.collect()] == [[("hex", 0, len(HEX))]] * len(run)
+    assert scanned == [sorted(texts[:20]), texts[20:40], texts[40:]]
+
+
 def test_a_run_that_dies_leaves_nothing_behind(spark, out_dir, monkeypatch):
     def die(*_):
         raise OSError("made-up failure")
