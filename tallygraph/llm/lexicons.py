@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.llm.arrays import mix, owners
+from tallygraph.llm.frames import map_texts
 from tallygraph.llm.text import LETTERS_AND_DIGITS, Words, chunks, run_hashes
 from tallygraph.workspace import measure, release
 
@@ -55,7 +56,7 @@ def telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     copies of a text or passage count once. A term is kept if its evidence is mostly under label 1, and more so than
     chance would make it among so many terms.
     """
-    sightings = examples.select("text", "label").mapInArrow(_sightings, "term bigint, context bigint, label int")
+    sightings = map_texts(examples.select("text", "label"), _sightings, "term bigint, context bigint, label int")
 
     def evidence(label: int) -> Column:
         return F.approx_count_distinct(F.when(F.col("label") == label, F.col("context")), _COUNT_ERROR)

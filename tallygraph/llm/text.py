@@ -1,6 +1,8 @@
 """Texts as flat arrays of bytes and words, so that a task handles many at once without a loop over words."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -37,6 +39,13 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
 
 
+def return_free_memory() -> None:
+    """Hand the memory that this process has freed back to the system, which its allocators would not do."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def framed_bytes(texts: pa.Array, before: bytes, after: bytes = b"") -> tuple[bytes, np.ndarray]:
     """All texts end to end, each between ``before`` and ``after``, and their offsets. Null counts as empty."""
     before, after, nothing = (pa.scalar(value, pa.large_binary()) for value in (before, after, b""))

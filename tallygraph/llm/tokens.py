@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallygraph.llm.arrays import offsets_of, owners, ranges
+from tallygraph.llm.frames import map_texts
 from tallygraph.llm.text import AS_WRITTEN, Words, as_binary, chunks, framed_bytes
 
 ID_TYPE = np.dtype("<u4")
@@ -41,7 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     ddl = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(cut, ddl)
+    return map_texts(documents.select("doc_id", "text"), cut, ddl)
 
 
 class WordMemory:
