@@ -3,16 +3,16 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
-from tallygraph.functions.scalars import named, to_stored_value
+from tallygraph.functions.scalars import any_of, named, to_stored_value
 from tallygraph.graph import PAIR, Change, Graph
-from tallygraph.operators.keyed import lookup
+from tallygraph.operators.keyed import lookup, with_keys_of
 from tallygraph.operators.loading import QUARANTINE
 from tallygraph.operators.nesting import extract_documents, map_source, source_of
-from tallygraph.operators.traversal import neighbours
+from tallygraph.operators.traversal import connections
 from tallygraph.operators.updates import merge_into
 from tallygraph.operators.validation import check_source, document_faults
 from tallygraph.schema import SourceMapping
@@ -34,38 +34,58 @@ def sync(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph:
     schema, key, action = mapping.schema, mapping.schema.parent.key, F.col("action")
     heads = measure(_compare_parents(parents, children, mapping, graph), **tally("action", *ACTIONS))
     valid, invalid = heads.rows.where("valid"), heads.rows.where(~F.col("valid"))
-    _, nodes = map_source(parents, children, mapping)
+    placed = _with_parent_action(children, mapping, heads.rows)
     (inserted, changed), rejected = side_by_side(
         parents.sparkSession,
         [
-            partial(_compare_children, nodes, mapping, graph, valid, key_prefix),
-            partial(_rejected_documents, parents, children, mapping, invalid),
+            partial(_compare_children, parents, placed, mapping, graph, valid, key_prefix),
+            partial(_rejected_documents, parents, placed.where(F.col("_action").isNull()), mapping, invalid),
         ],
     )
-    steps, step = changed.rows.unionByName(inserted, allowMissingColumns=True), F.col("step")
+    steps, step = changed.unionByName(inserted, allowMissingColumns=True), F.col("step")
     counts = {f"children_{name}": count for name, count in tally("step", *STEPS).items()}
     outcome = valid.select(key, "action").join(steps.groupBy(key).agg(*named(counts)), key, "left").fillna(0)
     report = {**heads.metrics, "failed": heads.count - sum(heads.metrics.values())}
 
+    # Only what gives way is joined to the stored tables, which are therefore not shuffled while that is little.
+    new_parents = valid.where(action == "inserted").select(key).toDF("dst")
+    giving_way = [
+        changed.where(step == "updated").drop(key, "step"),
+        changed.where(step == "unlinked").select(schema.child.key, key).toDF(*PAIR),
+        new_parents.join(graph.edges.select("dst").distinct(), "dst"),
+    ]
+    updated, unlinked, reused = side_by_side(parents.sparkSession, [partial(measure, rows) for rows in giving_way])
+
     change = Change(graph, outcome, {QUARANTINE: rejected}, report)
     change = merge_into(change, schema.parent, valid.where(action != "unchanged"), key, heads.metrics["updated"])
-    kept_children = steps.where(step != "unlinked")
-    change = merge_into(change, schema.child, kept_children, schema.child.key, changed.metrics["updated"])
-    pairs = steps.select(schema.child.key, key, "step").toDF(*PAIR, "step")
-    return _with_edges(change, pairs, new_parents=valid.where(action == "inserted").select(key).toDF("dst"))
+    change = _with_children(change, inserted, updated)
+    return _with_edges(change, inserted.select(schema.child.key, key).toDF(*PAIR), unlinked, reused)
+
+
+def _with_children(change: Change, inserted: DataFrame, updated: Written) -> Change:
+    """``change`` with the ``inserted`` children, and with the values that ``updated`` has for some stored ones."""
+    node_type, graph = change.graph.schema.child, change.graph
+    if not updated.count:
+        return merge_into(change, node_type, inserted, node_type.key, overwrites=0)
+    columns, new = updated.rows.drop(node_type.key).columns, F.col("_new")
+    patches = updated.rows.select(node_type.key, F.struct(*columns).alias("_new"))
+    values = {column: F.when(new.isNull(), F.col(column)).otherwise(new[column]) for column in columns}
+    stored = graph.children.join(patches, node_type.key, "left").withColumns(values).select(node_type.columns)
+    return replace(change, graph=graph.with_rows(node_type, stored.union(inserted.select(node_type.columns))))
+
 
+def _with_edges(change: Change, inserted: DataFrame, unlinked: Written, reused: Written) -> Change:
+    """``change`` with an edge for each pair ``inserted``, and with none for those ``unlinked``.
 
-def _with_edges(change: Change, pairs: DataFrame, new_parents: DataFrame) -> Change:
-    """``change`` with an edge for each pair whose ``step`` is 'inserted', and with none for those 'unlinked'."""
+    An edge left over from a deleted parent must not attach its child to a new one, whose key is then ``reused``.
+    """
     edge_type, edges = change.graph.schema.edge, change.graph.edges
     no_values = {field.column: to_stored_value(F.lit(None), field) for field in edge_type.fields}
-    added = {edge_type.table: pairs.where(F.col("step") == "inserted").select(*PAIR, *named(no_values))}
-    unlinked = pairs.where(F.col("step") == "unlinked")
-    # An edge left over from a deleted parent must not attach its child to a new parent with the same key.
-    if unlinked.isEmpty() and new_parents.join(edges.select("dst").distinct(), "dst").isEmpty():
+    added = {edge_type.table: inserted.select(*PAIR, *named(no_values))}
+    if not unlinked.count and not reused.count:
         return replace(change, graph=change.graph.plus(added), appended=change.appended | added)
-    kept = lookup(lookup(edges, new_parents, "dst", "left_anti"), unlinked, PAIR, "left_anti")
-    return replace(change, graph=change.graph.with_rows(edge_type, kept).plus(added))
+    kept = lookup(lookup(edges, reused.rows, "dst", "left_anti"), unlinked.rows, PAIR, "left_anti")
+    return replace(change, graph=change.graph.with_rows(edge_type, kept.sortWithinPartitions(PAIR)).plus(added))
 
 
 def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> DataFrame:
@@ -83,31 +103,60 @@ def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMap
     )
 
 
+def _with_parent_action(children: DataFrame, mapping: SourceMapping, heads: DataFrame) -> DataFrame:
+    """The source children that have a parent, each with that parent's ``_action``, which is null if it is invalid.
+
+    They keep the source's own types, which are narrower than a document's, and are sorted, since they and all tables
+    made from them then compress better.
+    """
+    columns = dict.fromkeys([mapping.foreign_key, mapping.child_key, *mapping.child_fields.values()])
+    actions = heads.select("seq", "action").toDF(mapping.foreign_key, "_action")
+    placed = lookup(children.select(*columns), actions, mapping.foreign_key)
+    return materialize(placed.sortWithinPartitions(mapping.foreign_key, mapping.child_key))
+
+
 def _compare_children(
-    nodes: DataFrame, mapping: SourceMapping, graph: Graph, valid: DataFrame, key_prefix: str
-) -> tuple[DataFrame, Written]:
-    """The new and the changed children of valid documents, as they should be stored, with parent key and ``step``."""
-    node_type, key, identity = mapping.schema.child, mapping.schema.parent.key, mapping.identity_field.column
+    parents: DataFrame, placed: DataFrame, mapping: SourceMapping, graph: Graph, valid: DataFrame, key_prefix: str
+) -> tuple[DataFrame, DataFrame]:
+    """The new children of valid documents, and the new values of changed ones, with parent key and ``step``.
+
+    All children of a new parent are new, so only those of stored parents are compared.
+    """
+    node_key, key, identity = mapping.schema.child.key, mapping.schema.parent.key, mapping.identity_field.column
     given = {field.column: to_stored_value(F.col("node")[field.name], field) for field in mapping.node_fields}
-    own = {field.column: given[field.column] for field in mapping.own_node_fields}
-    old_values, new_values = F.struct(*own), F.struct(*named(own))
+    own = [field.column for field in mapping.own_node_fields]
+    low, high, wanted = F.col("_low"), F.col("_high"), F.col("_wanted")
+
+    def source_nodes(chosen: Column) -> DataFrame:
+        _, nodes = map_source(parents, placed.where(chosen), mapping)
+        return nodes.select(F.col("seq").cast("string").alias(key), *named(given))
+
+    def agrees(node: Column) -> Column:
+        differs = any_of(~node[column].eqNullSafe(F.col(column)) for column in own if column != identity)
+        return wanted.isNotNull() & node.isNotNull() & ~differs
 
-    stored_parents = valid.where(F.col("action") != "inserted")
-    held = materialize(lookup(neighbours(graph.to_children), stored_parents, key, "left_semi"))
+    hop, node = graph.to_children, F.struct(*(column for column in own if column != identity), node_key)
+    links = lookup(hop.edges, valid.where(F.col("action") != "inserted"), key, "left_semi")
     # Any number of nodes may share an identity. They all agree with the source if their extremes do.
-    extremes = held.groupBy(key, identity).agg(F.min(old_values).alias("_low"), F.max(old_values).alias("_high"))
-    wanted = nodes.select(F.col("seq").cast("string").alias(key), given[identity].alias(identity), "node")
-    agrees = F.col("_low").eqNullSafe(new_values) & F.col("_high").eqNullSafe(new_values)
-    differing = wanted.join(extremes, [key, identity], "full").where(~agrees)
-    differing = differing.select(key, identity, "node", F.col("_low").isNull().alias("_new"))
-    differing = materialize(lookup(differing, valid.select(key), key))
-
-    new_key = F.concat_ws(":", F.lit(key_prefix), identity).alias(node_type.key)
-    inserted = differing.where("_new").select(key, new_key, *named(given), F.lit("inserted").alias("step"))
-    step = F.when(F.col("node").isNull(), "unlinked").when(new_values != old_values, "updated")
-    matched = lookup(held, differing.where(~F.col("_new")), [key, identity]).withColumn("step", step)
-    changed = matched.where(F.col("step").isNotNull()).withColumns(own).select(*held.columns, "step")
-    return inserted, measure(changed, **tally("step", "updated"))
+    held = connections(replace(hop, edges=links)).groupBy(key, identity)
+    extremes = held.agg(F.min(node).alias("_low"), F.max(node).alias("_high"))
+    compared = source_nodes(F.col("_action") != "inserted").withColumn("_wanted", F.lit(True))
+    differing = compared.join(extremes, [key, identity], "full").where(~(agrees(low) & agrees(high)))
+    differing = measure(differing, shared=F.count_if(low != high))
+
+    matched = differing.rows.where((low == high) & F.col(identity).isNotNull()).withColumn("_node", low)
+    if differing.metrics["shared"]:
+        shared = materialize(differing.rows.where(low != high))
+        namesakes = materialize(with_keys_of(hop.end, shared, identity))
+        linked = connections(replace(hop, end=namesakes)).select(key, identity, node.alias("_node"))
+        matched = matched.unionByName(materialize(lookup(linked.distinct(), shared, [key, identity])))
+
+    step = F.when(wanted, "updated").otherwise("unlinked").alias("step")
+    changed = matched.where(~agrees(F.col("_node"))).select(key, F.col("_node")[node_key].alias(node_key), *own, step)
+    new = source_nodes(F.col("_action") == "inserted").union(differing.rows.where(low.isNull()).select(key, *given))
+    new_key = F.concat_ws(":", F.lit(key_prefix), identity).alias(node_key)
+    unmapped = {f.column: to_stored_value(F.lit(None), f) for f in mapping.schema.child.fields if f.column not in given}
+    return new.select(key, new_key, *given, *named(unmapped), F.lit("inserted").alias("step")), changed
 
 
 def _rejected_documents(

@@ -1,7 +1,10 @@
 """Helpers that several test modules use."""
 
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +62,24 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stood once the rows had been computed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that all jobs of ``action`` write to shuffles, by an event log kept while it runs."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "events").open() as lines:
+            tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
