@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import any_of, named, to_stored_value
+from tallygraph.functions.scalars import any_of, holds, named, to_stored_value
 from tallygraph.graph import PAIR, Graph
 from tallygraph.operators.nesting import map_source
 from tallygraph.operators.traversal import neighbours
-from tallygraph.schema import Kind, NodeType, SourceMapping
+from tallygraph.schema import EdgeType, Kind, NodeType, SourceMapping
 
 
 def change_counts(before: Graph, after: Graph) -> DataFrame:
@@ -32,22 +32,20 @@ def change_counts(before: Graph, after: Graph) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def differences(before: Graph, after: Graph) -> Graph:
+def differences(before: Graph, after: Graph, new_key_prefix: str | None = None) -> Graph:
     """The rows that turn one graph into another, each with its ``change``: 'created', 'updated' or 'deleted'.
 
     A deleted node has its old values and any other its new ones; an updated one names its ``changed_fields``.
     Edges have no identity of their own, so they are only created or deleted, a number of ``copies`` at a time.
+    ``new_key_prefix`` only saves work: if ``before`` has no such key, children that do, and their edges, are listed
+    without being compared.
     """
     schema = before.schema
-    signed = before.edges.withColumn("_sign", F.lit(-1)).unionByName(after.edges.withColumn("_sign", F.lit(1)))
-    balance = F.col("_balance")
-    edges = signed.groupBy(schema.edge.columns).agg(F.sum("_sign").alias("_balance")).where(balance != 0)
-    edge_change = {"change": F.when(balance > 0, "created").otherwise("deleted"), "copies": F.abs(balance)}
     return Graph(
         schema,
         parents=_node_differences(before.parents, after.parents, schema.parent),
-        children=_node_differences(before.children, after.children, schema.child),
-        edges=edges.select(*schema.edge.columns, *named(edge_change)),
+        children=_node_differences(before.children, after.children, schema.child, new_key_prefix),
+        edges=_edge_differences(before.edges, after.edges, schema.edge, new_key_prefix),
     )
 
 
@@ -102,15 +100,44 @@ def _paired_children(nodes: DataFrame, mapping: SourceMapping, graph: Graph) ->
     return copies.groupBy(key).agg(*named({"wanted": F.sum("wanted"), "held": F.sum("held"), "paired": F.sum(paired)}))
 
 
-def _node_differences(before: DataFrame, after: DataFrame, node_type: NodeType) -> DataFrame:
+def _node_differences(
+    before: DataFrame, after: DataFrame, node_type: NodeType, new_key_prefix: str | None = None
+) -> DataFrame:
     key, old, new = node_type.key, F.col("_old"), F.col("_new")
-    whole = F.struct(*node_type.columns)
-    sides = before.select(key, whole.alias("_old")).join(after.select(key, whole.alias("_new")), key, "full")
+    values = F.struct(*node_type.value_columns)
+    before, after = before.select(key, values.alias("_old")), after.select(key, values.alias("_new"))
+    if (fresh := _unused_prefix(before, key, new_key_prefix)) is not None:
+        sides = before.join(after.where(~fresh), key, "full").unionByName(after.where(fresh), allowMissingColumns=True)
+    else:
+        sides = before.join(after, key, "full")
     change = F.when(old.isNull(), "created").when(new.isNull(), "deleted").otherwise("updated")
     fields = (F.when(~old[column].eqNullSafe(new[column]), column) for column in node_type.value_columns)
     columns = {
-        **{column: F.coalesce(new, old)[column] for column in node_type.columns},
+        **{column: F.col(key) if column == key else F.coalesce(new, old)[column] for column in node_type.columns},
         "change": change,
         "changed_fields": F.when(change == "updated", F.concat_ws(",", *fields)),
     }
     return sides.where(~old.eqNullSafe(new)).select(named(columns))
+
+
+def _edge_differences(before: DataFrame, after: DataFrame, edge: EdgeType, new_key_prefix: str | None) -> DataFrame:
+    balance, fresh = F.col("_balance"), _unused_prefix(before, "src", new_key_prefix)
+    before, after = before.withColumn("_balance", F.lit(-1)), after.withColumn("_balance", F.lit(1))
+
+    def balances(present: DataFrame) -> DataFrame:
+        return before.unionByName(present).groupBy(edge.columns).agg(F.sum(balance).alias("_balance"))
+
+    # Copies of a new edge would have to be counted; its ``src`` alone shows that there are none.
+    if fresh is not None and not after.where(fresh).groupBy("src").count().where("count > 1").count():
+        edges = balances(after.where(~fresh)).unionByName(after.where(fresh).select(*edge.columns, balance))
+    else:
+        edges = balances(after)
+    change = {"change": F.when(balance > 0, "created").otherwise("deleted"), "copies": F.abs(balance)}
+    return edges.where(balance != 0).select(*edge.columns, *named(change))
+
+
+def _unused_prefix(before: DataFrame, key: str, prefix: str | None) -> Column | None:
+    """Whether ``key`` starts with ``prefix``; None if there is no prefix or a row of ``before`` has it."""
+    if prefix and before.where(F.col(key).startswith(prefix)).isEmpty():
+        return holds(F.col(key).startswith(prefix))
+    return None

@@ -115,9 +115,10 @@ def sync_source_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None
 def sync_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the source into the graph and list each node and edge that changed, for those who keep a copy of it."""
     folder = output_folder(spark, out_dir)
-    before = invoice_store(spark, data_dir, folder).graph
+    store = invoice_store(spark, data_dir, folder)
+    before, key_prefix = store.graph, store.new_key_prefix()
     sync_source_to_graph(spark, data_dir, folder)
-    return as_one_table(differences(before, invoice_store(spark, data_dir, folder).graph))
+    return as_one_table(differences(before, invoice_store(spark, data_dir, folder).graph, key_prefix))
 
 
 def repair_item_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
