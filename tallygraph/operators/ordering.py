@@ -32,9 +32,12 @@ def descending(column: str) -> Column:
     return F.desc_nulls_first(column)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
-    """Add each row's place in a total ``order``, from 1 and without gaps. Only the size of each block is collected."""
-    placed = materialize(in_blocks(rows, order))
+def number_rows(rows: DataFrame, order: Order, name: str = "row_no", distinct: bool = False) -> DataFrame:
+    """Add each row's place in a total ``order``, from 1 and without gaps. Only the size of each block is collected.
+
+    With ``distinct``, copies of a row count once. They lie in the same block, so that takes no further shuffle.
+    """
+    placed = materialize(in_blocks(rows, order, distinct))
     sizes = dict(placed.groupBy("_block").count().collect())
     firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
     first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_block")]
@@ -63,8 +66,9 @@ def page_flags(limit: int, offset: int) -> dict[str, Column]:
     return {"has_previous": F.lit(offset > 0), "has_next": F.col("total_count") > offset + limit}
 
 
-def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
+def in_blocks(rows: DataFrame, order: Order, distinct: bool = False) -> DataFrame:
     """Sorted rows with their ``_block`` and ``_index`` in it. Borders are sampled, so write the rows before reuse."""
     index = F.monotonically_increasing_id().bitwiseAND((1 << _INDEX_BITS) - 1)
-    blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = rows.repartitionByRange(*order)
+    blocks = (blocks.distinct() if distinct else blocks).sortWithinPartitions(*order)
     return blocks.withColumns({"_block": F.spark_partition_id(), "_index": index})
