@@ -1,9 +1,9 @@
 """Merge source tables into a graph that already holds part of them."""
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.aggregates import tally
@@ -35,46 +35,53 @@ def sync(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph:
     heads = measure(_compare_parents(parents, children, mapping, graph), **tally("action", *ACTIONS))
     valid, invalid = heads.rows.where("valid"), heads.rows.where(~F.col("valid"))
     placed = _with_parent_action(children, mapping, heads.rows)
-    (inserted, changed), rejected = side_by_side(
+    (inserted, late, changed, reused), rejected = side_by_side(
         parents.sparkSession,
         [
             partial(_compare_children, parents, placed, mapping, graph, valid, key_prefix),
-            partial(_rejected_documents, parents, placed.where(F.col("_action").isNull()), mapping, invalid),
+            partial(_rejected_documents, parents, placed.where(F.col("_new_parent").isNull()), mapping, invalid),
         ],
     )
-    steps, step = changed.unionByName(inserted, allowMissingColumns=True), F.col("step")
-    counts = {f"children_{name}": count for name, count in tally("step", *STEPS).items()}
-    outcome = valid.select(key, "action").join(steps.groupBy(key).agg(*named(counts)), key, "left").fillna(0)
     report = {**heads.metrics, "failed": heads.count - sum(heads.metrics.values())}
 
     # Only what gives way is joined to the stored tables, which are therefore not shuffled while that is little.
-    new_parents = valid.where(action == "inserted").select(key).toDF("dst")
     giving_way = [
-        changed.where(step == "updated").drop(key, "step"),
-        changed.where(step == "unlinked").select(schema.child.key, key).toDF(*PAIR),
-        new_parents.join(graph.edges.select("dst").distinct(), "dst"),
+        changed.where(F.col("step") == "updated").drop("step"),
+        changed.where(F.col("step") == "unlinked").select(schema.child.key, key),
     ]
-    updated, unlinked, reused = side_by_side(parents.sparkSession, [partial(measure, rows) for rows in giving_way])
+    updated, unlinked = side_by_side(parents.sparkSession, [partial(measure, rows) for rows in giving_way])
 
+    outcome = _outcome(valid, key, inserted=late, updated=updated.rows, unlinked=unlinked.rows)
     change = Change(graph, outcome, {QUARANTINE: rejected}, report)
     change = merge_into(change, schema.parent, valid.where(action != "unchanged"), key, heads.metrics["updated"])
     change = _with_children(change, inserted, updated)
     return _with_edges(change, inserted.select(schema.child.key, key).toDF(*PAIR), unlinked, reused)
 
 
+def _outcome(valid: DataFrame, key: str, **children: DataFrame) -> DataFrame:
+    """Each parent's ``action`` and counts: per step of a stored one's ``children``, and of a new one's entries."""
+    steps = reduce(DataFrame.union, (rows.select(key, F.lit(step).alias("step")) for step, rows in children.items()))
+    counts = {f"children_{name}": count for name, count in tally("step", *STEPS).items()}
+    heads = valid.select(key, "action", F.when(F.col("action") == "inserted", F.col("_entries")).alias("_entries"))
+    counted = heads.join(steps.groupBy(key).agg(*named(counts)), key, "left").fillna(0)
+    # A parent that the source repeats has its children inserted once for each copy.
+    inserted = F.col("children_inserted") + F.sum("_entries").over(Window.partitionBy(key))
+    return counted.withColumn("children_inserted", inserted).drop("_entries").fillna(0)
+
+
 def _with_children(change: Change, inserted: DataFrame, updated: Written) -> Change:
     """``change`` with the ``inserted`` children, and with the values that ``updated`` has for some stored ones."""
     node_type, graph = change.graph.schema.child, change.graph
     if not updated.count:
         return merge_into(change, node_type, inserted, node_type.key, overwrites=0)
-    columns, new = updated.rows.drop(node_type.key).columns, F.col("_new")
+    columns, new = updated.rows.drop(graph.schema.parent.key, node_type.key).columns, F.col("_new")
     patches = updated.rows.select(node_type.key, F.struct(*columns).alias("_new"))
     values = {column: F.when(new.isNull(), F.col(column)).otherwise(new[column]) for column in columns}
     stored = graph.children.join(patches, node_type.key, "left").withColumns(values).select(node_type.columns)
     return replace(change, graph=graph.with_rows(node_type, stored.union(inserted.select(node_type.columns))))
 
 
-def _with_edges(change: Change, inserted: DataFrame, unlinked: Written, reused: Written) -> Change:
+def _with_edges(change: Change, inserted: DataFrame, unlinked: Written, reused: DataFrame | None) -> Change:
     """``change`` with an edge for each pair ``inserted``, and with none for those ``unlinked``.
 
     An edge left over from a deleted parent must not attach its child to a new one, whose key is then ``reused``.
@@ -82,14 +89,16 @@ def _with_edges(change: Change, inserted: DataFrame, unlinked: Written, reused:
     edge_type, edges = change.graph.schema.edge, change.graph.edges
     no_values = {field.column: to_stored_value(F.lit(None), field) for field in edge_type.fields}
     added = {edge_type.table: inserted.select(*PAIR, *named(no_values))}
-    if not unlinked.count and not reused.count:
+    if not unlinked.count and reused is None:
         return replace(change, graph=change.graph.plus(added), appended=change.appended | added)
-    kept = lookup(lookup(edges, reused.rows, "dst", "left_anti"), unlinked.rows, PAIR, "left_anti")
+    if reused is not None:
+        edges = lookup(edges, reused, "dst", "left_anti")
+    kept = lookup(edges, unlinked.rows.toDF(*PAIR), PAIR, "left_anti")
     return replace(change, graph=change.graph.with_rows(edge_type, kept.sortWithinPartitions(PAIR)).plus(added))
 
 
 def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMapping, graph: Graph) -> DataFrame:
-    """Per document: ``seq``, ``valid``, the parent as it should be stored and, if valid, the ``action``."""
+    """Per document: ``seq``, ``valid``, its number of ``_entries``, the parent to store and any ``action``."""
     node_type = mapping.schema.parent
     stored = graph.parents.select(node_type.key, F.struct(*node_type.columns).alias("_old"))
     given = {field.column: to_stored_value(F.col(field.name), field) for field in mapping.head_fields}
@@ -98,34 +107,35 @@ def _compare_parents(parents: DataFrame, children: DataFrame, mapping: SourceMap
     return (
         check_source(parents, children, mapping)
         .join(stored, node_type.key, "left")
-        .select("seq", "valid", F.when(F.col("valid"), action).alias("action"), new.alias("_new"))
-        .select("seq", "valid", "action", "_new.*")
+        .select("seq", "valid", "entry_count", F.when(F.col("valid"), action).alias("action"), new.alias("_new"))
+        .select("seq", "valid", F.col("entry_count").alias("_entries"), "action", "_new.*")
     )
 
 
 def _with_parent_action(children: DataFrame, mapping: SourceMapping, heads: DataFrame) -> DataFrame:
-    """The source children that have a parent, each with that parent's ``_action``, which is null if it is invalid.
+    """The source children that have a parent, each with whether that is a ``_new_parent``; null if it is invalid.
 
     They keep the source's own types, which are narrower than a document's, and are sorted, since they and all tables
-    made from them then compress better.
+    made from them then compress better. Each of the three kinds lies together, so a scan for one skips the others.
     """
     columns = dict.fromkeys([mapping.foreign_key, mapping.child_key, *mapping.child_fields.values()])
-    actions = heads.select("seq", "action").toDF(mapping.foreign_key, "_action")
+    actions = heads.select("seq", F.col("action") == "inserted").toDF(mapping.foreign_key, "_new_parent")
     placed = lookup(children.select(*columns), actions, mapping.foreign_key)
-    return materialize(placed.sortWithinPartitions(mapping.foreign_key, mapping.child_key))
+    return materialize(placed.sortWithinPartitions("_new_parent", mapping.foreign_key, mapping.child_key))
 
 
 def _compare_children(
     parents: DataFrame, placed: DataFrame, mapping: SourceMapping, graph: Graph, valid: DataFrame, key_prefix: str
-) -> tuple[DataFrame, DataFrame]:
-    """The new children of valid documents, and the new values of changed ones, with parent key and ``step``.
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None]:
+    """Compare the children of valid documents with the stored ones. All children of a new parent are new.
 
-    All children of a new parent are new, so only those of stored parents are compared.
+    Returns, each with its parent's key: all new children; the late ones among them, whose parent is stored; and the
+    new values and ``step`` of changed ones. Last come the keys of new parents that old edges point to, if any do.
     """
     node_key, key, identity = mapping.schema.child.key, mapping.schema.parent.key, mapping.identity_field.column
     given = {field.column: to_stored_value(F.col("node")[field.name], field) for field in mapping.node_fields}
     own = [field.column for field in mapping.own_node_fields]
-    low, high, wanted = F.col("_low"), F.col("_high"), F.col("_wanted")
+    low, high, wanted, new_parent = F.col("_low"), F.col("_high"), F.col("_wanted"), F.col("_new_parent")
 
     def source_nodes(chosen: Column) -> DataFrame:
         _, nodes = map_source(parents, placed.where(chosen), mapping)
@@ -136,13 +146,20 @@ def _compare_children(
         return wanted.isNotNull() & node.isNotNull() & ~differs
 
     hop, node = graph.to_children, F.struct(*(column for column in own if column != identity), node_key)
-    links = lookup(hop.edges, valid.where(F.col("action") != "inserted"), key, "left_semi")
+    links = lookup(hop.edges, valid.select(key, (F.col("action") == "inserted").alias("_new_parent")), key)
+    marked = replace(hop, edges=links, end=hop.end.withColumn("_stored", F.lit(True)))
+    held = connections(marked, F.col("_stored") | new_parent, dangling=True).groupBy(key, identity)
     # Any number of nodes may share an identity. They all agree with the source if their extremes do.
-    held = connections(replace(hop, edges=links)).groupBy(key, identity)
-    extremes = held.agg(F.min(node).alias("_low"), F.max(node).alias("_high"))
-    compared = source_nodes(F.col("_action") != "inserted").withColumn("_wanted", F.lit(True))
+    # An old edge to a new parent holds no node, so it shows as a row that is neither wanted nor held.
+    held_node, left_over = F.when(~new_parent, node), wanted.isNull() & low.isNull()
+    extremes = held.agg(F.min(held_node).alias("_low"), F.max(held_node).alias("_high"))
+    compared = source_nodes(~new_parent).withColumn("_wanted", F.lit(True))
     differing = compared.join(extremes, [key, identity], "full").where(~(agrees(low) & agrees(high)))
-    differing = measure(differing, shared=F.count_if(low != high))
+    differing = measure(differing, shared=F.count_if(low != high), left_over=F.count_if(left_over))
+
+    reused = None
+    if differing.metrics["left_over"]:
+        reused = materialize(differing.rows.where(left_over).select(key).distinct().toDF("dst"))
 
     matched = differing.rows.where((low == high) & F.col(identity).isNotNull()).withColumn("_node", low)
     if differing.metrics["shared"]:
@@ -153,10 +170,11 @@ def _compare_children(
 
     step = F.when(wanted, "updated").otherwise("unlinked").alias("step")
     changed = matched.where(~agrees(F.col("_node"))).select(key, F.col("_node")[node_key].alias(node_key), *own, step)
-    new = source_nodes(F.col("_action") == "inserted").union(differing.rows.where(low.isNull()).select(key, *given))
+    late = differing.rows.where(wanted & low.isNull()).select(key, *given)
     new_key = F.concat_ws(":", F.lit(key_prefix), identity).alias(node_key)
     unmapped = {f.column: to_stored_value(F.lit(None), f) for f in mapping.schema.child.fields if f.column not in given}
-    return new.select(key, new_key, *given, *named(unmapped), F.lit("inserted").alias("step")), changed
+    new = source_nodes(new_parent).union(late).select(key, new_key, *given, *named(unmapped))
+    return new, late, changed, reused
 
 
 def _rejected_documents(

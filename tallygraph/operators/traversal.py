@@ -44,9 +44,12 @@ def neighbours(hop: Hop, where: Column | None = None) -> DataFrame:
     return lookup(pairs, _matching(hop.end, where), hop.end_key)
 
 
-def connections(hop: Hop, where: Column | None = None) -> DataFrame:
-    """One row per edge to a stored neighbour; ``where`` may test the edge and the neighbour together."""
-    return _matching(lookup(hop.edges, hop.end, hop.end_key), where)
+def connections(hop: Hop, where: Column | None = None, dangling: bool = False) -> DataFrame:
+    """One row per edge to a stored neighbour; ``where`` may test the edge and the neighbour together.
+
+    With ``dangling``, an edge whose neighbour is not stored has a row too, in which the neighbour's fields are null.
+    """
+    return _matching(lookup(hop.edges, hop.end, hop.end_key, "left" if dangling else "inner"), where)
 
 
 def triplets(hop: Hop, where: Column | None = None) -> DataFrame:

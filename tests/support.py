@@ -65,7 +65,17 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The number of rows that all jobs of ``action`` write to shuffles, by an event log kept while it runs."""
+    """The number of rows that all jobs of ``action`` write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in _task_metrics(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that all jobs of ``action`` read from files, scratch tables included."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action))
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of every task of ``action``, by an event log kept while it runs."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -81,5 +91,4 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         with Path(folder, "events").open() as lines:
-            tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+            return [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]

@@ -1,11 +1,12 @@
 """A sync compares only what may have changed, and still reaches every node that did."""
 
+from collections import Counter
 from decimal import Decimal
 
 from tallygraph.plans.upkeep import sync_source_to_graph
 from tests import tables
 from tests.comparison import rows_of
-from tests.support import contents, shuffled_rows, written_store
+from tests.support import contents, scanned_rows, settings, shuffled_rows, written_store
 
 ITEMS = 20_000
 
@@ -22,6 +23,47 @@ def test_the_items_of_new_invoices_are_shuffled_once(spark, tmp_path, cluster_li
     assert ITEMS <= shuffled_rows(spark, lambda: sync_source_to_graph(spark, data_dir).collect()) < 1.1 * ITEMS
 
 
+def test_each_step_reads_back_only_the_items_that_it_needs(spark, tmp_path):
+    data_dir = tables.write(
+        tmp_path,
+        invoices=[(n, None, "north") for n in range(200)],
+        invoice_items=[(n, n % 200, None if n % 10 == 1 else 2.0, Decimal(1)) for n in range(ITEMS)],
+        invoice_nodes=[(str(n), None, "north") for n in range(0, 200, 10)],
+    )
+    with settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        assert 2 * ITEMS < scanned_rows(spark, lambda: sync_source_to_graph(spark, data_dir).collect()) < 5.5 * ITEMS
+
+
+def test_the_edges_are_read_once_if_none_gives_way(spark, tmp_path):
+    data_dir = tables.write(
+        tmp_path,
+        invoices=[(1, None, None), (2, None, None)],
+        invoice_items=[(10, 1, 2.0, Decimal(1)), (20, 2, 2.0, Decimal(1))],
+        invoice_nodes=[("1", None, None)],
+        item_nodes=[("a", "10", "1", 2.0, 1.0, None)],
+        belongs_to=[("a", "1", None)] * ITEMS,
+    )
+    assert ITEMS < scanned_rows(spark, lambda: sync_source_to_graph(spark, data_dir).collect()) < 1.1 * ITEMS
+
+
+def test_null_keys_repeated_rows_and_dangling_edges_in_a_sync(spark, tmp_path, out_dir):
+    items = [(10, 1), (11, 1), (11, 1), (20, 2), (21, 2), (30, 3), (None, 4), (50, None), (60, 6)]
+    edges = [("a", "1"), ("a", "1"), ("gone", "1"), ("gone", "2"), (None, "3"), ("a", "4"), ("a", None), ("b", "1")]
+    data_dir = tables.write(
+        tmp_path,
+        invoices=[(n, None, None) for n in (1, 2, 2, 3, 4, 5, None)],
+        invoice_items=[(*keys, 2.0, Decimal(1)) for keys in items],
+        invoice_nodes=[("1", None, None)],
+        item_nodes=[("a", "10", "1", 2.0, 1.0, None), ("b", None, "1", 2.0, 1.0, None)],
+        belongs_to=[(*pair, None) for pair in edges],
+    )
+    outcome = [("1", "unchanged", 2, 0, 0), *[("2", "inserted", 4, 0, 0)] * 2, ("3", "inserted", 1, 0, 0)]
+    assert rows_of(sync_source_to_graph(spark, data_dir, out_dir)) == outcome
+    kept = [pair for pair in edges if pair[1] not in ("2", "3")]
+    added = [*[("g1:11", "1"), ("g1:20", "2"), ("g1:21", "2")] * 2, ("g1:30", "3")]
+    assert Counter(edge[:2] for edge in rows_of(written_store(spark, out_dir).graph.edges)) == Counter(kept + added)
+
+
 def test_nodes_that_share_an_item_id_are_each_updated_or_unlinked(spark, tmp_path, out_dir):
     prices = {"low": 1.0, "right": 2.0, "middle": 3.0, "high": 4.0}
     nodes = [(uid, "10", "old", price, 1.0, 9.0) for uid, price in prices.items()]
