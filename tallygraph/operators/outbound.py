@@ -7,17 +7,17 @@ document's ``seq`` and its ``request_no``, which is 1 for the create.
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallygraph.functions.scalars import to_json
+from tallygraph.functions.scalars import named, to_json
 from tallygraph.operators.keyed import lookup
 from tallygraph.operators.nesting import map_source
 from tallygraph.operators.validation import check_source
-from tallygraph.operators.windows import along_keys
+from tallygraph.operators.windows import along_keys, find_hot_keys
 from tallygraph.schema import Field, SourceMapping
 from tallygraph.sources.delivery import Consumer, deliver
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import Written, materialize
 
 REQUEST_KEY = ("seq", "request_no")
 
@@ -30,18 +30,23 @@ def send_source(
     All creates are delivered before any addition, so the additions of one long document can come from many tasks.
     """
     seq, key = F.col("seq"), mapping.schema.parent.key
-    checked = check_source(parents, children, mapping).select("seq", key, "valid")
-    checked = measure(checked, first_invalid=F.min(F.when(~F.col("valid"), F.struct("seq", key))))
-    stop = checked.metrics["first_invalid"]
+    # One pass validates and finds the hot keys. A key that names no parent can be hot too, though it is no document.
+    checked, totals = check_source(parents, children, mapping, orphans=True), Observation()
+    first_invalid = F.min(F.when(F.col(key).isNotNull() & ~F.col("valid"), F.struct("seq", key)))
+    checked = checked.where(seq.isNotNull()).select("seq", key, "valid", F.col("entry_count").alias("count"))
+    checked = checked.observe(totals, F.count(key).alias("extracted"), first_invalid.alias("first_invalid"))
+    hot_keys = find_hot_keys(checked.select("seq", "count"))
+    extracted, stop = totals.get["extracted"], totals.get["first_invalid"]
+
     heads, nodes = (rows.where(seq < stop.seq) if stop else rows for rows in map_source(parents, children, mapping))
-    requests = materialize(_requests(heads, nodes.where(seq.isNotNull()), mapping, request_entries))
+    requests = materialize(_requests(heads, nodes.where(seq.isNotNull()), hot_keys, mapping, request_entries))
 
     processed = deliver(requests.where(F.col("request_no") == 1), consumer)
     deliver(requests.where(F.col("request_no") > 1), consumer)
     failed = int(stop is not None)
-    counts = {"extracted": checked.count, "processed": processed, "failed": failed}
+    counts = {"extracted": extracted, "processed": processed, "failed": failed}
     stopped_at = stop and {**stop.asDict(), "rule": "invalid"}
-    return requests, {**counts, "unattempted": checked.count - processed - failed, "stopped_at": stopped_at}
+    return requests, {**counts, "unattempted": extracted - processed - failed, "stopped_at": stopped_at}
 
 
 def received_documents(requests: DataFrame, mapping: SourceMapping) -> DataFrame:
@@ -60,20 +65,31 @@ def received_documents(requests: DataFrame, mapping: SourceMapping) -> DataFrame
         F.coalesce(f"input.{member}", f"update.{member}").alias(member),
         F.col("input").dropFields(member).alias("head"),
     )
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.withColumn("entry_count", F.size(f"{member}.create")))
     documents = pieces.groupBy(key).agg(
-        F.max("head").alias("head"),
-        F.count("head").alias("creates"),
-        F.sum(F.size(f"{member}.create")).alias("entry_count"),
+        F.max("head").alias("_head"),
+        F.count("head").alias("_creates"),
+        F.sum("entry_count").alias("_entry_count"),
+        F.count("*").alias("_pieces"),
     )
-    return lookup(pieces.drop("head"), documents.select("head.*", "creates", "entry_count"), key)
-
-
-def _requests(heads: DataFrame, nodes: DataFrame, mapping: SourceMapping, request_entries: int) -> DataFrame:
-    numbered = along_keys(nodes, "seq", ["child_key"], running={"place": F.lit(1)})
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("node").alias("entry"))))["entry"]
-    request_no = F.ceil(F.col("place") / request_entries).alias("request_no")
-    lists = numbered.groupBy("seq", request_no).agg(in_order.alias("create"))
+    # A request that is a whole document needs nothing from others, so the entries are not shuffled while most are.
+    split = materialize(documents.where(F.col("_pieces") > 1).drop("_pieces"))
+    head = F.coalesce("_head", "head")
+    values = {field.name: head[field.name] for field in mapping.head_fields if field.name != key}
+    values |= {"creates": F.coalesce("_creates", F.lit(1)), "entry_count": F.coalesce("_entry_count", "entry_count")}
+    created = lookup(pieces, split, key, "left").where(head[key].isNotNull())
+    return created.select(key, "seq", "piece", member, *named(values))
+
+
+def _requests(
+    heads: DataFrame, nodes: DataFrame, hot_keys: Written, mapping: SourceMapping, request_entries: int
+) -> DataFrame:
+    def in_lists(numbered: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("node").alias("entry"))))["entry"]
+        request_no = F.ceil(F.col("place") / request_entries).alias("request_no")
+        return numbered.groupBy("seq", request_no).agg(in_order.alias("create"))
+
+    lists = along_keys(nodes, "seq", ["child_key"], running={"place": F.lit(1)}, hot_keys=hot_keys, then=in_lists)
 
     entries = F.struct("create").alias(mapping.schema.edge.member)
     create = F.struct(F.struct(*heads.drop("seq").columns, entries).alias("input"))

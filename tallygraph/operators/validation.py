@@ -56,11 +56,14 @@ def check_documents(documents: DataFrame, schema: GraphSchema) -> DataFrame:
     )
 
 
-def check_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping, **summaries: Column) -> DataFrame:
+def check_source(
+    parents: DataFrame, children: DataFrame, mapping: SourceMapping, orphans: bool = False, **summaries: Column
+) -> DataFrame:
     """``check_documents`` for the documents that an extract would make, without nesting anything.
 
     Rows also have the parent's members; ``bad_values``, a struct counting the faults per child member; and any
-    ``summaries``, which are aggregates over the children's struct ``node``.
+    ``summaries``, which are aggregates over the children's struct ``node``. With ``orphans``, each foreign key that
+    names no parent has a row too, in which the parent's members are null.
     """
     heads, nodes = map_source(parents, children, mapping)
     node_rules = {field.name: document_fault(F.col("node")[field.name], field) for field in mapping.node_fields}
@@ -71,7 +74,8 @@ def check_source(parents: DataFrame, children: DataFrame, mapping: SourceMapping
         F.struct(*(F.count(rule).alias(member) for member, rule in node_rules.items())).alias("bad_values"),
         *named(summaries),
     )
-    return heads.join(counts, "seq").withColumn("valid", ~_any_broken(head_rules) & (F.col("bad_entries") == 0))
+    checked = heads.join(counts, "seq", "right" if orphans else "inner")
+    return checked.withColumn("valid", ~_any_broken(head_rules) & (F.col("bad_entries") == 0))
 
 
 def refusals(checked: DataFrame, stored_parents: DataFrame, key: str) -> DataFrame:

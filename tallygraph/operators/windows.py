@@ -6,7 +6,7 @@ summary per block is carried across block borders.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +16,7 @@ from tallygraph.functions.scalars import named
 from tallygraph.operators.keyed import Keys, key_list, lookup
 from tallygraph.operators.ordering import Order, in_blocks
 from tallygraph.session import HOT_KEY_ROWS, LEG_LENGTH
-from tallygraph.workspace import materialize, measure
+from tallygraph.workspace import Written, materialize, measure
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,20 +51,34 @@ def along_keys(
     before: Mapping[str, Column] | None = None,
     after: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
+    hot_keys: Written | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda scanned: scanned,
 ) -> DataFrame:
     """Window functions per key, or over the whole table if there are no keys, in an ``order`` without ties.
 
     Each mapping names new columns. ``before`` gives the nearest non-null value on an earlier row of the key,
     ``after`` the nearest on a later row, and ``running`` the sum of non-null integers up to the row itself.
-    ``rows`` is scanned more than once.
+    ``rows`` is scanned more than once; given what ``find_hot_keys`` found, only once, and once more if any key is hot.
+
+    ``then`` is applied to the result, for ordinary and hot keys apart. The rows of an ordinary key still lie
+    together at that point, so grouping them takes no further shuffle.
     """
     keys, scans = key_list(keys), _Scans(before or {}, after or {}, running or {})
     if not keys:
-        return _scan_blocks(rows, keys, order, scans)
-    ordinary, hot, _ = _split_by_size(rows, keys, HOT_KEY_ROWS.read(rows.sparkSession))
+        return then(_scan_blocks(rows, keys, order, scans))
+    ordinary, hot, _ = _split_by_size(rows, keys, HOT_KEY_ROWS.read(rows.sparkSession), hot_keys)
     window = Window.partitionBy(keys).orderBy(*order)
-    scanned = ordinary.withColumns(scans.inputs).select(*rows.columns, *named(scans.over(window)))
-    return scanned if hot is None else scanned.unionByName(_scan_blocks(hot, keys, order, scans))
+    scanned = then(ordinary.withColumns(scans.inputs).select(*rows.columns, *named(scans.over(window))))
+    if hot is None:
+        return scanned
+    # Cutting rows into blocks reads them twice, the first time to sample the borders.
+    return scanned.unionByName(then(_scan_blocks(materialize(hot) if hot_keys else hot, keys, order, scans)))
+
+
+def find_hot_keys(sizes: DataFrame, limit: int | None = None) -> Written:
+    """Of ``sizes``, which has each key with the ``count`` of its rows, the keys that have too many for one task."""
+    limit = HOT_KEY_ROWS.read(sizes.sparkSession) if limit is None else limit
+    return measure(sizes.where(F.col("count") > limit), largest=F.max("count"))
 
 
 def legs(rows: DataFrame, keys: Keys, order: Order, length: int | None = None) -> Iterator[DataFrame]:
@@ -84,9 +98,11 @@ def legs(rows: DataFrame, keys: Keys, order: Order, length: int | None = None) -
         yield leg if number else leg.unionByName(short)
 
 
-def _split_by_size(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None, int]:
+def _split_by_size(
+    rows: DataFrame, keys: list[str], limit: int, large: Written | None = None
+) -> tuple[DataFrame, DataFrame | None, int]:
     """The rows of keys with at most ``limit`` rows; and the rows and largest size of other keys, if there are any."""
-    large = measure(rows.groupBy(keys).count().where(F.col("count") > limit), largest=F.max("count"))
+    large = large or find_hot_keys(rows.groupBy(keys).count(), limit)
     if not large.count:
         return rows, None, 0
     small_rows = lookup(rows, large.rows, keys, "left_anti", nulls_match=True)

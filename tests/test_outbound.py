@@ -1,21 +1,29 @@
 """Sending the extracted invoices to a consumer."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallygraph import GraphStore
 from tallygraph.models import INVOICE_GRAPH, INVOICE_SOURCE
+from tallygraph.operators import windows
 from tallygraph.operators.loading import load_documents
 from tallygraph.operators.outbound import REQUEST_KEY, received_documents
 from tallygraph.plans.extracts import deliver_extracted_invoices
 from tallygraph.plans.loads import daily_invoice_load
+from tallygraph.session import HOT_KEY_ROWS
 from tallygraph.sources.dataset import Dataset
 from tallygraph.sources.delivery import FolderConsumer
 from tallygraph.workspace import materialize
-from tests.support import contents, written_store
+from tests import tables
+from tests.comparison import rows_of
+from tests.support import contents, frame, scanned_rows, settings, shuffled_rows, written_store
+
+ITEMS = 20_000
 
 
 def test_what_arrives_despite_an_outage_rebuilds_the_graph_of_the_daily_load(spark, awkward_dir, tmp_path, out_dir):
@@ -48,3 +56,45 @@ def test_what_arrives_despite_an_outage_rebuilds_the_graph_of_the_daily_load(spa
 def test_nothing_is_sent_for_empty_input(spark, empty_dir, out_dir):
     deliver_extracted_invoices(spark, empty_dir, out_dir)
     assert list(Path(out_dir, "delivered").iterdir()) == []
+
+
+@pytest.mark.parametrize(("hot_key_rows", "scans"), [(1000, 2), (300, 3)])
+def test_the_items_are_read_twice_and_once_more_for_hot_invoices(spark, tmp_path, hot_key_rows, scans):
+    items = [(n, n % 100 if n > 400 else 0, 2.0, Decimal(1)) for n in range(ITEMS)]
+    data_dir = tables.write(tmp_path, invoices=[(n, None, None) for n in range(100)], invoice_items=items)
+    with settings(spark, {HOT_KEY_ROWS.key: str(hot_key_rows)}):
+        assert scanned_rows(spark, lambda: deliver_extracted_invoices(spark, data_dir).collect()) // ITEMS == scans
+
+
+def test_a_received_request_is_not_shuffled_to_meet_its_own_invoice(spark, tmp_path):
+    items = [(n, n, 2.0, Decimal(1)) for n in range(ITEMS)]
+    data_dir = tables.write(tmp_path, invoices=[(n, None, None) for n in range(ITEMS)], invoice_items=items)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert shuffled_rows(spark, deliver_extracted_invoices(spark, data_dir).collect) == 0
+
+
+def test_null_keys_repeated_rows_and_a_hot_unknown_invoice_in_a_delivery(spark, tmp_path, out_dir, cluster_like):
+    items = [(n, 1, None, Decimal(1)) for n in range(100, 130)]
+    items += [(*keys, 2.0, Decimal(1)) for keys in [(20, 2), (21, 2), (21, 2), (30, 3), (40, None), (None, 5), (60, 6)]]
+    invoices = [(n, None, None) for n in (None, 2, 3, 3, 4, 5, 6)]
+    data_dir = tables.write(tmp_path, invoices=invoices, invoice_items=items)
+    with patch.object(windows, "in_blocks", wraps=windows.in_blocks) as in_blocks:
+        received = deliver_extracted_invoices(spark, data_dir, out_dir, 2).select("item_id", "creates", "request_no")
+    assert in_blocks.call_args.args[0].count() == 30
+    assert rows_of(received) == [("20", 1, 1), ("21", 1, 1), ("21", 1, 2), ("30", 1, 1)]
+    counts = {"extracted": 5, "processed": 3, "failed": 1, "unattempted": 1}
+    stopped_at = {"seq": 5, "id": "5", "rule": "invalid"}
+    assert Dataset(spark, f"{out_dir}/delivery").report == {**counts, "stopped_at": stopped_at}
+
+
+def test_only_requests_whose_create_arrived_make_documents(spark):
+    # Made up for the test: an invoice created twice, additions without a create, a null id and text that is not JSON.
+    items = {"items": {"create": [{"node": {"itemId": "9"}}]}}
+    creates = [{"input": {"id": key, "pos": pos, **items}} for key, pos in ("1a", "2b", "2c", (None, "d"))]
+    additions = [{"where": {"id": key}, "update": items} for key in "2344"]
+    payloads = [*map(json.dumps, creates + additions), "{"]
+    requests = frame(spark, "seq long, request_no long, payload string", [(n, 1, p) for n, p in enumerate(payloads)])
+    documents = received_documents(requests, INVOICE_SOURCE)
+    assert documents.columns == ["id", "seq", "piece", "items", "issued", "pos", "creates", "entry_count"]
+    expected = [("1", "a", 1, 1), *[("2", "c", 2, 3)] * 3]
+    assert rows_of(documents.select("id", "pos", "creates", "entry_count")) == expected
