graph_to_source_tables: number the nodes in fewer passes

Symptom: Writing a graph back to tables read 23.7 million rows for 3.5 million nodes and edges.
Evidence: Every node was joined to the holder of its number, though few numbers are contested, and the nodes were scanned again for the highest number, for the sample that numbering takes and twice for the items set aside.
Fix: Join back only contested numbers, note the highest number while writing, pick out the nodes to renumber once, and carry the items set aside along with the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 829 -> 630 s, shuffle 3.05 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.94 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 505 -> 440 MB; at 6 GB of input CPU 3011 -> 2561 s, shuffle 18.28 -> 13.34 GB, spill 0.22 -> 0.22 GB, read 21.06 -> 11.92 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1648 -> 1648 MB; with hot keys, at 1 GB of input CPU 719 -> 691 s, shuffle 2.95 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.91 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 505 -> 504 MB.

@@ -33,9 +33,12 @@ def foreign_key_violations(rows: DataFrame, foreign_key: str, parents: DataFrame
     return lookup(rows.where(F.col(foreign_key).isNotNull()), known, foreign_key, "left_anti")
 
 
-def serial_keys(unkeyed: DataFrame, keyed: DataFrame, key: str, order: Order) -> DataFrame:
-    """Number ``unkeyed`` rows consecutively in ``order``, starting after the largest key in ``keyed``."""
-    last_used = keyed.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+def serial_keys(unkeyed: DataFrame, keyed: DataFrame | int, key: str, order: Order) -> DataFrame:
+    """Number ``unkeyed`` rows consecutively in ``order``, starting after the largest key in ``keyed``.
+
+    A caller that knows the largest key can give it in place of the table, which saves a scan.
+    """
+    last_used = keyed if isinstance(keyed, int) else keyed.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     return number_rows(unkeyed, order, key).withColumn(key, F.col(key) + last_used)
 
 

@@ -10,7 +10,7 @@ from tallygraph.operators.constraints import serial_keys
 from tallygraph.operators.keyed import lookup
 from tallygraph.operators.traversal import aggregate_related
 from tallygraph.schema import CsvTable, SourceMapping
-from tallygraph.workspace import materialize
+from tallygraph.workspace import materialize, measure
 
 _PLAIN_NUMBER = r"\A[1-9][0-9]{0,17}\z"
 
@@ -27,7 +27,9 @@ def to_source_rows(
     key, child_key, status = graph.schema.parent.key, graph.schema.child.key, F.col("status")
     parent_values = {mapping.parent_fields[field.name]: F.col(field.column) for field in mapping.head_fields}
     parents = graph.parents.select(named({"node_key": F.col(key), "status": F.lit("written"), **parent_values}))
-    parents = materialize(_numbered(parents, parent_table.primary_key))
+    # A parent's number is its key, so no other parent can claim it.
+    parents, highest = _claimed(parents, parent_table.primary_key)
+    parents = _numbered(parents, parent_table.primary_key, highest)
 
     stored = {mapping.child_fields[field.name]: F.col(field.column) for field in mapping.own_node_fields}
     own_id = stored.pop(child_table.primary_key).alias(child_table.primary_key)
@@ -37,19 +39,38 @@ def to_source_rows(
     verdict = F.when(several, "many_parents").when(overflows, "overflow").otherwise("written")
     linked = aggregate_related(graph.to_parent, {"_parent": A.minimum(key), "_last": A.maximum(key)})
     columns = F.col(child_key).alias("node_key"), verdict.alias("status"), "_parent", own_id, *named(typed)
-    children = materialize(linked.select(*columns))
+    values = {name: F.when(status == "written", F.col(name)) for name in ("_parent", child_table.primary_key, *typed)}
+    children, highest = _claimed(linked.select(*columns).withColumns(values), child_table.primary_key)
+    children = _numbered(_one_holder_each(children, child_table.primary_key), child_table.primary_key, highest)
 
     numbers = parents.select("node_key", parent_table.primary_key).toDF("_parent", child_table.foreign_key)
-    written = _numbered(children.where(status == "written"), child_table.primary_key)
-    written = lookup(written, numbers, "_parent", "left").drop("_parent")
-    left_behind = children.where(status != "written").select("node_key", "status")
-    return parents, materialize(written.unionByName(left_behind, allowMissingColumns=True))
-
-
-def _numbered(nodes: DataFrame, column: str) -> DataFrame:
-    """``nodes`` with a unique integer in place of the text in ``column``."""
-    wished = nodes.withColumn(column, F.when(F.col(column).rlike(_PLAIN_NUMBER), F.col(column)).cast("bigint"))
-    holders = wished.dropna(subset=[column]).groupBy(column).agg(F.min("node_key").alias("_holder"))
-    marked, keeps = materialize(lookup(wished, holders, column, "left")), holds(F.col("node_key") == F.col("_holder"))
-    kept = marked.where(keeps)
-    return kept.unionByName(serial_keys(marked.where(~keeps), kept, column, ["node_key"])).drop("_holder")
+    return parents, materialize(lookup(children, numbers, "_parent", "left").drop("_parent"))
+
+
+def _claimed(nodes: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """``nodes`` with the text in ``column`` as a number, or null unless it is a plain one; and the highest, or 0."""
+    plain = F.col(column).rlike(_PLAIN_NUMBER) & F.col("node_key").isNotNull()
+    claims = measure(nodes.withColumn(column, F.when(plain, F.col(column)).cast("bigint")), highest=F.max(column))
+    return claims.rows, claims.metrics["highest"] or 0
+
+
+def _one_holder_each(nodes: DataFrame, column: str) -> DataFrame:
+    """``nodes`` with each number in ``column`` left only to the lowest key that claims it.
+
+    Only the contested numbers are joined back to the nodes, which are therefore not shuffled while those are few.
+    """
+    claims = nodes.dropna(subset=[column]).groupBy(column)
+    holders = claims.agg(F.min("node_key").alias("_holder"), F.count("*").alias("_claims"))
+    contested = measure(holders.where(F.col("_claims") > 1).drop("_claims"))
+    if not contested.count:
+        return nodes
+    kept = F.when(~holds(F.col("node_key") != F.col("_holder")), F.col(column))
+    return materialize(lookup(nodes, contested.rows, column, "left").withColumn(column, kept).drop("_holder"))
+
+
+def _numbered(nodes: DataFrame, column: str, highest: int) -> DataFrame:
+    """``nodes`` with the numbers after ``highest`` for the written ones that have none in ``column``."""
+    waiting = (F.col("status") == "written") & F.col(column).isNull()
+    # Numbering reads its rows twice, the first time to sample them, so they are picked out beforehand.
+    serial = serial_keys(materialize(nodes.where(waiting)), highest, column, ["node_key"])
+    return nodes.where(~waiting).unionByName(serial)

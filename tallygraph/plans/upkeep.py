@@ -51,12 +51,14 @@ def graph_to_source_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     Returns every node with its status and the row written for it.
     """
     invoices, items = to_source_rows(read_invoice_graph(spark, data_dir), INVOICE_SOURCE, INVOICES_CSV, ITEMS_CSV)
-    items, written = items.replace("many_parents", "many_invoices", "status"), F.col("status") == "written"
+    # Filtered on the status as it is stored, the scan for the items to set aside can skip the files that have none.
+    written, reasons = F.col("status") == "written", {"many_parents": "many_invoices"}
+    items, set_aside = (rows.replace(reasons, subset="status") for rows in (items, items.where(~written)))
     invoice_columns, item_columns = ["id", "issue_date", "pos"], ["invoice_id", "price", "quantity"]
     tables = {
         INVOICES_CSV.name: invoices.select(invoice_columns),
         ITEMS_CSV.name: items.where(written).select("id", *item_columns),
-        "set_aside_items": items.where(~written).select("node_key", "status").toDF("uid", "reason"),
+        "set_aside_items": set_aside.select("node_key", "status").toDF("uid", "reason"),
     }
     Dataset(spark, f"{output_folder(spark, out_dir)}/source").save(tables)
     nodes = invoices.withColumn("node_type", F.lit(INVOICE.name))
